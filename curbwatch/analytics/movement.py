@@ -25,7 +25,7 @@ def _judged_per_zone(events: DataFrame, catalogue: Catalogue) -> DataFrame:
         .agg(F.expr("max(nanvl(rule_minimum, null)) AS minimum"), F.expr("min(rule_maximum) AS maximum"))
     )
     listed = tightest.join_to(events.withColumn("zone_id", F.explode_outer("zones")), "zone_id", how="left")
-    return listed.withColumn("speeds", breaks_bounds(F.col("speed"), F.col("minimum"), F.col("maximum")))
+    return listed.withColumn("speeds", breaks_bounds())
 
 
 def zone_crossings(events: DataFrame, catalogue: Catalogue, timing: Timing = DEFAULT_TIMING) -> DataFrame:

@@ -75,7 +75,7 @@ def speeding_severity(feed: Sliced, timing: Timing = DEFAULT_TIMING) -> DataFram
     """Grade each speeding episode by its violating readings: how many, how fast, and how far over the limit."""
     top = F.expr("if(is_violating, struct(-speed AS faster_first, ts_ms, arrival_no, speed), null)")
     totals = {
-        "n_over": Total("sum", at_least(F.col("speed"), F.col("rule_maximum")).cast("int")),
+        "n_over": Total("sum", at_least("speed", "rule_maximum").cast("int")),
         "speed_sum": Total("sum", F.expr("if(is_violating, speed, null)")),
         "top": Total("min", top),
     }

@@ -1,10 +1,12 @@
 """What a policy rule means: when it is valid, where it applies and which readings break it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbwatch.functions.sets import as_set, overlap
-from curbwatch.schemas import SPEED, TIME
+from curbwatch.schemas import POLICY_TYPES, SPEED, TIME
 from curbwatch.settings import HOUR_MS, MINUTE_MS, SECOND_MS
 
 # The units a rule may use, with their size in the events' units: kph for speeds, milliseconds for stays.
@@ -18,50 +20,66 @@ def unit_size(units: str) -> Column:
     return F.expr(f"CASE {units} {cases} END")
 
 
-def rule_fault(rule: Column) -> Column:
-    """Why a rule is invalid, or null if it is valid. A speed rule needs no bounds."""
-    is_speed, is_time = rule.policy_type.eqNullSafe(SPEED), rule.policy_type.eqNullSafe(TIME)
-    units_fit = F.when(is_speed, rule.units.isin(*SPEED_UNITS)).otherwise(rule.units.isin(*TIME_UNITS))
-    return (
-        F.when(~(is_speed | is_time), "unknown_type")
-        .when(~units_fit.eqNullSafe(True), "bad_units")
-        .when(is_time & rule.maximum.isNull(), "no_maximum")
-    )
+def _one_of(names: Iterable[str]) -> str:
+    return ", ".join(f"'{name}'" for name in names)
+
+
+_RULE_FAULT = f"""
+    CASE WHEN NOT (rule.policy_type IN ({_one_of(POLICY_TYPES)})) <=> true THEN 'unknown_type'
+         WHEN NOT if(rule.policy_type = '{SPEED}',
+                     rule.units IN ({_one_of(SPEED_UNITS)}),
+                     rule.units IN ({_one_of(TIME_UNITS)})) <=> true THEN 'bad_units'
+         WHEN rule.policy_type = '{TIME}' AND rule.maximum IS NULL THEN 'no_maximum'
+    END
+"""
+
+
+def rule_fault() -> Column:
+    """Why the row's ``rule`` is invalid, or null if it is valid. A speed rule needs no bounds."""
+    return F.expr(_RULE_FAULT)
 
 
 def policy_fault() -> Column:
     """Why the row's policy is invalid, or null if it is valid."""
-    own_type = F.col("policy_type")
-    return (
-        F.when(F.isnull("policy_id"), "no_id")
-        .when(F.expr("rules IS NULL OR size(rules) = 0"), "no_rules")
-        .when(F.exists("rules", lambda rule: rule_fault(rule).isNotNull()), "invalid_rule")
-        .when(F.exists("rules", lambda rule: ~rule.policy_type.eqNullSafe(own_type)), "type_mismatch")
-    )
+    return F.expr(f"""
+        CASE WHEN policy_id IS NULL THEN 'no_id'
+             WHEN rules IS NULL OR size(rules) = 0 THEN 'no_rules'
+             WHEN exists(rules, rule -> {_RULE_FAULT} IS NOT NULL) THEN 'invalid_rule'
+             WHEN exists(rules, rule -> NOT rule.policy_type <=> policy_type) THEN 'type_mismatch'
+        END
+    """)
 
 
-def policy_zones(rules: Column | str = "rules") -> Column:
-    """The set of zones that any of the rules lists."""
-    return as_set(F.flatten(F.transform(rules, lambda rule: F.coalesce(rule.zones, F.array()))))
+def policy_zones() -> Column:
+    """The set of zones that any of the row's ``rules`` lists."""
+    return as_set(F.expr("flatten(array_compact(rules.zones))"))
 
 
-def in_policy_zones(zones: Column | str, rules: Column | str) -> Column:
-    """Whether any rule shares a zone with the event."""
-    return overlap(zones, policy_zones(rules))
+def in_policy_zones(zones: Column | str = "zones") -> Column:
+    """Whether any of the row's ``rules`` shares a zone with the event."""
+    return overlap(zones, policy_zones())
 
 
-def at_least(value: Column, bound: Column) -> Column:
+def _at_least(value: str, bound: str) -> str:
+    return f"({value} >= {bound} AND NOT isnan({value})) <=> true"
+
+
+def at_least(value: str, bound: str) -> Column:
     """``value >= bound``, but false with null or NaN, which Spark would rank above every number."""
-    return ((value >= bound) & ~F.isnan(value)).eqNullSafe(True)
+    return F.expr(_at_least(value, bound))
 
 
-def breaks_bounds(speed: Column, minimum: Column, maximum: Column) -> Column:
+def breaks_bounds(speed: str = "speed", minimum: str = "minimum", maximum: str = "maximum") -> Column:
     """Both bounds are inclusive: driving exactly at the limit breaks it."""
-    return at_least(speed, maximum) | at_least(minimum, speed)
+    return F.expr(f"{_at_least(speed, maximum)} OR {_at_least(minimum, speed)}")
 
 
 def is_violating(speed: str = "speed") -> Column:
     """Whether a match breaks the speed bounds on its row. Exits have no bounds and never do."""
-    return F.expr(f"policy_type = '{SPEED}'") & breaks_bounds(
-        F.col(speed), F.col("rule_minimum"), F.col("rule_maximum")
-    )
+    return F.expr(f"policy_type = '{SPEED}'") & breaks_bounds(speed, "rule_minimum", "rule_maximum")
+
+
+def first_broken_rule_no() -> Column:
+    """The place, from 1, of the first of a speed policy's ``rules`` whose bounds the speed breaks, or null."""
+    broken = f"transform(rules, rule -> {_at_least('speed', 'rule.maximum')} OR {_at_least('rule.minimum', 'speed')})"
+    return F.expr(f"if(policy_type = '{SPEED}', nullif(int(array_position({broken}, true)), 0), null)")

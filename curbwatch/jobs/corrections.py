@@ -17,8 +17,8 @@ _DECISIVE_TERMS = ("policy_id", "policy_type", "policy_zones", "rule_units", "ru
 
 
 def violation_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored violations in ``folder``; empty at first."""
-    return KeyedTable(spark, folder, schemas.VIOLATIONS, schemas.VIOLATION_KEY)
+    """The stored violations under ``folder``; empty at first."""
+    return KeyedTable(spark, f"{folder}/violation_table", schemas.VIOLATIONS, schemas.VIOLATION_KEY)
 
 
 def corrected_catalogue(policies: DataFrame, versions: DataFrame) -> Catalogue:

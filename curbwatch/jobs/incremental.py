@@ -34,7 +34,7 @@ class IncrementalDetector:
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue, timing: Timing = DEFAULT_TIMING) -> None:
-        self.table = violation_table(spark, f"{folder}/violations")
+        self.table = violation_table(spark, folder)
         self._spark = spark
         self._archive = Outputs(folder)
         self._catalogue = catalogue

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch import schemas
+from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.changes import changes_between
-from curbwatch.operators.policies import admit_policies, current_policies, validate_policies
+from curbwatch.operators.policies import admit_policies, current_policies, ignored_policies, validate_policies
 from curbwatch.plans.concurrency import run_together
 from curbwatch.plans.lineage import materialize
 from curbwatch.sources.keyed_table import KeyedTable
@@ -22,6 +23,16 @@ def publish_policy_list(policies: DataFrame, outputs: Outputs) -> DataFrame:
     return verdicts
 
 
+def admit_catalogue(policies: DataFrame, outputs: Outputs) -> Catalogue:
+    """The catalogue for a long-running job, with the entries that it ignores listed in ``ignored_policies``."""
+    catalogue, _ = run_together(
+        policies.sparkSession,
+        lambda: Catalogue.of(policies),
+        lambda: outputs.write("ignored_policies", ignored_policies(policies, "entry_no")),
+    )
+    return catalogue
+
+
 class PolicyStore:
     """The catalogue that results from the policy feed: whole policies, the last valid version of each.
 

@@ -14,6 +14,13 @@ from curbwatch.plans.lookup import Lookup
 
 _TERMS = ("policy_id", "policy_type", "rules", "starts_at_ms", "ends_at_ms", "matches", "supersedes")
 
+# Whether a joined zone is the first of the row's zones that the policy lists. Most policies list just one.
+_IS_FIRST = """
+    if(size(policy_zones) = 1,
+       array_position(probes, get(probes, zone_pos)) = zone_pos + 1,
+       NOT arrays_overlap(slice(probes, 1, zone_pos), policy_zones) <=> true)
+"""
+
 
 def _prepared(policies: DataFrame) -> DataFrame:
     return with_governing_rule(policies.select(*_TERMS, policy_zones().alias("policy_zones")))
@@ -49,16 +56,12 @@ class Catalogue:
     def in_kph(self) -> Catalogue:
         return self.reshape(lambda policies: _prepared(normalize_speed_units(policies)))
 
-    def match(self, rows: DataFrame, distinct_zones: Column) -> DataFrame:
+    def match(self, rows: DataFrame, zones: Column) -> DataFrame:
         """Pair each row with every policy that covers one of its zones, once, and add the policy's columns.
 
         An overlap condition would be planned as a nested loop, so this joins on equal zone ids. Of several shared
         zones only the first yields the pair, which needs no shuffle to remove repeats; its index is ``zone_pos``.
         """
         index = self.lookup.reshape(lambda policies: policies.selectExpr("policy_id", "explode(policy_zones) AS probe"))
-        probes = rows.withColumn("probes", distinct_zones).selectExpr("*", "posexplode_outer(probes) (zone_pos, probe)")
-        return (
-            self.lookup.join_to(index.join_to(probes, "probe"), "policy_id")
-            .where("size(policy_zones) = 1 OR NOT arrays_overlap(slice(probes, 1, zone_pos), policy_zones) <=> true")
-            .drop("probes", "probe")
-        )
+        probes = rows.withColumn("probes", zones).selectExpr("*", "posexplode_outer(probes) (zone_pos, probe)")
+        return self.lookup.join_to(index.join_to(probes, "probe"), "policy_id").where(_IS_FIRST).drop("probes", "probe")

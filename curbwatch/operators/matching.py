@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions.readings import is_usable
-from curbwatch.functions.rules import at_least, breaks_bounds, is_violating, unit_size
+from curbwatch.functions.rules import at_least, breaks_bounds, first_broken_rule_no, is_violating, unit_size
 from curbwatch.functions.sets import is_empty, overlap
 from curbwatch.operators.applicability import Check, applies, with_overriders
 from curbwatch.operators.catalogue import Catalogue
@@ -37,7 +37,7 @@ def vehicle_histories(events: DataFrame) -> Sliced:
 
 def match_policies(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per usable event and policy that share a zone, with the columns of both and ``is_violating``."""
-    matches = catalogue.match(events.where(is_usable()), F.array_distinct("zones"))
+    matches = catalogue.match(events.where(is_usable()), F.col("zones"))
     return matches.withColumn("is_violating", is_violating()).drop("zone_pos")
 
 
@@ -53,21 +53,21 @@ def update_feed(
     checks = {Check(name) for name in enforce}
     if Check.SPEED_UNITS in checks:
         catalogue = catalogue.in_kph()
-    steps = histories.with_previous("ts_ms", "zones", "vehicle_type", "speed").rows.withColumns(
+    steps = histories.with_previous("ts_ms", "zones", "vehicle_type", "speed", next_in_slice_ms=F.lead("ts_ms"))
+    rows = steps.rows.withColumns(
         {
-            "zones": F.expr("array_distinct(coalesce(zones, array()))"),
-            "prev_zones": F.expr(f"coalesce(if(ts_ms - prev_ts_ms <= {timing.timeout_ms}, prev_zones, null), array())"),
-            "next_in_slice_ms": F.lead("ts_ms").over(histories.window()),
+            "zones": F.expr("nvl(zones, array())"),
+            "prev_zones": F.expr(f"nvl(if(ts_ms - prev_ts_ms <= {timing.timeout_ms}, prev_zones, null), array())"),
         }
-    )
-    # A union lists the first array's elements first, so the position of the shared zone tells whose it is.
-    pairs = catalogue.match(steps, F.array_union("zones", "prev_zones"))
+    ).withColumn("stayed", F.expr("zones = prev_zones"))
+    # The event's own zones come first, so the position of the first shared zone tells whose it is.
+    pairs = catalogue.match(rows, F.expr("if(stayed, zones, concat(zones, prev_zones))"))
     if Check.SUPERSESSION in checks:
         pairs = with_overriders(pairs, catalogue)
     pairs = pairs.withColumns(
         {
             "matched": F.expr("zone_pos < size(zones)") & applies(checks),
-            "prev_matched": overlap("prev_zones", "policy_zones") & applies(checks, "prev_"),
+            "prev_matched": (F.col("stayed") | overlap("prev_zones", "policy_zones")) & applies(checks, "prev_"),
         }
     )
     return histories.holding(as_updates(pairs.where("matched OR prev_matched") if checks else pairs))
@@ -112,23 +112,18 @@ def split_by_type(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def with_first_violated_rule(matches: DataFrame) -> DataFrame:
     """Add the place and id of the first rule whose speed bounds a match breaks, whatever that rule's zones."""
-    broken = F.transform("rules", lambda rule: breaks_bounds(F.col("speed"), rule.minimum, rule.maximum))
-    place = F.when(F.expr(f"policy_type = '{SPEED}'"), F.array_position(broken, True))
-    return (
-        matches.withColumn("violated_rule_no", place)
-        .withColumn("violated_rule_no", F.expr("int(nullif(violated_rule_no, 0))"))
-        .withColumn("violated_rule_id", F.expr("get(rules, violated_rule_no - 1).rule_id"))
-    )
+    numbered = matches.withColumn("violated_rule_no", first_broken_rule_no())
+    return numbered.withColumn("violated_rule_id", F.expr("get(rules, violated_rule_no - 1).rule_id"))
 
 
 def zone_rule_breaches(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Readings that break any speed rule in that rule's own zones and units, not only the governing one."""
-    size, speed = unit_size("rule.units"), F.col("speed")
-    minimum, maximum = F.col("rule.minimum") * size, F.col("rule.maximum") * size
-    is_over = at_least(speed, maximum)
+    in_kph = {bound: F.col(f"rule.{bound}") * unit_size("rule.units") for bound in ("minimum", "maximum")}
+    is_over = at_least("speed", "maximum")
     return (
         explode_rules(match_policies(events, catalogue.of_type(SPEED)))
-        .where(breaks_bounds(speed, minimum, maximum) & overlap("zones", "rule.zones"))
+        .withColumns(in_kph)
+        .where(breaks_bounds() & overlap("zones", "rule.zones"))
         .select(
             "policy_id",
             "arrival_no",
@@ -137,7 +132,7 @@ def zone_rule_breaches(events: DataFrame, catalogue: Catalogue) -> DataFrame:
             "ts_ms",
             "speed",
             F.when(is_over, "over").otherwise("under").alias("breach"),
-            F.when(is_over, maximum).otherwise(minimum).alias("bound_kph"),
+            F.when(is_over, F.col("maximum")).otherwise(F.col("minimum")).alias("bound_kph"),
             F.col("is_violating").alias("already_flagged"),
         )
     )

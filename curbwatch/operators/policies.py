@@ -28,7 +28,7 @@ def validate_rules(policies: DataFrame) -> DataFrame:
     """Judge every rule on its own: one row per rule, with ``is_valid`` and the ``reason`` if it is not."""
     return (
         explode_rules(policies)
-        .withColumn("reason", rule_fault(F.col("rule")))
+        .withColumn("reason", rule_fault())
         .selectExpr("*", "rule.rule_id", "rule.policy_type AS rule_type", "reason IS NULL AS is_valid")
     )
 

@@ -111,7 +111,7 @@ def dwell_panes(feed: Sliced, timing: Timing = DEFAULT_TIMING) -> DataFrame:
 def short_stays(feed: Sliced, timing: Timing = DEFAULT_TIMING) -> DataFrame:
     """The stays that an exit ended at or before the policy's minimum. One that only falls silent is never short."""
     spec = replace(policy_panes(timing), opening={"minimum_ms": in_base_units("rule_minimum")})
-    is_short = F.col("exited") & at_least(F.col("minimum_ms"), F.expr("last_ts_ms - first_ts_ms"))
+    is_short = F.col("exited") & at_least("minimum_ms", "last_ts_ms - first_ts_ms")
     return with_pane_bounds(cut_panes(of_type(feed, TIME), spec, is_short), timing).select(
         "policy_id",
         "first_arrival_no",

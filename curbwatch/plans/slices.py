@@ -8,7 +8,7 @@ those of the plain window. Other keys stay whole, and without a hot key the plan
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
@@ -96,18 +96,21 @@ class Sliced:
     def window(self, *by: str) -> WindowSpec:
         return Window.partitionBy(*self.partition, *by).orderBy(*self.order)
 
-    def with_previous(self, *columns: str) -> Sliced:
-        """Add ``prev_<column>`` from the key's row before. The order must have no ties."""
-        return self._with_neighbour(columns, "prev", F.lag, keep_lent=False)
+    def with_previous(self, *columns: str, **in_slice: Column) -> Sliced:
+        """Add ``prev_<column>`` from the key's row before. The order must have no ties.
+
+        ``in_slice`` are further window functions to evaluate in the same pass. They see only the row's slice.
+        """
+        return self._with_neighbour({f"prev_{name}": F.lag(name) for name in columns} | in_slice, keep_lent=False)
 
     def with_next(self, *columns: str) -> Sliced:
         """Add ``next_<column>`` from the key's row after. The order must have no ties."""
-        return self._with_neighbour(columns, "next", F.lead, keep_lent=True)
+        return self._with_neighbour({f"next_{name}": F.lead(name) for name in columns}, keep_lent=True)
 
-    def _with_neighbour(self, columns: Sequence[str], prefix: str, shift: Callable, keep_lent: bool) -> Sliced:
+    def _with_neighbour(self, shifts: Mapping[str, Column], keep_lent: bool) -> Sliced:
         """A slice lends a copy of its last row to the next one; the copy that saw the true neighbour is kept."""
         window = self.window()
-        neighbours = {f"{prefix}_{column}": shift(column).over(window) for column in columns}
+        neighbours = {name: shift.over(window) for name, shift in shifts.items()}
         if not self.is_split:
             return self.holding(self.rows.withColumns(neighbours))
         return self.holding(
@@ -149,15 +152,18 @@ class Sliced:
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lookup | None:
     """One row per hot key with the sorted positions at which its slices end, or None if no key is hot.
 
-    A key is hot from half a shuffle partition's fair share of the rows. A sample only places the cuts, and every
-    row is processed wherever they fall. Sample and cuts grow with the number of partitions, not with the data.
+    A key is hot from half a shuffle partition's fair share of the rows. Samples only find the keys and place the
+    cuts; every row is processed wherever they fall. The cuts grow with the number of partitions, not with the data.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
-    least_hot = MIN_HOT_KEY_ROWS.get(spark) if keys else 0
-    hot_rows = max(least_hot, n_rows // (2 * SHUFFLE_PARTITIONS.get(spark)), _SLICES_PER_HOT_KEY)
-    if n_rows < hot_rows:
+    least_hot = max(MIN_HOT_KEY_ROWS.get(spark) if keys else 0, _SLICES_PER_HOT_KEY)
+    rate = min(1.0, _SLICES_PER_HOT_KEY * _SAMPLES_PER_SLICE / least_hot)
+    sizes = rows.selectExpr(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rate}D) AS size"))
+    n_rows, largest = sizes.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").first()
+    hot_rows = max(least_hot, n_rows // (2 * SHUFFLE_PARTITIONS.get(spark)))
+    if largest < hot_rows:
         return None
+
     slice_rows = hot_rows // _SLICES_PER_HOT_KEY
     stride = min(slice_rows, _SAMPLES_PER_SLICE)
     cuts = Lookup.of(

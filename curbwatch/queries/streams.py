@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from curbwatch import schemas
 from curbwatch.functions.sets import joined
-from curbwatch.operators.catalogue import Catalogue
+from curbwatch.jobs.policy_store import admit_catalogue
 from curbwatch.operators.violations import Mode
 from curbwatch.plans.lineage import scratch_folder
 from curbwatch.sources.feeds import Inbox
+from curbwatch.sources.sinks import Outputs
 from curbwatch.sources.tables import Tables
 from curbwatch.streaming.dashboard import PolicyCountStream, VehicleStateStream
 from curbwatch.streaming.ingest import IngestStream
@@ -30,11 +31,11 @@ def _replayed(
     spark: SparkSession, folder: str, kind: Callable[..., StreamJob], policy_type: str | None = None, **options
 ) -> StreamJob:
     """A job that has been fed all events, under the policy list or under its policies of one type."""
-    tables = Tables(spark, folder)
-    catalogue = Catalogue.of(tables.policies)
+    tables, scratch = Tables(spark, folder), scratch_folder(spark, "stream")
+    catalogue = admit_catalogue(tables.policies, Outputs(scratch))
     if policy_type is not None:
         catalogue = catalogue.of_type(policy_type)
-    job = kind(spark, scratch_folder(spark, "stream"), catalogue=catalogue, **options)
+    job = kind(spark, scratch, catalogue=catalogue, **options)
     replay(job, tables.events)
     return job
 

@@ -10,6 +10,8 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the default cache holds, and would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

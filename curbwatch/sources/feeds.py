@@ -6,8 +6,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.sources import filesystem
-
 
 def stream_table(spark: SparkSession, path: str, schema: str, max_bytes_per_batch: str | None = None) -> DataFrame:
     """Follow a folder of Parquet files under a declared schema, oldest file first."""
@@ -31,9 +29,6 @@ class Inbox:
     folder: str
     schema: str
 
-    def __post_init__(self) -> None:
-        filesystem.make_folder(self.spark, self.folder)
-
     def deliver(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.folder)
 

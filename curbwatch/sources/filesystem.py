@@ -11,24 +11,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that is removed when the application ends. An existing one is refused, not adopted."""
     file_system, location = _locate(spark, path)

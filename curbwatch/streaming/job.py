@@ -13,7 +13,7 @@ from functools import partial
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbwatch.plans.concurrency import run_together
@@ -91,19 +91,18 @@ class StreamJob(ABC):
         """The outputs that are still owed when the input has ended."""
         return {}
 
-    def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = (
-            self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self.apply)
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        """The job's query, ready to be started."""
+        writer = self.prepare(source).writeStream.outputMode(self.output_mode)
+        return writer.option("checkpointLocation", self.checkpoint).foreachBatch(self.apply)
+
+    def start(self, source: DataFrame, interval: str = "1 minute") -> StreamingQuery:
+        """Start or resume the job, with a batch every ``interval``."""
+        return self.writer(source).trigger(processingTime=interval).start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        self.start(source, availableNow=True).awaitTermination()
+        self.writer(source).trigger(availableNow=True).start().awaitTermination()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Process one micro-batch. One that is already complete changes nothing."""

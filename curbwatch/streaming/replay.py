@@ -1,7 +1,5 @@
 """Running a continuous job over stored history, to test it or to rebuild its outputs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from curbwatch.plans.concurrency import run_together
@@ -10,14 +8,28 @@ from curbwatch.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, feed: DataFrame, *side_feeds: tuple[DataFrame, Inbox], n_deliveries: int = 3) -> None:
-    """Deliver a stored feed to a new job in order of ``received_at_ms``, then end its input.
+    """Deliver a stored feed to a new, running job in order of ``received_at_ms``, then end its input.
 
-    The job is resumed from its checkpoint for each delivery. ``side_feeds`` are other tables, such as the policy
-    feed, each with the inbox that it is delivered to in step.
+    ``side_feeds`` are other tables, such as the policy feed, each with the inbox that it is delivered to in step.
+    A delivery is written while the batch before it runs. The stream doesn't look for files then, so it never sees
+    half a delivery, on any file system.
     """
     inbox = Inbox(job.spark, f"{job.folder}/inbox", feed.schema.toDDL())
-    for period in delivery_periods(feed, n_deliveries):
-        deliveries = (partial(to.deliver, rows.where(period)) for rows, to in [(feed, inbox), *side_feeds])
-        run_together(job.spark, *deliveries)
-        job.catch_up(inbox.stream())
+    periods = delivery_periods(feed, n_deliveries)
+
+    def deliver(delivery_no: int, *feeds: tuple[DataFrame, Inbox]) -> None:
+        if delivery_no < len(periods):
+            for rows, destination in feeds:
+                destination.deliver(rows.where(periods[delivery_no]))
+
+    def apply_and_deliver(batch: DataFrame, batch_id: int) -> None:
+        deliver(batch_id, *side_feeds)
+        run_together(job.spark, lambda: job.apply(batch, batch_id), lambda: deliver(batch_id + 1, (feed, inbox)))
+
+    deliver(0, (feed, inbox))
+    query = job.writer(inbox.stream()).foreachBatch(apply_and_deliver).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     job.finish()
