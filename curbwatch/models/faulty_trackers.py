@@ -28,13 +28,16 @@ _FENCE_WIDTHS = 2.5
 _FENCE_RANGE = (0.05, 0.8)
 # Standard deviations of chance that a rate must clear its fence by.
 _CONFIDENCE = 1.645
+# The interval for a rate rests on a normal approximation, which doesn't hold for fewer symptoms than this.
+_MIN_SYMPTOMS = 3
 
 
 def _surely_at_least(fault: str) -> str:
     """The lower end of Wilson's score interval for a symptom's rate, so that few events prove little."""
     rate, trials, z = f"{fault}_rate", f"{fault}_trials", _CONFIDENCE
     margin = f"{z} * sqrt({trials} * {rate} * (1 - {rate}) + {z * z / 4})"
-    return f"({trials} * {rate} + {z * z / 2} - {margin}) / ({trials} + {z * z})"
+    bound = f"({trials} * {rate} + {z * z / 2} - {margin}) / ({trials} + {z * z})"
+    return f"if(rint({trials} * {rate}) >= {_MIN_SYMPTOMS}, {bound}, 0)"
 
 
 def _fence(quantiles: list[float] | None) -> float:
@@ -74,7 +77,7 @@ def detect_faulty_trackers(events: DataFrame, timing: Timing = DEFAULT_TIMING) -
         "vehicle_id",
         "n_events",
         *(f"{fault}_rate" for fault in SYMPTOMS),
-        F.greatest(*scores.values(), F.lit(0.0)).alias("fault_score"),
+        F.greatest(*scores.values()).alias("fault_score"),
         F.concat_ws(",", *(F.when(score > 1, fault) for fault, score in scores.items())).alias("faults"),
     ).withColumn("is_faulty", F.expr("faults != ''"))
     return ModelResult(rows, {"limits": limits, "n_faulty": rows.where("is_faulty").count()})

@@ -35,18 +35,29 @@ def cluster_driving_profiles(events: DataFrame, n_profiles: int = 4, n_starts: i
         )
         .where(f"n_readings >= {MIN_READINGS}")
     )
-    n_vehicles, *moments = vehicles.selectExpr("count(*)", *(f"(avg({f}), stddev_pop({f}))" for f in FEATURES)).first()
-    if n_vehicles == 0:
-        return ModelResult(vehicles.withColumn("profile_no", F.lit(0)), {"profiles": []})
+    rows = _clustered(_standardized(vehicles), n_profiles, n_starts).select(*vehicles.columns, "profile_no")
+    profiles = rows.groupBy("profile_no").agg(F.expr("count(*) AS n_vehicles"), *(F.avg(f).alias(f) for f in FEATURES))
+    return ModelResult(rows, {"profiles": [profile.asDict() for profile in sorted(profiles.take(n_profiles))]})
 
+
+def _standardized(vehicles: DataFrame) -> DataFrame:
+    """Add ``point``, the features scaled to mean 0 and variance 1. A constant feature becomes 0."""
+    moments = vehicles.selectExpr(*(f"(avg({name}), nvl(stddev_pop({name}), 0))" for name in FEATURES)).first()
     scaled = [
         (F.col(name) - mean) / spread if spread > _NEGLIGIBLE_SPREAD else F.lit(0.0)
         for name, (mean, spread) in zip(FEATURES, moments, strict=True)
     ]
-    points = vehicles.withColumn("features", array_to_vector(F.array(*scaled)))
-    starts = [KMeans(k=n_profiles, seed=seed, maxIter=40, tol=0.01, predictionCol="profile_no") for seed in range(n_starts)]
-    models = run_together(events.sparkSession, *(partial(start.fit, points) for start in starts))
-    rows = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    return vehicles.withColumn("point", F.array(*scaled))
 
-    profiles = rows.groupBy("profile_no").agg(F.expr("count(*) AS n_vehicles"), *(F.avg(f).alias(f) for f in FEATURES))
-    return ModelResult(rows, {"profiles": [profile.asDict() for profile in sorted(profiles.take(n_profiles))]})
+
+def _clustered(points: DataFrame, n_profiles: int, n_starts: int) -> DataFrame:
+    """Add ``profile_no``. K-means needs more distinct points than profiles; with fewer, each is its own profile."""
+    few = sorted(point for (point,) in points.select("point").distinct().take(n_profiles + 1))
+    if len(few) <= n_profiles:
+        known = F.lit(few).cast("array<array<double>>")
+        return points.withColumn("profile_no", F.array_position(known, F.col("point")).cast("int") - 1)
+
+    points = points.withColumn("features", array_to_vector(F.col("point")))
+    k_means = partial(KMeans, k=n_profiles, maxIter=40, tol=0.01, predictionCol="profile_no")
+    models = run_together(points.sparkSession, *(partial(k_means(seed=seed).fit, points) for seed in range(n_starts)))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

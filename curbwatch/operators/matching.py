@@ -83,6 +83,11 @@ def as_updates(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(blanked).withColumn("is_violating", is_violating())
 
 
+def stored_feed(updates: DataFrame) -> Sliced:
+    """A feed from a stored result of ``match_updates``, to form sessions and violations without matching again."""
+    return Sliced.of(as_updates(updates), VEHICLE, EVENT_ORDER)
+
+
 def match_updates(
     events: DataFrame, catalogue: Catalogue, timing: Timing = DEFAULT_TIMING, enforce: Collection[str] = ()
 ) -> DataFrame:

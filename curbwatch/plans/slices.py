@@ -38,9 +38,9 @@ class Total(NamedTuple):
     def of(self, value: Column | str) -> Column:
         return F.call_function(self.function, value)
 
-    def of_both(self, left: Column, right: Column) -> Column:
+    def of_both(self, left: str, right: str) -> Column:
         if self.function == "sum":
-            return F.coalesce(left + right, left, right)
+            return F.expr(f"coalesce({left} + {right}, {left}, {right})")
         return F.least(left, right) if self.function == "min" else F.greatest(left, right)
 
 
@@ -105,7 +105,9 @@ class Sliced:
 
     def with_next(self, *columns: str) -> Sliced:
         """Add ``next_<column>`` from the key's row after. The order must have no ties."""
-        return self._with_neighbour({f"next_{name}": F.lead(name) for name in columns}, keep_lent=True)
+        shifted = self._with_neighbour({f"next_{name}": F.lead(name) for name in columns}, keep_lent=True)
+        # The kept copies now begin the following slices, so they can no longer be lent.
+        return self.holding(shifted.rows.drop(_ENDS_SLICE))
 
     def _with_neighbour(self, shifts: Mapping[str, Column], keep_lent: bool) -> Sliced:
         """A slice lends a copy of its last row to the next one; the copy that saw the true neighbour is kept."""
@@ -127,9 +129,9 @@ class Sliced:
         Split rows are read twice, once for the totals of whole slices. Use ``pinned`` first if they are costly.
         """
         so_far = self.window(*by).rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-        within = {name: total.of(total.value).over(so_far) for name, total in totals.items()}
+        within = self.rows.withColumns({name: total.of(total.value).over(so_far) for name, total in totals.items()})
         if not self.is_split:
-            return self.holding(self.rows.withColumns(within))
+            return self.holding(within)
 
         group = [*self.keys, *by]
         earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -137,11 +139,14 @@ class Sliced:
             self.rows.where(f"{SLICE} > 0")
             .groupBy(*group, SLICE)
             .agg(*(total.of(total.value).alias(name) for name, total in totals.items()))
-            .select(*group, SLICE, *(total.of(name).over(earlier).alias(name) for name, total in totals.items()))
+            .withColumns({f"carried_{name}": total.of(name).over(earlier) for name, total in totals.items()})
+            .drop(*totals)
         )
-        rows = Lookup.of(carried).join_to(self.rows, *group, SLICE, how="left")
         return self.holding(
-            rows.withColumns({name: total.of_both(F.col(name), within[name]) for name, total in totals.items()})
+            Lookup.of(carried)
+            .join_to(within, *group, SLICE, how="left")
+            .withColumns({name: total.of_both(name, f"carried_{name}") for name, total in totals.items()})
+            .drop(*(f"carried_{name}" for name in totals))
         )
 
     def pinned(self) -> Sliced:
@@ -169,8 +174,8 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lo
     cuts = Lookup.of(
         rows.select(*keys, *order)
         .sample(stride / slice_rows, seed=0)
-        .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(f"place % {stride} = 0")
+        .withColumn("sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(f"sample_no % {stride} = 0")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("cuts"))
         .where(f"size(cuts) >= {_SLICES_PER_HOT_KEY}")

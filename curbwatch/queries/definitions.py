@@ -7,13 +7,17 @@ _FOLDER = files(__package__) / "sql"
 
 
 def definition(name: str) -> str:
-    """The statement in ``sql/<name>.sql``, where ``{other}`` stands for another file's statement as a subquery.
+    """The whole statement for ``sql/<name>.sql``."""
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip())
 
-    ``{other on subset}`` evaluates that statement with the result of ``subset`` in place of all vehicle events, and
-    ``{other under catalogue}`` with the result of ``catalogue`` in place of the policy list.
+
+def expand(sql: str) -> str:
+    """Replace each ``{name}`` by that file's statement or expression, in parentheses.
+
+    ``{name on subset}`` evaluates it with the result of ``subset`` in place of all vehicle events, and
+    ``{name under catalogue}`` with the result of ``catalogue`` in place of the policy list.
     """
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\{(\w+)(?: (on|under) (\w+))?\}", _subquery, text)
+    return re.sub(r"\{(\w+)(?: (on|under) (\w+))?\}", _subquery, sql)
 
 
 def _subquery(use: re.Match) -> str:

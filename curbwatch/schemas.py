@@ -13,12 +13,12 @@ EVENTS = """
     speed DOUBLE, ts_ms BIGINT, received_at_ms BIGINT
 """
 
-_POLICY = """
-    policy_id STRING, policy_name STRING, description STRING, policy_type STRING,
-    rules ARRAY<STRUCT<
-        rule_id: STRING, rule_name: STRING, policy_type: STRING, units: STRING,
-        minimum: DOUBLE, maximum: DOUBLE, zones: ARRAY<STRING>
-    >>,
+RULES = """ARRAY<STRUCT<
+    rule_id: STRING, rule_name: STRING, policy_type: STRING, units: STRING,
+    minimum: DOUBLE, maximum: DOUBLE, zones: ARRAY<STRING>
+>>"""
+_POLICY = f"""
+    policy_id STRING, policy_name STRING, description STRING, policy_type STRING, rules {RULES},
     starts_at_ms BIGINT, ends_at_ms BIGINT, matches STRUCT<vehicle_types: ARRAY<STRING>>, supersedes ARRAY<STRING>
 """
 POLICIES = f"entry_no BIGINT, {_POLICY}"
