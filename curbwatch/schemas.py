@@ -17,9 +17,10 @@ RULES = """ARRAY<STRUCT<
     rule_id: STRING, rule_name: STRING, policy_type: STRING, units: STRING,
     minimum: DOUBLE, maximum: DOUBLE, zones: ARRAY<STRING>
 >>"""
+MATCHES = "STRUCT<vehicle_types: ARRAY<STRING>>"
 _POLICY = f"""
     policy_id STRING, policy_name STRING, description STRING, policy_type STRING, rules {RULES},
-    starts_at_ms BIGINT, ends_at_ms BIGINT, matches STRUCT<vehicle_types: ARRAY<STRING>>, supersedes ARRAY<STRING>
+    starts_at_ms BIGINT, ends_at_ms BIGINT, matches {MATCHES}, supersedes ARRAY<STRING>
 """
 POLICIES = f"entry_no BIGINT, {_POLICY}"
 POLICY_VERSIONS = f"version_no BIGINT, {_POLICY}, received_at_ms BIGINT"
