@@ -17,18 +17,21 @@ _TERMS = ("policy_id", "policy_type", "rules", "starts_at_ms", "ends_at_ms", "ma
 # Whether a joined zone is the first of the row's zones that the policy lists. Most policies list just one.
 _IS_FIRST = """
     if(size(policy_zones) = 1,
-       array_position(probes, get(probes, zone_pos)) = zone_pos + 1,
+       array_position(probes, probe) = zone_pos + 1,
        NOT arrays_overlap(slice(probes, 1, zone_pos), policy_zones) <=> true)
 """
 
 
 def _prepared(policies: DataFrame) -> DataFrame:
-    return with_governing_rule(policies.select(*_TERMS, policy_zones().alias("policy_zones")))
+    return with_governing_rule(policies.select("policy_no", *_TERMS, policy_zones().alias("policy_zones")))
 
 
 @dataclass(frozen=True)
 class Catalogue:
-    """One row per policy: its terms, its governing rule, and ``policy_zones``, the zones of all its rules."""
+    """One row per policy: its terms, its governing rule, and ``policy_zones``, the zones of all its rules.
+
+    ``policy_no`` is a cheaper join key than the id. It is fixed when the rows are stored, and means nothing outside.
+    """
 
     lookup: Lookup
 
@@ -40,7 +43,8 @@ class Catalogue:
     @classmethod
     def of_admitted(cls, policies: DataFrame) -> Catalogue:
         """The catalogue of policies that are known to be valid, with one row each."""
-        return cls(Lookup.of(_prepared(policies)))
+        numbered = policies.withColumn("policy_no", F.monotonically_increasing_id())
+        return cls(Lookup.of(_prepared(numbered)))
 
     @property
     def policies(self) -> DataFrame:
@@ -62,6 +66,7 @@ class Catalogue:
         An overlap condition would be planned as a nested loop, so this joins on equal zone ids. Of several shared
         zones only the first yields the pair, which needs no shuffle to remove repeats; its index is ``zone_pos``.
         """
-        index = self.lookup.reshape(lambda policies: policies.selectExpr("policy_id", "explode(policy_zones) AS probe"))
-        probes = rows.withColumn("probes", zones).selectExpr("*", "posexplode_outer(probes) (zone_pos, probe)")
-        return self.lookup.join_to(index.join_to(probes, "probe"), "policy_id").where(_IS_FIRST).drop("probes", "probe")
+        index = self.lookup.reshape(lambda policies: policies.selectExpr("policy_no", "explode(policy_zones) AS probe"))
+        probes = rows.withColumn("probes", zones).selectExpr("*", "posexplode_outer(probes) AS (zone_pos, probe)")
+        pairs = self.lookup.join_to(index.join_to(probes, "probe"), "policy_no")
+        return pairs.where(_IS_FIRST).drop("probes", "probe", "policy_no")

@@ -13,6 +13,7 @@ def with_rank(rows: DataFrame, name: str, array: str, value: str, longest: int,
     below = "<=" if inclusive else "<"
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(longest.bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn(name, F.expr(f"{name} + if(get({array}, {name} + {step - 1}) {below} {value}, {step}, 0)"))
-    return rows
+        step = f"if(get({array}, {name} + {2**bit - 1}) {below} {value}, {2**bit}, 0)"
+        rows = rows.withColumn(name, F.expr(f"{name} + {step}"))
+    # A filter that was pushed through the halvings would double in size at each. None passes a generator.
+    return rows.withColumn(name, F.expr(f"explode(array({name}))"))

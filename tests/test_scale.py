@@ -70,6 +70,12 @@ def test_binary_search_counts_the_smaller_elements(spark, inclusive, ranks):
     assert rows_of(ranked) == list(enumerate(ranks))
 
 
+def test_a_filter_on_a_deep_search_leaves_the_plan_small(spark, capsys):
+    ranked = with_rank(spark.range(9).selectExpr("id", "sequence(0, id) AS sorted"), "rank", "sorted", "id", 100_000)
+    assert len(plan_of(ranked.where("rank > 7"), capsys)) < 10_000
+    assert rows_of(ranked.where("rank > 7"), "id") == [(8,)]
+
+
 def test_matching_needs_no_shuffle(awkward_tables, capsys):
     plan = plan_of(match_policies(awkward_tables.events, Catalogue.of(awkward_tables.policies)), capsys)
     assert "BroadcastHashJoin" in plan
