@@ -63,6 +63,6 @@ def violation_evidence(
         "vehicle_id",
         "ts_ms",
         "speed",
-        F.expr("CASE WHEN event_no < first_no THEN 'before' WHEN event_no > last_no THEN 'after' ELSE 'during' END phase"),
+        F.expr("if(event_no < first_no, 'before', if(event_no > last_no, 'after', 'during')) AS phase"),
         overlap("zones", "policy_zones").alias("in_zone"),
     )

@@ -83,4 +83,6 @@ def speeding_areas(
         .groupBy("component")
         .agg(F.expr("count(*) AS n_zones"), F.expr("sum(n_fast) AS n_fast_moves"))
     )
-    return members.join(areas, "component").selectExpr("node AS zone_id", "component AS area_id", "n_zones", "n_fast_moves")
+    return members.join(areas, "component").selectExpr(
+        "node AS zone_id", "component AS area_id", "n_zones", "n_fast_moves"
+    )

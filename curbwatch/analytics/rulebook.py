@@ -14,7 +14,7 @@ from curbwatch.schemas import SPEED
 
 def supersession_chains(catalogue: Catalogue) -> DataFrame:
     """Everything that each policy overrides through any number of links, with loops and dead links marked."""
-    links = catalogue.policies.select(F.col("policy_id").alias("source"), F.explode(as_set("supersedes")).alias("target"))
+    links = catalogue.policies.select("policy_id", F.explode(as_set("supersedes"))).toDF("source", "target")
     paths = shortest_paths(links)
     known = catalogue.policies.selectExpr("policy_id AS target", "true AS is_known")
     returning = paths.selectExpr("target AS source", "source AS target", "true AS in_loop")
@@ -46,6 +46,7 @@ def policy_conflicts(events: DataFrame, catalogue: Catalogue) -> DataFrame:
 
     Events are first counted by *verdict*: which policies they break and which they keep. Pairs are formed only from
     the distinct verdicts, and only between a broken and a kept policy, so every pair formed is in the result.
+    Vehicles are told apart only under the verdicts that disagree, which are few.
     """
     judged = match_applicability(match_policies(events, catalogue.in_kph().of_type(SPEED)), catalogue).where("applies")
     verdicts = materialize(
@@ -55,7 +56,8 @@ def policy_conflicts(events: DataFrame, catalogue: Catalogue) -> DataFrame:
             F.expr("sort_array(collect_list(policy_id)) AS applying"),
         )
         .where("size(applying) > 1")
-        .groupBy("broken", "applying", F.expr("if(size(broken) IN (0, size(applying)), null, vehicle_id) AS vehicle_id"))
+        .withColumn("vehicle_id", F.expr("if(size(broken) IN (0, size(applying)), null, vehicle_id)"))
+        .groupBy("broken", "applying", "vehicle_id")
         .agg(F.expr("count(*) AS n_events"))
     )
     conflicts = materialize(

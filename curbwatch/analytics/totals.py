@@ -38,7 +38,8 @@ def violation_totals(events: DataFrame, catalogue: Catalogue, timing: Timing = D
     """Violations by policy type, vehicle type and UTC hour, with all subtotals, which are labelled ``All`` or -1."""
     return (
         detect_violations(events, catalogue, timing=timing, opening=["vehicle_type"])
-        .groupBy("policy_type", vehicle_class().alias("vehicle_type"), utc_hour("first_ts_ms").alias("hour"), "vehicle_id")
+        .withColumns({"vehicle_type": vehicle_class(), "hour": utc_hour("first_ts_ms")})
+        .groupBy("policy_type", "vehicle_type", "hour", "vehicle_id")
         .agg(F.expr("count(*) AS n_violations"), F.expr("sum(duration_ms) AS violation_ms"))
         .cube("policy_type", "vehicle_type", "hour")
         .agg(

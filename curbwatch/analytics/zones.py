@@ -100,7 +100,7 @@ def zone_speed_profile(events: DataFrame) -> DataFrame:
 
 def zone_coverage(events: DataFrame, catalogue: Catalogue, directory: DataFrame) -> DataFrame:
     """Every zone that the directory, a policy or an event names, with its policies, traffic and uncovered events."""
-    listings = catalogue.lookup.reshape(lambda policies: policies.selectExpr("policy_type", "explode(policy_zones) zone_id"))
+    listings = catalogue.lookup.reshape(lambda each: each.selectExpr("policy_type", "explode(policy_zones) AS zone_id"))
     policies = listings.reshape(
         lambda rows: rows.groupBy("zone_id").agg(
             F.expr(f"count_if(policy_type = '{SPEED}') AS n_speed_policies"),

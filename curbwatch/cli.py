@@ -106,9 +106,10 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def reconcile(spark: SparkSession, args: Arguments) -> None:
-    """Correct a stored violation table with the events that a continuous job set aside as late."""
+    """Correct a stored violation table with the events that a continuous job set aside."""
     table, events = _stored_violations(spark, args), read_events(spark, args.events)
-    corrections.reconcile_late_events(table, events, _catalogue(spark, args), _timing(args))
+    set_aside = read_events(spark, args.set_aside) if args.set_aside else None
+    corrections.reconcile_late_events(table, events, _catalogue(spark, args), _timing(args), set_aside)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -160,6 +161,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a malformed file"},
     "--load-id": {"required": True, "help": "a name for this load, such as its date"},
     "--start-from": {"help": "violations that another job wrote, to fill the stored table with if it is new"},
+    "--set-aside": {"help": "a continuous job's set_aside output; by default, the late events"},
     "--source": {"required": True, "help": "the folder of Parquet files to follow"},
     "--interval": {"type": duration_ms, "default": MINUTE_MS, "help": "the time between batches (1m)"},
     "--max-batch-size": {"help": "the most input to take in one batch, such as 200g"},
@@ -171,6 +173,7 @@ _OPTIONS = {
 }
 _POLICY_LIST = ("--policies", "--policy-format")
 _TIMING = ("--gap", "--timeout", "--tolerance")
+_DETECTION = ("--events", "--event-format", "--output-format", "--mode", *_TIMING)
 
 # How each field of a continuous job is made, and from which options.
 _JOB_FIELDS = {
@@ -182,8 +185,8 @@ _JOB_FIELDS = {
 }
 
 _COMMANDS = {
-    "detect": (detect, ["--events", "--event-format", *_POLICY_LIST, "--output-format", "--mode", "--enforce", *_TIMING]),
-    "detect-as-of": (detect_as_of, ["--events", "--event-format", "--policy-feed", "--output-format", "--mode", *_TIMING]),
+    "detect": (detect, [*_DETECTION, *_POLICY_LIST, "--enforce"]),
+    "detect-as-of": (detect_as_of, [*_DETECTION, "--policy-feed"]),
     "detect-uploads": (detect_uploads, ["--events", "--policies", "--strict", *_TIMING]),
     "load-events": (load_events, ["--events", "--load-id", *_POLICY_LIST, *_TIMING]),
     "load-policies": (load_policies, ["--policy-feed", "--load-id"]),

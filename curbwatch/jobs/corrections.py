@@ -1,6 +1,7 @@
 """Jobs that correct stored violations after the fact, and list what they added, changed or withdrew."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbwatch import schemas
 from curbwatch.functions.readings import is_ahead, is_late
@@ -47,14 +48,21 @@ def backfill_violations(
 
 
 def reconcile_late_events(
-    table: KeyedTable, events: DataFrame, catalogue: Catalogue, timing: Timing = DEFAULT_TIMING
+    table: KeyedTable,
+    events: DataFrame,
+    catalogue: Catalogue,
+    timing: Timing = DEFAULT_TIMING,
+    set_aside: DataFrame | None = None,
 ) -> DataFrame:
-    """Correct violations that were published from on-time events with the events that came late.
+    """Correct the violations that a continuous job published with the events that it ``set_aside``.
 
-    ``events`` is the whole feed; those from clocks that run ahead stay out. Only the days around late events are
-    judged again. Returns the stored list of changes, which is empty on a second run.
+    ``events`` is the whole feed, and by default its late events are taken as set aside. Those from clocks that run
+    ahead stay out. Only the days around the others are judged again. Returns the stored list of changes, which is
+    empty on a second run.
     """
     trusted = events.where(~is_ahead(timing))
-    scope = Scope.of(day_spans(trusted.withColumn("is_new", is_late(timing)), "is_new"), timing)
+    missed = trusted.where(is_late(timing)) if set_aside is None else set_aside.where(~is_ahead(timing))
+    spans = day_spans(trusted).withColumn("is_new", F.lit(False))
+    scope = Scope.of(spans.unionByName(day_spans(missed).withColumn("is_new", F.lit(True))), timing)
     changes = changes_between(table.read(scope.stale_violations), scope.restate(trusted, catalogue), table.key)
     return table.merge(changes, "reconciliation")

@@ -47,7 +47,7 @@ def forecast_violations(
     baselines = past.groupBy("policy_id").agg(F.expr(f"sum(actual) / {history_hours} AS baseline"))
 
     in_time = Window.partitionBy("policy_id").orderBy("hour_start_ms")
-    smoothed = sum(share * F.coalesce(F.lag("actual", step).over(in_time), "actual") for step, share in _SMOOTHING.items())
+    smoothed = sum(share * F.nvl(F.lag("actual", step).over(in_time), "actual") for step, share in _SMOOTHING.items())
     own = (
         past.withColumn("smoothed", smoothed)
         .join(baselines, "policy_id")

@@ -33,7 +33,9 @@ def _vehicle_days(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     day = ["vehicle_id", "event_date"]
     dated = events.where(is_usable()).withColumn("event_date", utc_date("ts_ms"))
     moving_speed = f"if(speed > 0 AND speed <= {MAX_PLAUSIBLE_KPH}, speed, null)"
-    activity = dated.groupBy(*day).agg(F.expr(f"count({moving_speed}) moving"), F.expr(f"sum({moving_speed}) speed_sum"))
+    activity = dated.groupBy(*day).agg(
+        F.expr(f"count({moving_speed}) AS moving"), F.expr(f"sum({moving_speed}) AS speed_sum")
+    )
     breaches = match_policies(dated, catalogue).where("is_violating").groupBy(*day).agg(F.expr("count(*) AS breaches"))
     violated = (
         detect_violations(events, catalogue)
@@ -63,12 +65,14 @@ def predict_speeding_risk(events: DataFrame, catalogue: Catalogue, first_date: d
         _vehicle_days(events, catalogue.of_type(SPEED))
         .withColumns({f"past_{name}": F.sum(name).over(earlier) for name in totals})
         .where("past_days > 0")
-        .select("vehicle_id", "event_date", "violated", array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features"))
+        .withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
+        .select("vehicle_id", "event_date", "violated", "features")
     )
     is_past = F.col("event_date") < first_date
     scored = _with_risk(days.where(is_past), days.where(~is_past))
 
-    quality = scored.selectExpr("count(*) n_days", "avg(risk) mean_risk", "avg(violated) violated_share").first().asDict()
+    measures = scored.selectExpr("count(*) AS n_days", "avg(risk) AS mean_risk", "avg(violated) AS violated_share")
+    quality = measures.first().asDict()
     has_both_outcomes = quality["violated_share"] not in (None, 0, 1)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="violated")
     quality["auc"] = evaluator.evaluate(scored) if has_both_outcomes else None

@@ -16,6 +16,8 @@ _SPEED_BANDS = (0, 10, 13, 16, 19, 20, 22, 24, 25, 28, 35, 50, 150)
 # Governors hold scooters at exactly these speeds.
 _GOVERNED_SPEEDS = (20, 25)
 _CYCLING_KPH = 35
+# Tells the learner the classes, which it would otherwise take from the examples, however few those show.
+_ALL_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(VEHICLE_TYPES)}}
 
 
 def _features() -> list[str]:
@@ -49,7 +51,8 @@ def classify_vehicle_type(events: DataFrame, seed: int = 0) -> ModelResult:
         .withColumn("label", F.expr("if(array_max(votes) > 0, int(array_position(votes, array_max(votes))) - 1, null)"))
         .withColumn("held_out", F.expr("right(vehicle_id, 1) IN ('0', '1', '2', '3')"))
     )
-    examples = vehicles.where("label IS NOT NULL AND NOT held_out")
+    label = F.col("label").cast("double").alias("label", metadata=_ALL_CLASSES)
+    examples = vehicles.where("label IS NOT NULL AND NOT held_out").select("features", label)
     if examples.isEmpty():
         predicted = vehicles.withColumn("prediction", F.lit(0))
     else:

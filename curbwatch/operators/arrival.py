@@ -5,6 +5,8 @@ one gap past its latest update, and expires when the clock gets there. An update
 its own window is open or touches its group's open session; only otherwise is it dropped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +56,11 @@ def panes_on_arrival(updates: DataFrame, tails: DataFrame | None, timing: Timing
     )
     if tails is not None:
         pieces = pieces.unionByName(tails.withColumn("has_news", F.lit(False)), allowMissingColumns=True)
+    return Sliced.of(materialize(pieces), VEHICLE, ["first_arrival_no"]).in_two_parts(partial(_join_pieces, gap_ms))
+
 
-    feed = Sliced.of(materialize(pieces), VEHICLE, ["first_arrival_no"])
+def _join_pieces(gap_ms: int, feed: Sliced) -> DataFrame:
+    """``punctual_ms`` is null on an update whose own window had expired. Those never open or prolong a session."""
     feed = feed.with_running(*POLICY, exclusive=True, open_ms=Total("max", F.expr("nvl2(punctual_ms, reach_ms, null)")))
     joins = f"(open_ms + {gap_ms} > clock_ms AND open_ms + {gap_ms} >= start_ms) <=> true"
     feed = feed.holding(feed.rows.where(f"punctual_ms IS NOT NULL OR {joins}")).pinned()

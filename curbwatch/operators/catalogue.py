@@ -14,11 +14,10 @@ from curbwatch.plans.lookup import Lookup
 
 _TERMS = ("policy_id", "policy_type", "rules", "starts_at_ms", "ends_at_ms", "matches", "supersedes")
 
-# Whether a joined zone is the first of the row's zones that the policy lists. Most policies list just one.
+# Whether a joined zone is the first of the row's zones that the policy lists. The cheap tests settle most rows.
 _IS_FIRST = """
-    if(size(policy_zones) = 1,
-       array_position(probes, probe) = zone_pos + 1,
-       NOT arrays_overlap(slice(probes, 1, zone_pos), policy_zones) <=> true)
+    array_position(probes, shared_zone) = zone_pos + 1
+    AND (size(policy_zones) = 1 OR zone_pos = 0 OR get(array_intersect(probes, policy_zones), 0) = shared_zone)
 """
 
 
@@ -63,10 +62,10 @@ class Catalogue:
     def match(self, rows: DataFrame, zones: Column) -> DataFrame:
         """Pair each row with every policy that covers one of its zones, once, and add the policy's columns.
 
-        An overlap condition would be planned as a nested loop, so this joins on equal zone ids. Of several shared
-        zones only the first yields the pair, which needs no shuffle to remove repeats; its index is ``zone_pos``.
+        An overlap condition would be planned as a nested loop, so this joins on equal zone ids. Only the first
+        ``shared_zone``, at index ``zone_pos``, yields the pair, so no shuffle is needed to remove repeats.
         """
-        index = self.lookup.reshape(lambda policies: policies.selectExpr("policy_no", "explode(policy_zones) AS probe"))
-        probes = rows.withColumn("probes", zones).selectExpr("*", "posexplode_outer(probes) AS (zone_pos, probe)")
-        pairs = self.lookup.join_to(index.join_to(probes, "probe"), "policy_no")
-        return pairs.where(_IS_FIRST).drop("probes", "probe", "policy_no")
+        index = self.lookup.reshape(lambda each: each.selectExpr("policy_no", "explode(policy_zones) AS shared_zone"))
+        probes = rows.withColumn("probes", zones).selectExpr("*", "posexplode_outer(probes) AS (zone_pos, shared_zone)")
+        pairs = self.lookup.join_to(index.join_to(probes, "shared_zone"), "policy_no")
+        return pairs.where(_IS_FIRST).drop("probes", "policy_no")

@@ -16,7 +16,7 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
         .where("NOT old <=> new")
         .selectExpr(
             "nvl(new, old) AS shown",
-            f"CASE WHEN old IS NULL THEN '{ADDED}' WHEN new IS NULL THEN '{WITHDRAWN}' ELSE '{CHANGED}' END change_type",
+            f"if(old IS NULL, '{ADDED}', if(new IS NULL, '{WITHDRAWN}', '{CHANGED}')) AS change_type",
         )
         .select("shown.*", "change_type")
     )

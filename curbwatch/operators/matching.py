@@ -29,6 +29,12 @@ UPDATE_COLUMNS = (
     "rule_maximum",
 )
 
+# Whether the policy covers the previous event's zones. The cheap tests settle most rows.
+_WAS_INSIDE = """
+    stayed OR array_position(prev_zones, shared_zone) > 0
+    OR size(policy_zones) > 1 AND size(array_intersect(prev_zones, policy_zones)) > 0
+"""
+
 
 def vehicle_histories(events: DataFrame) -> Sliced:
     """Each vehicle's usable events in time order, with the busiest vehicles spread over several tasks."""
@@ -38,7 +44,7 @@ def vehicle_histories(events: DataFrame) -> Sliced:
 def match_policies(events: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per usable event and policy that share a zone, with the columns of both and ``is_violating``."""
     matches = catalogue.match(events.where(is_usable()), F.col("zones"))
-    return matches.withColumn("is_violating", is_violating()).drop("zone_pos")
+    return matches.withColumn("is_violating", is_violating()).drop("shared_zone", "zone_pos")
 
 
 def update_feed(
@@ -49,6 +55,9 @@ def update_feed(
     The latter are exits, with ``matched`` false. A previous event that is older than the timeout is forgotten and
     causes none. Both kinds come from one join, on the zones of the two events together. ``enforce`` names the
     checks (see ``Check``) that a match must pass as well; failing one is then an exit like leaving the zone.
+
+    Rows keep the columns of their event and policy, and have ``prev_matched``, ``prev_ts_ms`` and ``prev_speed``.
+    Spark computes only those that are used.
     """
     checks = {Check(name) for name in enforce}
     if Check.SPEED_UNITS in checks:
@@ -67,7 +76,7 @@ def update_feed(
     pairs = pairs.withColumns(
         {
             "matched": F.expr("zone_pos < size(zones)") & applies(checks),
-            "prev_matched": (F.col("stayed") | overlap("prev_zones", "policy_zones")) & applies(checks, "prev_"),
+            "prev_matched": F.expr(_WAS_INSIDE) & applies(checks, "prev_"),
         }
     )
     return histories.holding(as_updates(pairs.where("matched OR prev_matched") if checks else pairs))

@@ -163,6 +163,8 @@ def _link_edges(edges: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame
     """
     in_order = Window.partitionBy(*group).orderBy(SLICE, "is_tail")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    resumes_session = F.expr(f"is_head AND (first_ts_ms - prior_last_ts_ms <= {spec.gap_ms}) <=> true")
+    opened_ms = F.expr("if(resumes_session OR start_ms = prior_start_ms, null, start_ms)")
     linked = (
         edges.withColumns(
             {
@@ -170,10 +172,10 @@ def _link_edges(edges: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame
                 "is_latest": F.isnull(F.lead(SLICE).over(in_order)),
             }
         )
-        .withColumn("resumes_session", F.expr(f"is_head AND (first_ts_ms - prior_last_ts_ms <= {spec.gap_ms}) <=> true"))
+        .withColumn("resumes_session", resumes_session)
         .withColumns(
             {
-                "session_ms": F.expr("max(if(resumes_session OR start_ms = prior_start_ms, null, start_ms))").over(so_far),
+                "session_ms": F.max(opened_ms).over(so_far),
                 "joined_pane": F.expr("count_if(NOT resumes_session OR prior_closed)").over(so_far),
             }
         )

@@ -43,9 +43,16 @@ class Scope:
         by_day = Window.partitionBy("vehicle_id").orderBy("day")
         days = (
             spans.groupBy("vehicle_id", "day")
-            .agg(F.expr("min(first_ts_ms) first_ms"), F.expr("max(last_ts_ms) last_ms"), F.expr("bool_or(is_new) is_new"))
+            .agg(
+                F.expr("min(first_ts_ms) AS first_ms"),
+                F.expr("max(last_ts_ms) AS last_ms"),
+                F.expr("bool_or(is_new) AS is_new"),
+            )
             .withColumns(
-                {"pause_ms": F.col("first_ms") - F.lag("last_ms").over(by_day), "after_new": F.lag("is_new").over(by_day)}
+                {
+                    "pause_ms": F.col("first_ms") - F.lag("last_ms").over(by_day),
+                    "after_new": F.lag("is_new").over(by_day),
+                }
             )
             .withColumn("remembers", F.expr(f"(pause_ms <= {timing.timeout_ms}) <=> true"))
             .withColumn("stretch", F.expr(f"count_if(pause_ms > {timing.gap_ms})").over(by_day))

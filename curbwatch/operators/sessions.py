@@ -56,6 +56,14 @@ def sessionize(feed: Sliced, timing: Timing = DEFAULT_TIMING) -> Sliced:
     return feed.holding(feed.rows.drop("earlier_ms"))
 
 
+def label_panes(feed: Sliced, timing: Timing = DEFAULT_TIMING) -> Sliced:
+    """Label every update with ``session_start_ms``, its ``pane_no`` in the session, and whether it ``is_closer``."""
+    feed = sessionize(feed.holding(feed.rows.withColumn("is_closer", policy_panes(timing).closes)), timing)
+    closers = Total("sum", F.expr("int(is_closer)"))
+    feed = feed.pinned().with_running(*POLICY, "session_start_ms", exclusive=True, pane_no=closers)
+    return feed.holding(feed.rows.withColumn("pane_no", F.expr("nvl(pane_no, 0) + 1")))
+
+
 def match_sessions(feed: Sliced, timing: Timing = DEFAULT_TIMING) -> DataFrame:
     """One row per session, with its bounds and its numbers of matches and exits. An exit doesn't end a session."""
     spec = PaneSpec(POLICY, timing.gap_ms, F.lit(False), totals={"n_matches": Total("sum", F.expr("int(matched)"))})

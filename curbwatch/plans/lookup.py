@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from curbwatch.plans.lineage import materialize
 from curbwatch.settings import BROADCAST_LIMIT_BYTES
 
-SALTS = 32
+# A table that is too large to broadcast gets as many salts as keep its copies within the budget.
+_COPIES_BUDGET_BYTES = 8 * 1024**3
+_MIN_SALTS, _MAX_SALTS = 4, 256
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,7 @@ class Lookup:
         """Join with ``facts`` on the left; ``how`` is an inner or any kind of left join."""
         if self.size_bytes <= BROADCAST_LIMIT_BYTES.get(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), list(on), how)
-        salted = facts.withColumn("salt", F.expr(f"pmod(hash(*), {SALTS})"))
-        copies = self.rows.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        n_salts = min(max(_COPIES_BUDGET_BYTES // (self.size_bytes + 1), _MIN_SALTS), _MAX_SALTS)
+        salted = facts.withColumn("salt", F.expr(f"pmod(hash(*), {n_salts})"))
+        copies = self.rows.withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
         return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

@@ -8,7 +8,7 @@ those of the plain window. Other keys stay whole, and without a hot key the plan
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
@@ -149,6 +149,13 @@ class Sliced:
             .drop(*(f"carried_{name}" for name in totals))
         )
 
+    def in_two_parts(self, compute: Callable[[Sliced], DataFrame]) -> DataFrame:
+        """Compute apart for whole and for split keys, so that only the latter pay for several passes over slices."""
+        if not self.is_split:
+            return compute(self)
+        whole = self.holding(self.rows.where(f"{SLICE} = 0").drop(SLICE, _ENDS_SLICE))
+        return compute(whole).unionByName(compute(self.holding(self.rows.where(f"{SLICE} > 0")).pinned()))
+
     def pinned(self) -> Sliced:
         """Materialize the rows if they are split."""
         return self.holding(materialize(self.rows)) if self.is_split else self

@@ -56,7 +56,8 @@ def cluster_driving_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_speeding_risk(spark: SparkSession, folder: str, first_date: date = FIRST_PREDICTED_DATE) -> DataFrame:
     """How likely each vehicle was to speed on each day that it drove from ``first_date`` on, and whether it did."""
-    return speeding_risk.predict_speeding_risk(*events_and_catalogue(spark, folder), first_date).reported("Speeding risk")
+    events, catalogue = events_and_catalogue(spark, folder)
+    return speeding_risk.predict_speeding_risk(events, catalogue, first_date).reported("Speeding risk")
 
 
 def forecast_violations(spark: SparkSession, folder: str, first_date: date = FIRST_PREDICTED_DATE) -> DataFrame:

@@ -38,7 +38,9 @@ def normalize_rule_units(spark: SparkSession, folder: str) -> DataFrame:
 def policy_history(spark: SparkSession, folder: str) -> DataFrame:
     """The range of time for which each valid version of a policy held."""
     history = policies.with_governing_rule(policies.policy_history(Tables(spark, folder).policy_versions))
-    return history.select("version_no", "policy_id", "revision", "valid_from_ms", "valid_to_ms", "policy_type", *_BOUNDS)
+    return history.select(
+        "version_no", "policy_id", "revision", "valid_from_ms", "valid_to_ms", "policy_type", *_BOUNDS
+    )
 
 
 def upsert_policies(spark: SparkSession, folder: str) -> DataFrame:

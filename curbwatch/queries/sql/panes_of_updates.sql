@@ -10,7 +10,7 @@ FROM (
            first(speed ORDER BY ts_ms, arrival_no DESC) AS kept_speed,
            min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms,
            count(*) AS n_updates, count(*) FILTER (matched) AS n_matches, count(*) FILTER (is_violating) AS n_violating,
-           CASE WHEN NOT bool_and(matched) THEN 'exit' WHEN bool_or(is_closer) THEN 'compliant' ELSE 'gap' END AS closed_by
+           if(NOT bool_and(matched), 'exit', if(bool_or(is_closer), 'compliant', 'gap')) AS closed_by
     FROM {updates_in_panes}
     GROUP BY ALL
 )

@@ -2,7 +2,8 @@ WITH
     parsed AS (
         SELECT *, {event_fields} AS event,
                CASE WHEN NOT coalesce({is_event_object}, false) THEN 'malformed'
-                    WHEN (event).event_id IS NULL OR (event).vehicle_id IS NULL OR (event).ts_ms IS NULL THEN 'incomplete'
+                    WHEN (event).event_id IS NULL OR (event).vehicle_id IS NULL OR (event).ts_ms IS NULL
+                        THEN 'incomplete'
                END AS fault
         FROM (SELECT DISTINCT *, if(json_valid(json_text), json_text, NULL) AS entry FROM event_messages)
     ),

@@ -1,4 +1,5 @@
-SELECT coalesce(vehicle_id, '') AS vehicle_id, count(*) AS n_rows, count(event_id) - count(DISTINCT event_id) AS n_resends,
+SELECT coalesce(vehicle_id, '') AS vehicle_id, count(*) AS n_rows,
+       count(event_id) - count(DISTINCT event_id) AS n_resends,
        count(*) FILTER (ts_ms IS NULL) AS n_no_time,
        count(*) FILTER (received_at_ms - ts_ms > 600000) AS n_late,
        count(*) FILTER (ts_ms - received_at_ms > 600000) AS n_ahead,

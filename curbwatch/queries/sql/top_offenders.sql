@@ -1,5 +1,6 @@
 SELECT policy_id,
-       (row_number() OVER (PARTITION BY policy_id ORDER BY n_violations DESC, violation_ms DESC, vehicle_id))::INT AS place,
+       (row_number() OVER (PARTITION BY policy_id ORDER BY n_violations DESC, violation_ms DESC, vehicle_id))::INT
+           AS place,
        vehicle_id, n_violations, violation_ms, latest_ts_ms
 FROM (
     SELECT policy_id, vehicle_id, count(*) AS n_violations, sum(duration_ms)::BIGINT AS violation_ms,

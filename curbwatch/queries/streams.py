@@ -122,6 +122,6 @@ def stream_policy_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_vehicle_state(spark: SparkSession, folder: str) -> DataFrame:
     """The table of live vehicles at the end of the feed: each one's last event and the policies that it matches."""
     vehicles = _replayed(spark, folder, VehicleStateStream).vehicles()
-    return vehicles.select(
-        "vehicle_id", "arrival_no", "event_id", "vehicle_type", "speed", "ts_ms", joined("policy_ids").alias("policy_ids")
+    return vehicles.withColumn("policy_ids", joined("policy_ids")).select(
+        "vehicle_id", "arrival_no", "event_id", "vehicle_type", "speed", "ts_ms", "policy_ids"
     )

@@ -69,7 +69,9 @@ def detect_violations_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return run_detection_as_of(tables.events, tables.policy_versions, outputs).violations
 
 
-def detect_violations_incremental(spark: SparkSession, folder: str, load_dates: Sequence[date] = LOAD_DATES) -> DataFrame:
+def detect_violations_incremental(
+    spark: SparkSession, folder: str, load_dates: Sequence[date] = LOAD_DATES
+) -> DataFrame:
     """The stored violations after the feed was applied in loads, a new one starting on each of the UTC dates."""
     events, catalogue = events_and_catalogue(spark, folder)
     detector = IncrementalDetector(spark, scratch_folder(spark, "incremental"), catalogue)

@@ -30,8 +30,11 @@ class Outputs:
             writer.save()
             return rows.where("false")
         writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(self.path(name))
-        reader = rows.sparkSession.read.format(self.file_format).schema(rows.schema)
-        return reader.load(self.path(name)).selectExpr(*rows.columns)
+        written = rows.sparkSession.read.format(self.file_format).schema(rows.schema).load(self.path(name))
+        if self.file_format == "text" and not written.inputFiles():
+            # With no folders to tell it the partition columns, the text source would look for them in the lines.
+            return rows.where("false")
+        return written.selectExpr(*rows.columns)
 
     def write_by_type(self, name: str, rows: DataFrame) -> DataFrame:
         """Write speed and time rows, in one pass, to ``<name>/policy_type=Speed`` and ``<name>/policy_type=Time``."""

@@ -13,7 +13,7 @@ from curbwatch.plans.lineage import materialize
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.schemas import EVENT_ORDER, VEHICLE
 from curbwatch.settings import DEFAULT_TIMING, MINUTE_MS, Timing
-from curbwatch.streaming.event_time import DAWN_MS, set_aside_reason, with_event_time
+from curbwatch.streaming.event_time import DAWN_MS, advanced_clock, set_aside_reason, with_event_time
 from curbwatch.streaming.job import Memory, Outcome, StreamJob
 
 
@@ -68,7 +68,7 @@ class VehicleStateStream(StreamJob):
     timing: Timing = DEFAULT_TIMING
 
     def process(self, batch: DataFrame, memory: Memory) -> Outcome:
-        clock_ms = batch.selectExpr(f"greatest(max(received_at_ms), {memory.values.get('clock_ms', DAWN_MS)})").first()[0]
+        clock_ms = advanced_clock(batch, "received_at_ms", memory.values.get("clock_ms", DAWN_MS))
         arrivals = batch.where(is_usable() & ~is_ahead(self.timing))
         live = memory.plus("vehicles", arrivals).where(f"ts_ms >= {clock_ms - self.timing.timeout_ms}")
         vehicles = with_policy_ids(materialize(last_per_key(live, VEHICLE, EVENT_ORDER)), self.catalogue)

@@ -27,6 +27,11 @@ def set_aside_reason(timing: Timing) -> Column:
     return F.when(~is_usable(), "incomplete").when(is_late(timing), "late").when(is_ahead(timing), "ahead")
 
 
+def advanced_clock(rows: DataFrame, column: str, earlier_ms: int) -> int:
+    """The greatest time in the column, or ``earlier_ms`` if that is greater: a clock never runs backwards."""
+    return rows.selectExpr(f"greatest(max({column}), {earlier_ms})").first()[0]
+
+
 def with_event_time(events: DataFrame, delay_ms: int = 0) -> DataFrame:
     """Add ``event_time`` from ``ts_ms``, with a watermark that trails the greatest one by ``delay_ms``."""
     timed = events.withColumn("event_time", F.timestamp_millis("ts_ms"))
@@ -81,7 +86,7 @@ class EventTimeJob(StreamJob):
 
     def process(self, batch: DataFrame, memory: Memory) -> Outcome:
         earlier_ms = memory.values.get("clock_ms", DAWN_MS)
-        clock_ms = batch.selectExpr(f"greatest(max(received_at_ms), {earlier_ms})").first()[0]
+        clock_ms = advanced_clock(batch, "received_at_ms", earlier_ms)
         from_ms, until_ms = earlier_ms - self.timing.tolerance_ms, clock_ms - self.timing.tolerance_ms
 
         judged = batch.withColumn("reason", set_aside_reason(self.timing).when(F.col("ts_ms") < from_ms, "overtaken"))

@@ -13,7 +13,7 @@ from curbwatch.plans.lineage import materialize
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.schemas import VEHICLE
 from curbwatch.settings import DEFAULT_TIMING, Timing
-from curbwatch.streaming.event_time import DAWN_MS, PolicyFeed, read_policy_feed
+from curbwatch.streaming.event_time import DAWN_MS, PolicyFeed, advanced_clock, read_policy_feed
 from curbwatch.streaming.job import Memory, Outcome, StreamJob, by_policy_type
 
 
@@ -33,7 +33,7 @@ class NoWaitViolationStream(StreamJob):
         judged = batch.withColumn("reason", F.when(~is_usable(), "incomplete").when(is_ahead(self.timing), "ahead"))
         admitted = judged.where("reason IS NULL").drop("reason")
         earlier_ms = memory.values.get("clock_ms", DAWN_MS)
-        clock_ms = admitted.selectExpr(f"greatest(max(ts_ms), {earlier_ms})").first()[0]
+        clock_ms = advanced_clock(admitted, "ts_ms", earlier_ms)
         timeline, report = read_policy_feed(self.policy_feed, memory)
 
         clocked = with_event_clock(admitted, self.timing).withColumns(

@@ -89,22 +89,24 @@ class OverstayAlertStream(EventTimeJob):
     def settle(self, step: Step, memory: Memory) -> Outcome:
         stay = ("vehicle_id", "policy_id")
         feed = update_feed(vehicle_histories(step.events), self.catalogue.of_type(TIME), self.timing)
+        continues_stay = f"prev_matched AND ts_ms - prev_ts_ms <= {self.timing.gap_ms}"
         inside = (
             feed.rows.where(step.covers("ts_ms") & F.col("matched"))
             .withColumn("limit_ms", in_base_units("rule_maximum"))
-            .withColumn("seen_ms", F.expr(f"if(prev_matched AND ts_ms - prev_ts_ms <= {self.timing.gap_ms}, prev_ts_ms, null)"))
+            .withColumn("seen_ms", F.expr(f"if({continues_stay}, prev_ts_ms, null)"))
             .selectExpr(*feed.partition, "policy_id", "arrival_no", "ts_ms", "limit_ms", "seen_ms")
         )
         entry = Total("max", F.expr("if(seen_ms IS NULL, ts_ms, null)"))
         inside = feed.holding(inside).pinned().with_running("policy_id", first_ts_ms=entry).rows
         if (open_stays := memory.recall("open_stays")) is not None:
             entries = Lookup.of(open_stays.selectExpr(*stay, "first_ts_ms AS carried_ms"))
-            inside = entries.join_to(inside, *stay, how="left").withColumn("first_ts_ms", F.nvl("first_ts_ms", "carried_ms"))
+            inside = entries.join_to(inside, *stay, how="left")
+            inside = inside.withColumn("first_ts_ms", F.nvl("first_ts_ms", "carried_ms"))
         inside = materialize(inside)
 
         alerts = inside.where(
             "ts_ms - first_ts_ms >= limit_ms AND (seen_ms IS NULL OR seen_ms - first_ts_ms < limit_ms)"
-        ).selectExpr("policy_id", "arrival_no", "vehicle_id", "first_ts_ms", "ts_ms", "ts_ms - first_ts_ms AS stayed_ms")
+        ).selectExpr("policy_id", "arrival_no", "vehicle_id", "first_ts_ms", "ts_ms", "ts_ms - first_ts_ms stayed_ms")
         open_stays = (
             memory.plus("open_stays", inside.select(*stay, "first_ts_ms", "ts_ms"))
             .where(f"ts_ms + {self.timing.gap_ms} >= {step.until_ms}")

@@ -24,6 +24,7 @@ _DELAYS_MS = {0: 60, 3 * MINUTE_MS: 12, GAP_MS: 4, GAP_MS + 1: 4, DAY_MS: 3, -GA
 _SPEEDS = (0.0, 5.0, 20.0, 30.0, 32.0, 45.0, 60.0, 70.0, 70.0, 90.0, -1.0, None, math.nan)
 _PLACES = (["a"], ["a", "b"], ["b", "a", "a"], ["b", "c"], ["c", None], ["d", "a"], ["d"], ["x"], [None], [], None)
 _TYPES = ("Car", "Car", "Car", "Bike", "Scooter", "car", None)
+_CHANGES = (("zones", _PLACES, 0.2), ("speed", _SPEEDS, 0.3), ("vehicle_type", _TYPES, 0.1))
 
 
 def events(seed: int = 0) -> list[dict]:
@@ -39,7 +40,7 @@ def events(seed: int = 0) -> list[dict]:
         row = {"vehicle_id": vehicle_id, "ts_ms": START_MS, "zones": ["a"], "speed": 70.0, "vehicle_type": "Car"}
         for place in range(n_events):
             row = row | {"ts_ms": row["ts_ms"] + pick(pauses), "event_id": f"{vehicle_id}-{place}"}
-            for field, values, odds in (("zones", _PLACES, 0.2), ("speed", _SPEEDS, 0.3), ("vehicle_type", _TYPES, 0.1)):
+            for field, values, odds in _CHANGES:
                 if chance.random() < odds:
                     row[field] = chance.choice(values)
             for _ in range(pick({1: 30, 2: 1})):

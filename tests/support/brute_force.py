@@ -9,7 +9,12 @@ GAP_MS, TIMEOUT_MS = 600_000, 172_800_000
 TIME_UNITS = {"seconds": 1_000, "minutes": 60_000, "hours": 3_600_000}
 
 EVENT_SHAPE = {"id": str, "vehicleId": str, "vehicleType": str, "zones": [str], "speed": float, "timestamp": int}
-RULE_SHAPE = {"id": str, "name": str, "policyType": str, "units": str, "minimum": float, "maximum": float, "zones": [str]}
+RULE_SHAPE = {
+    **dict.fromkeys(("id", "name", "policyType", "units"), str),
+    "minimum": float,
+    "maximum": float,
+    "zones": [str],
+}
 POLICY_SHAPE = {
     **dict.fromkeys(("id", "name", "description", "policyType"), str),
     "rules": [RULE_SHAPE],

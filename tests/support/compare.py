@@ -27,7 +27,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rows pair up even if their floats differ in the last digits."""
-    exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
+    exact = [value for value in row if not isinstance(value, float) and value is not None]
     floats = [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
     return [value is None for value in row], exact, floats
 
@@ -38,13 +38,17 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
+def _same_row(left: tuple, right: tuple) -> bool:
+    return left == right or (len(left) == len(right) and all(map(_same, left, right)))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Floats may differ by the error of summing in another order; all else must be equal."""
     actual, expected = (
         rows_of(rows) if isinstance(rows, DataFrame) else sorted(map(tuple, rows), key=_order)
         for rows in (actual, expected)
     )
-    if len(actual) == len(expected) and all(a == e or all(map(_same, a, e)) for a, e in zip(actual, expected, strict=True)):
+    if len(actual) == len(expected) and all(map(_same_row, actual, expected)):
         return
     got, wanted = Counter(map(repr, actual)), Counter(map(repr, expected))
     raise AssertionError(

@@ -13,7 +13,7 @@ from curbwatch.settings import MINUTE_MS
 
 def rule(zones: Sequence | None = ("z",), maximum=None, minimum=None, units="kph", kind="Speed", rule_id="r") -> dict:
     zones = None if zones is None else list(zones)
-    return dict(rule_id=rule_id, rule_name=None, policy_type=kind, units=units, minimum=minimum, maximum=maximum, zones=zones)
+    return dict(rule_id=rule_id, policy_type=kind, units=units, minimum=minimum, maximum=maximum, zones=zones)
 
 
 def policy(policy_id: str | None, *rules: dict | None, kind: str | None = "Speed", **fields) -> dict:
@@ -32,7 +32,8 @@ def event(minute: float, speed: float | None = 0, zones: Sequence | None = ("z",
     """An event that arrives the moment it happens, unless ``fields`` say otherwise."""
     ts_ms = round(minute * MINUTE_MS)
     zones = None if zones is None else list(zones)
-    return dict(vehicle_id=vehicle, vehicle_type="Car", zones=zones, speed=speed, ts_ms=ts_ms, received_at_ms=ts_ms) | fields
+    row = dict(vehicle_id=vehicle, vehicle_type="Car", zones=zones, speed=speed, ts_ms=ts_ms, received_at_ms=ts_ms)
+    return row | fields
 
 
 def arrow_table(rows: Iterable[dict], schema: str) -> pa.Table:

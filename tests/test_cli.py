@@ -36,7 +36,7 @@ LIST = "--policies @/policies.parquet"
         ("detect-as-of --events @/events --policy-feed @/versions", "violations", "first_arrival_no", [2]),
         (f"load-events --events @/events {LIST} --load-id monday", "violation_table/rows", "first_arrival_no", [1, 2]),
         ("load-policies --policy-feed @/versions --load-id monday", "catalogue/rows", "policy_id", ["p"]),
-        (f"backfill --events @/events {LIST} --policy-feed @/versions", "violation_table/rows", "duration_ms", [180_000]),
+        (f"backfill --events @/events {LIST} --policy-feed @/versions", "violation_table/rows", "end_ms", [780_000]),
         ("stream-live --source @/events --policy-feed @/versions --until caught-up", "violations", "version_no", [1]),
         ("query validate_policies --tables @", "validate_policies", "is_valid", [False, True]),
     ],
@@ -47,7 +47,7 @@ def test_command(run, line, output, column, expected):
 
 def test_a_stream_is_run_to_its_end_and_then_reconciled(run):
     assert run(f"stream-violations --source @/events {LIST} --until end", "ignored_policies", "policy_id") == [("bad",)]
-    reconcile = f"reconcile --events @/events {LIST} --start-from @/out/violations"
+    reconcile = f"reconcile --events @/events {LIST} --start-from @/out/violations --set-aside @/out/set_aside"
     changes = run(reconcile, "violation_table/rows/write_no=1", "first_arrival_no", "change_type")
     assert changes == [(1, "changed"), (2, "added")]
 

@@ -57,7 +57,8 @@ def test_detection_routes_reports_and_replaces_its_output(spark, tmp_path):
 
 
 def test_the_discarding_output_writes_nothing(spark, tmp_path):
-    run_detection(events_table(spark, event(0, 70)), policies_table(spark, speed_policy()), Outputs(str(tmp_path), "noop"))
+    outputs = Outputs(str(tmp_path), "noop")
+    run_detection(events_table(spark, event(0, 70)), policies_table(spark, speed_policy()), outputs)
     assert not any(tmp_path.iterdir())
 
 
@@ -140,7 +141,8 @@ def test_a_backfill_restates_the_table_and_a_second_one_changes_nothing(spark, t
     changes = corrections.backfill_violations(stored, events, old, new)
     assert_matches_sql(changes, awkward_tables.folder, definition("backfill_violations"))
     assert corrections.backfill_violations(stored, events, old, new).isEmpty()
-    assert_matches_sql(stored.read(), awkward_tables.folder, expand("FROM {detect_violations under corrected_policies}"))
+    restated = expand("FROM {detect_violations under corrected_policies}")
+    assert_matches_sql(stored.read(), awkward_tables.folder, restated)
 
 
 def test_reconciling_corrects_the_table_and_a_second_time_changes_nothing(spark, tmp_path, awkward_tables):

@@ -6,10 +6,10 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from curbwatch import Outputs, match_updates, read_events, read_policies, schemas
+from curbwatch import Outputs, detect_violations, match_updates, read_events, read_policies, schemas
 from curbwatch.jobs import exports, uploads
 from curbwatch.queries import files
-from curbwatch.queries.definitions import definition
+from curbwatch.queries.definitions import expand
 from curbwatch.sources import wire
 from curbwatch.sources.json_files import MalformedFileError, parse_event_files, parse_policy_files, read_files
 from tests.support import brute_force
@@ -63,11 +63,12 @@ def test_a_file_is_taken_whole_or_not_at_all(spark):
     sound = ["[]", ' [ {}, {"zones": ["B", null, "\\u0061", "b"], "id": "E", "speed": 3, "extra": {"id": 1}} ]\n']
     entries, malformed = parse_event_files(files_table(spark, sound + MALFORMED_EVENT_FILES))
     assert rows_of(malformed, "file_id") == [(file_id,) for file_id in range(3, 3 + len(MALFORMED_EVENT_FILES))]
-    assert_same_rows(entries, [(2, 1, None, None, None, [], None, None), (2, 2, "e", None, None, ["a", "b"], 3.0, None)])
+    assert_same_rows(entries, [(2, 1, None, None, None, [], None, None), (2, 2, "e", None, None, ["a", "b"], 3, None)])
 
 
 def test_types_are_checked_at_every_depth_of_a_policy(spark):
-    texts = ['[{"rules": [null]}]', '[{"rules": [{"zones": [1]}]}]', '[{"matches": {"vehicleTypes": [0]}}]', '[{"rules": {}}]']
+    fields = ['"rules": [null]', '"rules": [{"zones": [1]}]', '"matches": {"vehicleTypes": [0]}', '"rules": {}']
+    texts = ["[{" + field + "}]" for field in fields]
     entries, malformed = parse_policy_files(files_table(spark, texts))
     assert rows_of(entries, "rules") == [([None],)]
     assert rows_of(malformed, "file_id") == [(2,), (3,), (4,)]
@@ -76,7 +77,8 @@ def test_types_are_checked_at_every_depth_of_a_policy(spark):
 def test_a_folder_is_read_in_name_order_and_its_bad_files_are_reported(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
-    texts = {"b é+%20.json": '[{"id": "É"}]', "a.json": '[\n  {"id": "1"},\n  {"id": "2"}\n]', "c.json": "", "d.json": "["}
+    # The last two files are broken on purpose.
+    texts = {"b é+%20.json": '[{"id": "É"}]', "a.json": '[{"id": "1"},\n{"id": "2"}]', "c.json": "", "d.json": "["}
     for name, text in texts.items():
         (folder / name).write_text(text, encoding="utf-8")
     outputs = Outputs(str(tmp_path / "out"))
@@ -91,7 +93,7 @@ def test_a_folder_is_read_in_name_order_and_its_bad_files_are_reported(spark, tm
 def test_policies_survive_being_written_and_read_again(spark, tmp_path):
     entries = policies_table(
         spark,
-        policy("p", rule("z", 0.1 + 0.2, rule_id="2"), None, rule("ab", rule_id="1"), description='"é"\n\t\\', supersedes=["q"]),
+        policy("p", rule("z", 0.1 + 0.2, rule_id="s"), None, rule("ab"), description='"é"\n\t\\', supersedes=["q"]),
         time_policy(matches={"vehicle_types": ["Bike"]}, starts_at_ms=2**60, supersedes=[]),
     )
     lines = [line for (line,) in wire.export_json(entries, wire.policy_document()).collect()]
@@ -123,6 +125,11 @@ def test_only_speed_updates_are_exported_with_a_speed(spark, tmp_path):
     }
 
 
+def test_an_export_of_nothing_reads_back_empty(spark, tmp_path):
+    violations = detect_violations(events_table(spark), catalogue_of(spark))
+    assert rows_of(exports.export_violations(violations, str(tmp_path))) == []
+
+
 def test_a_notice_carries_the_whole_event_and_the_whole_policy(spark, tmp_path):
     events = events_table(spark, event(0, math.nan, ["z", None, "z"], event_id="e"))
     entries = policies_table(spark, policy("p", rule("z", math.inf), rule(None), policy_name="Café\nquarter"))
@@ -141,11 +148,11 @@ def test_a_notice_carries_the_whole_event_and_the_whole_policy(spark, tmp_path):
 
 def test_every_timeout_and_every_update_of_the_sample_is_exported(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    timeouts = f"SELECT policy_id, arrival_no, vehicle_id, notice_ts_ms FROM ({definition('vehicle_timeouts')})"
+    timeouts = expand("SELECT policy_id, arrival_no, vehicle_id, notice_ts_ms FROM {vehicle_timeouts}")
     assert_matches_sql(files.export_notices_json(spark, folder).drop("json_text"), folder, timeouts)
 
     fields = "inline(array(from_json(json_text, 'policyId STRING, eventTimestamp BIGINT, matched BOOLEAN')))"
-    updates = f"SELECT policy_type, policy_id policyId, ts_ms eventTimestamp, matched FROM ({definition('match_updates')})"
+    updates = expand("SELECT policy_type, policy_id AS policyId, ts_ms AS eventTimestamp, matched FROM {match_updates}")
     assert_matches_sql(files.export_updates_json(spark, folder).selectExpr("policy_type", fields), folder, updates)
 
 
@@ -157,7 +164,7 @@ def test_the_sample_policy_files_read_as_they_do_in_plain_python(spark, data_dir
     expected = []
     for position, entry in uploaded(data_dir, "policy_files", POLICY_SHAPE):
         vehicle_types = sorted(set((entry["matches"] or {}).get("vehicleTypes") or ()) - {None})
-        head = [lower(entry["id"]), *(entry[name] for name in ("name", "description", "policyType", "startsAt", "endsAt"))]
+        head = [lower(entry["id"]), *map(entry.get, ("name", "description", "policyType", "startsAt", "endsAt"))]
         head += [",".join(vehicle_types), ",".join(id_set(entry["supersedes"]))]
         for rule_no, each in enumerate(entry["rules"], 1) if entry["rules"] else [(0, None)]:
             rule_id, *terms, zones = (each or dict.fromkeys(RULE_SHAPE)).values()
@@ -174,7 +181,8 @@ def test_the_job_from_files_equals_judging_one_event_at_a_time(spark, data_dir):
         for _, entry in uploaded(data_dir, "policy_files", POLICY_SHAPE)
     ]
     events = [
-        event(0, each["speed"], id_set(each["zones"]), lower(each["vehicleId"]), ts_ms=each["timestamp"], arrival_no=place)
+        event(0, each["speed"], id_set(each["zones"]), lower(each["vehicleId"]))
+        | {"ts_ms": each["timestamp"], "arrival_no": place}
         for place, each in uploaded(data_dir, "event_files", EVENT_SHAPE)
     ]
     found = files.violations_from_files(spark, f"{data_dir}/sf0.01")

@@ -43,6 +43,11 @@ def test_every_vehicle_gets_a_type_even_with_nothing_to_learn_from(spark):
     assert_same_rows(classify_vehicle_type(events).rows, expected)
 
 
+def test_a_fleet_of_one_type_is_predicted_as_that_type(spark):
+    events = events_table(spark, event(0, 15, vehicle_type="Bike"), event(0, 80, vehicle="held-out-1"))
+    assert rows_of(classify_vehicle_type(events).rows, "predicted_type") == [("Bike",), ("Bike",)]
+
+
 def test_driving_profiles_are_tight_and_settled(spark, city):
     vehicles = estimates.cluster_driving_profiles(spark, city).toPandas()
     features, labels = vehicles[list(FEATURES)].to_numpy(), vehicles.profile_no.to_numpy()

@@ -92,7 +92,9 @@ def test_on_the_sample_tables(spark, data_dir, query):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("query", [*ON_POLICIES, *ON_SINGLE_EVENTS, violations.detect_violations, matches.match_notices])
+@pytest.mark.parametrize(
+    "query", [*ON_POLICIES, *ON_SINGLE_EVENTS, violations.detect_violations, matches.match_notices]
+)
 def test_on_awkward_rows_without_broadcasts(spark, awkward_tables, query):
     check(query, spark, awkward_tables.folder)
 

@@ -97,7 +97,7 @@ def test_detection_shuffles_the_events_once_and_reads_only_what_it_needs(awkward
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_catalogue_over_the_limit_is_joined_by_zone_and_salt(awkward_tables, capsys):
     plan = plan_of(match_policies(awkward_tables.events, Catalogue.of(awkward_tables.policies)), capsys)
-    assert re.search(r"hashpartitioning\(probe#\d+, salt#", plan)
+    assert re.search(r"hashpartitioning\(shared_zone#\d+, salt#", plan)
     assert "Broadcast" not in plan
 
 
@@ -125,6 +125,6 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
 
 def test_shortest_paths_around_a_ring(spark):
     size = 11
-    ring = table(spark, [{"source": node, "target": (node + 1) % size} for node in range(size)], "source INT, target INT")
+    ring = table(spark, [{"source": n, "target": (n + 1) % size} for n in range(size)], "source INT, target INT")
     expected = [(node, (node + hops) % size, hops) for node in range(size) for hops in range(1, size + 1)]
     assert_same_rows(shortest_paths(ring), expected)
