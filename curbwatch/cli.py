@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from curbwatch import schemas
-from curbwatch.jobs import corrections, detection, uploads
+from curbwatch.jobs import corrections, detection, exports, uploads
 from curbwatch.jobs.incremental import IncrementalDetector
-from curbwatch.jobs.policy_store import PolicyStore, admit_catalogue
+from curbwatch.jobs.policy_store import PolicyStore, admit_catalogue, publish_policy_list
 from curbwatch.operators.applicability import Check
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.violations import VIOLATION_COLUMNS, Mode
@@ -86,6 +86,21 @@ def detect_uploads(spark: SparkSession, args: Arguments) -> None:
     uploads.run_detection_from_files(event_files, policy_files, Outputs(args.output), _timing(args), args.strict)
 
 
+def import_events(spark: SparkSession, args: Arguments) -> None:
+    """Turn a folder of JSON array files into a typed event table, and list the malformed ones."""
+    uploads.load_event_files(read_files(spark, args.events), Outputs(args.output), args.strict)
+
+
+def validate(spark: SparkSession, args: Arguments) -> None:
+    """Write the entries of a policy list that are in force, and the rejected ones with their reasons."""
+    publish_policy_list(read_policies(spark, args.policies, args.policy_format), Outputs(args.output))
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Publish the violations that another job wrote as JSON lines."""
+    exports.export_violations(spark.read.parquet(args.violations), args.output)
+
+
 def load_events(spark: SparkSession, args: Arguments) -> None:
     """Merge one load of events into a stored violation table."""
     detector = IncrementalDetector(spark, args.output, _catalogue(spark, args), _timing(args))
@@ -160,6 +175,7 @@ _OPTIONS = {
     "--enforce": {"type": Check, "choices": list(Check), "nargs": "+", "default": ()},
     "--strict": {"action": "store_true", "help": "fail on a malformed file"},
     "--load-id": {"required": True, "help": "a name for this load, such as its date"},
+    "--violations": {"required": True, "help": "another job's violations output"},
     "--start-from": {"help": "violations that another job wrote, to fill the stored table with if it is new"},
     "--set-aside": {"help": "a continuous job's set_aside output; by default, the late events"},
     "--source": {"required": True, "help": "the folder of Parquet files to follow"},
@@ -188,10 +204,13 @@ _COMMANDS = {
     "detect": (detect, [*_DETECTION, *_POLICY_LIST, "--enforce"]),
     "detect-as-of": (detect_as_of, [*_DETECTION, "--policy-feed"]),
     "detect-uploads": (detect_uploads, ["--events", "--policies", "--strict", *_TIMING]),
+    "import-events": (import_events, ["--events", "--strict"]),
+    "validate": (validate, _POLICY_LIST),
+    "export": (export, ["--violations"]),
     "load-events": (load_events, ["--events", "--load-id", *_POLICY_LIST, *_TIMING]),
     "load-policies": (load_policies, ["--policy-feed", "--load-id"]),
     "backfill": (backfill, ["--events", *_POLICY_LIST, "--policy-feed", "--start-from", *_TIMING]),
-    "reconcile": (reconcile, ["--events", *_POLICY_LIST, "--start-from", *_TIMING]),
+    "reconcile": (reconcile, ["--events", *_POLICY_LIST, "--start-from", "--set-aside", *_TIMING]),
     "stream-ingest": _stream_command(IngestStream, schemas.MESSAGES),
     "stream-updates": _stream_command(MatchUpdateStream),
     "stream-violations": _stream_command(ViolationStream),

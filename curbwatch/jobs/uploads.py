@@ -1,5 +1,7 @@
 """Jobs over uploaded JSON array files. Get their input from a table, or from a folder with ``read_files``."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from curbwatch.jobs.detection import Detection, publish
@@ -15,12 +17,9 @@ from curbwatch.sources.sinks import Outputs
 def _load(parsed: ParsedFiles, outputs: Outputs, name: str, strict: bool) -> ParsedFiles:
     if strict:
         parsed.raise_if_malformed()
-    written = run_together(
-        parsed.entries.sparkSession,
-        lambda: outputs.write(name, parsed.entries),
-        lambda: outputs.write(f"{name}_malformed", parsed.malformed),
-    )
-    return ParsedFiles(*written)
+    stored = replace(parsed, entries=outputs.write(name, parsed.entries))
+    outputs.write(f"{name}_malformed", stored.malformed)
+    return stored
 
 
 def load_event_files(files: DataFrame, outputs: Outputs, strict: bool = False) -> ParsedFiles:

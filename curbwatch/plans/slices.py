@@ -27,6 +27,8 @@ _ENDS_SLICE = "ends_slice"
 # A key that is just hot gets this many slices, each measured by this many sampled rows.
 _SLICES_PER_HOT_KEY = 4
 _SAMPLES_PER_SLICE = 16
+# About the most slices in a table of any size. It bounds the sample, and the cuts that are broadcast.
+_MAX_SLICES = 100_000
 
 
 class Total(NamedTuple):
@@ -172,7 +174,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lo
     rate = min(1.0, _SLICES_PER_HOT_KEY * _SAMPLES_PER_SLICE / least_hot)
     sizes = rows.selectExpr(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rate}D) AS size"))
     n_rows, largest = sizes.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").first()
-    hot_rows = max(least_hot, n_rows // (2 * SHUFFLE_PARTITIONS.get(spark)))
+    hot_rows = max(least_hot, n_rows // min(2 * SHUFFLE_PARTITIONS.get(spark), _MAX_SLICES // _SLICES_PER_HOT_KEY))
     if largest < hot_rows:
         return None
 
@@ -181,10 +183,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lo
     cuts = Lookup.of(
         rows.select(*keys, *order)
         .sample(stride / slice_rows, seed=0)
-        .withColumn("sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(f"sample_no % {stride} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("sampled"))
+        .selectExpr(*keys, f"filter(sampled, (position, index) -> (index + 1) % {stride} = 0) AS cuts")
         .where(f"size(cuts) >= {_SLICES_PER_HOT_KEY}")
     )
     return None if cuts.is_empty else cuts

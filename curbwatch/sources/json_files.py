@@ -1,10 +1,11 @@
 """Events and policies from uploaded JSON files."""
 
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch import schemas
@@ -12,21 +13,30 @@ from curbwatch.plans.lookup import Lookup
 from curbwatch.sources import wire
 from curbwatch.sources.strict_json import parse_strictly
 
+_EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
+
 
 class MalformedFileError(ValueError):
     """Raised in strict mode for a file that is not a well-typed JSON array of objects."""
 
 
-class ParsedFiles(NamedTuple):
-    """What a set of array files held.
+@dataclass(frozen=True)
+class ParsedFiles:
+    """A set of array files, and what they held.
 
     Attributes:
+        files: The files' ``file_id``, ``file_name`` and ``json_text``.
         entries: One typed row per object in the sound files, with ``file_id`` and ``entry_no``, its place from 1.
-        malformed: The ``file_id`` and ``file_name`` of the other files, which contribute no entries at all.
     """
 
+    files: DataFrame
     entries: DataFrame
-    malformed: DataFrame
+
+    @property
+    def malformed(self) -> DataFrame:
+        """The id and name of each file that gave no entries, yet is no empty array. Nothing is parsed again."""
+        candidates = self.files.where(~F.col("json_text").rlike(_EMPTY_ARRAY)).select("file_id", "file_name")
+        return candidates.join(self.entries.where("entry_no = 1").select("file_id"), "file_id", "left_anti")
 
     def raise_if_malformed(self) -> None:
         first = self.malformed.first()
@@ -48,25 +58,24 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.join_to(texts, "file_name").unionByName(empty).select("file_id", "file_name", "json_text")
 
 
-def _parse_arrays(files: DataFrame, element: str) -> ParsedFiles:
-    parsed = parse_strictly(files, f"ARRAY<{element}>")
-    entries = parsed.selectExpr("file_id", "posexplode(document) AS (place, entry)")
-    return ParsedFiles(
-        entries.selectExpr("file_id", "place + 1 AS entry_no", "entry"),
-        parsed.where("document IS NULL").select("file_id", "file_name"),
+def _parse_arrays(files: DataFrame, element: str, columns: Callable[[Column], dict[str, Column]]) -> ParsedFiles:
+    entries = (
+        parse_strictly(files, f"ARRAY<{element}>")
+        .selectExpr("file_id", "posexplode(document) AS (entry_no, entry)")
+        .withColumns({"entry_no": F.expr("entry_no + 1"), **columns(F.col("entry"))})
+        .drop("entry")
     )
+    return ParsedFiles(files, entries)
 
 
 def parse_event_files(files: DataFrame) -> ParsedFiles:
     """Parse files that each hold one JSON array of events. Repeated events and repeated files stay."""
-    entries, malformed = _parse_arrays(files, wire.EVENT)
-    return ParsedFiles(entries.withColumns(wire.event_columns(F.col("entry"))).drop("entry"), malformed)
+    return _parse_arrays(files, wire.EVENT, wire.event_columns)
 
 
 def parse_policy_files(files: DataFrame) -> ParsedFiles:
     """Parse files that each hold one JSON array of policies. Invalid and repeated policies stay."""
-    entries, malformed = _parse_arrays(files, wire.POLICY)
-    return ParsedFiles(entries.withColumns(wire.policy_columns(F.col("entry"))).drop("entry"), malformed)
+    return _parse_arrays(files, wire.POLICY, wire.policy_columns)
 
 
 def in_upload_order(entries: DataFrame, name: str) -> DataFrame:

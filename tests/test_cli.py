@@ -38,6 +38,7 @@ LIST = "--policies @/policies.parquet"
         ("load-policies --policy-feed @/versions --load-id monday", "catalogue/rows", "policy_id", ["p"]),
         (f"backfill --events @/events {LIST} --policy-feed @/versions", "violation_table/rows", "end_ms", [780_000]),
         ("stream-live --source @/events --policy-feed @/versions --until caught-up", "violations", "version_no", [1]),
+        (f"validate {LIST}", "rejected", "reason", ["no_rules"]),
         ("query validate_policies --tables @", "validate_policies", "is_valid", [False, True]),
     ],
 )
@@ -52,13 +53,18 @@ def test_a_stream_is_run_to_its_end_and_then_reconciled(run):
     assert changes == [(1, "changed"), (2, "added")]
 
 
-def test_json_files_are_judged_directly_or_as_uploads(run, tmp_path):
+def test_from_json_files_to_json_lines(run, tmp_path):
     speed_rule = {"policyType": "Speed", "units": "kph", "maximum": 60, "zones": ["Z"]}
     (tmp_path / "p.json").write_text(json.dumps([{"id": "P", "policyType": "Speed", "rules": [speed_rule]}], indent=2))
     (tmp_path / "e.json").write_text(json.dumps([{"vehicleId": "V", "zones": ["z"], "speed": 61, "timestamp": 5}]))
     for command in ("detect --event-format json --policy-format json", "detect-uploads --strict"):
         line = f"{command} --events @/e.json --policies @/p.json --gap 1s --timeout 1d"
         assert run(line, "violations", "policy_id", "vehicle_id", "end_ms") == [("p", "v", 1005)]
+    assert run("import-events --events @/e.json", "events", "speed") == [(61,)]
+
+    run("export --violations @/out/violations", "violations")
+    (exported,) = tmp_path.glob("out/violations_json/policy_type=Speed/*.txt")
+    assert exported.read_text() == '{"policyId":"p","vehicleId":"v","start":5,"end":1005}\n'
 
 
 def test_a_duration_needs_a_unit(capsys):

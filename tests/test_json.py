@@ -61,17 +61,18 @@ def files_table(spark, texts):
 
 def test_a_file_is_taken_whole_or_not_at_all(spark):
     sound = ["[]", ' [ {}, {"zones": ["B", null, "\\u0061", "b"], "id": "E", "speed": 3, "extra": {"id": 1}} ]\n']
-    entries, malformed = parse_event_files(files_table(spark, sound + MALFORMED_EVENT_FILES))
-    assert rows_of(malformed, "file_id") == [(file_id,) for file_id in range(3, 3 + len(MALFORMED_EVENT_FILES))]
-    assert_same_rows(entries, [(2, 1, None, None, None, [], None, None), (2, 2, "e", None, None, ["a", "b"], 3, None)])
+    parsed = parse_event_files(files_table(spark, sound + MALFORMED_EVENT_FILES))
+    assert rows_of(parsed.malformed, "file_id") == [(file_id,) for file_id in range(3, 3 + len(MALFORMED_EVENT_FILES))]
+    expected = [(2, 1, None, None, None, [], None, None), (2, 2, "e", None, None, ["a", "b"], 3.0, None)]
+    assert_same_rows(parsed.entries, expected)
 
 
 def test_types_are_checked_at_every_depth_of_a_policy(spark):
     fields = ['"rules": [null]', '"rules": [{"zones": [1]}]', '"matches": {"vehicleTypes": [0]}', '"rules": {}']
     texts = ["[{" + field + "}]" for field in fields]
-    entries, malformed = parse_policy_files(files_table(spark, texts))
-    assert rows_of(entries, "rules") == [([None],)]
-    assert rows_of(malformed, "file_id") == [(2,), (3,), (4,)]
+    parsed = parse_policy_files(files_table(spark, texts))
+    assert rows_of(parsed.entries, "rules") == [([None],)]
+    assert rows_of(parsed.malformed, "file_id") == [(2,), (3,), (4,)]
 
 
 def test_a_folder_is_read_in_name_order_and_its_bad_files_are_reported(spark, tmp_path):
@@ -83,9 +84,9 @@ def test_a_folder_is_read_in_name_order_and_its_bad_files_are_reported(spark, tm
         (folder / name).write_text(text, encoding="utf-8")
     outputs = Outputs(str(tmp_path / "out"))
 
-    entries, malformed = uploads.load_event_files(read_files(spark, str(folder)), outputs)
+    entries = uploads.load_event_files(read_files(spark, str(folder)), outputs).entries
     assert rows_of(entries, "file_id", "entry_no", "event_id") == [(1, 1, "1"), (1, 2, "2"), (2, 1, "é")]
-    assert rows_of(malformed) == [(3, "c.json"), (4, "d.json")]
+    assert rows_of(spark.read.parquet(outputs.path("events_malformed"))) == [(3, "c.json"), (4, "d.json")]
     with pytest.raises(MalformedFileError, match=r"[cd]\.json"):
         uploads.load_event_files(read_files(spark, str(folder)), outputs, strict=True)
 
@@ -135,7 +136,7 @@ def test_a_notice_carries_the_whole_event_and_the_whole_policy(spark, tmp_path):
     entries = policies_table(spark, policy("p", rule("z", math.inf), rule(None), policy_name="Café\nquarter"))
     exports.export_timeout_notices(events, entries, 10**12, str(tmp_path))
 
-    (line,) = [line for file in tmp_path.glob("notices/*.txt") for line in file.read_text("utf-8").splitlines()]
+    (line,) = [line for file in tmp_path.glob("notices_json/*.txt") for line in file.read_text("utf-8").splitlines()]
     plain_rule = dict.fromkeys(RULE_SHAPE) | {"id": "r", "policyType": "Speed", "units": "kph", "zones": []}
     rules = [plain_rule | {"maximum": "Infinity", "zones": ["z"]}, plain_rule]
     wording = {"id": "p", "name": "Café\nquarter", "policyType": "Speed", "rules": rules, "supersedes": []}
