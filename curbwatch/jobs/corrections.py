@@ -62,7 +62,13 @@ def reconcile_late_events(
     """
     trusted = events.where(~is_ahead(timing))
     missed = trusted.where(is_late(timing)) if set_aside is None else set_aside.where(~is_ahead(timing))
-    spans = day_spans(trusted).withColumn("is_new", F.lit(False))
-    scope = Scope.of(spans.unionByName(day_spans(missed).withColumn("is_new", F.lit(True))), timing)
-    changes = changes_between(table.read(scope.stale_violations), scope.restate(trusted, catalogue), table.key)
-    return table.merge(changes, "reconciliation")
+    spans = day_spans(trusted).selectExpr("*", "false AS is_new").union(day_spans(missed).selectExpr("*", "true"))
+    scope = Scope.of(spans, timing, whole_stretches=True)
+    restated = detect_violations(scope.within(trusted, "ts_ms"), catalogue, timing=timing)
+    return merge_restated(table, scope, restated, "reconciliation")
+
+
+def merge_restated(table: KeyedTable, scope: Scope, restated: DataFrame, label: str) -> DataFrame:
+    """Make the stored violations that end on the scope's stale days equal to ``restated``; returns the changes."""
+    changes = changes_between(table.read(scope.within), restated, table.key)
+    return table.merge(scope.on_stale_days(changes), label)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from curbwatch import schemas
 from curbwatch.functions.clock import utc_date
 from curbwatch.functions.readings import is_usable
-from curbwatch.jobs.corrections import violation_table
+from curbwatch.jobs.corrections import merge_restated, violation_table
 from curbwatch.operators.catalogue import Catalogue
-from curbwatch.operators.changes import changes_between
-from curbwatch.operators.restatement import DAY_SPANS, Scope, day_spans
+from curbwatch.operators.restatement import DAY_SPANS, DAY_TAILS, Scope, day_spans
+from curbwatch.operators.sessions import with_pane_bounds
+from curbwatch.operators.violations import Mode
 from curbwatch.plans.concurrency import run_together
 from curbwatch.settings import DAY_MS, DEFAULT_TIMING, Timing
 from curbwatch.sources.sinks import Outputs, load_folder
@@ -28,9 +29,9 @@ class IncrementalDetector:
     """After each load, ``violations()`` equals a full detection over all the events loaded so far.
 
     Events may be of any age, so a load can add, extend, split or withdraw stored violations. The events are archived
-    with an index of vehicle days. The index tells which days a load affects; only their shelves of the archive are
-    read, and only the differences are written. A load counts once its differences are stored: one that was
-    interrupted is simply applied again, and one that was completed is skipped.
+    with an index of vehicle days and the sessions that were open at each midnight. The index tells which days a load
+    affects; only their shelves of the archive are read, and only the differences are written. A load counts once its
+    differences are stored: one that was interrupted is simply applied again, and one that was completed is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue, timing: Timing = DEFAULT_TIMING) -> None:
@@ -49,21 +50,21 @@ class IncrementalDetector:
     def apply(self, load_id: str, events: DataFrame) -> None:
         """Merge a load into the stored violations. No row of the feed may be in two loads."""
         load = load_folder(load_id)
-        loads = [load_folder(applied) for applied in self.applied_loads()]
-        if load in loads:
+        earlier = [load_folder(applied) for applied in self.applied_loads()]
+        if load in earlier:
             logger.info("Skipped load %s, which is already applied", load_id)
             return
-        loads.append(load)
         self._store(load, events)
 
-        spans = self._read("days", DAY_SPANS, loads)
+        spans = self._read("days", f"{DAY_SPANS}, shelf STRING", [*earlier, load])
         scope = Scope.of(spans.withColumn("is_new", F.col("load") == load_id), self._timing)
-        in_scope = scope.days.join_to(spans, "vehicle_id", "day", how="left_semi")
-        shelves = in_scope.select(F.collect_set("shelf")).first()[0]
-        history = self._read("events", schemas.EVENTS, loads).where(F.col("shelf").isin(shelves))
+        shelves = scope.within(spans, "first_ms").select(F.collect_set("shelf")).first()[0]
+        archived = self._read("events", f"{schemas.EVENTS}, shelf STRING", [*earlier, load])
+        tails = self._read("tails", f"{DAY_TAILS}, generation INT", earlier) if earlier else None
+        panes = scope.resume(archived.where(F.col("shelf").isin(shelves)), self._catalogue, tails)
 
-        restated = scope.restate(history, self._catalogue)
-        self.table.merge(changes_between(self.table.read(scope.stale_violations), restated, self.table.key), load)
+        self._archive.write(f"tails/{load}", scope.day_tails(panes).withColumn("generation", F.lit(len(earlier))))
+        merge_restated(self.table, scope, with_pane_bounds(panes.where(Mode.INTENDED.reports()), self._timing), load)
         logger.info("Applied load %s, reading %d shelves of the archive", load_id, len(shelves))
 
     def _store(self, load: str, events: DataFrame) -> None:
@@ -78,5 +79,5 @@ class IncrementalDetector:
 
     def _read(self, name: str, schema: str, loads: list[str]) -> DataFrame:
         folder = self._archive.path(name)
-        reader = self._spark.read.schema(f"{schema}, shelf STRING, load STRING").option("basePath", folder)
+        reader = self._spark.read.schema(f"{schema}, load STRING").option("basePath", folder)
         return reader.parquet(*(f"{folder}/{load}" for load in loads))

@@ -70,7 +70,8 @@ def continue_panes(feed: Sliced, spec: PaneSpec, wanted: Column, tails: DataFram
     """
     fragments = _fragments(feed, spec).where(wanted | F.expr("is_head OR is_tail"))
     if tails is not None:
-        fragments = fragments.unionByName(tails.withColumns({SLICE: F.lit(-1), "is_head": F.lit(True)}))
+        earlier = tails.withColumns({SLICE: F.lit(-1), "is_head": F.lit(True), "is_tail": F.lit(True)})
+        fragments = fragments.unionByName(earlier.selectExpr(*fragments.columns))
     return _mend(materialize(fragments), [*feed.keys, *spec.by], spec).where(wanted | F.col("is_tail"))
 
 

@@ -1,79 +1,131 @@
-"""Finding the part of history that new events can affect, so that only that part is judged again.
+"""Judging again only the part of history that new events can affect.
 
 The unit is a vehicle's UTC day. Days that follow each other within the session gap form a *stretch*, and no session
-leaves its stretch. A new event can change its own stretch, and the exits on the vehicle's next event.
+leaves its stretch. A new event can change the rest of its stretch, and the exits on the vehicle's next event.
+
+A tracker that never pauses has all its history in one stretch. To start in the middle of one, keep ``day_tails``: the
+panes and sessions as they stood at the end of each day.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import period_no
 from curbwatch.functions.readings import is_usable
 from curbwatch.operators.catalogue import Catalogue
-from curbwatch.operators.violations import VIOLATION_COLUMNS, detect_violations
+from curbwatch.operators.matching import update_feed, vehicle_histories
+from curbwatch.operators.panes import continue_panes
+from curbwatch.operators.sessions import POLICY, policy_panes
+from curbwatch.operators.violations import Mode, turning_points
+from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import Lookup
+from curbwatch.plans.ranking import last_per_key
 from curbwatch.settings import DAY_MS, Timing
 
-DAY_SPANS = "vehicle_id STRING, day BIGINT, first_ts_ms BIGINT, last_ts_ms BIGINT"
+VEHICLE_DAY = ("vehicle_id", "day")
+DAY_SPANS = "vehicle_id STRING, day BIGINT, first_ms BIGINT, last_ms BIGINT"
+DAY_TAILS = """
+    vehicle_id STRING, day BIGINT, policy_id STRING, policy_type STRING, start_ms BIGINT, first_arrival_no BIGINT,
+    first_ts_ms BIGINT, last_ts_ms BIGINT, limit_ms DOUBLE, n_updates BIGINT, closed BOOLEAN, exited BOOLEAN
+"""
 
 
 def day_spans(events: DataFrame, *by: str) -> DataFrame:
     """The first and last event time of each vehicle and day, and of each value of the ``by`` columns."""
     return (
-        events.where(is_usable())
-        .groupBy("vehicle_id", period_no("ts_ms", DAY_MS).alias("day"), *by)
-        .agg(F.expr("min(ts_ms) AS first_ts_ms"), F.expr("max(ts_ms) AS last_ts_ms"))
+        _dated(events.where(is_usable()), "ts_ms")
+        .groupBy(*VEHICLE_DAY, *by)
+        .agg(F.expr("min(ts_ms) AS first_ms"), F.expr("max(ts_ms) AS last_ms"))
     )
 
 
+def _dated(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.withColumn("day", period_no(moment, DAY_MS))
+
+
 @dataclass(frozen=True)
 class Scope:
-    """The vehicle days whose violations are ``stale``, and the days before that hold their previous events."""
+    """The vehicle days on which violations may end differently now, called ``stale``, and the day before each run."""
 
     days: Lookup
     timing: Timing
 
     @classmethod
-    def of(cls, spans: DataFrame, timing: Timing) -> Scope:
-        """The scope for ``day_spans`` of all history, in which ``is_new`` marks the spans of the new events."""
+    def of(cls, spans: DataFrame, timing: Timing, whole_stretches: bool = False) -> Scope:
+        """The scope for ``day_spans`` of all history, in which ``is_new`` marks the spans of the new events.
+
+        With ``whole_stretches`` it needs no tails: a plain detection over its events is right on the stale days.
+        """
         by_day = Window.partitionBy("vehicle_id").orderBy("day")
+        stretch = Window.partitionBy("vehicle_id", "stretch")
+        is_reached = F.expr("bool_or(is_new OR follows_new AND remembers)")
         days = (
-            spans.groupBy("vehicle_id", "day")
-            .agg(
-                F.expr("min(first_ts_ms) AS first_ms"),
-                F.expr("max(last_ts_ms) AS last_ms"),
-                F.expr("bool_or(is_new) AS is_new"),
-            )
-            .withColumns(
-                {
-                    "pause_ms": F.col("first_ms") - F.lag("last_ms").over(by_day),
-                    "after_new": F.lag("is_new").over(by_day),
-                }
-            )
-            .withColumn("remembers", F.expr(f"(pause_ms <= {timing.timeout_ms}) <=> true"))
+            spans.groupBy(*VEHICLE_DAY)
+            .agg(F.expr("min(first_ms) first_ms"), F.expr("max(last_ms) last_ms"), F.expr("bool_or(is_new) is_new"))
+            .withColumn("pause_ms", F.col("first_ms") - F.lag("last_ms").over(by_day))
+            .withColumn("follows_new", F.lag("is_new").over(by_day))
+            .withColumn("remembers", F.expr(f"(pause_ms <= {max(timing.timeout_ms, timing.gap_ms)}) <=> true"))
             .withColumn("stretch", F.expr(f"count_if(pause_ms > {timing.gap_ms})").over(by_day))
-            .withColumn(
-                "stale",
-                F.expr("bool_or(is_new OR after_new AND remembers)").over(Window.partitionBy("vehicle_id", "stretch")),
-            )
-            .withColumn("is_context", F.lead(F.expr("stale AND remembers")).over(by_day))
+            .withColumn("stale", is_reached.over(stretch if whole_stretches else stretch.orderBy("day")))
+            .withColumn("precedes_stale", F.lead(F.expr("stale AND remembers")).over(by_day))
+            .where("stale OR precedes_stale")
+        )
+        return cls(Lookup.of(days.select(*VEHICLE_DAY, "stale", "stretch", "last_ms")), timing)
+
+    def within(self, rows: DataFrame, moment: str = "last_ts_ms") -> DataFrame:
+        """The rows whose ``moment`` is on a day in scope."""
+        return self.days.join_to(_dated(rows, moment), *VEHICLE_DAY, how="left_semi").selectExpr(*rows.columns)
+
+    def on_stale_days(self, violations: DataFrame) -> DataFrame:
+        """The violations, or changes of them, that end on a stale day."""
+        return replace(self, days=self._days_where("stale")).within(violations)
+
+    def resume(self, events: DataFrame, catalogue: Catalogue, tails: DataFrame | None) -> DataFrame:
+        """The panes that end on stale days, if they are violations or last until a midnight, and a few earlier ones.
+
+        ``events`` must include those in scope. ``tails`` are all earlier results of ``day_tails``, each with a
+        ``generation`` that rises from one to the next.
+        """
+        histories = vehicle_histories(self.days.join_to(_dated(events, "ts_ms"), *VEHICLE_DAY))
+        feed = turning_points(update_feed(histories, catalogue, self.timing), self.timing.gap_ms, self.timing)
+        spec = replace(policy_panes(self.timing), by=(*POLICY, "stretch"))
+        wanted = Mode.INTENDED.reports() | self._lasts_until_midnight()
+        seeds = None if tails is None else self._before_stale_days(tails)
+        return materialize(continue_panes(feed.holding(feed.rows.where("stale")), spec, wanted, seeds))
+
+    def day_tails(self, panes: DataFrame) -> DataFrame:
+        """For each stale day and policy, the latest of the resumed panes as it stood when the day ended.
+
+        A day after which no session could go on has one row without a policy, which retires its earlier tails.
+        """
+        stale = self._days_where("stale").rows.select(*VEHICLE_DAY, "last_ms")
+        outlasted = F.sequence(period_no("first_ts_ms", DAY_MS), self._expiry_day() - 1)
+        candidates = panes.where(self._lasts_until_midnight()).withColumn("day", F.explode(outlasted))
+        latest = last_per_key(candidates, [*VEHICLE_DAY, "policy_id"], ["first_ts_ms", "first_arrival_no"])
+        at_midnight = {
+            "closed": F.expr("closed AND last_ts_ms <= last_ms"),
+            "last_ts_ms": F.least("last_ts_ms", "last_ms"),
+        }
+        return stale.join(latest, list(VEHICLE_DAY), "left").withColumns(at_midnight).drop("last_ms", "stretch")
+
+    def _before_stale_days(self, tails: DataFrame) -> DataFrame:
+        newest = F.max("generation").over(Window.partitionBy(*VEHICLE_DAY))
+        return (
+            self._days_where("NOT stale")
+            .join_to(tails, *VEHICLE_DAY)
+            .withColumn("is_newest", F.col("generation") == newest)
+            .where("is_newest AND policy_id IS NOT NULL")
         )
-        return cls(Lookup.of(days.where("stale OR is_context").select("vehicle_id", "day", "stale")), timing)
-
-    def stale_violations(self, violations: DataFrame) -> DataFrame:
-        """The violations that began on stale days."""
-        return _on_days(violations, "first_ts_ms", self.days.reshape(lambda days: days.where("stale")))
 
-    def restate(self, events: DataFrame, catalogue: Catalogue) -> DataFrame:
-        """The true violations of the stale days. ``events`` must hold every event in scope, and may hold more."""
-        violations = detect_violations(_on_days(events, "ts_ms", self.days), catalogue, timing=self.timing)
-        return self.stale_violations(violations).select(*VIOLATION_COLUMNS)
+    def _days_where(self, condition: str) -> Lookup:
+        return self.days.reshape(lambda days: days.where(condition))
 
+    def _expiry_day(self) -> Column:
+        return period_no(f"(last_ts_ms + {self.timing.gap_ms})", DAY_MS)
 
-def _on_days(rows: DataFrame, time_column: str, days: Lookup) -> DataFrame:
-    dated = rows.withColumn("day", period_no(time_column, DAY_MS))
-    return days.join_to(dated, "vehicle_id", "day", how="left_semi").selectExpr(*rows.columns)
+    def _lasts_until_midnight(self) -> Column:
+        return self._expiry_day() > period_no("first_ts_ms", DAY_MS)

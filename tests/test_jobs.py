@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from curbwatch import Catalogue, Outputs, detect_violations
+from curbwatch import Catalogue, Outputs, Timing, detect_violations
 from curbwatch.jobs import corrections
 from curbwatch.jobs.detection import run_detection
 from curbwatch.jobs.incremental import IncrementalDetector
@@ -12,10 +12,10 @@ from curbwatch.jobs.policy_store import PolicyStore, publish_policy_list
 from curbwatch.operators.changes import changes_between
 from curbwatch.operators.restatement import Scope, day_spans
 from curbwatch.queries.definitions import definition, expand
-from curbwatch.settings import DEFAULT_TIMING
+from curbwatch.settings import HOUR_MS
 from curbwatch.sources import filesystem
 from curbwatch.sources.keyed_table import KeyedTable
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.rows import (
     catalogue_of,
     event,
@@ -125,11 +125,38 @@ def test_loads_of_any_age_and_size_add_up_to_a_full_detection(spark, tmp_path, a
     assert_matches_sql(detector.violations(), awkward_tables.folder, definition("detect_violations"))
 
 
-def test_only_the_days_around_new_events_are_judged_again(spark):
+def test_sessions_that_never_pause_are_resumed_at_midnight(spark, tmp_path):
+    catalogue = catalogue_of(spark, speed_policy(), time_policy())
+    timing = Timing(gap_ms=7 * HOUR_MS)
+
+    def driving(from_hour, until_hour):
+        return [event(60 * hour, 70 if hour % 24 > 15 or hour > 70 else 10) for hour in range(from_hour, until_hour, 3)]
+
+    # The visitor's exit first lies within a gap of midnight. A late event then moves it out of the next day's reach.
+    visit = [event(60 * 15, 70, vehicle="visitor"), event(60 * 21, zones=[], vehicle="visitor")]
+    loads = [
+        driving(0, 48) + visit,
+        driving(48, 96) + [event(60 * 16, zones=[], vehicle="visitor")],
+        driving(96, 120) + [event(60 * 25, 70, vehicle="visitor")],
+        driving(120, 144) + [event(60 * 95, zones=[])],
+    ]
+    detector = IncrementalDetector(spark, str(tmp_path), catalogue, timing)
+    so_far = []
+    for load_no, load in enumerate(loads):
+        load = [row | {"arrival_no": len(so_far) + place} for place, row in enumerate(load)]
+        so_far += load
+        detector.apply(str(load_no), events_table(spark, *load))
+    assert_same_rows(detector.violations(), detect_violations(events_table(spark, *so_far), catalogue, timing=timing))
+
+
+@pytest.mark.parametrize(("whole_stretches", "stale_days"), [(False, [13, 14]), (True, [12, 13, 14])])
+def test_only_the_days_around_new_events_are_judged_again(spark, whole_stretches, stale_days):
     minutes = [10 * DAY, 11 * DAY, 13 * DAY - 1, 13 * DAY + 1, 14 * DAY, 15 * DAY]
     events = events_table(spark, *map(event, minutes), event(13 * DAY, vehicle="other"))
-    scope = Scope.of(day_spans(events.selectExpr("*", "arrival_no = 4 AS is_new"), "is_new"), DEFAULT_TIMING)
-    assert rows_of(scope.days.rows) == [("v", 11, False), ("v", 12, True), ("v", 13, True), ("v", 14, True)]
+    spans = day_spans(events.selectExpr("*", "arrival_no = 4 AS is_new"), "is_new")
+    days = Scope.of(spans, Timing(), whole_stretches).days.rows
+    expected = [("v", stale_days[0] - 1, False), *(("v", day, True) for day in stale_days)]
+    assert rows_of(days, "vehicle_id", "day", "stale") == expected
 
 
 def test_a_backfill_restates_the_table_and_a_second_one_changes_nothing(spark, tmp_path, awkward_tables):
