@@ -138,7 +138,7 @@ def _stream_command(kind: type[StreamJob], schema: str = schemas.EVENTS) -> tupl
 
     def run(spark: SparkSession, args: Arguments) -> None:
         job = kind(spark, args.output, **{name: build(spark, args) for name, (build, _) in fields.items()})
-        source = stream_table(spark, args.source, schema, args.max_batch_size)
+        source = stream_table(spark, args.source, schema, args.max_batch_bytes)
         if args.until == "stopped":
             job.start(source, f"{args.interval} milliseconds").awaitTermination()
         else:
@@ -148,7 +148,7 @@ def _stream_command(kind: type[StreamJob], schema: str = schemas.EVENTS) -> tupl
 
     run.__doc__ = kind.__doc__
     options = [option for _, names in fields.values() for option in names]
-    return run, ["--source", *options, "--interval", "--max-batch-size", "--until"]
+    return run, ["--source", *options, "--interval", "--max-batch-bytes", "--until"]
 
 
 _QUERIES = {
@@ -180,7 +180,7 @@ _OPTIONS = {
     "--set-aside": {"help": "a continuous job's set_aside output; by default, the late events"},
     "--source": {"required": True, "help": "the folder of Parquet files to follow"},
     "--interval": {"type": duration_ms, "default": MINUTE_MS, "help": "the time between batches (1m)"},
-    "--max-batch-size": {"help": "the most input to take in one batch, such as 200g"},
+    "--max-batch-bytes": {"type": int, "help": "the most input to take in one batch"},
     "--until": {
         "choices": ["stopped", "caught-up", "end"],
         "default": "stopped",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, max_bytes_per_batch: str | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files under a declared schema, oldest file first."""
     limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
     return spark.readStream.schema(schema).options(**limit).parquet(path)

@@ -53,7 +53,7 @@ class ViolationStream(EventTimeJob):
 
 @dataclass(kw_only=True)
 class LivePolicyViolationStream(EventTimeJob):
-    """Like ``ViolationStream``, under policies that change while it runs. Violations carry their ``version_no``."""
+    """Publishes each violation to ``violations``, with its ``version_no``, under policies that change meanwhile."""
 
     policy_feed: PolicyFeed
     mode: str = Mode.INTENDED

@@ -47,7 +47,8 @@ def test_command(run, line, output, column, expected):
 
 
 def test_a_stream_is_run_to_its_end_and_then_reconciled(run):
-    assert run(f"stream-violations --source @/events {LIST} --until end", "ignored_policies", "policy_id") == [("bad",)]
+    stream = f"stream-violations --source @/events {LIST} --max-batch-bytes 1000 --until end"
+    assert run(stream, "ignored_policies", "policy_id") == [("bad",)]
     reconcile = f"reconcile --events @/events {LIST} --start-from @/out/violations --set-aside @/out/set_aside"
     changes = run(reconcile, "violation_table/rows/write_no=1", "first_arrival_no", "change_type")
     assert changes == [(1, "changed"), (2, "added")]
