@@ -8,13 +8,14 @@ neighbour, so those two are all that is brought together per group to mend the c
 mended in as one more slice.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.plans.lineage import materialize
+from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.slices import SLICE, Sliced, Total
 
 
@@ -57,9 +58,7 @@ def cut_panes(feed: Sliced, spec: PaneSpec, wanted: Column | None = None) -> Dat
     wanted = F.lit(True) if wanted is None else wanted
     fragments = _fragments(feed, spec)
     if feed.is_split:
-        fragments = materialize(fragments.where(wanted | F.expr(f"{SLICE} > 0 AND (is_head OR is_tail)")))
-        mended = _mend(fragments.where(f"{SLICE} > 0"), [*feed.keys, *spec.by], spec)
-        fragments = fragments.where(f"{SLICE} = 0").select(mended.columns).unionByName(mended)
+        fragments = _mend(fragments, feed.keys, spec, wanted, F.expr(f"{SLICE} > 0 AND (is_head OR is_tail)"))
     return fragments.where(wanted).drop(SLICE, "is_head", "is_tail")
 
 
@@ -68,11 +67,11 @@ def continue_panes(feed: Sliced, spec: PaneSpec, wanted: Column, tails: DataFram
 
     ``tails`` are the flagged rows of the batch before. They are extended by the new rows, or come out as they were.
     """
-    fragments = _fragments(feed, spec).where(wanted | F.expr("is_head OR is_tail"))
+    fragments = _fragments(feed, spec)
     if tails is not None:
         earlier = tails.withColumns({SLICE: F.lit(-1), "is_head": F.lit(True), "is_tail": F.lit(True)})
         fragments = fragments.unionByName(earlier.selectExpr(*fragments.columns))
-    return _mend(materialize(fragments), [*feed.keys, *spec.by], spec).where(wanted | F.col("is_tail"))
+    return _mend(fragments, feed.keys, spec, wanted, F.expr("is_head OR is_tail")).where(wanted | F.col("is_tail"))
 
 
 def _fragments(feed: Sliced, spec: PaneSpec) -> DataFrame:
@@ -133,12 +132,14 @@ def _fragments(feed: Sliced, spec: PaneSpec) -> DataFrame:
     )
 
 
-def _mend(fragments: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame:
+def _mend(fragments: DataFrame, keys: Sequence[str], spec: PaneSpec, wanted: Column, is_edge: Column) -> DataFrame:
     """Join the panes that cuts divided, and give every pane the start of, and its number in, its whole session."""
-    edges = _link_edges(fragments.where("is_head OR is_tail"), group, spec)
-    joined = edges.groupBy(*group, "joined_pane").agg(
+    group = [*keys, *spec.by]
+    fragments = materialize(fragments.where(wanted | is_edge))
+    edges = Lookup.of(_link_edges(fragments.where(is_edge), group, spec))
+    joined = edges.rows.groupBy(*group, "joined_pane").agg(
         F.expr("min(session_ms) AS start_ms"),
-        *([F.expr("min(pane_no + n_earlier_panes) AS pane_no")] if spec.numbered else []),
+        *([F.expr("min(pane_no + n_earlier) AS pane_no")] if spec.numbered else []),
         *(F.expr(f"min_by({name}, {SLICE}) AS {name}") for name in spec.first_columns),
         *(F.expr(f"max_by({name}, {SLICE}) AS {name}") for name in spec.last_columns),
         F.expr("sum(n_updates) AS n_updates"),
@@ -148,18 +149,18 @@ def _mend(fragments: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame:
 
     corrections = {"start_ms": F.expr("nvl(session_ms, start_ms)")}
     if spec.numbered:
-        corrections["pane_no"] = F.expr("pane_no + nvl(n_earlier_panes, 0)")
+        corrections["pane_no"] = F.expr("pane_no + nvl(n_earlier, 0)")
     session = [*group, SLICE, "start_ms"]
-    resumed = edges.where("resumes_session").select(*session, "session_ms", "n_earlier_panes")
-    inner = fragments.where("NOT (is_head OR is_tail)").join(resumed, session, "left").withColumns(corrections)
+    resumed = edges.reshape(lambda rows: rows.where("resumes_session").select(*session, "session_ms", "n_earlier"))
+    inner = resumed.join_to(fragments.where(~is_edge), *session, how="left", hot_keys=False).withColumns(corrections)
     joined = joined.drop("joined_pane")
-    return joined.unionByName(inner.select(joined.columns))
+    return joined.unionByName(inner.selectExpr(*joined.columns))
 
 
 def _link_edges(edges: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame:
     """Relate each slice's first and last pane to those before. A group has at most two such rows per slice.
 
-    Adds ``session_ms``, the true start of the session, ``n_earlier_panes``, the panes that it finished in earlier
+    Adds ``session_ms``, the true start of the session, ``n_earlier``, the panes that it finished in earlier
     slices, and ``joined_pane``, which is equal on the parts of one pane.
     """
     in_order = Window.partitionBy(*group).orderBy(SLICE, "is_tail")
@@ -182,7 +183,7 @@ def _link_edges(edges: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame
         )
     )
     if not spec.numbered:
-        return linked.withColumn("n_earlier_panes", F.lit(0))
+        return linked.withColumn("n_earlier", F.lit(0))
     earlier = Window.partitionBy(*group, "session_ms").orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
     finished = F.expr("sum(if(is_tail, pane_no - int(NOT closed), 0))").over(earlier)
-    return linked.withColumn("n_earlier_panes", F.coalesce(finished, F.lit(0)))
+    return linked.withColumn("n_earlier", F.coalesce(finished, F.lit(0)))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.plans.lineage import materialize
-from curbwatch.settings import BROADCAST_LIMIT_BYTES
+from curbwatch.settings import BROADCAST_LIMIT_BYTES, SHUFFLE_PARTITIONS
 
-# A table that is too large to broadcast gets as many salts as keep its copies within the budget.
-_COPIES_BUDGET_BYTES = 8 * 1024**3
-_MIN_SALTS, _MAX_SALTS = 4, 256
+# A table that is too large to broadcast gets a salt per shuffle partition, as far as its copies fit this budget.
+_COPIES_BUDGET_BYTES = 2 * 1024**3
+_MIN_SALTS = 4
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,17 @@ class Lookup:
         """Filter, project or unnest the rows without measuring again. ``change`` must not multiply their size."""
         return replace(self, rows=change(self.rows))
 
-    def join_to(self, facts: DataFrame, *on: str, how: str = "inner") -> DataFrame:
-        """Join with ``facts`` on the left; ``how`` is an inner or any kind of left join."""
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES.get(facts.sparkSession):
+    def join_to(self, facts: DataFrame, *on: str, how: str = "inner", hot_keys: bool = True) -> DataFrame:
+        """Join with ``facts`` on the left; ``how`` is an inner or any kind of left join.
+
+        Pass ``hot_keys=False`` where no key can hold many facts, and salting would only cost.
+        """
+        spark = facts.sparkSession
+        if self.size_bytes <= BROADCAST_LIMIT_BYTES.get(spark):
             return facts.join(F.broadcast(self.rows), list(on), how)
-        n_salts = min(max(_COPIES_BUDGET_BYTES // (self.size_bytes + 1), _MIN_SALTS), _MAX_SALTS)
+        if not hot_keys:
+            return facts.join(self.rows.hint("merge"), list(on), how)
+        n_salts = max(min(SHUFFLE_PARTITIONS.get(spark), _COPIES_BUDGET_BYTES // (self.size_bytes + 1)), _MIN_SALTS)
         salted = facts.withColumn("salt", F.expr(f"pmod(hash(*), {n_salts})"))
         copies = self.rows.withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
         return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

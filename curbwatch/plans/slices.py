@@ -146,7 +146,7 @@ class Sliced:
         )
         return self.holding(
             Lookup.of(carried)
-            .join_to(within, *group, SLICE, how="left")
+            .join_to(within, *group, SLICE, how="left", hot_keys=False)
             .withColumns({name: total.of_both(name, f"carried_{name}") for name, total in totals.items()})
             .drop(*(f"carried_{name}" for name in totals))
         )

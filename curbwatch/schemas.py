@@ -1,5 +1,6 @@
 """The declared shapes of the stored feeds. Columns ending in ``_ms`` hold epoch milliseconds."""
 
+# The kinds of policies and of vehicles, spelled as the feeds spell them.
 SPEED, TIME = "Speed", "Time"
 POLICY_TYPES = (SPEED, TIME)
 VEHICLE_TYPES = ("Bike", "Car", "Scooter")
