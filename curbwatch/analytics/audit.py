@@ -10,7 +10,7 @@ from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.matching import update_feed, vehicle_histories
 from curbwatch.operators.panes import cut_panes
 from curbwatch.operators.sessions import policy_panes
-from curbwatch.operators.violations import Mode
+from curbwatch.operators.violations import Mode, turning_points
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.ranking import top_per_key
 from curbwatch.plans.slices import Total
@@ -47,7 +47,8 @@ def violation_evidence(
 
     spec = replace(policy_panes(timing, "event_no"), closing={"last_no": F.col("event_no")})
     blocks = f"sequence((event_no - {margin}) div {_BLOCK_EVENTS}, (last_no + {margin}) div {_BLOCK_EVENTS})"
-    violations = cut_panes(update_feed(histories, catalogue, timing), spec, Mode.INTENDED.reports()).selectExpr(
+    feed = turning_points(update_feed(histories, catalogue, timing), timing.gap_ms, timing)
+    violations = cut_panes(feed, spec, Mode.INTENDED.reports()).selectExpr(
         "policy_id", "first_arrival_no", "vehicle_id", "event_no AS first_no", "last_no", f"explode({blocks}) AS block"
     )
     evidence = (

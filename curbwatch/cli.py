@@ -5,8 +5,9 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch import schemas
 from curbwatch.jobs import corrections, detection, exports, uploads
@@ -18,7 +19,7 @@ from curbwatch.operators.violations import VIOLATION_COLUMNS, Mode
 from curbwatch.queries import estimates, files, matches, policies, reports, streams, violations
 from curbwatch.session import build_session
 from curbwatch.settings import DAY_MS, DEFAULT_TIMING, HOUR_MS, MINUTE_MS, SECOND_MS, Timing
-from curbwatch.sources.feeds import Inbox, stream_table
+from curbwatch.sources.feeds import read_policy_feed_files, stream_event_files, stream_table
 from curbwatch.sources.json_files import read_events, read_files, read_policies
 from curbwatch.sources.keyed_table import KeyedTable
 from curbwatch.sources.sinks import Outputs
@@ -55,8 +56,20 @@ def _catalogue(spark: SparkSession, args: Arguments) -> Catalogue:
     return admit_catalogue(read_policies(spark, args.policies, args.policy_format), Outputs(args.output))
 
 
-def _policy_feed(spark: SparkSession, args: Arguments) -> Inbox:
-    return Inbox(spark, args.policy_feed, schemas.POLICY_VERSIONS)
+def _stored_versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.POLICY_VERSIONS).parquet(args.policy_feed)
+
+
+def _policy_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.policy_format == "json":
+        return read_policy_feed_files(spark, args.policy_feed)
+    return _stored_versions(spark, args)
+
+
+def _event_stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.source_format == "json":
+        return stream_event_files(spark, args.source, args.max_batch_bytes)
+    return stream_table(spark, args.source, schemas.EVENTS, args.max_batch_bytes)
 
 
 def _stored_violations(spark: SparkSession, args: Arguments) -> KeyedTable:
@@ -77,7 +90,7 @@ def detect(spark: SparkSession, args: Arguments) -> None:
 def detect_as_of(spark: SparkSession, args: Arguments) -> None:
     """Find the violations in stored events under the policy versions of their time."""
     events, outputs = read_events(spark, args.events, args.event_format), Outputs(args.output, args.output_format)
-    detection.run_detection_as_of(events, _policy_feed(spark, args).contents(), outputs, args.mode, _timing(args))
+    detection.run_detection_as_of(events, _policy_feed(spark, args), outputs, args.mode, _timing(args))
 
 
 def detect_uploads(spark: SparkSession, args: Arguments) -> None:
@@ -109,13 +122,13 @@ def load_events(spark: SparkSession, args: Arguments) -> None:
 
 def load_policies(spark: SparkSession, args: Arguments) -> None:
     """Upsert one load of policy versions into a stored catalogue."""
-    PolicyStore(spark, args.output).upsert(args.load_id, _policy_feed(spark, args).contents())
+    PolicyStore(spark, args.output).upsert(args.load_id, _stored_versions(spark, args))
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Restate a stored violation table as if the feed's final policy versions had always held."""
     entries = read_policies(spark, args.policies, args.policy_format)
-    corrected = corrections.corrected_catalogue(entries, _policy_feed(spark, args).contents())
+    corrected = corrections.corrected_catalogue(entries, _policy_feed(spark, args))
     table, events = _stored_violations(spark, args), read_events(spark, args.events)
     corrections.backfill_violations(table, events, Catalogue.of(entries), corrected, _timing(args))
 
@@ -132,23 +145,31 @@ def query(spark: SparkSession, args: Arguments) -> None:
     Outputs(args.output, args.output_format).write(args.name, _QUERIES[args.name](spark, args.tables))
 
 
-def _stream_command(kind: type[StreamJob], schema: str = schemas.EVENTS) -> tuple[Callable, list[str]]:
-    """The command that runs a continuous job, and its options, which follow from the job's fields."""
+def stream_ingest(spark: SparkSession, args: Arguments) -> None:
+    """Turn raw queue messages into an event table without repeats, and quarantine the rest."""
+    source = stream_table(spark, args.source, schemas.MESSAGES, args.max_batch_bytes)
+    _run_stream(IngestStream(spark, args.output), source, args)
+
+
+def _run_stream(job: StreamJob, source: DataFrame, args: Arguments) -> None:
+    if args.until == "stopped":
+        job.start(source, f"{args.interval} milliseconds").awaitTermination()
+    else:
+        job.catch_up(source)
+    if args.until == "end":
+        job.finish()
+
+
+def _stream_command(kind: type[StreamJob]) -> tuple[Callable, list[str]]:
+    """The command that runs a continuous job on events, and its options, which follow from the job's fields."""
     fields = {name: _JOB_FIELDS[name] for name in inspect.signature(kind).parameters if name in _JOB_FIELDS}
 
     def run(spark: SparkSession, args: Arguments) -> None:
         job = kind(spark, args.output, **{name: build(spark, args) for name, (build, _) in fields.items()})
-        source = stream_table(spark, args.source, schema, args.max_batch_bytes)
-        if args.until == "stopped":
-            job.start(source, f"{args.interval} milliseconds").awaitTermination()
-        else:
-            job.catch_up(source)
-        if args.until == "end":
-            job.finish()
+        _run_stream(job, _event_stream(spark, args), args)
 
     run.__doc__ = kind.__doc__
-    options = [option for _, names in fields.values() for option in names]
-    return run, ["--source", *options, "--interval", "--max-batch-bytes", "--until"]
+    return run, [*_STREAM, "--source-format", *(option for _, options in fields.values() for option in options)]
 
 
 _QUERIES = {
@@ -167,7 +188,7 @@ _OPTIONS = {
     "--event-format": {"choices": ["parquet", "json", "jsonl"], "default": "parquet"},
     "--policies": {"required": True, "help": "the policy list"},
     "--policy-format": {"choices": ["parquet", "json"], "default": "parquet"},
-    "--policy-feed": {"required": True, "help": "the policy versions, as Parquet"},
+    "--policy-feed": {"required": True, "help": "the feed of policy versions"},
     "--gap": {"type": duration_ms, "default": DEFAULT_TIMING.gap_ms, "help": "the longest pause in a session (10m)"},
     "--timeout": {"type": duration_ms, "default": DEFAULT_TIMING.timeout_ms, "help": "the longest silence (2d)"},
     "--tolerance": {"type": duration_ms, "default": DEFAULT_TIMING.tolerance_ms, "help": "the longest delay (10m)"},
@@ -178,7 +199,8 @@ _OPTIONS = {
     "--violations": {"required": True, "help": "another job's violations output"},
     "--start-from": {"help": "violations that another job wrote, to fill the stored table with if it is new"},
     "--set-aside": {"help": "a continuous job's set_aside output; by default, the late events"},
-    "--source": {"required": True, "help": "the folder of Parquet files to follow"},
+    "--source": {"required": True, "help": "the folder of files to follow"},
+    "--source-format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--interval": {"type": duration_ms, "default": MINUTE_MS, "help": "the time between batches (1m)"},
     "--max-batch-bytes": {"type": int, "help": "the most input to take in one batch"},
     "--until": {
@@ -188,13 +210,15 @@ _OPTIONS = {
     },
 }
 _POLICY_LIST = ("--policies", "--policy-format")
+_POLICY_FEED = ("--policy-feed", "--policy-format")
+_STREAM = ("--source", "--interval", "--max-batch-bytes", "--until")
 _TIMING = ("--gap", "--timeout", "--tolerance")
 _DETECTION = ("--events", "--event-format", "--output-format", "--mode", *_TIMING)
 
 # How each field of a continuous job is made, and from which options.
 _JOB_FIELDS = {
     "catalogue": (_catalogue, _POLICY_LIST),
-    "policy_feed": (lambda spark, args: _policy_feed(spark, args).contents, ["--policy-feed"]),
+    "policy_feed": (lambda spark, args: partial(_policy_feed, spark, args), _POLICY_FEED),
     "timing": (lambda _, args: _timing(args), _TIMING),
     "mode": (lambda _, args: args.mode, ["--mode"]),
     "enforce": (lambda _, args: args.enforce, ["--enforce"]),
@@ -202,7 +226,7 @@ _JOB_FIELDS = {
 
 _COMMANDS = {
     "detect": (detect, [*_DETECTION, *_POLICY_LIST, "--enforce"]),
-    "detect-as-of": (detect_as_of, [*_DETECTION, "--policy-feed"]),
+    "detect-as-of": (detect_as_of, [*_DETECTION, *_POLICY_FEED]),
     "detect-uploads": (detect_uploads, ["--events", "--policies", "--strict", *_TIMING]),
     "import-events": (import_events, ["--events", "--strict"]),
     "validate": (validate, _POLICY_LIST),
@@ -211,7 +235,7 @@ _COMMANDS = {
     "load-policies": (load_policies, ["--policy-feed", "--load-id"]),
     "backfill": (backfill, ["--events", *_POLICY_LIST, "--policy-feed", "--start-from", *_TIMING]),
     "reconcile": (reconcile, ["--events", *_POLICY_LIST, "--start-from", "--set-aside", *_TIMING]),
-    "stream-ingest": _stream_command(IngestStream, schemas.MESSAGES),
+    "stream-ingest": (stream_ingest, _STREAM),
     "stream-updates": _stream_command(MatchUpdateStream),
     "stream-violations": _stream_command(ViolationStream),
     "stream-live": _stream_command(LivePolicyViolationStream),

@@ -17,7 +17,8 @@ def period_no(ms: str, width_ms: int) -> Column:
 
 
 def utc_date(ms: str) -> Column:
-    return F.date_from_unix_date(period_no(ms, DAY_MS).cast("int"))
+    """Null for a time beyond any calendar, such as one in nanoseconds."""
+    return F.date_from_unix_date(period_no(ms, DAY_MS).try_cast("int"))
 
 
 def utc_hour(ms: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions.readings import is_usable
@@ -63,14 +63,8 @@ def update_feed(
     if Check.SPEED_UNITS in checks:
         catalogue = catalogue.in_kph()
     steps = histories.with_previous("ts_ms", "zones", "vehicle_type", "speed", next_in_slice_ms=F.lead("ts_ms"))
-    rows = steps.rows.withColumns(
-        {
-            "zones": F.expr("nvl(zones, array())"),
-            "prev_zones": F.expr(f"nvl(if(ts_ms - prev_ts_ms <= {timing.timeout_ms}, prev_zones, null), array())"),
-        }
-    ).withColumn("stayed", F.expr("zones = prev_zones"))
-    # The event's own zones come first, so the position of the first shared zone tells whose it is.
-    pairs = catalogue.match(rows, F.expr("if(stayed, zones, concat(zones, prev_zones))"))
+    rows = with_step_zones(steps.rows, F.expr(f"ts_ms - prev_ts_ms <= {timing.timeout_ms}"))
+    pairs = catalogue.match(rows, F.col("step_zones"))
     if Check.SUPERSESSION in checks:
         pairs = with_overriders(pairs, catalogue)
     pairs = pairs.withColumns(
@@ -82,6 +76,19 @@ def update_feed(
     return histories.holding(as_updates(pairs.where("matched OR prev_matched") if checks else pairs))
 
 
+def with_step_zones(steps: DataFrame, remembered: Column) -> DataFrame:
+    """Add ``step_zones``: an event's zones, followed by its ``prev_zones`` unless the vehicle ``stayed`` in the same.
+
+    So a zone's index tells whose it is. Null lists become empty, as do previous zones that aren't ``remembered``.
+    """
+    lists = {"zones": F.col("zones"), "prev_zones": F.when(remembered, F.col("prev_zones"))}
+    return (
+        steps.withColumns({name: F.coalesce(zones, F.array()) for name, zones in lists.items()})
+        .withColumn("stayed", F.expr("zones = prev_zones"))
+        .withColumn("step_zones", F.expr("if(stayed, zones, concat(zones, prev_zones))"))
+    )
+
+
 def as_updates(pairs: DataFrame) -> DataFrame:
     """Blank what an update doesn't carry (an exit's bounds, the speed under a time policy) and flag speeding."""
     blanked = {

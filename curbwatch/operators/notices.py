@@ -47,7 +47,7 @@ def match_notices(
             "times_out": F.lit(False) if now_ms is None else F.expr(f"least(next_ts_ms, {now_ms}) > {expiry}"),
         }
     )
-    spells = timeline.spells_over(rows, F.array_distinct("zones"), "ts_ms", "until_ms")
+    spells = timeline.spells_over(rows, F.col("zones"), "ts_ms", "until_ms")
     notices = (
         timeline.with_revisions_at(spells, seen="ts_ms", reached="until_ms")
         .selectExpr("*", "greatest(seen + 1, first_revision) AS low", "least(reached, last_revision) AS high")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions.readings import is_usable
 from curbwatch.functions.rules import is_violating, policy_zones
-from curbwatch.operators.matching import UPDATE_COLUMNS, as_updates, vehicle_histories
+from curbwatch.operators.matching import UPDATE_COLUMNS, as_updates, vehicle_histories, with_step_zones
 from curbwatch.operators.policies import policy_history, with_governing_rule
 from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.search import with_rank
@@ -48,11 +48,12 @@ class PolicyTimeline:
     def spells_over(self, rows: DataFrame, zones: Column, from_ms: str, to_ms: str) -> DataFrame:
         """Pair rows with each spell on one of their zones that held at any moment of ``[from_ms, to_ms]``.
 
-        Adds ``zone_id``, ``policy_id``, ``first_revision``, ``last_revision``, ``spell_from_ms`` and ``spell_to_ms``.
+        Adds the zone's index ``zone_pos``, and the spell's ``policy_id``, ``first_revision``, ``last_revision``,
+        ``spell_from_ms`` and ``spell_to_ms``.
         """
         return (
             self.versions.reshape(_spells)
-            .join_to(rows.withColumn("zone_id", F.explode(zones)), "zone_id")
+            .join_to(rows.select("*", F.posexplode_outer(zones).alias("zone_pos", "zone_id")), "zone_id")
             .where(f"spell_from_ms <= {to_ms} AND spell_to_ms > {from_ms}")
         )
 
@@ -114,16 +115,11 @@ def updates_between(steps: Sliced, timeline: PolicyTimeline, moment: str, rememb
 
     ``moment`` names the time at which an event looks at the policies. The previous event counts if ``remembered``.
     """
-    rows = steps.rows.withColumns(
-        {
-            "zones": F.coalesce("zones", F.array()),
-            "prev_zones": F.coalesce(F.when(remembered, F.col("prev_zones")), F.array()),
-        }
-    )
-    spells = timeline.spells_over(rows, F.array_union("zones", "prev_zones"), f"least(prev_{moment}, {moment})", moment)
+    rows = with_step_zones(steps.rows, remembered)
     pairs = (
-        spells.withColumn("matched", F.expr(f"spell_to_ms > {moment} AND array_position(zones, zone_id) > 0"))
-        .where("matched OR array_contains(prev_zones, zone_id)")
+        timeline.spells_over(rows, F.col("step_zones"), f"least(prev_{moment}, {moment})", moment)
+        .withColumn("matched", F.expr(f"zone_pos < size(zones) AND spell_to_ms > {moment}"))
+        .where("matched OR stayed OR zone_pos >= size(zones)")
         .groupBy(*steps.partition, "arrival_no", "policy_id")
         .agg(F.expr("bool_or(matched) AS matched"), *(F.first(name).alias(name) for name in _event_columns(steps)))
     )

@@ -1,16 +1,55 @@
 """Stored feeds as streams: following a folder, and delivering history again in the order in which it arrived."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from curbwatch.sources import wire
+from curbwatch.sources.strict_json import parse_strictly
 
-def stream_table(spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of Parquet files under a declared schema, oldest file first."""
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def _follow(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
     limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.options(recursiveFileLookup=True, **limit)
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """Follow the Parquet files in a folder and its subfolders under a declared schema, oldest file first."""
+    return _follow(spark, max_bytes_per_batch).schema(schema).parquet(path)
+
+
+def stream_event_files(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder of JSON array files as an event feed. Each file counts as received when it was last modified.
+
+    A malformed file gives one row that has only its ``arrival_no``, which names the file, so that jobs set it aside.
+    """
+    files = _follow(spark, max_bytes_per_batch).format("binaryFile").schema(_BINARY_FILES).load(path)
+    return _as_feed(files, wire.EVENT, wire.event_columns, "arrival_no")
+
+
+def read_policy_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of JSON array files as a policy feed, as it stands. A malformed file is a version without an id."""
+    return _as_feed(spark.read.format("binaryFile").load(path), wire.POLICY, wire.policy_columns, "version_no")
+
+
+def _as_feed(files: DataFrame, element: str, columns: Callable[[Column], dict], position: str) -> DataFrame:
+    texts = files.selectExpr("path", "unix_millis(modificationTime) AS received_at_ms", "string(content) AS json_text")
+    entries = (
+        parse_strictly(texts, f"ARRAY<{element}>")
+        .where("document IS NULL OR size(document) > 0")
+        .selectExpr("*", "posexplode_outer(document) AS (place, entry)")
+    )
+    return entries.select(
+        F.expr(f"struct(received_at_ms, path, nvl(place + 1, 0) AS entry_no) AS {position}"),
+        *(value.alias(name) for name, value in columns(F.col("entry")).items()),
+        "received_at_ms",
+    )
 
 
 def delivery_periods(feed: DataFrame, n_deliveries: int) -> list[Column]:

@@ -6,6 +6,7 @@ operators, which split such vehicles, and hands the next batch a few small table
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from curbwatch.plans.concurrency import run_together
 from curbwatch.schemas import POLICY_TYPES
 from curbwatch.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Outcome:
@@ -112,9 +115,10 @@ class StreamJob(ABC):
         batch.persist()
         try:
             # Spark commits its own operators' state only when a batch is read in full, also on a replay.
-            batch.count()
+            n_rows = batch.count()
             if batch_id > memory.batch_id:
                 self._commit(self.process(batch, memory), batch_id)
+                logger.info("Completed batch %d of %d rows in %s", batch_id, n_rows, self.folder)
         finally:
             batch.unpersist()
 

@@ -1,13 +1,19 @@
 """The command line, from arguments to written outputs."""
 
 import json
+import os
 
 import pytest
 
-from curbwatch import cli
+from curbwatch import cli, schemas
 from curbwatch.settings import MINUTE_MS
 from tests.support.compare import rows_of
-from tests.support.rows import event, events_table, policies_table, policy, speed_policy, versions_table
+from tests.support.rows import event, events_table, policies_table, policy, speed_policy, table, versions_table
+
+LIST = "--policies @/policies.parquet"
+RULE_DOCUMENT = {"policyType": "Speed", "units": "kph", "maximum": 60, "zones": ["Z"]}
+POLICY_DOCUMENT = {"id": "P", "policyType": "Speed", "rules": [RULE_DOCUMENT]}
+EVENT_DOCUMENT = {"id": "E", "vehicleId": "V", "zones": ["z"], "speed": 61, "timestamp": 5}
 
 
 @pytest.fixture
@@ -26,9 +32,6 @@ def run(spark, tmp_path, monkeypatch):
     return run_command
 
 
-LIST = "--policies @/policies.parquet"
-
-
 @pytest.mark.parametrize(
     ("line", "output", "column", "expected"),
     [
@@ -55,9 +58,8 @@ def test_a_stream_is_run_to_its_end_and_then_reconciled(run):
 
 
 def test_from_json_files_to_json_lines(run, tmp_path):
-    speed_rule = {"policyType": "Speed", "units": "kph", "maximum": 60, "zones": ["Z"]}
-    (tmp_path / "p.json").write_text(json.dumps([{"id": "P", "policyType": "Speed", "rules": [speed_rule]}], indent=2))
-    (tmp_path / "e.json").write_text(json.dumps([{"vehicleId": "V", "zones": ["z"], "speed": 61, "timestamp": 5}]))
+    (tmp_path / "p.json").write_text(json.dumps([POLICY_DOCUMENT], indent=2))
+    (tmp_path / "e.json").write_text(json.dumps([EVENT_DOCUMENT]))
     for command in ("detect --event-format json --policy-format json", "detect-uploads --strict"):
         line = f"{command} --events @/e.json --policies @/p.json --gap 1s --timeout 1d"
         assert run(line, "violations", "policy_id", "vehicle_id", "end_ms") == [("p", "v", 1005)]
@@ -68,6 +70,27 @@ def test_from_json_files_to_json_lines(run, tmp_path):
     assert exported.read_text() == '{"policyId":"p","vehicleId":"v","start":5,"end":1005}\n'
 
 
+def test_a_stream_follows_folders_of_json_files(run, tmp_path):
+    for name, document in (("e", EVENT_DOCUMENT), ("p", POLICY_DOCUMENT)):
+        (tmp_path / name).mkdir()
+        # The file "cut" is broken on purpose.
+        for file_name, text in {"sound": json.dumps([document]), "empty": "[]", "cut": "[{"}.items():
+            (tmp_path / name / file_name).write_text(text)
+            os.utime(tmp_path / name / file_name, (1, 1))
+    line = "stream-no-wait --source @/e --source-format json --policy-feed @/p --policy-format json --until end"
+    assert run(line, "violations", "policy_id", "vehicle_id", "confirmed") == [("p", "v", True)]
+    for output, position in (("set_aside", "arrival_no"), ("ignored_policies", "version_no")):
+        assert [found["path"].rpartition("/")[2] for (found,) in run(line, output, position)] == ["cut"]
+
+
+def test_detection_follows_the_ingested_events(spark, run, tmp_path):
+    messages = [{"received_at_ms": 9, "json_text": json.dumps(EVENT_DOCUMENT)}] * 2
+    table(spark, messages, schemas.MESSAGES).write.parquet(f"{tmp_path}/messages")
+    cli.main(f"stream-ingest --source {tmp_path}/messages --until caught-up --output {tmp_path}/clean".split())
+    line = f"stream-updates --source @/clean/events {LIST} --until end"
+    assert run(line, "updates", "arrival_no", "matched") == [(1, True)]
+
+
 def test_a_duration_needs_a_unit(capsys):
     with pytest.raises(SystemExit):
         cli.main("detect --events e --policies p --output o --gap 10".split())
