@@ -1,7 +1,6 @@
 """Jobs that correct stored violations after the fact, and list what they added, changed or withdrew."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbwatch import schemas
 from curbwatch.functions.readings import is_ahead, is_late

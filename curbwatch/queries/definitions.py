@@ -7,16 +7,12 @@ _FOLDER = files(__package__) / "sql"
 
 
 def definition(name: str) -> str:
-    """The whole statement for ``sql/<name>.sql``."""
-    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip())
+    """The SQL in ``sql/<name>.sql``, with each ``{other}`` replaced by that file's SQL in parentheses.
 
-
-def expand(sql: str) -> str:
-    """Replace each ``{name}`` by that file's statement or expression, in parentheses.
-
-    ``{name on subset}`` evaluates it with the result of ``subset`` in place of all vehicle events, and
-    ``{name under catalogue}`` with the result of ``catalogue`` in place of the policy list.
+    ``{other on subset}`` evaluates it with the result of ``subset`` in place of all vehicle events, and
+    ``{other under catalogue}`` with the result of ``catalogue`` in place of the policy list.
     """
+    sql = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
     return re.sub(r"\{(\w+)(?: (on|under) (\w+))?\}", _subquery, sql)
 
 

@@ -1,2 +1,2 @@
-WITH before_state AS {detect_violations}, after_state AS {detect_violations under corrected_policies}
+WITH before_state AS {detect_violations}, after_state AS {backfilled_violations}
 FROM {violation_changes}

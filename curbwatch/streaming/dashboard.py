@@ -22,7 +22,8 @@ class PolicyCountStream(StreamJob):
     """Publishes to ``counts`` each policy's matches, vehicles and speeding per window, once the window is complete.
 
     Spark's watermarked aggregation counts per vehicle, which spreads a busy policy over all tasks. A window's vehicles
-    leave it in the same batch, and are added up there. Events that are not on time go to ``set_aside``.
+    leave it in the same batch, and are added up there. Events that are not on time go to ``set_aside``. One that a
+    source delivers only after its window was published shows in the query's ``numRowsDroppedByWatermark``.
     """
 
     catalogue: Catalogue

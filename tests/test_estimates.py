@@ -3,7 +3,7 @@
 import pytest
 
 from curbwatch.queries import estimates
-from curbwatch.queries.definitions import expand
+from curbwatch.queries.definitions import definition
 from tests.support.compare import connect, rows_of
 
 
@@ -16,8 +16,8 @@ def by_group(rows):
     return {(first, second): rest for first, second, *rest in rows}
 
 
-def exact(folder, sql):
-    return by_group(connect(folder).sql(expand(sql)).fetchall())
+def exact(folder, name):
+    return by_group(connect(folder).sql(definition(name)).fetchall())
 
 
 def assert_close_counts(found, expected):
@@ -41,45 +41,26 @@ def assert_close_quantiles(found, expected, levels):
 
 
 def test_vehicles_per_zone(spark, folder):
-    sql = "SELECT zone_id, epoch_ms(ts_ms)::DATE, count(*), count(DISTINCT vehicle_id) FROM {event_zones} GROUP BY ALL"
-    assert_close_counts(estimates.approx_zone_vehicles(spark, folder), exact(folder, sql))
+    assert_close_counts(estimates.approx_zone_vehicles(spark, folder), exact(folder, "exact_zone_vehicles"))
 
 
 def test_offenders_per_trailing_week(spark, folder):
-    sql = """
-        WITH dated AS (SELECT policy_id, vehicle_id, epoch_ms(first_ts_ms)::DATE AS day FROM {detect_violations})
-        SELECT policy_id, last_day, count(*), count(DISTINCT vehicle_id)
-        FROM (SELECT DISTINCT policy_id, day AS last_day FROM dated) JOIN dated USING (policy_id)
-        WHERE day BETWEEN last_day - 6 AND last_day
-        GROUP BY ALL
-    """
-    assert_close_counts(estimates.approx_weekly_offenders(spark, folder), exact(folder, sql))
+    assert_close_counts(estimates.approx_weekly_offenders(spark, folder), exact(folder, "exact_weekly_offenders"))
 
 
 def test_speed_quantiles(spark, folder):
-    sql = """
-        SELECT policy_id, epoch_ms(ts_ms)::DATE, list(speed) FROM {match_policies}
-        WHERE policy_type = 'Speed' AND isfinite(speed) AND speed > 0 GROUP BY ALL
-    """
     found = estimates.approx_speed_quantiles(spark, folder).drop("rule_maximum")
-    assert_close_quantiles(found, exact(folder, sql), (0.5, 0.85, 0.99))
+    assert_close_quantiles(found, exact(folder, "speeds_per_policy_day"), (0.5, 0.85, 0.99))
 
 
 def test_stay_quantiles(spark, folder):
-    sql = """
-        SELECT policy_id, hour(epoch_ms(first_ts_ms)), list(duration_ms) FROM {dwell_panes}
-        WHERE n_matches > 0 GROUP BY ALL
-    """
-    assert_close_quantiles(estimates.approx_stay_quantiles(spark, folder), exact(folder, sql), (0.5, 0.9, 0.99))
+    found = estimates.approx_stay_quantiles(spark, folder)
+    assert_close_quantiles(found, exact(folder, "stays_per_policy_hour"), (0.5, 0.9, 0.99))
 
 
 def test_flooding_trackers(spark, folder):
-    sql = """
-        SELECT epoch_ms(received_at_ms)::DATE AS day, vehicle_id, sum(count(*)) OVER (PARTITION BY day), count(*)
-        FROM vehicle_events WHERE vehicle_id IS NOT NULL GROUP BY day, vehicle_id
-    """
     found = by_group(rows_of(estimates.approx_flooding_trackers(spark, folder)))
-    for group, (day_rows, n_rows) in exact(folder, sql).items():
+    for group, (day_rows, n_rows) in exact(folder, "rows_per_vehicle_day").items():
         if group in found:
             assert n_rows >= 0.005 * day_rows
             assert found.pop(group) == [day_rows, pytest.approx(n_rows, abs=0.005 * day_rows)]

@@ -11,7 +11,7 @@ from curbwatch.jobs.incremental import IncrementalDetector
 from curbwatch.jobs.policy_store import PolicyStore, publish_policy_list
 from curbwatch.operators.changes import changes_between
 from curbwatch.operators.restatement import Scope, day_spans
-from curbwatch.queries.definitions import definition, expand
+from curbwatch.queries.definitions import definition
 from curbwatch.settings import HOUR_MS
 from curbwatch.sources import filesystem
 from curbwatch.sources.keyed_table import KeyedTable
@@ -168,8 +168,7 @@ def test_a_backfill_restates_the_table_and_a_second_one_changes_nothing(spark, t
     changes = corrections.backfill_violations(stored, events, old, new)
     assert_matches_sql(changes, awkward_tables.folder, definition("backfill_violations"))
     assert corrections.backfill_violations(stored, events, old, new).isEmpty()
-    restated = expand("FROM {detect_violations under corrected_policies}")
-    assert_matches_sql(stored.read(), awkward_tables.folder, restated)
+    assert_matches_sql(stored.read(), awkward_tables.folder, definition("backfilled_violations"))
 
 
 def test_reconciling_corrects_the_table_and_a_second_time_changes_nothing(spark, tmp_path, awkward_tables):
@@ -180,4 +179,4 @@ def test_reconciling_corrects_the_table_and_a_second_time_changes_nothing(spark,
     changes = corrections.reconcile_late_events(stored, events, catalogue)
     assert_matches_sql(changes, awkward_tables.folder, definition("reconcile_late_events"))
     assert corrections.reconcile_late_events(stored, events, catalogue).isEmpty()
-    assert_matches_sql(stored.read(), awkward_tables.folder, expand("FROM {detect_violations on trusted_events}"))
+    assert_matches_sql(stored.read(), awkward_tables.folder, definition("reconciled_violations"))

@@ -9,7 +9,7 @@ import pytest
 from curbwatch import Outputs, detect_violations, match_updates, read_events, read_policies, schemas
 from curbwatch.jobs import exports, uploads
 from curbwatch.queries import files
-from curbwatch.queries.definitions import expand
+from curbwatch.queries.definitions import definition
 from curbwatch.sources import wire
 from curbwatch.sources.json_files import MalformedFileError, parse_event_files, parse_policy_files, read_files
 from tests.support import brute_force
@@ -149,11 +149,11 @@ def test_a_notice_carries_the_whole_event_and_the_whole_policy(spark, tmp_path):
 
 def test_every_timeout_and_every_update_of_the_sample_is_exported(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    timeouts = expand("SELECT policy_id, arrival_no, vehicle_id, notice_ts_ms FROM {vehicle_timeouts}")
+    timeouts = definition("exported_notice_keys")
     assert_matches_sql(files.export_notices_json(spark, folder).drop("json_text"), folder, timeouts)
 
     fields = "inline(array(from_json(json_text, 'policyId STRING, eventTimestamp BIGINT, matched BOOLEAN')))"
-    updates = expand("SELECT policy_type, policy_id AS policyId, ts_ms AS eventTimestamp, matched FROM {match_updates}")
+    updates = definition("exported_update_fields")
     assert_matches_sql(files.export_updates_json(spark, folder).selectExpr("policy_type", fields), folder, updates)
 
 

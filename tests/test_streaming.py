@@ -106,6 +106,13 @@ def test_no_row_is_lost_or_doubled_under_live_policies(awkward_tables, run_with_
     assert rows_of(job.read("ignored_policies"), "version_no") == sorted(invalid)
 
 
+def test_the_vehicle_table_survives_restarts(awkward_tables, run_with_mishaps):
+    events = awkward_tables.events
+    deliveries = [events.where(period) for period in delivery_periods(events, 3)]
+    job = run_with_mishaps(partial(VehicleStateStream, catalogue=Catalogue.of(awkward_tables.policies)), deliveries)
+    check(job.vehicles().withColumn("policy_ids", joined("policy_ids")), awkward_tables, "stream_vehicle_state")
+
+
 def assert_judged_on_arrival(found, events, versions):
     expected = brute_force.windows_in_arrival_order(events, versions)
     assert_same_rows(found, [[window[name] for name in found.columns] for window in expected])

@@ -9,7 +9,7 @@ from curbwatch import Catalogue, Mode, Timing, detect_violations, match_updates
 from curbwatch.operators.matching import stored_feed, update_feed, vehicle_histories
 from curbwatch.operators.sessions import label_panes, match_sessions, sessionize, speed_panes
 from curbwatch.operators.violations import fired_windows, speed_violations, time_violations, violations_in
-from curbwatch.queries.definitions import expand
+from curbwatch.queries.definitions import definition
 from curbwatch.settings import HOUR_MS, MINUTE_MS
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -89,12 +89,8 @@ def test_sessions_equal_the_built_in_session_windows(awkward_tables):
 @pytest.mark.usefixtures("tiny_slices")
 def test_every_update_is_labelled_with_its_pane(awkward_tables):
     feed = update_feed(vehicle_histories(awkward_tables.events), Catalogue.of(awkward_tables.policies))
-    sql = """
-        WITH updates AS {standard_updates}
-        SELECT policy_id, arrival_no, start_ms AS session_start_ms, pane_no, is_closer FROM {updates_in_panes}
-    """
     labels = label_panes(feed).rows.select("policy_id", "arrival_no", "session_start_ms", "pane_no", "is_closer")
-    assert_matches_sql(labels, awkward_tables.folder, expand(sql))
+    assert_matches_sql(labels, awkward_tables.folder, definition("pane_labels"))
 
 
 def test_of_equally_early_readings_the_later_arrival_is_kept(spark):
