@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions.readings import is_ahead, is_late, is_usable
+from curbwatch.operators.matching import vehicle_histories
 from curbwatch.operators.policies import ignored_policies
 from curbwatch.operators.versions import PolicyTimeline
 from curbwatch.plans.ranking import last_per_key
+from curbwatch.plans.slices import Sliced
 from curbwatch.schemas import EVENT_ORDER, VEHICLE
 from curbwatch.settings import DEFAULT_TIMING, Timing
 from curbwatch.streaming.job import Memory, Outcome, StreamJob
@@ -68,6 +70,14 @@ class Step:
     def covers(self, moment: str) -> Column:
         return F.expr(f"{moment} >= {self.from_ms} AND {moment} < {self.until_ms}")
 
+    def histories(self) -> Sliced:
+        """The vehicles' histories, with ``is_fresh`` true on the events of the stretch.
+
+        Marking them before the shuffle keeps the stretch's bounds out of the later stages, whose generated code
+        then stays the same, and stays compiled, from batch to batch.
+        """
+        return vehicle_histories(self.events.withColumn("is_fresh", self.covers("ts_ms")))
+
 
 @dataclass(kw_only=True)
 class EventTimeJob(StreamJob):

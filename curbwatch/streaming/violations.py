@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from curbwatch.operators.catalogue import Catalogue
-from curbwatch.operators.matching import UPDATE_COLUMNS, update_feed, vehicle_histories
+from curbwatch.operators.matching import UPDATE_COLUMNS, update_feed
 from curbwatch.operators.panes import continue_panes
 from curbwatch.operators.sessions import in_base_units, policy_panes, with_pane_bounds
 from curbwatch.operators.versions import update_feed_as_of
@@ -28,8 +28,8 @@ class MatchUpdateStream(EventTimeJob):
     enforce: Collection[str] = ()
 
     def settle(self, step: Step, memory: Memory) -> Outcome:
-        feed = update_feed(vehicle_histories(step.events), self.catalogue, self.timing, self.enforce)
-        updates = materialize(feed.rows.where(step.covers("ts_ms")).select(*UPDATE_COLUMNS))
+        feed = update_feed(step.histories(), self.catalogue, self.timing, self.enforce)
+        updates = materialize(feed.rows.where("is_fresh").select(*UPDATE_COLUMNS))
         return Outcome(by_policy_type("updates", updates))
 
 
@@ -45,7 +45,7 @@ class ViolationStream(EventTimeJob):
     enforce: Collection[str] = ()
 
     def settle(self, step: Step, memory: Memory) -> Outcome:
-        feed = update_feed(vehicle_histories(step.events), self.catalogue, self.timing, self.enforce)
+        feed = update_feed(step.histories(), self.catalogue, self.timing, self.enforce)
         if self.mode == Mode.INTENDED:
             feed = turning_points(feed, self.timing.gap_ms, self.timing)
         return _close_panes(feed, step, memory, Mode(self.mode), self.timing)
@@ -60,7 +60,7 @@ class LivePolicyViolationStream(EventTimeJob):
 
     def settle(self, step: Step, memory: Memory) -> Outcome:
         timeline, report = read_policy_feed(self.policy_feed, memory)
-        feed = update_feed_as_of(vehicle_histories(step.events), timeline, self.timing)
+        feed = update_feed_as_of(step.histories(), timeline, self.timing)
         return report | _close_panes(feed, step, memory, Mode(self.mode), self.timing, "version_no")
 
 
@@ -69,7 +69,7 @@ def _close_panes(feed: Sliced, step: Step, memory: Memory, mode: Mode, timing: T
 
     The latest pane of a session that can still go on is carried even if it is closed, for the session's start.
     """
-    fresh = feed.holding(feed.rows.where(step.covers("ts_ms")))
+    fresh = feed.holding(feed.rows.where("is_fresh"))
     panes = materialize(continue_panes(fresh, policy_panes(timing, *opening), mode.reports(), memory.recall("tails")))
     violations = (
         with_pane_bounds(panes, timing)
@@ -88,10 +88,10 @@ class OverstayAlertStream(EventTimeJob):
 
     def settle(self, step: Step, memory: Memory) -> Outcome:
         stay = ("vehicle_id", "policy_id")
-        feed = update_feed(vehicle_histories(step.events), self.catalogue.of_type(TIME), self.timing)
+        feed = update_feed(step.histories(), self.catalogue.of_type(TIME), self.timing)
         continues_stay = f"prev_matched AND ts_ms - prev_ts_ms <= {self.timing.gap_ms}"
         inside = (
-            feed.rows.where(step.covers("ts_ms") & F.col("matched"))
+            feed.rows.where("is_fresh AND matched")
             .withColumn("limit_ms", in_base_units("rule_maximum"))
             .withColumn("seen_ms", F.expr(f"if({continues_stay}, prev_ts_ms, null)"))
             .selectExpr(*feed.partition, "policy_id", "arrival_no", "ts_ms", "limit_ms", "seen_ms")
