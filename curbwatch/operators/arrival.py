@@ -60,7 +60,15 @@ def panes_on_arrival(updates: DataFrame, tails: DataFrame | None, timing: Timing
 
 
 def _join_pieces(gap_ms: int, feed: Sliced) -> DataFrame:
-    """``punctual_ms`` is null on an update whose own window had expired. Those never open or prolong a session."""
+    """Group pieces into panes by four running totals, each of which builds on the one before.
+
+    ``punctual_ms`` is null on an update whose own window had expired; such an update never opens or prolongs a session.
+
+    1. ``open_ms``, how far the group's session reached before a piece, tells whether the piece joins it.
+    2. ``session`` names each session after the piece that opened it.
+    3. ``anchor_ms``, the session's earliest punctual time, tells whether an expired update is near enough to count.
+    4. ``last_closer`` is equal on the pieces of one pane.
+    """
     feed = feed.with_running(*POLICY, exclusive=True, open_ms=Total("max", F.expr("nvl2(punctual_ms, reach_ms, null)")))
     joins = f"(open_ms + {gap_ms} > clock_ms AND open_ms + {gap_ms} >= start_ms) <=> true"
     feed = feed.holding(feed.rows.where(f"punctual_ms IS NOT NULL OR {joins}")).pinned()
