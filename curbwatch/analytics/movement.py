@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.functions.readings import is_usable
 from curbwatch.functions.rules import breaks_bounds
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.graphs import connected_components
@@ -61,10 +60,9 @@ def speeding_areas(
     and at least a third, of the moves over it are fast.
     """
     quarters = Lookup.of(directory.where("zone_kind = 'quarter'").selectExpr("zone_id", "zone_id AS quarter"))
-    histories = vehicle_histories(events.where(is_usable()))
-    listed = _judged_per_zone(histories.rows.repartition(*histories.partition), catalogue)
+    histories = vehicle_histories(events)
     located = (
-        quarters.join_to(listed, "zone_id", how="left")
+        quarters.join_to(_judged_per_zone(histories.rows, catalogue), "zone_id", how="left")
         .groupBy(*histories.labels, *histories.order)
         .agg(F.expr("min(quarter) AS quarter"), F.expr("bool_or(speeds) AS speeds"))
     )

@@ -32,6 +32,8 @@ class IncrementalDetector:
     with an index of vehicle days and the sessions that were open at each midnight. The index tells which days a load
     affects; only their shelves of the archive are read, and only the differences are written. A load counts once its
     differences are stored: one that was interrupted is simply applied again, and one that was completed is skipped.
+
+    A folder belongs to one catalogue and one timing. To change either, load the history into a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue, timing: Timing = DEFAULT_TIMING) -> None:

@@ -95,9 +95,9 @@ class EventTimeJob(StreamJob):
         """The results that become final during a step."""
 
     def process(self, batch: DataFrame, memory: Memory) -> Outcome:
-        earlier_ms = memory.values.get("clock_ms", DAWN_MS)
-        clock_ms = advanced_clock(batch, "received_at_ms", earlier_ms)
-        from_ms, until_ms = earlier_ms - self.timing.tolerance_ms, clock_ms - self.timing.tolerance_ms
+        clock_ms = advanced_clock(batch, "received_at_ms", memory.values.get("clock_ms", DAWN_MS))
+        from_ms = memory.values.get("settled_ms", DAWN_MS)
+        until_ms = max(from_ms, clock_ms - self.timing.tolerance_ms)
 
         judged = batch.withColumn("reason", set_aside_reason(self.timing).when(F.col("ts_ms") < from_ms, "overtaken"))
         events = memory.plus("held_events", judged.where("reason IS NULL").drop("reason"))
@@ -107,10 +107,9 @@ class EventTimeJob(StreamJob):
         outcome = self.settle(Step(settled, from_ms, until_ms, until_ms), memory)
         outcome.outputs["set_aside"] = judged.where("reason IS NOT NULL")
         outcome.tables["held_events"] = live.unionByName(events.where(f"ts_ms >= {until_ms}"))
-        outcome.values["clock_ms"] = clock_ms
+        outcome.values |= {"clock_ms": clock_ms, "settled_ms": until_ms}
         return outcome
 
     def flush(self, memory: Memory) -> dict[str, DataFrame]:
-        clock_ms = memory.values["clock_ms"]
-        step = Step(memory.recall("held_events"), clock_ms - self.timing.tolerance_ms, DUSK_MS, clock_ms)
+        step = Step(memory.recall("held_events"), memory.values["settled_ms"], DUSK_MS, memory.values["clock_ms"])
         return self.settle(step, memory).outputs

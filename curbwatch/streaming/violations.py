@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.operators.catalogue import Catalogue
@@ -19,6 +20,8 @@ from curbwatch.settings import Timing
 from curbwatch.streaming.event_time import EventTimeJob, PolicyFeed, Step, read_policy_feed
 from curbwatch.streaming.job import Memory, Outcome, by_policy_type
 
+_STAY = ("vehicle_id", "policy_id")
+
 
 @dataclass(kw_only=True)
 class MatchUpdateStream(EventTimeJob):
@@ -70,7 +73,7 @@ def _close_panes(feed: Sliced, step: Step, memory: Memory, mode: Mode, timing: T
     The latest pane of a session that can still go on is carried even if it is closed, for the session's start.
     """
     fresh = feed.holding(feed.rows.where("is_fresh"))
-    panes = materialize(continue_panes(fresh, policy_panes(timing, *opening), mode.reports(), memory.recall("tails")))
+    panes = continue_panes(fresh, policy_panes(timing, *opening), mode.reports(), memory.recall("tails"))
     violations = (
         with_pane_bounds(panes, timing)
         .where(mode.reports() & step.covers("if(closed, last_ts_ms, end_ms)"))
@@ -87,30 +90,33 @@ class OverstayAlertStream(EventTimeJob):
     catalogue: Catalogue
 
     def settle(self, step: Step, memory: Memory) -> Outcome:
-        stay = ("vehicle_id", "policy_id")
-        feed = update_feed(step.histories(), self.catalogue.of_type(TIME), self.timing)
-        continues_stay = f"prev_matched AND ts_ms - prev_ts_ms <= {self.timing.gap_ms}"
-        inside = (
-            feed.rows.where("is_fresh AND matched")
-            .withColumn("limit_ms", in_base_units("rule_maximum"))
-            .withColumn("seen_ms", F.expr(f"if({continues_stay}, prev_ts_ms, null)"))
-            .selectExpr(*feed.partition, "policy_id", "arrival_no", "ts_ms", "limit_ms", "seen_ms")
+        inside = materialize(self._matches_in_stays(step, memory.recall("open_stays")))
+        alerts = (
+            inside.withColumn("stayed_ms", F.expr("ts_ms - first_ts_ms"))
+            .where("stayed_ms >= limit_ms AND (seen_ms IS NULL OR seen_ms - first_ts_ms < limit_ms)")
+            .select("policy_id", "arrival_no", "vehicle_id", "first_ts_ms", "ts_ms", "stayed_ms")
         )
-        entry = Total("max", F.expr("if(seen_ms IS NULL, ts_ms, null)"))
-        inside = feed.holding(inside).pinned().with_running("policy_id", first_ts_ms=entry).rows
-        if (open_stays := memory.recall("open_stays")) is not None:
-            entries = Lookup.of(open_stays.selectExpr(*stay, "first_ts_ms AS carried_ms"))
-            inside = entries.join_to(inside, *stay, how="left")
-            inside = inside.withColumn("first_ts_ms", F.nvl("first_ts_ms", "carried_ms"))
-        inside = materialize(inside)
-
-        alerts = inside.where(
-            "ts_ms - first_ts_ms >= limit_ms AND (seen_ms IS NULL OR seen_ms - first_ts_ms < limit_ms)"
-        ).selectExpr("policy_id", "arrival_no", "vehicle_id", "first_ts_ms", "ts_ms", "ts_ms - first_ts_ms stayed_ms")
         open_stays = (
-            memory.plus("open_stays", inside.select(*stay, "first_ts_ms", "ts_ms"))
+            memory.plus("open_stays", inside.select(*_STAY, "first_ts_ms", "ts_ms"))
             .where(f"ts_ms + {self.timing.gap_ms} >= {step.until_ms}")
-            .groupBy(*stay)
+            .groupBy(*_STAY)
             .agg(F.expr("max(first_ts_ms) AS first_ts_ms"), F.expr("max(ts_ms) AS ts_ms"))
         )
         return Outcome({"alerts": alerts}, {"open_stays": open_stays})
+
+    def _matches_in_stays(self, step: Step, open_stays: DataFrame | None) -> DataFrame:
+        """The step's time matches, each with its stay's ``first_ts_ms`` and ``seen_ms``, the stay's match before."""
+        feed = update_feed(step.histories(), self.catalogue.of_type(TIME), self.timing)
+        matches = feed.rows.where("is_fresh AND matched").select(
+            *feed.partition,
+            *feed.order,
+            "policy_id",
+            in_base_units("rule_maximum").alias("limit_ms"),
+            F.expr(f"if(prev_matched AND ts_ms - prev_ts_ms <= {self.timing.gap_ms}, prev_ts_ms, null) AS seen_ms"),
+        )
+        entry = Total("max", F.expr("if(seen_ms IS NULL, ts_ms, null)"))
+        matches = feed.holding(matches).pinned().with_running("policy_id", first_ts_ms=entry).rows
+        if open_stays is None:
+            return matches
+        entries = Lookup.of(open_stays.selectExpr(*_STAY, "first_ts_ms AS entry_ms"))
+        return entries.join_to(matches, *_STAY, how="left").withColumn("first_ts_ms", F.nvl("first_ts_ms", "entry_ms"))

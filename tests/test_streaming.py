@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from curbwatch import Catalogue, Mode, Tables, schemas
+from curbwatch import Catalogue, Mode, Tables, Timing, schemas
 from curbwatch.functions.sets import joined
 from curbwatch.queries import streams
 from curbwatch.queries.definitions import definition
@@ -183,6 +183,15 @@ def test_input_after_the_declared_end_replaces_what_the_end_wrote(spark, tmp_pat
     assert rows_of(job.read("violations"), "end_ms") == [(14 * MINUTE_MS,)]
 
 
+def test_restarting_with_another_tolerance_loses_and_doubles_nothing(spark, tmp_path):
+    new_job = partial(MatchUpdateStream, spark, str(tmp_path), catalogue=catalogue_of(spark, speed_policy()))
+    feed(new_job(), 0, event(0), event(15), event(20))
+    feed(new_job(timing=Timing(tolerance_ms=0)), 1, event(21))
+    feed(new_job(timing=Timing(tolerance_ms=60 * MINUTE_MS)), 2, event(22))
+    new_job().finish()
+    assert rows_of(new_job().read("updates"), "ts_ms") == [(minute * MINUTE_MS,) for minute in (0, 15, 20, 21, 22)]
+
+
 def test_an_alert_does_not_wait_for_the_end_of_the_stay(spark, tmp_path):
     job = OverstayAlertStream(spark, str(tmp_path), catalogue=catalogue_of(spark, time_policy()))
     feed(job, 0, event(0), event(5), event(10), event(16))
