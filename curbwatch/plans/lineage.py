@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbwatch.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="curbwatch-")
+        folder = f"{tempfile.gettempdir()}/curbwatch-{uuid.uuid4().hex}"
+        filesystem.make_temporary_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,3 +36,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_folder(spark)}/curbwatch-{label}-{uuid.uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
     return folder
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, for a large result: it is kept as compressed Parquet, so readers can prune columns.
+
+    Nothing can need the shuffles behind a written table again, so Spark is asked to release them at once.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)

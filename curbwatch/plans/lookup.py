@@ -9,20 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.plans.lineage import materialize
-from curbwatch.settings import BROADCAST_LIMIT_BYTES, SHUFFLE_PARTITIONS
-
-# A table that is too large to broadcast gets a salt per shuffle partition, as far as its copies fit this budget.
-_COPIES_BUDGET_BYTES = 2 * 1024**3
-_MIN_SALTS = 4
+from curbwatch.settings import BROADCAST_LIMIT_BYTES, COPY_BUDGET_BYTES, SHUFFLE_PARTITIONS
 
 
 @dataclass(frozen=True)
 class Lookup:
     """The small side of a join, together with its measured size.
 
-    Within the broadcast limit it is broadcast, so the large side is not shuffled at all. Beyond it, it is copied
-    once per salt and both sides are shuffled by key and salt, because join keys such as the city-wide zone sit on
-    most rows. Salts are hashes of the rows, so a retried task sends each row where the first attempt did.
+    Within the broadcast limit it is broadcast, so the large side is not shuffled at all. Beyond it, both sides are
+    shuffled by key and salt, because join keys such as the city-wide zone sit on most rows. Every key is salted while
+    a copy per partition fits the copy budget, which needs no look at the large side; beyond that, only the hot ones.
+    Salts are hashes of the rows, so a retried task sends each row where the first attempt did.
     """
 
     rows: DataFrame
@@ -52,7 +49,27 @@ class Lookup:
             return facts.join(F.broadcast(self.rows), list(on), how)
         if not hot_keys:
             return facts.join(self.rows.hint("merge"), list(on), how)
-        n_salts = max(min(SHUFFLE_PARTITIONS.get(spark), _COPIES_BUDGET_BYTES // (self.size_bytes + 1)), _MIN_SALTS)
-        salted = facts.withColumn("salt", F.expr(f"pmod(hash(*), {n_salts})"))
-        copies = self.rows.withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
-        return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+        n_partitions = SHUFFLE_PARTITIONS.get(spark)
+        if facts.isStreaming or self.size_bytes * n_partitions <= COPY_BUDGET_BYTES.get(spark):
+            left, right = (side.withColumn("n_salts", F.lit(n_partitions)) for side in (facts, self.rows))
+            return _join_by_salt(left, right, on, how)
+        return salted_join(facts, self.rows, *on, how=how)
+
+
+def salted_join(facts: DataFrame, rows: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+    """Join two tables of any size, spreading each hot key of ``facts`` in proportion to its rows.
+
+    Only the ``rows`` of hot keys are copied. A key is hot from a quarter of a partition's share, so at most four per
+    partition are, and their list can be broadcast. The keys of ``facts`` are read twice more to find them.
+    """
+    share = facts.count() // (4 * SHUFFLE_PARTITIONS.get(facts.sparkSession)) + 1
+    sizes = facts.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {share})) AS n_salts"))
+    hot = F.broadcast(materialize(sizes.where("n_salts > 1")))
+    left, right = (side.join(hot, list(on), "left").fillna(1, "n_salts") for side in (facts, rows))
+    return _join_by_salt(left, right, on, how)
+
+
+def _join_by_salt(facts: DataFrame, rows: DataFrame, on: tuple[str, ...], how: str) -> DataFrame:
+    salted = facts.withColumn("salt", F.expr("pmod(hash(*), n_salts)")).drop("n_salts")
+    copies = rows.withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))")).drop("n_salts")
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

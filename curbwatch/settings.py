@@ -45,6 +45,8 @@ class Setting:
 
 # The largest lookup table that is broadcast; a larger one is joined through a salted shuffle.
 BROADCAST_LIMIT_BYTES = Setting("spark.curbwatch.broadcastLimitBytes", 32 * 1024 * 1024)
+# The most that copying a whole lookup table to every shuffle partition may cost; beyond it only hot keys are copied.
+COPY_BUDGET_BYTES = Setting("spark.curbwatch.copyBudgetBytes", 2 * 1024**3)
 # A key with fewer rows than this is never worth splitting over several tasks.
 MIN_HOT_KEY_ROWS = Setting("spark.curbwatch.minHotKeyRows", 40_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -20,16 +20,27 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Write a small JSON file, such as a record of progress."""
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path, or None if it lies in a store that only Hadoop can reach."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small JSON file, such as a record of progress."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """Read a small JSON file. One that is missing, or was cut short by a crash, counts as not written."""
     file_system, location = _locate(spark, path)
