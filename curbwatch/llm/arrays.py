@@ -73,6 +73,17 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
+def gram_hashes(data: bytes, width: int) -> np.ndarray:
+    """At each position, a hash of the ``width`` bytes that start there, with zeros past the end."""
+    covered = min(width, 8)
+    hashes = mix(eight_bytes(data + bytes(width - covered)) & _LOW_BYTES[covered])
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = hashes[:-step] * (_GOLDEN_RATIO + 2 * covered) + hashes[step:]
+        covered += step
+    return hashes
+
+
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     spans = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64, len(starts))

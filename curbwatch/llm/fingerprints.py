@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from curbwatch.llm.arrays import offsets_of, places, run_offsets
 from curbwatch.llm.tasks import Batches
-from curbwatch.plans.lookup import Lookup
+from curbwatch.operators.graphs import connected_components
+from curbwatch.plans.lineage import materialize
+from curbwatch.plans.lookup import Lookup, salted_join
 
 BITS = 64
 # Shuffling one row costs about as much as comparing this many pairs of fingerprints.
@@ -108,3 +110,11 @@ def spanning_links(
             if confirm(row, other):
                 group[group == group[other]] = group[row]
                 yield row, other
+
+
+def first_of_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
+    """For each ``key`` that has links ``(a, b)``, the least value of ``first`` among the ``nodes`` that it reaches."""
+    components = Lookup.of(connected_components(links).withColumnRenamed("node", key))
+    members = materialize(components.join_to(nodes.select(key, "first"), key, hot_keys=False))
+    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
+    return salted_join(members.drop("first"), firsts, "component").select(key, F.col("first").alias("linked_first"))

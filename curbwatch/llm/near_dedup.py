@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm.documents import DOC_KEY, keep_once, keyed_texts
-from curbwatch.llm.fingerprints import by_tile, majority_bits, near_neighbours, spanning_links, whole_tiles, with_tiles
+from curbwatch.llm.fingerprints import (
+    by_tile,
+    first_of_component,
+    majority_bits,
+    near_neighbours,
+    spanning_links,
+    whole_tiles,
+    with_tiles,
+)
 from curbwatch.llm.pigeonhole import ProbePlan
 from curbwatch.llm.tasks import Batches, map_partitions, text_function, unsigned
-from curbwatch.operators.graphs import connected_components
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import salted_join
 
@@ -73,12 +80,9 @@ def _grouped(docs: DataFrame, simhash: SimHash) -> DataFrame:
     fingerprint = text_function(docs.sparkSession, partial(_fingerprints, simhash), "long")
     rows = materialize(keyed_texts(docs).withColumn("fingerprint", fingerprint("text")).drop("text"))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct(*DOC_KEY, "doc_id")).alias("first")))
-    components = connected_components(link_fingerprints(distinct, simhash)).withColumnRenamed("node", "fingerprint")
-    members = materialize(distinct.join(components, "fingerprint", "left"))
-    linked = members.where("component IS NOT NULL")
-    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
-    classes = salted_join(linked.drop("first"), firsts, "component").unionByName(members.where("component IS NULL"))
-    return salted_join(rows, classes.drop("component"), "fingerprint")
+    linked = first_of_component(distinct, "fingerprint", link_fingerprints(distinct, simhash))
+    classes = distinct.join(linked, "fingerprint", "left")
+    return salted_join(rows, classes.selectExpr("fingerprint", "nvl(linked_first, first) AS first"), "fingerprint")
 
 
 def _fingerprints(simhash: SimHash, texts: pa.Array) -> pa.Array:
