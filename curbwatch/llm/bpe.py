@@ -9,6 +9,7 @@ behind at most once, which makes its time linear in the length of the text.
 from __future__ import annotations
 
 import json
+import unicodedata
 from array import array
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -22,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from curbwatch.llm.arrays import SPACE, block_slices, cut_bytes, flat_bytes, offsets_of
 from curbwatch.llm.documents import whole_text
@@ -60,6 +62,10 @@ class Vocabulary:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         return cls(tokens, [(ids[left], ids[right], ids[left + right]) for left, right in pairs], special_ids)
 
+    def __reduce__(self) -> tuple:
+        """Each worker builds its own tables."""
+        return Vocabulary, (self.tokens, self.merges, self.special_ids)
+
     @cached_property
     def encoder(self) -> Encoder:
         return Encoder(self)
@@ -178,7 +184,7 @@ class Encoder:
             if part in self._special_ids:
                 parts.append(array("i", [self._special_ids[part]]))
                 continue
-            for piece in map(str.encode, _PIECE.findall(part)):
+            for piece in map(str.encode, _pieces(part)):
                 parts.append(self._known.get(piece) or self._remember(piece, array("i", self.encode_piece(piece))))
         return self._remember(word, b"".join(parts))
 
@@ -210,6 +216,13 @@ class Decoder:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
+def _pieces(text: str) -> list[str]:
+    """Regex engines disagree on letters newer than their Unicode tables, so there the file format's own one decides."""
+    if text.isascii() or "Cn" not in map(unicodedata.category, text):
+        return _PIECE.findall(text)
+    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def _bytes_by_symbol() -> dict[str, int]:
     """Vocabulary files spell a visible byte as itself, and the others, in order, as the characters from U+0100 on."""
     stand_ins = count(256)
