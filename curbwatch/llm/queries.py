@@ -9,8 +9,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.llm import bpe, decontamination, exact_dedup, near_dedup, pii, quality
+from curbwatch.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_model,
+    line_dedup,
+    near_dedup,
+    pii,
+    quality,
+    substring_dedup,
+    toxicity,
+)
 from curbwatch.llm.documents import is_held_out, whole_text
+from curbwatch.plans.lineage import materialize
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 MIN_QUALITY = 0.7
@@ -55,11 +67,45 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that came before, verbatim or nearly so, and how many it had and lost."""
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "bigint(n_lines) AS n_lines", "bigint(size(removed_lines)) AS n_removed", "text"
+    )
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: the number of tokens, and digests of the ids and of the decoded text."""
     return round_trip(read_table(spark, folder, "documents")).drop("token_ids")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in runs of 100 bytes that came before, and a digest of what remains."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by a Pitman-Yor model, both without the held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), is_held_out(*LANGUAGE_MODEL_HOLDOUT)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.chain.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of those equal to it but for white space, and that text's digest."""
     digest = F.sha2(exact_dedup.without_whitespace(whole_text()), 256).alias("text_sha256")
@@ -108,6 +154,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(docs, model).select(*_verdict(MIN_QUALITY))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, from a network that never saw the held-out labels.
+
+    ``predicted`` applies one threshold to all, and ``flagged`` the ``threshold`` calibrated for the document's language.
+    """
+    docs, labels = read_table(spark, folder, "documents"), training_labels(spark, folder, "toxic")
+    scores = materialize(toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels), "lang"))
+    judged = toxicity.flag_by_language(scores, labels, MIN_TOXICITY)
+    return judged.select(*_verdict(MIN_TOXICITY), "threshold", "flagged")
+
+
 def _verdict(min_score: float) -> list[Column | str]:
     predicted = (F.col("score") >= min_score).cast("int")
     return ["doc_id", is_held_out(*CLASSIFIER_HOLDOUT).alias("held_out"), "score", predicted.alias("predicted")]
