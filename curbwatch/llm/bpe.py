@@ -9,34 +9,28 @@ behind at most once, which makes its time linear in the length of the text.
 from __future__ import annotations
 
 import json
-import unicodedata
-from array import array
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import count
+from functools import cached_property
+from itertools import chain, count
 from math import inf
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
-from curbwatch.llm.arrays import SPACE, block_slices, cut_bytes, flat_bytes, offsets_of
+from curbwatch.llm.arrays import SPACE, block_slices, cut_bytes, flat_bytes, offsets_of, text_slices
 from curbwatch.llm.documents import whole_text
+from curbwatch.llm.pieces import cut_pieces
 from curbwatch.llm.tasks import ship_library, text_function
 
-# The pieces that a byte-level tokenizer cuts a text into before merging.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_LAST_WHITESPACE = 0x3000
-_WHITESPACE = regex.findall(r"\s", "".join(map(chr, range(_LAST_WHITESPACE + 1))))
-_MAY_END_WHITESPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITESPACE])
-_CACHE_ENTRIES = 2**18
-_MAX_CACHED_BYTES = 48
-_ENCODE_BLOCK_BYTES = 2**22
+# A character that is no byte. It ends each piece, so that many can be searched in one pass.
+_BREAK = 256
+_MAX_KNOWN_PAIRS = 2**19
+_ENCODE_BLOCK_BYTES = 2**23
+_SEARCH_BLOCK_BYTES = 2**16
 _DECODE_BLOCK_TOKENS = 2**18
 
 
@@ -109,57 +103,70 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._special_ids = vocabulary.special_ids
-        longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._lengths = list(map(len, vocabulary.tokens))
+        self._break = len(vocabulary.tokens)
+        self._lengths = np.array([*map(len, vocabulary.tokens), 1], np.int32)
         self._merge_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
-        self._origins = {token: (-1, token, token) for token, length in enumerate(self._lengths) if length == 1}
+        self._origins = {token: (-1, token, token) for token in np.flatnonzero(self._lengths == 1).tolist()}
         for rank, (left, right, merged) in enumerate(vocabulary.merges):
             if left in self._origins and right in self._origins and self._stay_apart(left, right, rank):
                 self._origins[merged] = (rank, left, right)
 
-        ids = {vocabulary.tokens[token].decode("latin-1"): token for token in self._origins}
-        self._matcher, self._next_shorter = ahocorasick.Automaton(), {}
+        spellings = [*(token.decode("latin-1") for token in vocabulary.tokens), chr(_BREAK)]
+        ids = {spellings[token]: token for token in self._origins}
+        self._matcher, self._next_shorter = ahocorasick.Automaton(), [None] * len(spellings)
         for spelling, token in ids.items():
             self._matcher.add_word(spelling, token)
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
             self._next_shorter[token] = next((ids[prefix] for prefix in prefixes if prefix in ids), None)
         self._matcher.make_automaton()
-        self._are_compatible = lru_cache(_CACHE_ENTRIES)(self._stay_apart)
-        self._known: dict[bytes, bytes] = {}
+        self._may_follow: list[dict[int, bool]] = [{} for _ in spellings]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each text. No piece goes on into a space, so each distinct word is encoded only once."""
-        data, text_offsets = flat_bytes(texts)
-        values = np.frombuffer(data, np.uint8)
-        is_cut = np.zeros(len(values) + 1, bool)
-        is_cut[1:-1] = (values[1:] == SPACE) & ~_MAY_END_WHITESPACE[values[:-1]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = [self._known.get(word) or self._encode_word(word) for word in words.dictionary.to_pylist()]
-        packed, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        ids = np.frombuffer(packed, np.int32)
-        return pa.ListArray.from_arrays(word_offsets[np.searchsorted(cuts, text_offsets)] // ids.itemsize, ids)
-
-    def encode_piece(self, piece: bytes) -> list[int]:
-        lengths, size = self._lengths, len(piece)
-        longest = [None] * (size + 1)
-        for last, token in self._matcher.iter(piece.decode("latin-1")):
-            longest[last + 1 - lengths[token]] = token
-        is_dead_end = bytearray(size + 1)
-        tokens, position, token = [], 0, longest[0]
+        """The token ids of each text. Each distinct piece of the block is searched only once."""
+        if sum(map(len, self._may_follow)) > _MAX_KNOWN_PAIRS:
+            self._may_follow = [{} for _ in self._may_follow]
+        pieces, text_offsets = cut_pieces(texts, self._special_ids)
+        special = pa.array(list(self._special_ids), pieces.type)
+        coded = pa.concat_arrays([special, pieces]).dictionary_encode()
+        ordinary = coded.dictionary[len(special) :]
+        encodings = [pa.array([[token] for token in self._special_ids.values()], pa.list_(pa.int32()))]
+        encodings += [self.encode_pieces(ordinary[some]) for some in text_slices(ordinary, _SEARCH_BLOCK_BYTES)]
+        by_piece = pa.concat_arrays(encodings).take(coded.indices[len(special) :])
+        return pa.ListArray.from_arrays(by_piece.offsets.take(text_offsets), by_piece.values)
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pieces)
+        symbols = np.insert(np.frombuffer(data, np.uint8).astype("<u2"), offsets[1:], _BREAK)
+        tokens = np.array(self._backtrack(self._longest_matches(symbols.tobytes().decode("utf-16-le"))), np.int32)
+        breaks = np.flatnonzero(tokens == self._break)
+        return pa.ListArray.from_arrays(breaks - np.arange(len(breaks)), np.delete(tokens, breaks))
+
+    def _longest_matches(self, symbols: str) -> list[int]:
+        """The longest token from each position. Matches come in the order of their ends, so it is the last."""
+        lasts, tokens = np.fromiter(chain.from_iterable(self._matcher.iter(symbols)), np.intp).reshape(-1, 2).T
+        latest = np.zeros(len(symbols) + 1, np.intp)
+        np.maximum.at(latest, lasts + 1 - self._lengths[tokens], np.arange(len(tokens)))
+        return tokens[latest].tolist()
+
+    def _backtrack(self, longest: list[int]) -> list[int]:
+        """The only sequence of compatible tokens, after a break."""
+        lengths, next_shorter, may_follow = self._lengths.tolist(), self._next_shorter, self._may_follow
+        size, is_dead_end = len(longest) - 1, [False] * len(longest)
+        tokens, position, token = [self._break], 0, longest[0]
         while position < size:
             if token is None:
                 is_dead_end[position] = True
                 position -= lengths[tokens[-1]]
-                token = self._next_shorter[tokens.pop()]
-            elif is_dead_end[position + lengths[token]] or (tokens and not self._are_compatible(tokens[-1], token)):
-                token = self._next_shorter[token]
-            else:
+                token = next_shorter[tokens.pop()]
+                continue
+            previous, end = tokens[-1], position + lengths[token]
+            if (fits := may_follow[previous].get(token)) is None:
+                fits = may_follow[previous][token] = self._stay_apart(previous, token)
+            if fits and not is_dead_end[end]:
                 tokens.append(token)
-                position += lengths[token]
-                token = longest[position]
+                position, token = end, longest[end]
+            else:
+                token = next_shorter[token]
         return tokens
 
     def _stay_apart(self, left: int, right: int, until: float = inf) -> bool:
@@ -177,25 +184,6 @@ class Encoder:
                 return True
         return False
 
-    def _encode_word(self, word: bytes) -> bytes:
-        """The ids of any stretch of text, as packed 32-bit integers."""
-        parts = []
-        for part in self._special.split(word.decode()):
-            if part in self._special_ids:
-                parts.append(array("i", [self._special_ids[part]]))
-                continue
-            for piece in map(str.encode, _pieces(part)):
-                parts.append(self._known.get(piece) or self._remember(piece, array("i", self.encode_piece(piece))))
-        return self._remember(word, b"".join(parts))
-
-    def _remember(self, text: bytes, ids: bytes | array) -> bytes:
-        packed = bytes(ids)
-        if len(self._known) >= _CACHE_ENTRIES:
-            self._known.clear()
-        if len(text) <= _MAX_CACHED_BYTES:
-            self._known[text] = packed
-        return packed
-
 
 class Decoder:
     """All tokens' bytes end to end, and the offset of each. One more, empty token stands for unknown ids."""
@@ -216,13 +204,6 @@ class Decoder:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-def _pieces(text: str) -> list[str]:
-    """Regex engines disagree on letters newer than their Unicode tables, so there the file format's own one decides."""
-    if text.isascii() or "Cn" not in map(unicodedata.category, text):
-        return _PIECE.findall(text)
-    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-
-
 def _bytes_by_symbol() -> dict[str, int]:
     """Vocabulary files spell a visible byte as itself, and the others, in order, as the characters from U+0100 on."""
     stand_ins = count(256)
