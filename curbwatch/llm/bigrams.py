@@ -62,7 +62,7 @@ def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def add_up(parts: Iterable[list[np.ndarray]], n_keys: int) -> list[np.ndarray]:
-    """Sum tables of counts by their first ``n_keys`` columns, in order. Memory follows the sum's size, not the parts'."""
+    """Sum tables of counts by their first ``n_keys`` columns, in order. Memory follows the size of the sum."""
 
     def merged(tables: list[list[np.ndarray]]) -> list[np.ndarray]:
         columns = list(map(np.concatenate, zip(*tables, strict=True)))

@@ -153,7 +153,7 @@ class _Level:
                 yield band, batch
 
     def _predecessors(self, batch: Suffixes, sources: np.ndarray, max_lcp: int) -> Suffixes:
-        """Two predecessors with one symbol share that symbol, and then the least common prefix between their sources."""
+        """Two predecessors with one symbol share it, and then the least common prefix between their sources."""
         if not max_lcp or not len(sources):
             return Suffixes.at(batch.positions[sources] - 1)
         symbols = self.text[batch.positions[sources] - 1]

@@ -36,7 +36,7 @@ class SimHash:
         max_distance: The most bits in which linked fingerprints differ.
         seed: The seed of the shingles' XXH64.
         n_partitions: Into how many groups the search splits the bits. By default it follows the size of the corpus.
-        piece_rows: Crowded buckets are split into pieces of this size. Neither it nor ``n_partitions`` changes a result.
+        piece_rows: Crowded buckets are cut into pieces of this size. Neither it nor ``n_partitions`` changes a result.
     """
 
     shingle_words: int = 3

@@ -27,7 +27,7 @@ _ENTRIES_PER_BATCH = 2**18
 
 @dataclass(frozen=True)
 class BitPartition:
-    """Some bits of the fingerprint. ``shares[f, d, v]`` of all fingerprints lie ``d`` bits from ``v`` in field ``f``."""
+    """Some of the bits. ``shares[f, d, v]`` of all fingerprints lie ``d`` bits from ``v`` in field ``f``."""
 
     bits: np.ndarray
     shares: np.ndarray

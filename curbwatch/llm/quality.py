@@ -78,7 +78,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights around the ``mean_label``, and the points of the rising curve from their scores to probabilities."""
+    """Ridge weights around the ``mean_label``, and the rising curve from their scores to probabilities."""
 
     features: FourierFeatures
     weights: np.ndarray

@@ -157,7 +157,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic, from a network that never saw the held-out labels.
 
-    ``predicted`` applies one threshold to all, and ``flagged`` the ``threshold`` calibrated for the document's language.
+    ``predicted`` applies one threshold to all, and ``flagged`` the ``threshold`` calibrated for each language.
     """
     docs, labels = read_table(spark, folder, "documents"), training_labels(spark, folder, "toxic")
     scores = materialize(toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels), "lang"))

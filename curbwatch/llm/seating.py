@@ -5,9 +5,9 @@ all seatings of a restaurant that put ``c_w`` customers of each dish ``w`` at ``
 
     d^t * Gamma(s/d + t) / Gamma(s/d) * Gamma(s) / Gamma(s + c) * product of S(c_w, t_w) * parent(w)^t_w
 
-where ``c`` and ``t`` are the totals and ``S`` are generalised Stirling numbers (Teh, 2006). Only ``Gamma(s/d + t)`` ties
-the dishes together. Given a draw from the Gamma distribution of that shape, each dish can be reseated on its own, so
-even the largest restaurant can be spread over many tasks.
+where ``c`` and ``t`` are the totals and ``S`` are generalised Stirling numbers (Teh, 2006). Only ``Gamma(s/d + t)``
+ties the dishes together. Given a draw from the Gamma distribution of that shape, each dish can be reseated on its own,
+so even the largest restaurant can be spread over many tasks.
 """
 
 from functools import cache
@@ -47,7 +47,8 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, ran
         sizes = n_options[block]
         bounds, dish = offsets_of(sizes), np.repeat(np.arange(block.start, block.stop), sizes)
         options = fewest[dish] + places(sizes)
-        log_odds = np.cumsum(log_stirling_ratio(customers[dish], np.maximum(options - 1, 1), discount) + log_weights[dish])
+        gains = log_stirling_ratio(customers[dish], np.maximum(options - 1, 1), discount) + log_weights[dish]
+        log_odds = np.cumsum(gains)
         odds = np.exp(log_odds - np.repeat(np.maximum.reduceat(log_odds, bounds[:-1]), sizes))
         below = np.append(0, np.cumsum(odds))
         drawn = np.searchsorted(below, random.uniform(below[bounds[:-1]], below[bounds[1:]]), "right") - 1
@@ -60,7 +61,7 @@ def strength_evidence(n_customers: np.ndarray, n_tables: np.ndarray, discount: f
 
     def log_rising(bases: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         lengths, counts = np.unique(lengths, return_counts=True)
-        return np.array([[lgamma(base + length) - lgamma(base) for length in lengths.tolist()] for base in bases]) @ counts
+        return np.array([[lgamma(base + n) - lgamma(base) for n in lengths.tolist()] for base in bases]) @ counts
 
     return log_rising(STRENGTHS / discount, n_tables) - log_rising(STRENGTHS, n_customers)
 

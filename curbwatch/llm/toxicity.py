@@ -151,7 +151,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
 
 
 def score_toxicity(docs: DataFrame, model: ConvNet, *carry: str) -> DataFrame:
-    """Each row's ``doc_id``, its ``carry`` columns and the probability ``score``. A null text scores as an empty one."""
+    """Each row's ``doc_id``, its ``carry`` columns and the probability ``score``. A null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), "double")
     return docs.select("doc_id", *carry, score(whole_text()).alias("score"))

@@ -74,7 +74,8 @@ def test_summed_normal_equations_give_the_ridge_fit_and_junk_goes(spark):
 def test_fourier_features_approximate_the_gaussian_kernel():
     points, widths = np.random.default_rng(0).normal(size=(20, 3)), np.array([1, 2, 3])
     mapped = FourierFeatures.draw(widths, 20_000, 0)(points)
-    assert mapped @ mapped.T == pytest.approx(np.exp(-(((points[:, None] - points) / widths) ** 2).sum(2) / 2), abs=0.03)
+    kernel = np.exp(-(((points[:, None] - points) / widths) ** 2).sum(axis=2) / 2)
+    assert mapped @ mapped.T == pytest.approx(kernel, abs=0.03)
 
 
 def test_isotonic_calibration_pools_by_weight():

@@ -65,14 +65,16 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_rows):
 def test_the_filter_keeps_the_first_row_of_each_component(spark):
     rows = [*NEAR_COPIES, NEAR_COPIES[0], (None, "alone"), (50, None), (51, " ")]
     firsts = {first for _, _, first in expected_components(rows)}
-    assert_same_rows(drop_near_duplicates(documents(spark, rows)), documents(spark, {r for r in rows if r[0] in firsts}))
+    expected = documents(spark, {row for row in rows if row[0] in firsts})
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)), expected)
 
 
 @pytest.mark.parametrize(("max_distance", "n_partitions"), [(3, 2), (3, 3), (3, 4), (5, None)])
 def test_links_connect_what_all_near_pairs_do(spark, max_distance, n_partitions):
     fingerprints = wandering_fingerprints()
     settings = SimHash(max_distance=max_distance, n_partitions=n_partitions, piece_rows=32)
-    links = {frozenset(each % 2**64 for each in link) for link in rows_of(link_fingerprints(table_of(spark, fingerprints), settings))}
+    found = rows_of(link_fingerprints(table_of(spark, fingerprints), settings))
+    links = {frozenset(each % 2**64 for each in link) for link in found}
     members = fingerprints.tolist()
     expected = groups_of(members, lambda a, b: (a ^ b).bit_count() <= max_distance)
     assert groups_of(members, lambda a, b: frozenset((a, b)) in links) == expected

@@ -61,7 +61,8 @@ def test_the_parsers_equal_the_shapes(text):
         ("(see HTTPS://jo@host.example/a?b=1). http://", "(see <URL>). http://"),
         ("IBAN: GB82 WEST 1234 5698 7654 32 please", "IBAN: <IBAN> please"),
         ("iban GB83WEST12345698765432", "iban GB83WEST12345698765432"),
-        ("Account no. 12-345678, account 12, myaccount 1234567", "Account no. <ACCOUNT>, account 12, myaccount 1234567"),
+        ("Account no. 12-345678, account 12", "Account no. <ACCOUNT>, account 12"),
+        ("myaccount 1234567", "myaccount 1234567"),
         ('ACCESS_TOKEN = "made0up0value"; a token of 12345678', 'ACCESS_TOKEN = "<SECRET>"; a token of 12345678'),
         ("password: forgotten", "password: forgotten"),
     ],
