@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -20,11 +20,55 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern. A missing folder has none."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().getName() for status in matching)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The list is not passed through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The operating system's name for a path, or None if it lies in a store that only Hadoop can reach."""
-    file_system, location = _locate(spark, path)
-    uri = file_system.makeQualified(location).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+    file_system, _ = _locate(spark, path)
+    return absolute_path(spark, path) if file_system.getUri().getScheme() == "file" else None
+
+
+def publish_once(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
+    """Make ``rows`` appear as a subfolder, all at once. If it is there already, it is left as it is."""
+    spark = rows.sparkSession
+    file_system, target = _locate(spark, f"{folder}/{name}")
+    if file_system.exists(target):
+        return
+    hidden = f"{folder}/.{name}"
+    rows.write.format(file_format).mode("overwrite").save(hidden)
+    if not file_system.rename(_locate(spark, hidden)[1], target):
+        raise OSError(f"could not publish {hidden} as {name}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -2,15 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch import schemas
+from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import Lookup
-from curbwatch.sources import wire
+from curbwatch.plans.slices import Sliced, Total
+from curbwatch.sources import filesystem, wire
 from curbwatch.sources.strict_json import parse_strictly
 
 _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
@@ -45,17 +45,26 @@ class ParsedFiles:
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or a flat folder of them, as ``(file_id, file_name, json_text)``, numbered from 1 in name order.
+    """One file, or all in a folder and its subfolders, as ``(file_id, file_name, json_text)``.
 
-    Executors read the contents. A scan skips files of no length, so those are added from Spark's file listing.
+    A file's name is its path below the folder, and files are numbered from 1 in the order of their paths. Executors
+    read the contents. A scan skips files of no length, so the names come from Spark's own listing.
     """
-    files = spark.read.format("binaryFile").load(path)
-    names = pa.array(sorted(unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()), pa.string())
-    numbers = pa.array(range(1, len(names) + 1), pa.int64())
-    listing = Lookup.of(spark.createDataFrame(pa.table({"file_id": numbers, "file_name": names})))
-    texts = files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS json_text")
-    empty = listing.rows.join(texts, "file_name", "left_anti").withColumn("json_text", F.lit(""))
-    return listing.join_to(texts, "file_name").unionByName(empty).select("file_id", "file_name", "json_text")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    paths = materialize(filesystem.listed_files(files).select(_plain_path("uri")))
+    numbered = Sliced.of(paths, [], ["path"]).with_running(file_id=Total("sum", F.lit(1))).rows
+    folder = F.lit(filesystem.absolute_path(spark, path).rstrip("/") + "/")
+    name = F.when(F.startswith("path", folder), F.substr("path", F.length(folder) + 1))
+    listing = Lookup.of(numbered.select("path", "file_id", name.otherwise(F.col("path")).alias("file_name")))
+
+    texts = files.select(_plain_path("_metadata.file_path"), F.expr("string(content) AS json_text"))
+    empty = listing.rows.join(texts, "path", "left_anti").withColumn("json_text", F.lit(""))
+    return listing.join_to(texts, "path", hot_keys=False).unionByName(empty).select("file_id", "file_name", "json_text")
+
+
+def _plain_path(uri: str) -> Column:
+    """A file's URI without scheme, host and escapes, in which the listing and the scan differ."""
+    return F.expr(f"url_decode(replace(regexp_replace({uri}, '^[^/]*(//[^/]*)?', ''), '+', '%2B')) AS path")
 
 
 def _parse_arrays(files: DataFrame, element: str, columns: Callable[[Column], dict[str, Column]]) -> ParsedFiles:
@@ -113,10 +122,11 @@ def read_events(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
 def _read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).selectExpr(
-        "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() line_id) AS arrival_no",
+        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() line_id) AS arrival_no",
         "value AS json_text",
     )
-    event = F.expr("nvl(document, raise_error(concat('malformed event in ', arrival_no.file_name)))")
+    complaint = "concat('malformed event in ', substring_index(arrival_no.file_path, '/', -1))"
+    event = F.expr(f"nvl(document, raise_error({complaint}))")
     return (
         parse_strictly(lines.where("trim(json_text) != ''"), wire.EVENT)
         .withColumns(wire.event_columns(event))

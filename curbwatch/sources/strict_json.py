@@ -16,13 +16,15 @@ def parse_strictly(texts: DataFrame, schema: str) -> DataFrame:
     Fields may be absent, null or unknown; a top-level array must hold no nulls. On its own, ``from_json`` is more
     lenient in three ways. It takes any value for a string, so strings are read as variants and checked. At the top
     level it mixes up arrays and objects, so the text is nested in an envelope. And it ignores what follows the first
-    value, so the envelope ends with a hash of the text, which is only reached if the text ends where it should.
+    value, or takes it for more of the envelope. So the text must also make an array of exactly one element, and the
+    envelope ends with a hash of the text, which is only reached if the text doesn't close the envelope early.
     """
     declared = DataType.fromDDL(schema)
     envelope = StructType().add("parsed", _with_variants(declared)).add("seal", LongType()).add("corrupt", StringType())
     wrapped = F.expr("""concat('{"parsed":', json_text, ',"seal":', xxhash64(json_text), '}')""")
     parsed = F.col("parsed")
-    is_sound = F.expr("corrupt IS NULL AND seal = xxhash64(json_text)") & _strings_are_strings(parsed, declared)
+    is_one_value = F.expr("seal = xxhash64(json_text) AND json_array_length(concat('[', json_text, ']')) = 1")
+    is_sound = F.isnull("corrupt") & is_one_value & _strings_are_strings(parsed, declared)
     if isinstance(declared, ArrayType):
         is_sound &= F.forall(parsed, F.isnotnull)
     # Filters are not pushed below a generator, so the text is parsed once however the result is used.
