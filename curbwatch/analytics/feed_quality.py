@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import time_between
 from curbwatch.functions.readings import has_finite_speed, has_known_type, is_ahead, is_late
 from curbwatch.functions.sets import is_empty
 from curbwatch.operators.arrival import with_event_clock
@@ -23,7 +24,7 @@ def late_events(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame
     )
     return (
         with_event_clock(events, timing)
-        .withColumn("behind_ms", F.expr("clock_ms - ts_ms"))
+        .withColumn("behind_ms", time_between("ts_ms", "clock_ms"))
         .select("arrival_no", "vehicle_id", "ts_ms", "clock_ms", "behind_ms", verdict.alias("verdict"))
         .where("verdict IS NOT NULL")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import follows_within
 from curbwatch.functions.rules import breaks_bounds
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.graphs import connected_components
@@ -31,7 +32,7 @@ def zone_crossings(events: DataFrame, catalogue: Catalogue, timing: Timing = DEF
     """Count the steps from a zone left to a zone entered, and how many of them arrive breaking a speed policy."""
     steps = vehicle_histories(events).with_previous("ts_ms", "zones")
     changes = (
-        steps.rows.where(f"ts_ms - prev_ts_ms <= {timing.gap_ms}")
+        steps.rows.where(follows_within("ts_ms", "prev_ts_ms", timing.gap_ms))
         .withColumns({"left": F.array_except("prev_zones", "zones"), "entered": F.array_except("zones", "prev_zones")})
         .where("size(left) > 0 AND size(entered) > 0")
     )
@@ -69,7 +70,7 @@ def speeding_areas(
     borders = materialize(
         histories.holding(located)
         .with_previous("ts_ms", "quarter", "speeds")
-        .rows.where(f"quarter != prev_quarter AND ts_ms - prev_ts_ms <= {timing.gap_ms}")
+        .rows.where(f"quarter != prev_quarter AND {follows_within('ts_ms', 'prev_ts_ms', timing.gap_ms)}")
         .groupBy(F.expr("least(quarter, prev_quarter) AS a"), F.expr("greatest(quarter, prev_quarter) AS b"))
         .agg(F.expr("count(*) AS n_moves"), F.expr("count_if(speeds AND prev_speeds) AS n_fast"))
         .where("n_fast >= 2 AND 3 * n_fast >= n_moves")

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import after
 from curbwatch.functions.rules import at_least
 from curbwatch.operators.panes import cut_panes
 from curbwatch.operators.sessions import of_type, policy_panes
@@ -36,7 +37,8 @@ def repeat_offenders(violations: DataFrame, threshold: int = 3, period_ms: int =
     """
     pair = ("policy_id", "vehicle_id")
     moves = (
-        violations.selectExpr(*pair, f"stack(2, first_ts_ms, 1, first_ts_ms + {period_ms}, -1) AS (at_ms, change)")
+        violations.withColumn("lapses_ms", F.expr(after("first_ts_ms", period_ms)))
+        .selectExpr(*pair, "stack(2, first_ts_ms, 1, lapses_ms, -1) AS (at_ms, change)")
         .groupBy(*pair, "at_ms")
         .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS n_started"))
     )

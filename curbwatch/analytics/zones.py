@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.functions.clock import floor_to, utc_date
+from curbwatch.functions.clock import floor_to, follows_within, utc_date
 from curbwatch.functions.readings import is_moving, is_usable, vehicle_class
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.matching import vehicle_histories
@@ -24,7 +24,7 @@ def events_by_zone(events: DataFrame) -> DataFrame:
 def zone_visits(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame:
     """Every stay of a vehicle in a zone. It ends with the first event outside, if that comes within the gap."""
     steps = vehicle_histories(events).with_previous("ts_ms", "zones")
-    recent_zones = f"if(ts_ms - prev_ts_ms <= {timing.gap_ms}, prev_zones, null)"
+    recent_zones = f"if({follows_within('ts_ms', 'prev_ts_ms', timing.gap_ms)}, prev_zones, null)"
     sightings = (
         steps.rows.selectExpr("*", f"explode(array_union(nvl(zones, array()), nvl({recent_zones}, array()))) zone_id")
         .where("zone_id IS NOT NULL")

@@ -5,15 +5,32 @@ from pyspark.sql import functions as F
 
 from curbwatch.settings import DAY_MS, HOUR_MS
 
+FIRST_MS, LAST_MS = -(2**63), 2**63 - 1
+
+
+def after(ms: str, duration_ms: int | str) -> str:
+    """SQL for the moment a duration later. A broken tracker can send any time, so it stops at the last one there is."""
+    return f"if({ms} > {LAST_MS} - {duration_ms}, {LAST_MS}, {ms} + {duration_ms})"
+
+
+def follows_within(ms: str, earlier_ms: str, duration_ms: int | str) -> str:
+    """SQL for whether a moment is at most a duration after another. Unlike their difference, it cannot overflow."""
+    return f"({ms} <= {after(earlier_ms, duration_ms)})"
+
+
+def time_between(earlier_ms: str, ms: str) -> Column:
+    """The difference of two moments, or the longest duration of its sign if it would overflow."""
+    return F.expr(f"nvl(try_subtract({ms}, {earlier_ms}), (2 * int({ms} > {earlier_ms}) - 1) * {LAST_MS})")
+
 
 def floor_to(ms: str, width_ms: int) -> Column:
-    """The start of the epoch-aligned period that holds ``ms``, also before 1970."""
-    return F.expr(f"{ms} - pmod({ms}, {width_ms})")
+    """The start of the epoch-aligned period that holds ``ms``, also before 1970. Null before the first whole one."""
+    return F.expr(f"try_subtract({ms}, pmod({ms}, {width_ms}))")
 
 
 def period_no(ms: str, width_ms: int) -> Column:
     """The number of whole periods between the epoch and ``ms``, negative before 1970."""
-    return F.expr(f"({ms} - pmod({ms}, {width_ms})) div {width_ms}")
+    return F.expr(f"{ms} div {width_ms} - int({ms} % {width_ms} < 0)")
 
 
 def utc_date(ms: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import follows_within
 from curbwatch.schemas import VEHICLE_TYPES
 from curbwatch.settings import Timing
 
@@ -13,11 +14,11 @@ def is_usable() -> Column:
 
 
 def is_late(timing: Timing) -> Column:
-    return F.expr(f"ts_ms < received_at_ms - {timing.tolerance_ms}")
+    return ~F.expr(follows_within("received_at_ms", "ts_ms", timing.tolerance_ms))
 
 
 def is_ahead(timing: Timing) -> Column:
-    return F.expr(f"ts_ms > received_at_ms + {timing.tolerance_ms}")
+    return ~F.expr(follows_within("ts_ms", "received_at_ms", timing.tolerance_ms))
 
 
 def has_finite_speed() -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import after
 from curbwatch.models.profiles import MAX_PLAUSIBLE_KPH
 from curbwatch.models.result import ModelResult
 from curbwatch.operators.matching import vehicle_histories
@@ -57,7 +58,7 @@ def detect_faulty_trackers(events: DataFrame, timing: Timing = DEFAULT_TIMING) -
         .with_previous("ts_ms", "reading", "event_id")
         .rows.withColumn(
             "prev_reading",
-            F.expr(f"if(ts_ms - prev_ts_ms > {timing.gap_ms} OR event_id = prev_event_id, null, prev_reading)"),
+            F.expr(f"if(ts_ms > {after('prev_ts_ms', timing.gap_ms)} OR event_id = prev_event_id, null, prev_reading)"),
         )
         .withColumns({fault: F.expr(symptom) for fault, symptom in SYMPTOMS.items()})
         .groupBy("vehicle_id")

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import after, follows_within
 from curbwatch.functions.readings import is_ahead, is_usable
 from curbwatch.operators.sessions import POLICY, policy_panes
 from curbwatch.operators.versions import PolicyTimeline, updates_between
@@ -29,7 +30,7 @@ def with_event_clock(events: DataFrame, timing: Timing) -> DataFrame:
 def updates_on_arrival(events: DataFrame, timeline: PolicyTimeline, timing: Timing) -> DataFrame:
     """Matches and exits of events with ``clock_ms``, against the previous arrival and the policies received by then."""
     steps = Sliced.of(events, VEHICLE, ["arrival_no"]).with_previous("ts_ms", "zones", "received_at_ms")
-    remembered = F.expr(f"greatest(clock_ms, ts_ms) - prev_ts_ms <= {timing.timeout_ms}")
+    remembered = F.expr(follows_within("greatest(clock_ms, ts_ms)", "prev_ts_ms", timing.timeout_ms))
     return updates_between(steps, timeline, "received_at_ms", remembered).rows
 
 
@@ -51,7 +52,7 @@ def panes_on_arrival(updates: DataFrame, tails: DataFrame | None, timing: Timing
         "closed",
         "1L AS n_updates",
         *(f"ts_ms AS {name}" for name in ("first_ts_ms", "last_ts_ms", "start_ms", "reach_ms")),
-        f"if(ts_ms + {gap_ms} <= clock_ms, null, ts_ms) AS punctual_ms",
+        f"if({after('ts_ms', gap_ms)} <= clock_ms, null, ts_ms) AS punctual_ms",
         "clock_ms",
     )
     if tails is not None:
@@ -70,13 +71,14 @@ def _join_pieces(gap_ms: int, feed: Sliced) -> DataFrame:
     4. ``last_closer`` is equal on the pieces of one pane.
     """
     feed = feed.with_running(*POLICY, exclusive=True, open_ms=Total("max", F.expr("nvl2(punctual_ms, reach_ms, null)")))
-    joins = f"(open_ms + {gap_ms} > clock_ms AND open_ms + {gap_ms} >= start_ms) <=> true"
+    expiry_ms = after("open_ms", gap_ms)
+    joins = f"({expiry_ms} > clock_ms AND {expiry_ms} >= start_ms) <=> true"
     feed = feed.holding(feed.rows.where(f"punctual_ms IS NOT NULL OR {joins}")).pinned()
     feed = feed.with_running(*POLICY, session=Total("max", F.expr(f"if({joins}, null, first_arrival_no)"))).pinned()
 
     session = (*POLICY, "session")
     feed = feed.with_running(*session, anchor_ms=Total("min", F.col("punctual_ms")))
-    feed = feed.holding(feed.rows.where(f"reach_ms + {gap_ms} >= anchor_ms")).pinned()
+    feed = feed.holding(feed.rows.where(follows_within("anchor_ms", "reach_ms", gap_ms))).pinned()
     feed = feed.with_running(
         *session,
         exclusive=True,

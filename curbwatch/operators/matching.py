@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import follows_within
 from curbwatch.functions.readings import is_usable
 from curbwatch.functions.rules import at_least, breaks_bounds, first_broken_rule_no, is_violating, unit_size
 from curbwatch.functions.sets import is_empty, overlap
@@ -63,7 +64,7 @@ def update_feed(
     if Check.SPEED_UNITS in checks:
         catalogue = catalogue.in_kph()
     steps = histories.with_previous("ts_ms", "zones", "vehicle_type", "speed", next_in_slice_ms=F.lead("ts_ms"))
-    rows = with_step_zones(steps.rows, F.expr(f"ts_ms - prev_ts_ms <= {timing.timeout_ms}"))
+    rows = with_step_zones(steps.rows, F.expr(follows_within("ts_ms", "prev_ts_ms", timing.timeout_ms)))
     pairs = catalogue.match(rows, F.col("step_zones"))
     if Check.SUPERSESSION in checks:
         pairs = with_overriders(pairs, catalogue)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import after
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.matching import match_policies, vehicle_histories
 from curbwatch.operators.versions import PolicyTimeline
@@ -16,7 +17,7 @@ def timed_out_events(events: DataFrame, now_ms: int, timing: Timing = DEFAULT_TI
     return (
         vehicle_histories(events.where(f"ts_ms <= {now_ms}"))
         .with_next("ts_ms")
-        .rows.withColumn("notice_ts_ms", F.expr(f"ts_ms + {timing.timeout_ms}"))
+        .rows.withColumn("notice_ts_ms", F.expr(after("ts_ms", timing.timeout_ms)))
         .where(f"nvl(next_ts_ms, {now_ms}) > notice_ts_ms")
         .select(*events.columns, "notice_ts_ms")
     )
@@ -40,7 +41,7 @@ def match_notices(
     current then. Without ``now_ms`` nothing times out.
     """
     standing = vehicle_histories(events).with_next("ts_ms")
-    expiry = f"ts_ms + {timing.timeout_ms}"
+    expiry = after("ts_ms", timing.timeout_ms)
     rows = standing.rows.withColumns(
         {
             "until_ms": F.expr(f"least(next_ts_ms, {expiry})"),

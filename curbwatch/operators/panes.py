@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import follows_within
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.slices import SLICE, Sliced, Total
@@ -74,6 +75,11 @@ def continue_panes(feed: Sliced, spec: PaneSpec, wanted: Column, tails: DataFram
     return _mend(fragments, feed.keys, spec, wanted, F.expr("is_head OR is_tail")).where(wanted | F.col("is_tail"))
 
 
+def _goes_on(ms: str, earlier_ms: str, spec: PaneSpec) -> Column:
+    """Whether both moments exist and lie in one session."""
+    return F.expr(f"{follows_within(ms, earlier_ms, spec.gap_ms)} <=> true")
+
+
 def _fragments(feed: Sliced, spec: PaneSpec) -> DataFrame:
     """The panes as each slice sees them, read off their last rows, so that one sort does without any grouping."""
     in_order = feed.window(*spec.by)
@@ -97,7 +103,7 @@ def _fragments(feed: Sliced, spec: PaneSpec) -> DataFrame:
                 "follows_closer": F.lag("closed").over(in_order),
             }
         )
-        .withColumn("opens_session", F.expr(f"earlier_ms IS NULL OR ts_ms - earlier_ms > {spec.gap_ms}"))
+        .withColumn("opens_session", ~_goes_on("ts_ms", "earlier_ms", spec))
         .withColumn("opens_pane", F.expr("opens_session OR follows_closer"))
         .withColumns(
             {
@@ -109,7 +115,7 @@ def _fragments(feed: Sliced, spec: PaneSpec) -> DataFrame:
     if spec.totals:
         pane = Window.partitionBy(*feed.partition, *spec.by, "first_row_no")
         rows = rows.withColumns({name: total.of(total.value).over(pane) for name, total in spec.totals.items()})
-    rows = rows.where(f"closed OR later_ms IS NULL OR later_ms - ts_ms > {spec.gap_ms}")
+    rows = rows.where(F.col("closed") | ~_goes_on("later_ms", "ts_ms", spec))
     if spec.numbered:
         rows = rows.withColumn("pane_no", F.row_number().over(feed.window(*spec.by, "start_ms")).cast("bigint"))
     return rows.selectExpr(
@@ -165,7 +171,7 @@ def _link_edges(edges: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame
     """
     in_order = Window.partitionBy(*group).orderBy(SLICE, "is_tail")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    resumes_session = F.expr(f"is_head AND (first_ts_ms - prior_last_ts_ms <= {spec.gap_ms}) <=> true")
+    resumes_session = F.col("is_head") & _goes_on("first_ts_ms", "prior_last_ts_ms", spec)
     opened_ms = F.expr("if(resumes_session OR start_ms = prior_start_ms, null, start_ms)")
     linked = (
         edges.withColumns(

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import after, follows_within
 from curbwatch.functions.rules import at_least, unit_size
 from curbwatch.operators.panes import PaneSpec, cut_panes
 from curbwatch.plans.slices import Sliced, Total
@@ -37,7 +38,7 @@ def with_pane_bounds(panes: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataF
     """Add ``end_ms``, when the session would expire, the observed ``duration_ms``, and ``closed_by``."""
     return panes.selectExpr(
         "*",
-        f"last_ts_ms + {timing.gap_ms} AS end_ms",
+        f"{after('last_ts_ms', timing.gap_ms)} AS end_ms",
         "last_ts_ms - first_ts_ms AS duration_ms",
         "CASE WHEN exited THEN 'exit' WHEN closed THEN 'compliant' ELSE 'gap' END AS closed_by",
     )
@@ -51,7 +52,7 @@ def of_type(feed: Sliced, policy_type: str) -> Sliced:
 def sessionize(feed: Sliced, timing: Timing = DEFAULT_TIMING) -> Sliced:
     """Label every update with ``session_start_ms``. Updates exactly one gap apart stay together."""
     feed = feed.pinned().with_running(*POLICY, exclusive=True, earlier_ms=Total("max", F.col("ts_ms")))
-    opening_ms = F.expr(f"if(ts_ms - earlier_ms <= {timing.gap_ms}, null, ts_ms)")
+    opening_ms = F.expr(f"if({follows_within('ts_ms', 'earlier_ms', timing.gap_ms)}, null, ts_ms)")
     feed = feed.pinned().with_running(*POLICY, session_start_ms=Total("max", opening_ms))
     return feed.holding(feed.rows.drop("earlier_ms"))
 

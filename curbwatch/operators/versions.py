@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import LAST_MS, follows_within
 from curbwatch.functions.readings import is_usable
 from curbwatch.functions.rules import is_violating, policy_zones
 from curbwatch.operators.matching import UPDATE_COLUMNS, as_updates, vehicle_histories, with_step_zones
@@ -16,8 +17,6 @@ from curbwatch.plans.search import with_rank
 from curbwatch.plans.slices import Sliced
 from curbwatch.settings import DEFAULT_TIMING, Timing
 
-_FOREVER_MS = 2**63 - 1
-
 
 @dataclass(frozen=True)
 class PolicyTimeline:
@@ -38,7 +37,7 @@ class PolicyTimeline:
                 "policy_id",
                 "revision",
                 "valid_from_ms",
-                f"coalesce(valid_to_ms, {_FOREVER_MS}) AS valid_to_ms",
+                f"coalesce(valid_to_ms, {LAST_MS}) AS valid_to_ms",
                 "policy_zones",
                 "struct(version_no, policy_type, rule_id, rule_units, rule_minimum, rule_maximum) AS terms",
             )
@@ -107,7 +106,7 @@ def update_feed_as_of(histories: Sliced, timeline: PolicyTimeline, timing: Timin
     A vehicle can also exit a policy that reached it only between its two events, through a new version.
     """
     steps = histories.with_previous("ts_ms", "zones")
-    return updates_between(steps, timeline, "ts_ms", F.expr(f"ts_ms - prev_ts_ms <= {timing.timeout_ms}"))
+    return updates_between(steps, timeline, "ts_ms", F.expr(follows_within("ts_ms", "prev_ts_ms", timing.timeout_ms)))
 
 
 def updates_between(steps: Sliced, timeline: PolicyTimeline, moment: str, remembered: Column) -> Sliced:

@@ -6,6 +6,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import follows_within
 from curbwatch.functions.rules import is_violating
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.matching import update_feed, vehicle_histories
@@ -51,7 +52,8 @@ def turning_points(feed: Sliced, gap_ms: int | str, timing: Timing) -> Sliced:
     and the spans of violations are exactly as before; counts of updates and of compliant panes are not.
     """
     period_ms = f"least({gap_ms}, {timing.timeout_ms})"
-    is_inner = F.expr(f"matched AND next_in_slice_ms - prev_ts_ms <= pmod(next_in_slice_ms, {period_ms})")
+    in_one_period = follows_within("next_in_slice_ms", "prev_ts_ms", f"pmod(next_in_slice_ms, {period_ms})")
+    is_inner = F.expr(f"matched AND {in_one_period}")
     repeats = (F.col("is_violating") == is_violating("prev_speed")) & F.col("prev_matched")
     return feed.holding(feed.rows.where(~(is_inner & repeats).eqNullSafe(True)))
 
