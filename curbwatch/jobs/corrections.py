@@ -8,7 +8,7 @@ from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.changes import changes_between
 from curbwatch.operators.policies import current_policies, policies_in_force
 from curbwatch.operators.restatement import Scope, day_spans
-from curbwatch.operators.violations import detect_violations
+from curbwatch.operators.violations import detect_violations, violations_in
 from curbwatch.plans.lookup import Lookup
 from curbwatch.settings import DEFAULT_TIMING, Timing
 from curbwatch.sources.keyed_table import KeyedTable
@@ -18,7 +18,7 @@ _DECISIVE_TERMS = ("policy_id", "policy_type", "policy_zones", "rule_units", "ru
 
 def violation_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored violations under ``folder``; empty at first."""
-    return KeyedTable(spark, f"{folder}/violation_table", schemas.VIOLATIONS, schemas.VIOLATION_KEY)
+    return KeyedTable(spark, f"{folder}/violation_table", schemas.VIOLATIONS, schemas.VIOLATION_KEY, "first_ts_ms")
 
 
 def corrected_catalogue(policies: DataFrame, versions: DataFrame) -> Catalogue:
@@ -63,11 +63,20 @@ def reconcile_late_events(
     missed = trusted.where(is_late(timing)) if set_aside is None else set_aside.where(~is_ahead(timing))
     spans = day_spans(trusted).selectExpr("*", "false AS is_new").union(day_spans(missed).selectExpr("*", "true"))
     scope = Scope.of(spans, timing, whole_stretches=True)
-    restated = detect_violations(scope.within(trusted, "ts_ms"), catalogue, timing=timing)
+    restated = violations_in(scope.feed(trusted, catalogue), timing=timing)
     return merge_restated(table, scope, restated, "reconciliation")
 
 
-def merge_restated(table: KeyedTable, scope: Scope, restated: DataFrame, label: str) -> DataFrame:
-    """Make the stored violations that end on the scope's stale days equal to ``restated``; returns the changes."""
-    changes = changes_between(table.read(scope.within), restated, table.key)
-    return table.merge(scope.on_stale_days(changes), label)
+def merge_restated(
+    table: KeyedTable, scope: Scope, restated: DataFrame, label: str, open_panes: DataFrame | None = None
+) -> DataFrame:
+    """Make the stored violations that end on the scope's stale days equal to ``restated``; returns the changes.
+
+    Those began on a day in scope or are among the ``open_panes``. A violation's end can move, so the table is narrowed
+    only by vehicle and beginning until each one's current version is known.
+    """
+    beginnings = scope.days.rows.select("last_ms")
+    if open_panes is not None:
+        beginnings = beginnings.union(open_panes.select("first_ts_ms"))
+    stored = scope.within(table.read(scope.of_vehicles, beginnings))
+    return table.merge(scope.on_stale_days(changes_between(stored, restated, table.key)), label)

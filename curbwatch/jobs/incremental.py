@@ -1,37 +1,44 @@
 """Keeping stored violations current from periodic loads of events, at a cost that follows the load."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch import schemas
-from curbwatch.functions.clock import utc_date
+from curbwatch.functions.clock import follows_within, period_no
 from curbwatch.functions.readings import is_usable
 from curbwatch.jobs.corrections import merge_restated, violation_table
 from curbwatch.operators.catalogue import Catalogue
-from curbwatch.operators.restatement import DAY_SPANS, DAY_TAILS, Scope, day_spans
+from curbwatch.operators.restatement import DAY_SPANS, DAY_TAILS, VEHICLE_DAY, Scope, day_spans
 from curbwatch.operators.sessions import with_pane_bounds
 from curbwatch.operators.violations import Mode
 from curbwatch.plans.concurrency import run_together
 from curbwatch.settings import DAY_MS, DEFAULT_TIMING, Timing
+from curbwatch.sources import filesystem
 from curbwatch.sources.sinks import Outputs, load_folder
 
 logger = logging.getLogger(__name__)
 
-# Events are archived by date. Those dated further than this from their arrival share one shelf, so that wrong
+# Events are archived by day. Those dated further than this from their arrival share one shelf, so that wrong
 # clocks cannot scatter the archive over countless folders.
 _PLAUSIBLE_DELAY_MS = 31 * DAY_MS
+_STRAY = "stray"
 _LOAD_PREFIX = "load="
 
+# For each applied load, the shelves on which it has ``stored`` events, and those whose days it ``judged``.
+Ledger = dict[str, dict[str, list[str]]]
+
 
 class IncrementalDetector:
     """After each load, ``violations()`` equals a full detection over all the events loaded so far.
 
     Events may be of any age, so a load can add, extend, split or withdraw stored violations. The events are archived
     with an index of vehicle days and the sessions that were open at each midnight. The index tells which days a load
-    affects; only their shelves of the archive are read, and only the differences are written. A load counts once its
-    differences are stored: one that was interrupted is simply applied again, and one that was completed is skipped.
+    affects. Only their shelves of the archive, the index and the stored violations are read, and only the differences
+    are written. A load counts once those are stored: one that was interrupted is simply applied again, and one that was
+    completed is skipped.
 
     A folder belongs to one catalogue and one timing. To change either, load the history into a new folder.
     """
@@ -56,30 +63,67 @@ class IncrementalDetector:
         if load in earlier:
             logger.info("Skipped load %s, which is already applied", load_id)
             return
-        self._store(load, events)
+        ledger = filesystem.read_note(self._spark, self._ledger_path(len(earlier) - 1)) if earlier else {}
+        ledger[load] = {"stored": self._store(load, events), "judged": []}
 
-        spans = self._read("days", f"{DAY_SPANS}, shelf STRING", [*earlier, load])
-        scope = Scope.of(spans.withColumn("is_new", F.col("load") == load_id), self._timing)
-        shelves = scope.within(spans, "first_ms").select(F.collect_set("shelf")).first()[0]
-        archived = self._read("events", f"{schemas.EVENTS}, shelf STRING", [*earlier, load])
-        tails = self._read("tails", f"{DAY_TAILS}, generation INT", earlier) if earlier else None
-        panes = scope.resume(archived.where(F.col("shelf").isin(shelves)), self._catalogue, tails)
+        scope, shelves = self._find_scope(load_id, ledger)
+        with_tails = [applied for applied in earlier if shelves.intersection(ledger[applied]["judged"])]
+        open_panes = scope.open_panes(self._read("tails", f"{DAY_TAILS}, generation INT", with_tails))
+        panes = scope.resume(self._read_shelves("events", schemas.EVENTS, ledger, shelves), self._catalogue, open_panes)
 
         self._archive.write(f"tails/{load}", scope.day_tails(panes).withColumn("generation", F.lit(len(earlier))))
-        merge_restated(self.table, scope, with_pane_bounds(panes.where(Mode.INTENDED.reports()), self._timing), load)
+        ledger[load]["judged"] = sorted(shelves)
+        filesystem.write_note(self._spark, self._ledger_path(len(earlier)), ledger)
+        violations = with_pane_bounds(panes.where(Mode.INTENDED.reports()), self._timing)
+        merge_restated(self.table, scope, violations, load, open_panes)
         logger.info("Applied load %s, reading %d shelves of the archive", load_id, len(shelves))
 
-    def _store(self, load: str, events: DataFrame) -> None:
-        is_plausible = F.expr(f"abs(received_at_ms - ts_ms) <= {_PLAUSIBLE_DELAY_MS}")
-        shelf = F.when(is_plausible, utc_date("ts_ms").cast("string")).otherwise("stray")
+    def _store(self, load: str, events: DataFrame) -> list[str]:
+        """Archive and index the events, and return the shelves that they went to."""
+        times = ("ts_ms", "received_at_ms")
+        is_plausible = " AND ".join(follows_within(*pair, _PLAUSIBLE_DELAY_MS) for pair in (times, times[::-1]))
+        shelf = F.when(F.expr(is_plausible), period_no("ts_ms", DAY_MS).cast("string")).otherwise(_STRAY)
         shelved = events.where(is_usable()).withColumn("shelf", shelf)
         run_together(
             self._spark,
             lambda: self._archive.write(f"events/{load}", shelved, "shelf"),
-            lambda: self._archive.write(f"days/{load}", day_spans(shelved, "shelf")),
+            lambda: self._archive.write(f"days/{load}", day_spans(shelved, "shelf"), "shelf"),
         )
-
-    def _read(self, name: str, schema: str, loads: list[str]) -> DataFrame:
-        folder = self._archive.path(name)
-        reader = self._spark.read.schema(f"{schema}, load STRING").option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{load}" for load in loads))
+        folders = filesystem.names_in(self._spark, self._archive.path(f"days/{load}"), "shelf=*")
+        return [folder.removeprefix("shelf=") for folder in folders]
+
+    def _find_scope(self, load_id: str, ledger: Ledger) -> tuple[Scope, set[str]]:
+        """A load's scope and the shelves of its days, from the index of the days that it can reach.
+
+        The index is read from a timeout before the load's first shelf on. Stray events can reach older shelves; if the
+        scope shows that they do, it is found again from there.
+        """
+        reach = max(self._timing.timeout_ms, self._timing.gap_ms) // DAY_MS + 1
+        days = {int(shelf) for entry in ledger.values() for shelf in entry["stored"] if shelf != _STRAY}
+        own_days = [int(shelf) for shelf in ledger[load_folder(load_id)]["stored"] if shelf != _STRAY]
+        skipped = {day for day in days if not own_days or day < min(own_days) - reach}
+        while True:
+            spans = self._read_shelves("days", DAY_SPANS, ledger, {_STRAY, *map(str, days - skipped)})
+            scope = Scope.of(spans.withColumn("is_new", F.col("load") == load_id), self._timing)
+            near_skipped = {day + step for day in skipped for step in range(-reach, reach + 1)}
+            reaching = F.when(F.col("stale") & F.col("day").isin(near_skipped), F.col("day"))
+            in_scope = scope.days.join_to(spans, *VEHICLE_DAY, hot_keys=False)
+            shelves, first_reaching = in_scope.select(F.collect_set("shelf"), F.min(reaching)).first()
+            if first_reaching is None:
+                return scope, set(shelves)
+            skipped = {day for day in skipped if day < first_reaching - reach}
+
+    def _ledger_path(self, load_no: int) -> str:
+        return self._archive.path(f"ledger/{load_no}.json")
+
+    def _read_shelves(self, name: str, schema: str, ledger: Ledger, shelves: Collection[str]) -> DataFrame:
+        stored = ((load, shelf) for load, entry in ledger.items() for shelf in entry["stored"])
+        subfolders = [f"{load}/shelf={shelf}" for load, shelf in stored if shelf in shelves]
+        return self._read(name, f"{schema}, shelf STRING", subfolders)
+
+    def _read(self, name: str, schema: str, subfolders: list[str]) -> DataFrame:
+        folder, schema = self._archive.path(name), f"{schema}, load STRING"
+        if not subfolders:
+            return self._spark.createDataFrame([], schema).where("false")
+        reader = self._spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/{subfolder}" for subfolder in subfolders))

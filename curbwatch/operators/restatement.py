@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbwatch.functions.clock import period_no
+from curbwatch.functions.clock import after, follows_within, period_no
 from curbwatch.functions.readings import is_usable
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.matching import update_feed, vehicle_histories
@@ -24,6 +24,7 @@ from curbwatch.operators.violations import Mode, turning_points
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.ranking import last_per_key
+from curbwatch.plans.slices import Sliced
 from curbwatch.settings import DAY_MS, Timing
 
 VEHICLE_DAY = ("vehicle_id", "day")
@@ -63,13 +64,15 @@ class Scope:
         by_day = Window.partitionBy("vehicle_id").orderBy("day")
         stretch = Window.partitionBy("vehicle_id", "stretch")
         is_reached = F.expr("bool_or(is_new OR follows_new AND remembers)")
+        remembers = follows_within("first_ms", "earlier_ms", max(timing.timeout_ms, timing.gap_ms))
+        goes_on = follows_within("first_ms", "earlier_ms", timing.gap_ms)
         days = (
             spans.groupBy(*VEHICLE_DAY)
             .agg(F.expr("min(first_ms) first_ms"), F.expr("max(last_ms) last_ms"), F.expr("bool_or(is_new) is_new"))
-            .withColumn("pause_ms", F.col("first_ms") - F.lag("last_ms").over(by_day))
+            .withColumn("earlier_ms", F.lag("last_ms").over(by_day))
             .withColumn("follows_new", F.lag("is_new").over(by_day))
-            .withColumn("remembers", F.expr(f"(pause_ms <= {max(timing.timeout_ms, timing.gap_ms)}) <=> true"))
-            .withColumn("stretch", F.expr(f"count_if(pause_ms > {timing.gap_ms})").over(by_day))
+            .withColumn("remembers", F.expr(f"{remembers} <=> true"))
+            .withColumn("stretch", F.expr(f"count_if(NOT {goes_on})").over(by_day))
             .withColumn("stale", is_reached.over(stretch if whole_stretches else stretch.orderBy("day")))
             .withColumn("precedes_stale", F.lead(F.expr("stale AND remembers")).over(by_day))
             .where("stale OR precedes_stale")
@@ -80,22 +83,43 @@ class Scope:
         """The rows whose ``moment`` is on a day in scope."""
         return self.days.join_to(_dated(rows, moment), *VEHICLE_DAY, how="left_semi").selectExpr(*rows.columns)
 
+    def of_vehicles(self, rows: DataFrame) -> DataFrame:
+        """The rows of vehicles that have a day in scope."""
+        vehicles = self.days.reshape(lambda days: days.select("vehicle_id"))
+        return vehicles.join_to(rows, "vehicle_id", how="left_semi").selectExpr(*rows.columns)
+
     def on_stale_days(self, violations: DataFrame) -> DataFrame:
         """The violations, or changes of them, that end on a stale day."""
         return replace(self, days=self._days_where("stale")).within(violations)
 
-    def resume(self, events: DataFrame, catalogue: Catalogue, tails: DataFrame | None) -> DataFrame:
+    def feed(self, events: DataFrame, catalogue: Catalogue) -> Sliced:
+        """The decisive updates of the events in scope. Busy vehicles are sliced first, so that the join runs once."""
+        histories = vehicle_histories(events)
+        histories = histories.holding(self.days.join_to(_dated(histories.rows, "ts_ms"), *VEHICLE_DAY))
+        return turning_points(update_feed(histories, catalogue, self.timing), self.timing.gap_ms, self.timing)
+
+    def open_panes(self, tails: DataFrame) -> DataFrame:
+        """The panes that the stale days go on from.
+
+        ``tails`` are earlier results of ``day_tails``, each with a ``generation`` that rises from one to the next.
+        """
+        newest = F.max("generation").over(Window.partitionBy(*VEHICLE_DAY))
+        return materialize(
+            self._days_where("NOT stale")
+            .join_to(tails, *VEHICLE_DAY, hot_keys=False)
+            .withColumn("is_newest", F.col("generation") == newest)
+            .where("is_newest AND policy_id IS NOT NULL")
+        )
+
+    def resume(self, events: DataFrame, catalogue: Catalogue, open_panes: DataFrame) -> DataFrame:
         """The panes that end on stale days, if they are violations or last until a midnight, and a few earlier ones.
 
-        ``events`` must include those in scope. ``tails`` are all earlier results of ``day_tails``, each with a
-        ``generation`` that rises from one to the next.
+        ``events`` must include those in scope.
         """
-        histories = vehicle_histories(self.days.join_to(_dated(events, "ts_ms"), *VEHICLE_DAY))
-        feed = turning_points(update_feed(histories, catalogue, self.timing), self.timing.gap_ms, self.timing)
+        feed = self.feed(events, catalogue)
         spec = replace(policy_panes(self.timing), by=(*POLICY, "stretch"))
         wanted = Mode.INTENDED.reports() | self._lasts_until_midnight()
-        seeds = None if tails is None else self._before_stale_days(tails)
-        return materialize(continue_panes(feed.holding(feed.rows.where("stale")), spec, wanted, seeds))
+        return materialize(continue_panes(feed.holding(feed.rows.where("stale")), spec, wanted, open_panes))
 
     def day_tails(self, panes: DataFrame) -> DataFrame:
         """For each stale day and policy, the latest of the resumed panes as it stood when the day ended.
@@ -112,20 +136,11 @@ class Scope:
         }
         return stale.join(latest, list(VEHICLE_DAY), "left").withColumns(at_midnight).drop("last_ms", "stretch")
 
-    def _before_stale_days(self, tails: DataFrame) -> DataFrame:
-        newest = F.max("generation").over(Window.partitionBy(*VEHICLE_DAY))
-        return (
-            self._days_where("NOT stale")
-            .join_to(tails, *VEHICLE_DAY)
-            .withColumn("is_newest", F.col("generation") == newest)
-            .where("is_newest AND policy_id IS NOT NULL")
-        )
-
     def _days_where(self, condition: str) -> Lookup:
         return self.days.reshape(lambda days: days.where(condition))
 
     def _expiry_day(self) -> Column:
-        return period_no(f"(last_ts_ms + {self.timing.gap_ms})", DAY_MS)
+        return period_no(after("last_ts_ms", self.timing.gap_ms), DAY_MS)
 
     def _lasts_until_midnight(self) -> Column:
         return self._expiry_day() > period_no("first_ts_ms", DAY_MS)

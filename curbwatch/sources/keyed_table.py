@@ -6,10 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import period_no
 from curbwatch.operators.changes import ADDED, WITHDRAWN
 from curbwatch.plans.ranking import last_per_key
+from curbwatch.settings import DAY_MS
 from curbwatch.sources import filesystem
 
+# Days before 1970 are noted as day 0 and those after this one as this one, which bounds the notes.
+_LAST_NOTED_DAY = 2**16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -18,16 +23,22 @@ class KeyedTable:
     A merge writes only its changes, into a new folder, and counts once its note is written after them. So stored
     rows are never rewritten, and a merge that stops half-way is invisible and can simply be run again. There must
     be one writer at a time.
+
+    Attributes:
+        dated_by: A time that never changes for a key. Each write's days are noted, so that reads can skip it.
+        max_merges: After this many merges a new snapshot is taken.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    dated_by: str | None = None
+    max_merges: int = 64
 
     def labels(self) -> list[str]:
         """The labels of the completed writes, oldest first."""
-        return [note["label"] for note in self._notes()]
+        return [write["label"] for write in self._writes()]
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
@@ -35,30 +46,53 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, label: str) -> DataFrame:
         """Apply the result of ``changes_between``, and return the list of changes as stored."""
-        return self._append(changes, label, is_snapshot=False)
+        stored = self._append(changes, label, is_snapshot=False)
+        if len(self._current_writes()) > self.max_merges:
+            self.compact()
+        return stored
 
     def compact(self) -> None:
-        """Take a new snapshot, so that reads need not go through the earlier changes."""
-        self.replace(self.read(), "compaction")
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` filters them before any shuffle, by columns that never change for a key."""
-        notes = self._notes()
-        if not notes:
+        """Take a new snapshot, so that reads need not go through the earlier changes. Its files are in time order."""
+        rows = self.read()
+        if self.dated_by:
+            rows = rows.orderBy(self.dated_by, *self.key)
+        self.replace(rows, "compaction")
+
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, moments: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or at least those dated on the days of a column of ``moments``.
+
+        ``narrow`` filters them before any shuffle. It sees replaced rows too, so it may look only at columns that never
+        change for a key.
+        """
+        writes, is_in_range = self._current_writes(), F.lit(True)
+        if moments is not None:
+            days = _noted_days(moments)
+            writes = {write_no: write for write_no, write in writes.items() if days.intersection(write["days"])}
+            if first_day := min(days - {0}, default=None):
+                is_in_range = F.col(self.dated_by) >= first_day * DAY_MS
+                is_in_range |= F.lit(0 in days) & (F.col(self.dated_by) < DAY_MS)
+        if not writes:
             return narrow(self.spark.createDataFrame([], self.schema).where("false"))
-        base = max((write_no for write_no, note in enumerate(notes) if note["is_snapshot"]), default=0)
-        rows = narrow(self._scan([base]))
-        if later := range(base + 1, len(notes)):
-            changes = narrow(self._scan(later))
+        base, *later = writes
+        rows = narrow(self._scan([base]).where(is_in_range))
+        if later:
+            changes = narrow(self._scan(later).where(is_in_range))
             untouched = rows.join(changes, list(self.key), "left_anti")
             rows = last_per_key(changes, self.key, ["write_no"]).unionByName(untouched)
         return rows.where(f"change_type != '{WITHDRAWN}'").drop("change_type", "write_no")
 
-    def _notes(self) -> list[dict]:
-        notes = []
-        while note := filesystem.read_note(self.spark, self._note_path(len(notes))):
-            notes.append(note)
-        return notes
+    def _writes(self) -> list[dict]:
+        """Each note lists all writes so far, so only the last whole one is read."""
+        n_notes = len(filesystem.names_in(self.spark, f"{self.folder}/notes", "*.json"))
+        notes = (filesystem.read_note(self.spark, self._note_path(write_no)) for write_no in reversed(range(n_notes)))
+        return next((note["writes"] for note in notes if note), [])
+
+    def _current_writes(self) -> dict[int, dict]:
+        writes = self._writes()
+        base = max((write_no for write_no, write in enumerate(writes) if write["is_snapshot"]), default=0)
+        return dict(enumerate(writes[base:], base))
 
     def _note_path(self, write_no: int) -> str:
         return f"{self.folder}/notes/{write_no}.json"
@@ -71,7 +105,16 @@ class KeyedTable:
         return reader.option("basePath", f"{self.folder}/rows").parquet(*map(self._rows_path, write_nos))
 
     def _append(self, changes: DataFrame, label: str, is_snapshot: bool) -> DataFrame:
-        write_no = len(self._notes())
+        earlier = self._writes()
+        write_no = len(earlier)
         changes.write.mode("overwrite").parquet(self._rows_path(write_no))
-        filesystem.write_note(self.spark, self._note_path(write_no), {"label": label, "is_snapshot": is_snapshot})
-        return self._scan([write_no]).drop("write_no")
+        stored = self._scan([write_no]).drop("write_no")
+        days = sorted(_noted_days(stored.select(self.dated_by))) if self.dated_by else []
+        note = {"writes": [*earlier, {"label": label, "is_snapshot": is_snapshot, "days": days}]}
+        filesystem.write_note(self.spark, self._note_path(write_no), note)
+        return stored
+
+
+def _noted_days(moments: DataFrame) -> set[int]:
+    day = F.least(F.greatest(period_no("ms", DAY_MS), F.lit(0)), F.lit(_LAST_NOTED_DAY))
+    return set(moments.toDF("ms").select(F.collect_set(day)).first()[0])

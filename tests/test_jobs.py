@@ -1,10 +1,13 @@
 """Batch jobs: what they write, and that they can be run again or resumed."""
 
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from curbwatch import Catalogue, Outputs, Timing, detect_violations
+from curbwatch import Catalogue, Mode, Outputs, Timing, detect_violations
+from curbwatch.functions.clock import FIRST_MS, LAST_MS
 from curbwatch.jobs import corrections
 from curbwatch.jobs.detection import run_detection
 from curbwatch.jobs.incremental import IncrementalDetector
@@ -12,7 +15,7 @@ from curbwatch.jobs.policy_store import PolicyStore, publish_policy_list
 from curbwatch.operators.changes import changes_between
 from curbwatch.operators.restatement import Scope, day_spans
 from curbwatch.queries.definitions import definition
-from curbwatch.settings import HOUR_MS
+from curbwatch.settings import DAY_MS, HOUR_MS, MINUTE_MS
 from curbwatch.sources import filesystem
 from curbwatch.sources.keyed_table import KeyedTable
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -149,6 +152,80 @@ def test_sessions_that_never_pause_are_resumed_at_midnight(spark, tmp_path):
     assert_same_rows(detector.violations(), detect_violations(events_table(spark, *so_far), catalogue, timing=timing))
 
 
+def assert_right_after_every_load(spark, folder, catalogue, loads, timing=Timing()):
+    detector, so_far = IncrementalDetector(spark, str(folder), catalogue, timing), []
+    for load_no, load in enumerate(loads):
+        load = [row | {"arrival_no": len(so_far) + place} for place, row in enumerate(load)]
+        so_far += load
+        detector.apply(str(load_no), events_table(spark, *load))
+        expected = detect_violations(events_table(spark, *so_far), catalogue, timing=timing)
+        assert_same_rows(detector.violations(), expected)
+    return detector
+
+
+def test_a_stay_over_three_dates_keeps_both_parts_after_a_late_exit(spark, tmp_path):
+    parked = [event(minute) for minute in range(DAY - 60, 2 * DAY + 26, 5)]
+    loads = [parked, [event(DAY - 28, zones=[])], [event(2 * DAY + 31)]]
+    detector = assert_right_after_every_load(spark, tmp_path, catalogue_of(spark, time_policy()), loads)
+    assert (32 * MINUTE_MS,) in rows_of(detector.violations(), "duration_ms")
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("seed", range(2))
+def test_long_stays_with_late_and_stray_exits_are_right_after_every_load(spark, tmp_path, seed):
+    chance = random.Random(seed)
+
+    def surprise(until_day):
+        zones, speed, delay_days = (chance.choice(options) for options in (("z", ""), (0, 70), (0, 40)))
+        row = event(chance.uniform(0, until_day * DAY), speed, zones, chance.choice("ab"))
+        return row | {"received_at_ms": (until_day + delay_days) * DAY_MS}
+
+    def parked(first_day):
+        return [event(first_day * DAY + 60 * hour, 70, vehicle=each) for each in "ab" for hour in range(0, 120, 4)]
+
+    loads = [parked(day) + [surprise(day + 5) for _ in range(2)] for day in (0, 5, 10)]
+    loads.append([surprise(5) | {"received_at_ms": 60 * DAY_MS}])
+    catalogue = catalogue_of(spark, speed_policy(), time_policy())
+    assert_right_after_every_load(spark, tmp_path, catalogue, loads, Timing(gap_ms=5 * HOUR_MS))
+
+
+def test_a_daily_load_reads_as_many_files_however_long_the_history_is(spark, tmp_path, monkeypatch):
+    read_parquet, files_read = DataFrameReader.parquet, []
+
+    def counting(reader, *paths):
+        files_read[-1].update((rows := read_parquet(reader, *paths)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    detector = IncrementalDetector(spark, str(tmp_path), catalogue_of(spark, time_policy()), Timing(timeout_ms=HOUR_MS))
+    for day in range(1, 8):
+        files_read.append(set())
+        stays = [event(day * DAY + minute, arrival_no=day * DAY + minute) for minute in (2, 600, 606, DAY - 4)]
+        detector.apply(str(day), events_table(spark, *stays).coalesce(1))
+    assert len(files_read[2]) == len(files_read[-1]) > 0
+    assert detector.violations().count() == 7 + 6
+
+
+def test_a_keyed_table_compacts_itself(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "k INT, at_ms BIGINT", ["k"], "at_ms", max_merges=2)
+    for k in range(3):
+        stored.merge(spark.sql(f"SELECT {k} AS k, {k * DAY_MS}L AS at_ms, 'added' AS change_type"), "step")
+    assert stored.labels() == ["step", "step", "step", "compaction"]
+    assert rows_of(stored.read(moments=spark.sql(f"SELECT {2 * DAY_MS}L")), "k") == [(2,)]
+    assert stored.read().count() == 3
+
+
+@pytest.mark.parametrize("mode", list(Mode))
+def test_times_at_the_ends_of_the_range_fail_no_job(spark, tmp_path, mode):
+    times = [FIRST_MS, FIRST_MS + 1, 0, LAST_MS - 1, LAST_MS]
+    rows = [event(0, 70, ts_ms=ts_ms) for ts_ms in times]
+    events, catalogue = events_table(spark, *rows), catalogue_of(spark, speed_policy())
+    expected = [(FIRST_MS, FIRST_MS + 1 + 10 * MINUTE_MS), (0, 10 * MINUTE_MS), (LAST_MS - 1, LAST_MS)]
+    assert rows_of(detect_violations(events, catalogue, mode), "start_ms", "end_ms") == expected
+    if mode == Mode.INTENDED:
+        assert_right_after_every_load(spark, tmp_path, catalogue, [rows[::2], rows[1::2]])
+
+
 @pytest.mark.parametrize(("whole_stretches", "stale_days"), [(False, [13, 14]), (True, [12, 13, 14])])
 def test_only_the_days_around_new_events_are_judged_again(spark, whole_stretches, stale_days):
     minutes = [10 * DAY, 11 * DAY, 13 * DAY - 1, 13 * DAY + 1, 14 * DAY, 15 * DAY]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbwatch import Catalogue, PolicyTimeline, detect_violations, detect_violations_as_of, match_policies
 from curbwatch.operators.graphs import connected_components, shortest_paths
 from curbwatch.plans.lineage import CHECKPOINT_DIR, scratch_folder, shared_folder
+from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.search import with_rank
 from curbwatch.plans.slices import Sliced, Total
 from curbwatch.sources.filesystem import make_temporary_folder
@@ -101,6 +102,20 @@ def test_a_catalogue_over_the_limit_is_joined_by_zone_and_salt(awkward_tables, c
     assert "Broadcast" not in plan
 
 
+def test_a_hot_key_is_spread_evenly_however_large_the_lookup_table_is(spark):
+    n_rows = 90_000
+    facts = spark.range(n_rows).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
+    huge = Lookup(spark.range(999).selectExpr("id AS key", "-id AS value"), size_bytes=2**50)
+    joined = huge.join_to(facts, "key", how="left")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [size for (size,) in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == n_rows and max(sizes) < n_rows / 5
+    assert joined.where("NOT value <=> if(key < 999, -key, null)").isEmpty()
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(shared_folder(spark))
 
