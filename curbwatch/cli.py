@@ -19,16 +19,18 @@ from curbwatch.operators.violations import VIOLATION_COLUMNS, Mode
 from curbwatch.queries import estimates, files, matches, policies, reports, streams, violations
 from curbwatch.session import build_session
 from curbwatch.settings import DAY_MS, DEFAULT_TIMING, HOUR_MS, MINUTE_MS, SECOND_MS, Timing
-from curbwatch.sources.feeds import read_policy_feed_files, stream_event_files, stream_table
+from curbwatch.sources.feeds import read_policy_feed_files, stream_event_files
 from curbwatch.sources.json_files import read_events, read_files, read_policies
 from curbwatch.sources.keyed_table import KeyedTable
 from curbwatch.sources.sinks import Outputs
 from curbwatch.streaming.dashboard import PolicyCountStream, VehicleStateStream
 from curbwatch.streaming.ingest import IngestStream
+from curbwatch.streaming.intake import Intake
 from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.no_wait import NoWaitViolationStream
-from curbwatch.streaming.notices import MatchNoticeStream, TimeoutStream
+from curbwatch.streaming.notices import JsonNoticeStream, MatchNoticeStream, TimeoutStream
 from curbwatch.streaming.violations import (
+    JsonViolationStream,
     LivePolicyViolationStream,
     MatchUpdateStream,
     OverstayAlertStream,
@@ -62,14 +64,23 @@ def _stored_versions(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _policy_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.policy_format == "json":
-        return read_policy_feed_files(spark, args.policy_feed)
+        return read_policy_feed_files(spark, args.policy_feed, args.by_file_times)
     return _stored_versions(spark, args)
 
 
 def _event_stream(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.source_format == "json":
-        return stream_event_files(spark, args.source, args.max_batch_bytes)
-    return stream_table(spark, args.source, schemas.EVENTS, args.max_batch_bytes)
+        return stream_event_files(spark, args.source, args.by_file_times)
+    return _whole_writes(spark, args, schemas.EVENTS)
+
+
+def _whole_writes(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
+    intake = Intake(spark, f"{args.output}/intake", source=args.source, schema=schema, has_ended=args.until == "end")
+    if args.until == "stopped":
+        intake.start(intake.files(), f"{args.interval} milliseconds")
+    else:
+        intake.catch_up(intake.files())
+    return intake.inbox.stream()
 
 
 def _stored_violations(spark: SparkSession, args: Arguments) -> KeyedTable:
@@ -99,6 +110,12 @@ def detect_uploads(spark: SparkSession, args: Arguments) -> None:
     uploads.run_detection_from_files(event_files, policy_files, Outputs(args.output), _timing(args), args.strict)
 
 
+def replay_uploads(spark: SparkSession, args: Arguments) -> None:
+    """Stream folders of JSON array files by the events' own times, and publish fired windows as JSON lines."""
+    event_files, policy_files = read_files(spark, args.events), read_files(spark, args.policies)
+    uploads.replay_files(event_files, policy_files, args.output, _timing(args), args.batches)
+
+
 def import_events(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of JSON array files into a typed event table, and list the malformed ones."""
     uploads.load_event_files(read_files(spark, args.events), Outputs(args.output), args.strict)
@@ -147,13 +164,13 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 def stream_ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn raw queue messages into an event table without repeats, and quarantine the rest."""
-    source = stream_table(spark, args.source, schemas.MESSAGES, args.max_batch_bytes)
-    _run_stream(IngestStream(spark, args.output), source, args)
+    _run_stream(IngestStream(spark, args.output), _whole_writes(spark, args, schemas.MESSAGES), args)
 
 
 def _run_stream(job: StreamJob, source: DataFrame, args: Arguments) -> None:
     if args.until == "stopped":
-        job.start(source, f"{args.interval} milliseconds").awaitTermination()
+        job.start(source, f"{args.interval} milliseconds")
+        job.spark.streams.awaitAnyTermination()
     else:
         job.catch_up(source)
     if args.until == "end":
@@ -169,7 +186,8 @@ def _stream_command(kind: type[StreamJob]) -> tuple[Callable, list[str]]:
         _run_stream(job, _event_stream(spark, args), args)
 
     run.__doc__ = kind.__doc__
-    return run, [*_STREAM, "--source-format", *(option for _, options in fields.values() for option in options)]
+    own_options = (option for _, options in fields.values() for option in options)
+    return run, [*_STREAM, "--source-format", "--by-file-times", *own_options]
 
 
 _QUERIES = {
@@ -202,7 +220,11 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the folder of files to follow"},
     "--source-format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--interval": {"type": duration_ms, "default": MINUTE_MS, "help": "the time between batches (1m)"},
-    "--max-batch-bytes": {"type": int, "help": "the most input to take in one batch"},
+    "--batches": {"type": int, "default": 3, "help": "into how many batches to cut the replay (3)"},
+    "--by-file-times": {
+        "action": "store_true",
+        "help": "time JSON files by their last change; by default events are on time and policies apply from the start",
+    },
     "--until": {
         "choices": ["stopped", "caught-up", "end"],
         "default": "stopped",
@@ -210,8 +232,8 @@ _OPTIONS = {
     },
 }
 _POLICY_LIST = ("--policies", "--policy-format")
-_POLICY_FEED = ("--policy-feed", "--policy-format")
-_STREAM = ("--source", "--interval", "--max-batch-bytes", "--until")
+_POLICY_FEED = ("--policy-feed", "--policy-format", "--by-file-times")
+_STREAM = ("--source", "--interval", "--until")
 _TIMING = ("--gap", "--timeout", "--tolerance")
 _DETECTION = ("--events", "--event-format", "--output-format", "--mode", *_TIMING)
 
@@ -228,21 +250,24 @@ _COMMANDS = {
     "detect": (detect, [*_DETECTION, *_POLICY_LIST, "--enforce"]),
     "detect-as-of": (detect_as_of, [*_DETECTION, *_POLICY_FEED]),
     "detect-uploads": (detect_uploads, ["--events", "--policies", "--strict", *_TIMING]),
+    "replay-uploads": (replay_uploads, ["--events", "--policies", "--batches", *_TIMING]),
     "import-events": (import_events, ["--events", "--strict"]),
     "validate": (validate, _POLICY_LIST),
     "export": (export, ["--violations"]),
     "load-events": (load_events, ["--events", "--load-id", *_POLICY_LIST, *_TIMING]),
     "load-policies": (load_policies, ["--policy-feed", "--load-id"]),
-    "backfill": (backfill, ["--events", *_POLICY_LIST, "--policy-feed", "--start-from", *_TIMING]),
+    "backfill": (backfill, ["--events", *_POLICY_LIST, *_POLICY_FEED, "--start-from", *_TIMING]),
     "reconcile": (reconcile, ["--events", *_POLICY_LIST, "--start-from", "--set-aside", *_TIMING]),
     "stream-ingest": (stream_ingest, _STREAM),
     "stream-updates": _stream_command(MatchUpdateStream),
     "stream-violations": _stream_command(ViolationStream),
+    "stream-violations-json": _stream_command(JsonViolationStream),
     "stream-live": _stream_command(LivePolicyViolationStream),
     "stream-no-wait": _stream_command(NoWaitViolationStream),
     "stream-alerts": _stream_command(OverstayAlertStream),
     "stream-timeouts": _stream_command(TimeoutStream),
     "stream-notices": _stream_command(MatchNoticeStream),
+    "stream-notices-json": _stream_command(JsonNoticeStream),
     "stream-counts": _stream_command(PolicyCountStream),
     "stream-vehicles": _stream_command(VehicleStateStream),
     "query": (query, ["name", "--tables", "--output-format"]),
@@ -256,7 +281,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = run.__doc__.splitlines()[0].replace("``", "'")
         command = subparsers.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
-        for option in (*options, "--output"):
+        for option in dict.fromkeys((*options, "--output")):
             command.add_argument(option, **_OPTIONS[option])
     return parser
 

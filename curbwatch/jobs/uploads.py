@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from curbwatch.jobs.detection import Detection, publish
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.policies import ignored_policies
-from curbwatch.operators.violations import WINDOW_COLUMNS, fired_windows
+from curbwatch.operators.violations import fired_windows
 from curbwatch.plans.concurrency import run_together
 from curbwatch.settings import DEFAULT_TIMING, Timing
+from curbwatch.sources.feeds import received_on_time
 from curbwatch.sources.json_files import ParsedFiles, in_upload_order, parse_event_files, parse_policy_files
 from curbwatch.sources.sinks import Outputs
+from curbwatch.streaming.replay import replay
+from curbwatch.streaming.violations import JsonViolationStream
 
 
 def _load(parsed: ParsedFiles, outputs: Outputs, name: str, strict: bool) -> ParsedFiles:
@@ -43,19 +46,38 @@ def run_detection_from_files(
 
     Upload order stands in for arrival order, so a window's first event is named by file and entry.
     """
-    events, policies = run_together(
+    events, policies = _load_both(event_files, policy_files, outputs, strict)
+
+    def find() -> DataFrame:
+        return _by_file_and_entry(fired_windows(events, Catalogue.of(policies), timing))
+
+    return publish(find, events, ignored_policies(policies, "entry_no.*"), outputs)
+
+
+def replay_files(
+    event_files: DataFrame, policy_files: DataFrame, folder: str, timing: Timing = DEFAULT_TIMING, n_deliveries: int = 3
+) -> DataFrame:
+    """The continuous job over stored files, timed by the events' own times alone; see ``JsonViolationStream``.
+
+    However the files overlap, events are delivered in time order, so none is late and a wild time harms no other event.
+    Policies apply from the start. Returns the published windows. A replay that was stopped goes on where it was.
+    """
+    outputs = Outputs(folder)
+    events, policies = _load_both(event_files, policy_files, outputs, strict=False)
+    outputs.write("ignored_policies", ignored_policies(policies, "entry_no.*"))
+    job = JsonViolationStream(events.sparkSession, folder, catalogue=Catalogue.of(policies), timing=timing)
+    replay(job, received_on_time(events), n_deliveries=n_deliveries)
+    return _by_file_and_entry(job.read("violations"))
+
+
+def _load_both(event_files: DataFrame, policy_files: DataFrame, outputs: Outputs, strict: bool) -> list[DataFrame]:
+    return run_together(
         event_files.sparkSession,
         lambda: in_upload_order(load_event_files(event_files, outputs, strict).entries, "arrival_no"),
         lambda: in_upload_order(load_policy_files(policy_files, outputs, strict).entries, "entry_no"),
     )
 
-    def find() -> DataFrame:
-        return fired_windows(events, Catalogue.of(policies), timing).selectExpr(
-            "policy_id",
-            "first_arrival_no.file_id AS first_file_id",
-            "first_arrival_no.entry_no AS first_entry_no",
-            *WINDOW_COLUMNS[2:],
-            "confirmed",
-        )
 
-    return publish(find, events, ignored_policies(policies, "entry_no.*"), outputs)
+def _by_file_and_entry(windows: DataFrame) -> DataFrame:
+    first = ("first_arrival_no.file_id AS first_file_id", "first_arrival_no.entry_no AS first_entry_no")
+    return windows.selectExpr("policy_id", *first, *windows.drop("policy_id", "first_arrival_no").columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbwatch import schemas
 from curbwatch.functions.sets import joined
 from curbwatch.jobs.policy_store import admit_catalogue
+from curbwatch.jobs.uploads import replay_files
 from curbwatch.operators.violations import Mode
 from curbwatch.plans.lineage import scratch_folder
 from curbwatch.sources.feeds import Inbox
@@ -17,7 +18,7 @@ from curbwatch.streaming.dashboard import PolicyCountStream, VehicleStateStream
 from curbwatch.streaming.ingest import IngestStream
 from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.no_wait import NoWaitViolationStream
-from curbwatch.streaming.notices import MatchNoticeStream, TimeoutStream
+from curbwatch.streaming.notices import JsonNoticeStream, MatchNoticeStream, TimeoutStream
 from curbwatch.streaming.replay import replay
 from curbwatch.streaming.violations import (
     LivePolicyViolationStream,
@@ -26,6 +27,8 @@ from curbwatch.streaming.violations import (
     ViolationStream,
 )
 
+_NOTICE = ("version_no", "arrival_no", "matched", "policy_id", "event_id", "vehicle_id", "ts_ms", "notice_ts_ms")
+
 
 def _replayed(
     spark: SparkSession, folder: str, kind: Callable[..., StreamJob], policy_type: str | None = None, **options
@@ -108,10 +111,18 @@ def stream_vehicle_timeouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_match_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicles caught by new policy versions and those released by timeout, as one feed."""
-    notices = _replayed_with_live_policies(spark, folder, MatchNoticeStream).read("notices")
-    return notices.select(
-        "version_no", "arrival_no", "matched", "policy_id", "event_id", "vehicle_id", "ts_ms", "notice_ts_ms"
-    )
+    return _replayed_with_live_policies(spark, folder, MatchNoticeStream).read("notices").select(*_NOTICE)
+
+
+def stream_notices_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The catches and releases that were published as JSON lines with the whole event and the whole policy version."""
+    return _replayed_with_live_policies(spark, folder, JsonNoticeStream).read("notices").select(*_NOTICE, "json_text")
+
+
+def stream_violations_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows that were published as JSON lines when the uploaded events were replayed by their own times."""
+    tables = Tables(spark, folder)
+    return replay_files(tables.event_files, tables.policy_files, scratch_folder(spark, "stream"))
 
 
 def stream_policy_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,40 +6,57 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from curbwatch.sources import wire
+from curbwatch.functions.clock import FIRST_MS
+from curbwatch.sources import filesystem, wire
 from curbwatch.sources.strict_json import parse_strictly
 
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def _follow(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
-    limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-    return spark.readStream.options(recursiveFileLookup=True, **limit)
+def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Follow the Parquet files in a folder and its subfolders under a declared schema.
 
+    A batch takes all new files, since those of one write overlap in time. So a write must appear all at once, as in an
+    ``Inbox``; put an ``Intake`` before any other folder.
+    """
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def stream_files(spark: SparkSession, path: str) -> DataFrame:
+    """Follow the files in a folder and its subfolders. Their ``content`` is read only if it is selected."""
+    return spark.readStream.load(path, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
 
-def stream_table(spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files in a folder and its subfolders under a declared schema, oldest file first."""
-    return _follow(spark, max_bytes_per_batch).schema(schema).parquet(path)
+
+def stream_event_files(spark: SparkSession, path: str, by_file_times: bool = False) -> DataFrame:
+    """Follow a folder of JSON array files as an event feed.
+
+    Each event counts as received at its own time, or with ``by_file_times`` when its file was last modified. A
+    malformed file gives one row that has only its ``arrival_no``, which names the file, so that jobs set it aside.
+    """
+    events = _as_feed(stream_files(spark, path), wire.EVENT, wire.event_columns, "arrival_no", by_file_times)
+    return events if by_file_times else received_on_time(events)
 
 
-def stream_event_files(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of JSON array files as an event feed. Each file counts as received when it was last modified.
+def read_policy_feed_files(spark: SparkSession, path: str, by_file_times: bool = False) -> DataFrame:
+    """A folder of JSON array files as a policy feed, as it stands. A malformed file is a version without an id.
 
-    A malformed file gives one row that has only its ``arrival_no``, which names the file, so that jobs set it aside.
+    Versions apply from the start, in the order of their paths, or with ``by_file_times`` from their file's last change.
     """
-    files = _follow(spark, max_bytes_per_batch).format("binaryFile").schema(_BINARY_FILES).load(path)
-    return _as_feed(files, wire.EVENT, wire.event_columns, "arrival_no")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return _as_feed(files, wire.POLICY, wire.policy_columns, "version_no", by_file_times)
 
 
-def read_policy_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of JSON array files as a policy feed, as it stands. A malformed file is a version without an id."""
-    return _as_feed(spark.read.format("binaryFile").load(path), wire.POLICY, wire.policy_columns, "version_no")
+def received_on_time(events: DataFrame) -> DataFrame:
+    """Stored events as if each had arrived the moment it happened. Those without a time come first."""
+    return events.withColumn("received_at_ms", F.nvl("ts_ms", F.lit(FIRST_MS)))
 
 
-def _as_feed(files: DataFrame, element: str, columns: Callable[[Column], dict], position: str) -> DataFrame:
-    texts = files.selectExpr("path", "unix_millis(modificationTime) AS received_at_ms", "string(content) AS json_text")
+def _as_feed(
+    files: DataFrame, element: str, columns: Callable[[Column], dict], position: str, by_file_times: bool
+) -> DataFrame:
+    received = "unix_millis(modificationTime)" if by_file_times else FIRST_MS
+    texts = files.selectExpr("path", f"{received} AS received_at_ms", "string(content) AS json_text")
     entries = (
         parse_strictly(texts, f"ARRAY<{element}>")
         .where("document IS NULL OR size(document) > 0")
@@ -52,14 +69,23 @@ def _as_feed(files: DataFrame, element: str, columns: Callable[[Column], dict],
     )
 
 
-def delivery_periods(feed: DataFrame, n_deliveries: int) -> list[Column]:
-    """Conditions that cut all time into consecutive periods of ``received_at_ms`` with about equally many rows."""
+def delivery_cuts(feed: DataFrame, n_deliveries: int) -> list[int]:
+    """Values of ``received_at_ms`` that cut a feed into deliveries of about equally many rows."""
     shares = [delivery / n_deliveries for delivery in range(1, n_deliveries)]
     cuts = feed.select(F.percentile_approx("received_at_ms", shares, 100)).first()[0] if shares else None
-    received = [F.expr(f"received_at_ms <= {cut}") for cut in sorted(set(cuts or []))]
+    return sorted(set(cuts or []))
+
+
+def periods_between(cuts: list[int]) -> list[Column]:
+    """Conditions that divide all time, by ``received_at_ms``, at the cuts."""
+    received = [F.expr(f"received_at_ms <= {cut}") for cut in cuts]
     return [by_end & ~by_start for by_start, by_end in pairwise([F.lit(False), *received, F.lit(True)])]
 
 
+def delivery_periods(feed: DataFrame, n_deliveries: int) -> list[Column]:
+    return periods_between(delivery_cuts(feed, n_deliveries))
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder that a feed is delivered to, and that a job follows."""
@@ -68,12 +94,13 @@ class Inbox:
     folder: str
     schema: str
 
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.folder)
+    def deliver(self, rows: DataFrame, delivery_no: int) -> None:
+        """Make all the rows appear at once. Delivering under the same number again changes nothing."""
+        filesystem.publish_once(rows, self.folder, f"delivery-{delivery_no}")
 
     def stream(self) -> DataFrame:
         return stream_table(self.spark, self.folder, self.schema)
 
     def contents(self) -> DataFrame:
         """All that has been delivered by now."""
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+        return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)

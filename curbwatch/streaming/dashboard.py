@@ -5,16 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import FIRST_MS
 from curbwatch.functions.readings import is_ahead, is_usable
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.fleet import with_policy_ids
 from curbwatch.operators.matching import match_policies
 from curbwatch.plans.lineage import materialize
+from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.schemas import EVENT_ORDER, VEHICLE
 from curbwatch.settings import DEFAULT_TIMING, MINUTE_MS, Timing
-from curbwatch.streaming.event_time import DAWN_MS, advanced_clock, set_aside_reason, with_event_time
-from curbwatch.streaming.job import Memory, Outcome, StreamJob
+from curbwatch.streaming.event_time import advanced_clock, recall_vehicles, set_aside_reason, since, with_event_time
+from curbwatch.streaming.job import Carried, Memory, Outcome, StreamJob, together
 
 
 @dataclass(kw_only=True)
@@ -22,8 +24,8 @@ class PolicyCountStream(StreamJob):
     """Publishes to ``counts`` each policy's matches, vehicles and speeding per window, once the window is complete.
 
     Spark's watermarked aggregation counts per vehicle, which spreads a busy policy over all tasks. A window's vehicles
-    leave it in the same batch, and are added up there. Events that are not on time go to ``set_aside``. One that a
-    source delivers only after its window was published shows in the query's ``numRowsDroppedByWatermark``.
+    leave it in the same batch, and are added up there. Events that are not on time go to ``set_aside``, as do those
+    that a source delivers only after their window was published.
     """
 
     catalogue: Catalogue
@@ -32,19 +34,36 @@ class PolicyCountStream(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         judged = source.withColumn("reason", set_aside_reason(self.timing))
-        # One admitted clock can be a tolerance fast and the next a tolerance slow.
-        admitted = with_event_time(judged.where("reason IS NULL"), 2 * self.timing.tolerance_ms)
+        admitted = with_event_time(judged.where("reason IS NULL"), self._delay_ms)
         tallies = (
             match_policies(admitted, self.catalogue)
             .groupBy(F.window("event_time", f"{self.window_ms} milliseconds"), "policy_id", "vehicle_id")
             .agg(F.expr("count(*) AS count"), F.expr("sum(int(is_violating)) AS sum"))
         )
-        set_aside = judged.where("reason IS NOT NULL").selectExpr("struct(*) AS set_aside")
-        return tallies.unionByName(set_aside, allowMissingColumns=True)
+        return tallies.unionByName(judged.selectExpr("struct(*) AS event"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, memory: Memory) -> Outcome:
-        set_aside = batch.where("set_aside IS NOT NULL").select("set_aside.*")
-        return Outcome({"counts": _add_up(batch.where("set_aside IS NULL")), "set_aside": set_aside})
+        """Spark drops rows of published windows unseen, so its watermark is followed here to tell which those are.
+
+        A batch publishes up to the greatest time of the batches before it, less the delay.
+        """
+        events = batch.where("event IS NOT NULL").select("event.*")
+        peak_ms, published_ms = (memory.values.get(name, FIRST_MS) for name in ("peak_ms", "published_ms"))
+        # Spark's watermark starts at the epoch.
+        first_open_ms = max(published_ms, 0) // self.window_ms * self.window_ms
+        judged = events.withColumn("reason", F.expr(f"nvl(reason, if(ts_ms < {first_open_ms}, 'overtaken', null))"))
+        return Outcome(
+            outputs={"counts": _add_up(batch.where("event IS NULL")), "set_aside": judged.where("reason IS NOT NULL")},
+            values={
+                "peak_ms": advanced_clock(events.where("reason IS NULL"), "ts_ms", peak_ms),
+                "published_ms": max(published_ms, peak_ms - self._delay_ms),
+            },
+        )
+
+    @property
+    def _delay_ms(self) -> int:
+        """One admitted clock can be a tolerance fast and the next a tolerance slow."""
+        return 2 * self.timing.tolerance_ms
 
     def flush(self, memory: Memory) -> dict[str, DataFrame]:
         open_windows = self.spark.read.format("statestore").load(self.checkpoint)
@@ -69,12 +88,17 @@ class VehicleStateStream(StreamJob):
     timing: Timing = DEFAULT_TIMING
 
     def process(self, batch: DataFrame, memory: Memory) -> Outcome:
-        clock_ms = advanced_clock(batch, "received_at_ms", memory.values.get("clock_ms", DAWN_MS))
-        arrivals = batch.where(is_usable() & ~is_ahead(self.timing))
-        live = memory.plus("vehicles", arrivals).where(f"ts_ms >= {clock_ms - self.timing.timeout_ms}")
-        vehicles = with_policy_ids(materialize(last_per_key(live, VEHICLE, EVENT_ORDER)), self.catalogue)
+        clock_ms = advanced_clock(batch, "received_at_ms", memory.values.get("clock_ms", FIRST_MS))
+        is_live = since("ts_ms", clock_ms, self.timing.timeout_ms)
+        arrivals = batch.where(is_usable() & ~is_ahead(self.timing)).where(is_live)
+        latest = Lookup.of(last_per_key(arrivals, VEHICLE, EVENT_ORDER))
+        stored = recall_vehicles(memory, latest, "vehicles", VEHICLE, is_live)
+        changed = materialize(last_per_key(together(latest.rows, stored), VEHICLE, EVENT_ORDER))
+        vehicles = Carried(with_policy_ids(changed, self.catalogue), VEHICLE, is_live)
         return Outcome(tables={"vehicles": vehicles}, values={"clock_ms": clock_ms})
 
     def vehicles(self) -> DataFrame | None:
         """The table as of the last completed batch, if any. It stays readable until the batch after next starts."""
-        return self.memory().recall("vehicles")
+        memory = self.memory()
+        is_live = since("ts_ms", memory.values.get("clock_ms", FIRST_MS), self.timing.timeout_ms)
+        return memory.recall("vehicles", VEHICLE, lambda rows: rows.where(is_live))

@@ -1,29 +1,33 @@
 """Event time for continuous jobs: which events are admitted, and when their order is certain."""
 
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import FIRST_MS, LAST_MS
 from curbwatch.functions.readings import is_ahead, is_late, is_usable
 from curbwatch.operators.matching import vehicle_histories
 from curbwatch.operators.policies import ignored_policies
 from curbwatch.operators.versions import PolicyTimeline
+from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.plans.slices import Sliced
 from curbwatch.schemas import EVENT_ORDER, VEHICLE
 from curbwatch.settings import DEFAULT_TIMING, Timing
-from curbwatch.streaming.job import Memory, Outcome, StreamJob
-
-# Before and after every event, with room to add any duration.
-DAWN_MS, DUSK_MS = -(2**62), 2**62
+from curbwatch.streaming.job import Carried, Memory, Outcome, StreamJob, together
 
 # Reads the policy feed as it stands, such as ``Inbox.contents``.
 PolicyFeed = Callable[[], DataFrame]
 
 
+def since(moment: str, clock_ms: int, duration_ms: int = 0) -> str:
+    """SQL for whether a moment is at most a duration before the clock."""
+    return f"{moment} >= {max(clock_ms - duration_ms, FIRST_MS)}"
+
+
 def set_aside_reason(timing: Timing) -> Column:
     """Why a continuous job doesn't judge an event, or null if it does. Only the row itself is looked at."""
     return F.when(~is_usable(), "incomplete").when(is_late(timing), "late").when(is_ahead(timing), "ahead")
@@ -40,35 +44,64 @@ def with_event_time(events: DataFrame, delay_ms: int = 0) -> DataFrame:
     return timed.withWatermark("event_time", f"{delay_ms} milliseconds")
 
 
-def read_policy_feed(feed: PolicyFeed, memory: Memory) -> tuple[PolicyTimeline, Outcome]:
-    """The policy timeline for one batch, and an outcome that reports each invalid version once.
+class LivePolicies:
+    """A policy feed as a running job sees it. The timeline is built again only when the feed has changed.
 
-    The feed is read anew for each batch, so updates need no restart, and a silent feed holds nothing back. A version
+    The feed is looked at for each batch, so updates need no restart, and a silent feed holds nothing back. A version
     must be in the feed by the time that events received a tolerance after it are.
     """
-    versions = feed()
-    ignored = ignored_policies(versions, "version_no")
-    reported = memory.recall("reported_versions")
-    new = ignored if reported is None else ignored.join(reported, "version_no", "left_anti")
-    return PolicyTimeline.of(versions), Outcome({"ignored_policies": new}, {"reported_versions": ignored})
+
+    versions: DataFrame
+    timeline: PolicyTimeline
+
+    def __init__(self, feed: PolicyFeed) -> None:
+        self._feed, self._digest = feed, None
+
+    def refresh(self, memory: Memory) -> Outcome:
+        """Catch up with the feed. The outcome reports each invalid version once."""
+        versions = self._feed()
+        if (digest := versions.selectExpr("count(*)", "sum(hash(*))").first()) != self._digest:
+            self.versions, self.timeline, self._digest = versions, PolicyTimeline.of(versions), digest
+        new = ignored_policies(self.versions, "version_no")
+        if list(digest) == memory.values.get("policy_digest"):
+            new = new.where("false")
+        elif reported := memory.versions("reported_versions"):
+            new = new.join(reported, "version_no", "left_anti")
+        tables = {"reported_versions": Carried(new, ["version_no"])}
+        return Outcome({"ignored_policies": new}, tables, {"policy_digest": list(digest)})
 
 
 @dataclass(frozen=True)
-class Step:
-    """The stretch of event time ``[from_ms, until_ms)`` that a batch settles: no more events can arrive for it.
+class Stretch:
+    """The event time ``[from_ms, until_ms)`` that a batch settles: no more events can arrive for it.
 
-    Attributes:
-        events: The admitted events of the stretch, and each live vehicle's last event before it.
-        now_ms: The moment up to which silences count.
+    ``now_ms`` is the moment up to which silences count.
     """
 
-    events: DataFrame
     from_ms: int
     until_ms: int
     now_ms: int
 
     def covers(self, moment: str) -> Column:
-        return F.expr(f"{moment} >= {self.from_ms} AND {moment} < {self.until_ms}")
+        ends = f"{moment} < {self.until_ms}" if self.until_ms <= LAST_MS else "true"
+        return F.expr(f"{moment} >= {self.from_ms} AND {ends}")
+
+
+@dataclass(frozen=True)
+class Step(Stretch):
+    """A stretch with the work that it brings.
+
+    Attributes:
+        vehicles: Those that have an event in the stretch, or something due. No other's state is shuffled or written.
+        events: The admitted events of the stretch, and each of those vehicles' last event before it, if it is live.
+    """
+
+    vehicles: Lookup
+    events: DataFrame
+
+    def recall(self, memory: Memory, name: str, key: Sequence[str], alive: str) -> DataFrame | None:
+        """The living rows of this step's vehicles in a carried table."""
+        return recall_vehicles(memory, self.vehicles, name, key, alive)
 
     def histories(self) -> Sliced:
         """The vehicles' histories, with ``is_fresh`` true on the events of the stretch.
@@ -79,6 +112,13 @@ class Step:
         return vehicle_histories(self.events.withColumn("is_fresh", self.covers("ts_ms")))
 
 
+def recall_vehicles(memory: Memory, vehicles: Lookup, name: str, key: Sequence[str], alive: str) -> DataFrame | None:
+    def narrow(rows: DataFrame) -> DataFrame:
+        return vehicles.join_to(rows.where(alive), *VEHICLE, how="left_semi", hot_keys=False)
+
+    return memory.recall(name, key, narrow)
+
+
 @dataclass(kw_only=True)
 class EventTimeJob(StreamJob):
     """A job that sees events in event-time order, although they arrive in order of ``received_at_ms``.
@@ -94,22 +134,54 @@ class EventTimeJob(StreamJob):
     def settle(self, step: Step, memory: Memory) -> Outcome:
         """The results that become final during a step."""
 
+    def due(self, stretch: Stretch, memory: Memory) -> DataFrame | None:
+        """Carried rows whose vehicles may have a result during the stretch even without an event."""
+        return None
+
+    def begin(self, memory: Memory) -> Outcome:
+        """Anything to do before each step."""
+        return Outcome()
+
     def process(self, batch: DataFrame, memory: Memory) -> Outcome:
-        clock_ms = advanced_clock(batch, "received_at_ms", memory.values.get("clock_ms", DAWN_MS))
-        from_ms = memory.values.get("settled_ms", DAWN_MS)
+        clock_ms = advanced_clock(batch, "received_at_ms", memory.values.get("clock_ms", FIRST_MS))
+        from_ms = memory.values.get("settled_ms", FIRST_MS)
         until_ms = max(from_ms, clock_ms - self.timing.tolerance_ms)
+        stretch = Stretch(from_ms, until_ms, until_ms)
 
         judged = batch.withColumn("reason", set_aside_reason(self.timing).when(F.col("ts_ms") < from_ms, "overtaken"))
-        events = memory.plus("held_events", judged.where("reason IS NULL").drop("reason"))
-        settled = events.where(f"ts_ms < {until_ms}")
-        live = last_per_key(settled.where(f"ts_ms >= {until_ms - self.timing.timeout_ms}"), VEHICLE, EVENT_ORDER)
-
-        outcome = self.settle(Step(settled, from_ms, until_ms, until_ms), memory)
-        outcome.outputs["set_aside"] = judged.where("reason IS NOT NULL")
-        outcome.tables["held_events"] = live.unionByName(events.where(f"ts_ms >= {until_ms}"))
-        outcome.values |= {"clock_ms": clock_ms, "settled_ms": until_ms}
-        return outcome
+        admitted = judged.where("reason IS NULL").drop("reason")
+        fresh = together(admitted, memory.versions("held_events")).where(stretch.covers("ts_ms"))
+        is_held, is_live = since("ts_ms", until_ms), since("ts_ms", until_ms, self.timing.timeout_ms)
+        return self._step(stretch, fresh, memory) | Outcome(
+            outputs={"set_aside": judged.where("reason IS NOT NULL")},
+            tables={
+                "held_events": Carried(admitted.where(is_held), ["arrival_no"], is_held),
+                "last_events": Carried(last_per_key(fresh.where(is_live), VEHICLE, EVENT_ORDER), VEHICLE, is_live),
+            },
+            values={"clock_ms": clock_ms, "settled_ms": until_ms},
+        )
 
     def flush(self, memory: Memory) -> dict[str, DataFrame]:
-        step = Step(memory.recall("held_events"), memory.values["settled_ms"], DUSK_MS, memory.values["clock_ms"])
-        return self.settle(step, memory).outputs
+        stretch = Stretch(memory.values["settled_ms"], LAST_MS + 1, memory.values["clock_ms"])
+        held = memory.versions("held_events").where(stretch.covers("ts_ms")).drop("written_in")
+        return self._step(stretch, held, memory).outputs
+
+    def _step(self, stretch: Stretch, fresh: DataFrame, memory: Memory) -> Outcome:
+        begun = self.begin(memory)
+        vehicles = Lookup.of(together(fresh.select(*VEHICLE), self.due(stretch, memory)).distinct())
+        was_live = since("ts_ms", stretch.from_ms, self.timing.timeout_ms)
+        events = together(fresh, recall_vehicles(memory, vehicles, "last_events", VEHICLE, was_live))
+        return begun | self.settle(Step(**vars(stretch), vehicles=vehicles, events=events), memory)
+
+
+@dataclass(kw_only=True)
+class LivePolicyJob(EventTimeJob):
+    """An event-time job under policies that change while it runs."""
+
+    policy_feed: PolicyFeed
+
+    def __post_init__(self) -> None:
+        self.policies = LivePolicies(self.policy_feed)
+
+    def begin(self, memory: Memory) -> Outcome:
+        return self.policies.refresh(memory)

@@ -1,41 +1,58 @@
 """The frame of every continuous job: a ``foreachBatch`` query with several exactly-once outputs and carried tables.
 
-Keyed state would send all of a chatty vehicle's events through one Python task. Here each micro-batch runs the batch
-operators, which split such vehicles, and hands the next batch a few small tables, such as each vehicle's last event.
+Spark's state store takes only order-free aggregates or a Python function per key. A vehicle's previous event and open
+panes are not the former, and the latter would send all of a chatty vehicle's events through one task. So here each
+micro-batch runs the batch operators, which split such vehicles, and leaves the rows that it changed to later batches.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbwatch.plans.concurrency import run_together
+from curbwatch.plans.ranking import last_per_key
 from curbwatch.schemas import POLICY_TYPES
 from curbwatch.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
+# This many parts of a carried table are merged into one of the next level.
+_FAN_IN = 8
+# The batch number under which ``finish`` writes.
+_END = -1
+
+
+class Carried(NamedTuple):
+    """A batch's new or changed ``rows`` of a table, by ``key``. Rows that are no longer ``alive`` may be forgotten."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    alive: str = "true"
+
 
 @dataclass
 class Outcome:
     """What one batch produced.
 
     Attributes:
-        outputs: Rows to append to the named outputs. A name may go on with ``/column=value`` to route them.
-        tables: Tables that the next batch can recall.
+        outputs: Rows to append to the named outputs. A name may go on with ``/column=value`` to route them. Rows that
+            are just a ``json_text`` are written as lines of text.
+        tables: Changes to the tables that later batches can recall.
         values: JSON values that the next batch can recall.
     """
 
     outputs: dict[str, DataFrame] = field(default_factory=dict)
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    tables: dict[str, Carried] = field(default_factory=dict)
     values: dict[str, Any] = field(default_factory=dict)
 
     def __or__(self, other: Outcome) -> Outcome:
@@ -57,24 +74,46 @@ class Memory:
     values: Mapping[str, Any] = field(default_factory=dict)
     schemas: Mapping[str, dict] = field(default_factory=dict)
 
-    def recall(self, name: str) -> DataFrame | None:
+    def versions(self, name: str) -> DataFrame | None:
+        """A carried table's rows, among them replaced and dead ones, each with the batch that it was ``written_in``."""
         if name not in self.schemas:
             return None
-        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(f"{self.folder}/{name}")
+        parts = (f"{self.folder}/{name}/{part}" for part in _parts(self.batch_id + 1))
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*parts)
+
+    def recall(self, name: str, key: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The latest row of each key among those that ``narrow`` lets through. Only those are shuffled."""
+        versions = self.versions(name)
+        return versions and last_per_key(narrow(versions), key, ["written_in"]).drop("written_in")
+
+    def next_part(self, name: str, changes: Carried) -> tuple[str, DataFrame]:
+        """Where the next batch writes its changes, and those together with any parts that they absorb."""
+        before, after = _parts(self.batch_id + 1), _parts(self.batch_id + 2)
+        rows = changes.rows.withColumn("written_in", F.lit(self.batch_id + 1))
+        if absorbed := [f"{self.folder}/{name}/{part}" for part in before if part not in after]:
+            rows = rows.union(self.spark.read.schema(rows.schema).parquet(*absorbed))
+            rows = last_per_key(rows.where(changes.alive), changes.key, ["written_in"])
+        return f"{self.folder}/{name}/{after[-1]}", rows
 
-    def plus(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the recalled table, if there is one yet."""
-        recalled = self.recall(name)
-        return rows if recalled is None else rows.unionByName(recalled.selectExpr(*rows.columns))
+
+def _parts(n_batches: int, level: int = 0) -> list[str]:
+    """The folders of a carried table after so many batches, oldest first: a level for each digit of that number."""
+    higher, digit = divmod(n_batches, _FAN_IN)
+    return [*(_parts(higher, level + 1) if higher else []), *(f"{level}-{place}" for place in range(digit))]
+
+
+def together(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``rows`` and, if there are any yet, the same columns of earlier ones."""
+    return rows if earlier is None else rows.unionByName(earlier.selectExpr(*rows.columns))
 
 
 @dataclass
 class StreamJob(ABC):
     """A continuous job that keeps its outputs, its carried tables and Spark's checkpoint under one shared folder.
 
-    Batch *n* writes only to its own output folders and to state folder *n* mod 2, and reads only the other state
-    folder. It counts once its note is written. So a batch that fails anywhere is run again from the same state and
-    replaces its own remains, and the state never takes more room than two copies.
+    A batch's part of each output appears whole and only once, so other jobs can follow it. Its changes to the carried
+    tables go to folders that the state before it doesn't use, and count once its note is written. So a batch that
+    fails anywhere is run again from the same state. Those folders are reused, so the state's size stays bounded.
     """
 
     spark: SparkSession
@@ -117,7 +156,7 @@ class StreamJob(ABC):
             # Spark commits its own operators' state only when a batch is read in full, also on a replay.
             n_rows = batch.count()
             if batch_id > memory.batch_id:
-                self._commit(self.process(batch, memory), batch_id)
+                self._commit(self.process(batch, memory), memory)
                 logger.info("Completed batch %d of %d rows in %s", batch_id, n_rows, self.folder)
         finally:
             batch.unpersist()
@@ -129,7 +168,8 @@ class StreamJob(ABC):
         """
         memory = self.memory()
         if memory.batch_id >= 0:
-            self._write(self._output_paths(self.flush(memory), memory.batch_id + 1))
+            owed = self.flush(memory)
+            run_together(self.spark, *(partial(self._write_end, name, rows) for name, rows in owed.items()))
 
     def read(self, name: str) -> DataFrame:
         """Everything that has been written to an output."""
@@ -137,31 +177,40 @@ class StreamJob(ABC):
         if name not in schemas:
             raise LookupError(f"no batch in {self.folder} has written {name}")
         schema = StructType.fromJson(schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").selectExpr(*schema.names)
+        return self.spark.read.load(f"{self.folder}/{name}", _format(schema), schema).selectExpr(*schema.names)
 
     @property
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
     def memory(self) -> Memory:
-        folders = map(self._state_folder, (0, 1))
-        notes = {folder: filesystem.read_note(self.spark, f"{folder}/note.json") or {} for folder in folders}
-        return max((Memory(self.spark, folder, **note) for folder, note in notes.items()), key=lambda m: m.batch_id)
+        notes = (filesystem.read_note(self.spark, self._note_path(parity)) or {} for parity in (0, 1))
+        return max((Memory(self.spark, f"{self.folder}/state", **note) for note in notes), key=lambda m: m.batch_id)
+
+    def _note_path(self, batch_id: int) -> str:
+        return f"{self.folder}/state/note-{batch_id % 2}.json"
+
+    def _commit(self, outcome: Outcome, memory: Memory) -> None:
+        batch_id = memory.batch_id + 1
+        parts = {name: memory.next_part(name, changes) for name, changes in outcome.tables.items()}
+        run_together(
+            self.spark,
+            *(partial(self._publish, name, rows, batch_id) for name, rows in outcome.outputs.items()),
+            *(partial(rows.write.parquet, path, "overwrite") for path, rows in parts.values()),
+        )
+        written = outcome.outputs | {name: rows for name, (_, rows) in parts.items()}
+        schemas = {name.partition("/")[0]: rows.schema.jsonValue() for name, rows in written.items()}
+        note = {"batch_id": batch_id, "values": outcome.values, "schemas": {**memory.schemas, **schemas}}
+        filesystem.write_note(self.spark, self._note_path(batch_id), note)
 
-    def _state_folder(self, batch_id: int) -> str:
-        return f"{self.folder}/state/{batch_id % 2}"
+    def _publish(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        if filesystem.exists(self.spark, f"{self.folder}/{name}/batch={_END}"):
+            self._write_end(name, rows.where("false"))
+        filesystem.publish_once(rows, f"{self.folder}/{name}", f"batch={batch_id}", _format(rows.schema))
 
-    def _output_paths(self, outputs: Mapping[str, DataFrame], batch_id: int) -> dict[str, DataFrame]:
-        return {f"{self.folder}/{name}/batch={batch_id}": rows for name, rows in outputs.items()}
+    def _write_end(self, name: str, rows: DataFrame) -> None:
+        rows.write.save(f"{self.folder}/{name}/batch={_END}", _format(rows.schema), "overwrite")
 
-    def _commit(self, outcome: Outcome, batch_id: int) -> None:
-        state = self._state_folder(batch_id)
-        tables = {f"{state}/{name}": rows for name, rows in outcome.tables.items()}
-        self._write(self._output_paths(outcome.outputs, batch_id) | tables)
-        written = outcome.outputs | outcome.tables
-        schemas = {name.partition("/")[0]: rows.schema.jsonValue() for name, rows in written.items()}
-        note = {"batch_id": batch_id, "values": outcome.values, "schemas": schemas}
-        filesystem.write_note(self.spark, f"{state}/note.json", note)
 
-    def _write(self, tables: Mapping[str, DataFrame]) -> None:
-        run_together(self.spark, *(partial(rows.write.parquet, path, "overwrite") for path, rows in tables.items()))
+def _format(schema: StructType) -> str:
+    return "text" if schema.names == ["json_text"] else "parquet"

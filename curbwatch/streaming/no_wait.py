@@ -5,16 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import FIRST_MS, after
 from curbwatch.functions.readings import is_ahead, is_usable
 from curbwatch.operators.arrival import panes_on_arrival, updates_on_arrival, with_event_clock
-from curbwatch.operators.sessions import POLICY
 from curbwatch.operators.violations import WINDOW_COLUMNS, Mode
+from curbwatch.plans.concurrency import run_together
 from curbwatch.plans.lineage import materialize
+from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.schemas import VEHICLE
 from curbwatch.settings import DEFAULT_TIMING, Timing
-from curbwatch.streaming.event_time import DAWN_MS, PolicyFeed, advanced_clock, read_policy_feed
-from curbwatch.streaming.job import Memory, Outcome, StreamJob, by_policy_type
+from curbwatch.streaming.event_time import LivePolicies, PolicyFeed, advanced_clock, recall_vehicles, since
+from curbwatch.streaming.job import Carried, Memory, Outcome, StreamJob, by_policy_type, together
+from curbwatch.streaming.violations import SESSION
+
+_READING = ("arrival_no", "vehicle_id", "zones", "speed", "ts_ms", "received_at_ms")
 
 
 @dataclass(kw_only=True)
@@ -29,40 +34,58 @@ class NoWaitViolationStream(StreamJob):
     policy_feed: PolicyFeed
     timing: Timing = DEFAULT_TIMING
 
+    def __post_init__(self) -> None:
+        self.policies = LivePolicies(self.policy_feed)
+
     def process(self, batch: DataFrame, memory: Memory) -> Outcome:
         judged = batch.withColumn("reason", F.when(~is_usable(), "incomplete").when(is_ahead(self.timing), "ahead"))
-        admitted = judged.where("reason IS NULL").drop("reason")
-        earlier_ms = memory.values.get("clock_ms", DAWN_MS)
+        admitted = judged.where("reason IS NULL").select(*_READING)
+        earlier_ms = memory.values.get("clock_ms", FIRST_MS)
         clock_ms = advanced_clock(admitted, "ts_ms", earlier_ms)
-        timeline, report = read_policy_feed(self.policy_feed, memory)
+        was_open, is_open = self._is_open(earlier_ms), self._is_open(clock_ms)
 
-        clocked = with_event_clock(admitted, self.timing).withColumns(
-            {"clock_ms": F.expr(f"greatest(clock_ms, {earlier_ms})"), "is_new": F.lit(True)}
+        tails = memory.versions("tails")
+        expiring = tails and tails.where(f"NOT closed AND {was_open} AND NOT {is_open}")
+        report, vehicles, clocked = run_together(
+            self.spark,
+            lambda: self.policies.refresh(memory),
+            lambda: Lookup.of(together(admitted.select(*VEHICLE), expiring).distinct()),
+            lambda: with_event_clock(admitted, self.timing),
         )
-        events = materialize(memory.plus("last_events", clocked))
-        updates = updates_on_arrival(events, timeline, self.timing).where("is_new")
-        tails = memory.recall("tails")
-        panes = materialize(panes_on_arrival(updates, tails, self.timing))
-
-        is_open = F.expr(f"reach_ms + {self.timing.gap_ms} > {clock_ms}")
-        final = panes.where(F.when(F.col("closed"), F.col("has_news")).otherwise(~is_open))
-        last_events = last_per_key(events, VEHICLE, ["arrival_no"]).withColumn("is_new", F.lit(False))
+        clocked = clocked.withColumns({"clock_ms": F.expr(f"greatest(clock_ms, {earlier_ms})"), "is_new": F.lit(True)})
+        last_seen = recall_vehicles(memory, vehicles, "last_events", VEHICLE, self._is_live(earlier_ms))
+        events = materialize(together(clocked, last_seen))
+        updates = updates_on_arrival(events, self.policies.timeline, self.timing).where("is_new")
+        open_panes = recall_vehicles(memory, vehicles, "tails", SESSION, was_open)
+        panes = materialize(panes_on_arrival(updates, open_panes, self.timing))
+
+        final = panes.where(f"if(closed, has_news, NOT {is_open})")
+        last_events = last_per_key(events.where("is_new"), VEHICLE, ["arrival_no"]).withColumn("is_new", F.lit(False))
+        new_tails = last_per_key(panes.where(f"has_news AND {is_open}"), SESSION, ["first_arrival_no"])
         return report | Outcome(
             outputs={"set_aside": judged.where("reason IS NOT NULL"), **self._fire(final)},
             tables={
-                "last_events": last_events.where(f"ts_ms + {self.timing.timeout_ms} >= {clock_ms}"),
-                "tails": last_per_key(panes.where(is_open), [*VEHICLE, *POLICY], ["first_arrival_no"]),
+                "last_events": Carried(last_events, VEHICLE, self._is_live(clock_ms)),
+                "tails": Carried(new_tails, SESSION, is_open),
             },
             values={"clock_ms": clock_ms},
         )
 
     def flush(self, memory: Memory) -> dict[str, DataFrame]:
-        return self._fire(memory.recall("tails").where("NOT closed"))
+        is_open = self._is_open(memory.values["clock_ms"])
+        return self._fire(memory.recall("tails", SESSION, lambda tails: tails.where(is_open)).where("NOT closed"))
+
+    def _is_open(self, clock_ms: int) -> str:
+        return since("reach_ms", clock_ms, self.timing.gap_ms - 1)
+
+    def _is_live(self, clock_ms: int) -> str:
+        """An overtaken event is kept as long as the one that it replaced would be, lest that one come back."""
+        return since("greatest(ts_ms, clock_ms)", clock_ms, self.timing.timeout_ms)
 
     def _fire(self, panes: DataFrame) -> dict[str, DataFrame]:
         windows = (
             panes.where(Mode.LITERAL.reports())
-            .withColumn("end_ms", F.expr(f"reach_ms + {self.timing.gap_ms}"))
+            .withColumn("end_ms", F.expr(after("reach_ms", self.timing.gap_ms)))
             .select(*WINDOW_COLUMNS, "version_no", Mode.INTENDED.reports().alias("confirmed"))
         )
         return by_policy_type("violations", windows)

@@ -2,9 +2,16 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from curbwatch.functions.clock import after
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.notices import NOTICE_COLUMNS, match_notices, vehicle_timeouts
-from curbwatch.streaming.event_time import EventTimeJob, PolicyFeed, Step, read_policy_feed
+from curbwatch.plans.lineage import materialize
+from curbwatch.plans.lookup import Lookup
+from curbwatch.settings import Timing
+from curbwatch.sources import wire
+from curbwatch.streaming.event_time import EventTimeJob, LivePolicyJob, Step, Stretch
 from curbwatch.streaming.job import Memory, Outcome
 
 
@@ -14,18 +21,45 @@ class TimeoutStream(EventTimeJob):
 
     catalogue: Catalogue
 
+    def due(self, stretch: Stretch, memory: Memory) -> DataFrame | None:
+        return _timing_out(stretch, memory, self.timing)
+
     def settle(self, step: Step, memory: Memory) -> Outcome:
         notices = vehicle_timeouts(step.events, self.catalogue, step.now_ms, self.timing)
         return Outcome({"notices": notices.select(*NOTICE_COLUMNS)})
 
 
 @dataclass(kw_only=True)
-class MatchNoticeStream(EventTimeJob):
+class MatchNoticeStream(LivePolicyJob):
     """Publishes to ``notices`` both catches and releases, under policies that change while it runs."""
 
-    policy_feed: PolicyFeed
+    def due(self, stretch: Stretch, memory: Memory) -> DataFrame | None:
+        """A new version can catch any live vehicle."""
+        if self.policies.timeline.versions.rows.where(stretch.covers("valid_from_ms")).isEmpty():
+            return _timing_out(stretch, memory, self.timing)
+        return memory.versions("last_events")
+
+    def settle(self, step: Step, memory: Memory) -> Outcome:
+        notices = match_notices(step.events, self.policies.timeline, step.now_ms, self.timing)
+        return Outcome({"notices": notices.where(step.covers("notice_ts_ms"))})
+
+
+@dataclass(kw_only=True)
+class JsonNoticeStream(MatchNoticeStream):
+    """Publishes each catch and release to ``notices_json``, as a JSON line with the whole event and policy version.
+
+    ``notices`` has the same notices with their ``json_text``.
+    """
 
     def settle(self, step: Step, memory: Memory) -> Outcome:
-        timeline, report = read_policy_feed(self.policy_feed, memory)
-        notices = match_notices(step.events, timeline, step.now_ms, self.timing)
-        return report | Outcome({"notices": notices.where(step.covers("notice_ts_ms"))})
+        notices = super().settle(step, memory).outputs["notices"]
+        readings = step.events.select("arrival_no", "vehicle_type", "zones", "speed")
+        versions = Lookup.of(self.policies.versions.dropDuplicates(["version_no"]).drop("policy_id"))
+        whole = versions.join_to(notices.join(readings, "arrival_no"), "version_no")
+        documents = materialize(whole.select(*notices.columns, wire.as_json(wire.notice_document()).alias("json_text")))
+        return Outcome({"notices": documents, "notices_json": documents.select("json_text")})
+
+
+def _timing_out(stretch: Stretch, memory: Memory, timing: Timing) -> DataFrame | None:
+    last_events = memory.versions("last_events")
+    return last_events and last_events.where(stretch.covers(after("ts_ms", timing.timeout_ms)))

@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame
 
 from curbwatch.plans.concurrency import run_together
-from curbwatch.sources.feeds import Inbox, delivery_periods
+from curbwatch.sources import filesystem
+from curbwatch.sources.feeds import Inbox, delivery_cuts, periods_between
 from curbwatch.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, feed: DataFrame, *side_feeds: tuple[DataFrame, Inbox], n_deliveries: int = 3) -> None:
-    """Deliver a stored feed to a new, running job in order of ``received_at_ms``, then end its input.
+    """Deliver a stored feed to a running job in order of ``received_at_ms``, then end its input.
 
-    ``side_feeds`` are other tables, such as the policy feed, each with the inbox that it is delivered to in step.
-    A delivery is written while the batch before it runs. The stream doesn't look for files then, so it never sees
-    half a delivery, on any file system.
+    ``side_feeds`` are other tables, such as the policy feed, each with the inbox that it is delivered to in step. A
+    delivery is written while the batch before it runs. A replay that was stopped goes on where it was.
     """
-    inbox = Inbox(job.spark, f"{job.folder}/inbox", feed.schema.toDDL())
-    periods = delivery_periods(feed, n_deliveries)
+    inbox, plan_path = Inbox(job.spark, f"{job.folder}/inbox", feed.schema.toDDL()), f"{job.folder}/replay.json"
+    if (plan := filesystem.read_note(job.spark, plan_path)) is None:
+        filesystem.write_note(job.spark, plan_path, plan := {"cuts": delivery_cuts(feed, n_deliveries)})
+    periods = periods_between(plan["cuts"])
 
     def deliver(delivery_no: int, *feeds: tuple[DataFrame, Inbox]) -> None:
         if delivery_no < len(periods):
             for rows, destination in feeds:
-                destination.deliver(rows.where(periods[delivery_no]))
+                destination.deliver(rows.where(periods[delivery_no]), delivery_no)
 
     def apply_and_deliver(batch: DataFrame, batch_id: int) -> None:
         deliver(batch_id, *side_feeds)

@@ -6,21 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import after, follows_within
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.matching import UPDATE_COLUMNS, update_feed
 from curbwatch.operators.panes import continue_panes
-from curbwatch.operators.sessions import in_base_units, policy_panes, with_pane_bounds
+from curbwatch.operators.sessions import POLICY, in_base_units, policy_panes, with_pane_bounds
 from curbwatch.operators.versions import update_feed_as_of
-from curbwatch.operators.violations import Mode, turning_points
+from curbwatch.operators.violations import WINDOW_COLUMNS, Mode, turning_points
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.slices import Sliced, Total
 from curbwatch.schemas import TIME
 from curbwatch.settings import Timing
-from curbwatch.streaming.event_time import EventTimeJob, PolicyFeed, Step, read_policy_feed
-from curbwatch.streaming.job import Memory, Outcome, by_policy_type
+from curbwatch.sources import wire
+from curbwatch.streaming.event_time import EventTimeJob, LivePolicyJob, Step, Stretch, since
+from curbwatch.streaming.job import Carried, Memory, Outcome, by_policy_type
 
 _STAY = ("vehicle_id", "policy_id")
+SESSION = ("vehicle_id", *POLICY)
 
 
 @dataclass(kw_only=True)
@@ -47,40 +50,69 @@ class ViolationStream(EventTimeJob):
     mode: str = Mode.INTENDED
     enforce: Collection[str] = ()
 
+    def due(self, stretch: Stretch, memory: Memory) -> DataFrame | None:
+        return _expiring_panes(stretch, memory, self.timing)
+
     def settle(self, step: Step, memory: Memory) -> Outcome:
-        feed = update_feed(step.histories(), self.catalogue, self.timing, self.enforce)
-        if self.mode == Mode.INTENDED:
+        feed, mode = update_feed(step.histories(), self.catalogue, self.timing, self.enforce), Mode(self.mode)
+        if mode is Mode.INTENDED:
             feed = turning_points(feed, self.timing.gap_ms, self.timing)
-        return _close_panes(feed, step, memory, Mode(self.mode), self.timing)
+        closed, outcome = _close_panes(feed, step, memory, mode, self.timing)
+        return outcome | Outcome(self.outputs_of(closed))
+
+    def outputs_of(self, closed: DataFrame) -> dict[str, DataFrame]:
+        return by_policy_type("violations", closed.select(*Mode(self.mode).columns, "closed_by"))
 
 
 @dataclass(kw_only=True)
-class LivePolicyViolationStream(EventTimeJob):
+class JsonViolationStream(ViolationStream):
+    """Publishes each fired window as a JSON line to ``violations_json``, in separate speed and time folders.
+
+    ``violations`` has the same windows with their ``json_text``, and ``confirmed`` true on the real offences.
+    """
+
+    mode: str = Mode.LITERAL
+
+    def outputs_of(self, closed: DataFrame) -> dict[str, DataFrame]:
+        document = wire.as_json(wire.violation_document()).alias("json_text")
+        windows = closed.select(*WINDOW_COLUMNS, Mode.INTENDED.reports().alias("confirmed"), document)
+        lines = {name: rows.select("json_text") for name, rows in by_policy_type("violations_json", windows).items()}
+        return by_policy_type("violations", windows) | lines
+
+
+@dataclass(kw_only=True)
+class LivePolicyViolationStream(LivePolicyJob):
     """Publishes each violation to ``violations``, with its ``version_no``, under policies that change meanwhile."""
 
-    policy_feed: PolicyFeed
     mode: str = Mode.INTENDED
 
+    def due(self, stretch: Stretch, memory: Memory) -> DataFrame | None:
+        return _expiring_panes(stretch, memory, self.timing)
+
     def settle(self, step: Step, memory: Memory) -> Outcome:
-        timeline, report = read_policy_feed(self.policy_feed, memory)
-        feed = update_feed_as_of(step.histories(), timeline, self.timing)
-        return report | _close_panes(feed, step, memory, Mode(self.mode), self.timing, "version_no")
+        feed, mode = update_feed_as_of(step.histories(), self.policies.timeline, self.timing), Mode(self.mode)
+        closed, outcome = _close_panes(feed, step, memory, mode, self.timing, "version_no")
+        return outcome | Outcome(by_policy_type("violations", closed.select(*mode.columns, "version_no", "closed_by")))
+
+
+def _expiring_panes(stretch: Stretch, memory: Memory, timing: Timing) -> DataFrame | None:
+    tails = memory.versions("tails")
+    return tails and tails.where(~F.col("closed") & stretch.covers(after("last_ts_ms", timing.gap_ms)))
 
 
-def _close_panes(feed: Sliced, step: Step, memory: Memory, mode: Mode, timing: Timing, *opening: str) -> Outcome:
-    """A pane is final at its closing update, or else at its ``end_ms``.
+def _close_panes(
+    feed: Sliced, step: Step, memory: Memory, mode: Mode, timing: Timing, *opening: str
+) -> tuple[DataFrame, Outcome]:
+    """The reported panes that become final in the step, at their closing update or else at their ``end_ms``.
 
     The latest pane of a session that can still go on is carried even if it is closed, for the session's start.
     """
-    fresh = feed.holding(feed.rows.where("is_fresh"))
-    panes = continue_panes(fresh, policy_panes(timing, *opening), mode.reports(), memory.recall("tails"))
-    violations = (
-        with_pane_bounds(panes, timing)
-        .where(mode.reports() & step.covers("if(closed, last_ts_ms, end_ms)"))
-        .selectExpr(*mode.columns, *opening, "closed_by")
-    )
-    tails = panes.where(f"is_tail AND last_ts_ms + {timing.gap_ms} >= {step.until_ms}")
-    return Outcome(by_policy_type("violations", violations), {"tails": tails})
+    was_open, is_open = (since("last_ts_ms", clock_ms, timing.gap_ms) for clock_ms in (step.from_ms, step.until_ms))
+    fresh, earlier = feed.holding(feed.rows.where("is_fresh")), step.recall(memory, "tails", SESSION, was_open)
+    panes = continue_panes(fresh, policy_panes(timing, *opening), mode.reports(), earlier)
+    closed = with_pane_bounds(panes, timing).where(mode.reports() & step.covers("if(closed, last_ts_ms, end_ms)"))
+    tails = panes.where(f"is_tail AND last_ts_ms >= {step.from_ms} AND {is_open}")
+    return closed, Outcome(tables={"tails": Carried(tails, SESSION, is_open)})
 
 
 @dataclass(kw_only=True)
@@ -90,29 +122,30 @@ class OverstayAlertStream(EventTimeJob):
     catalogue: Catalogue
 
     def settle(self, step: Step, memory: Memory) -> Outcome:
-        inside = materialize(self._matches_in_stays(step, memory.recall("open_stays")))
+        was_open, is_open = (since("ts_ms", clock_ms, self.timing.gap_ms) for clock_ms in (step.from_ms, step.until_ms))
+        inside = materialize(self._matches_in_stays(step, step.recall(memory, "open_stays", _STAY, was_open)))
         alerts = (
             inside.withColumn("stayed_ms", F.expr("ts_ms - first_ts_ms"))
             .where("stayed_ms >= limit_ms AND (seen_ms IS NULL OR seen_ms - first_ts_ms < limit_ms)")
             .select("policy_id", "arrival_no", "vehicle_id", "first_ts_ms", "ts_ms", "stayed_ms")
         )
         open_stays = (
-            memory.plus("open_stays", inside.select(*_STAY, "first_ts_ms", "ts_ms"))
-            .where(f"ts_ms + {self.timing.gap_ms} >= {step.until_ms}")
+            inside.where(is_open)
             .groupBy(*_STAY)
             .agg(F.expr("max(first_ts_ms) AS first_ts_ms"), F.expr("max(ts_ms) AS ts_ms"))
         )
-        return Outcome({"alerts": alerts}, {"open_stays": open_stays})
+        return Outcome({"alerts": alerts}, {"open_stays": Carried(open_stays, _STAY, is_open)})
 
     def _matches_in_stays(self, step: Step, open_stays: DataFrame | None) -> DataFrame:
         """The step's time matches, each with its stay's ``first_ts_ms`` and ``seen_ms``, the stay's match before."""
         feed = update_feed(step.histories(), self.catalogue.of_type(TIME), self.timing)
+        goes_on = follows_within("ts_ms", "prev_ts_ms", self.timing.gap_ms)
         matches = feed.rows.where("is_fresh AND matched").select(
             *feed.partition,
             *feed.order,
             "policy_id",
             in_base_units("rule_maximum").alias("limit_ms"),
-            F.expr(f"if(prev_matched AND ts_ms - prev_ts_ms <= {self.timing.gap_ms}, prev_ts_ms, null) AS seen_ms"),
+            F.expr(f"if(prev_matched AND {goes_on}, prev_ts_ms, null) AS seen_ms"),
         )
         entry = Total("max", F.expr("if(seen_ms IS NULL, ts_ms, null)"))
         matches = feed.holding(matches).pinned().with_running("policy_id", first_ts_ms=entry).rows

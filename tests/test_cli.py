@@ -2,11 +2,14 @@
 
 import json
 import os
+import shutil
 
 import pytest
 
 from curbwatch import cli, schemas
+from curbwatch.functions.clock import FIRST_MS, LAST_MS
 from curbwatch.settings import MINUTE_MS
+from curbwatch.streaming.intake import Intake
 from tests.support.compare import rows_of
 from tests.support.rows import event, events_table, policies_table, policy, speed_policy, table, versions_table
 
@@ -25,9 +28,9 @@ def run(spark, tmp_path, monkeypatch):
     policies_table(spark, speed_policy(), policy("bad")).write.parquet(f"{tmp_path}/policies.parquet")
     versions_table(spark, (2, speed_policy(maximum=5))).write.parquet(f"{tmp_path}/versions")
 
-    def run_command(line: str, output: str, *columns: str) -> list[tuple]:
-        cli.main(f"{line} --output @/out".replace("@", str(tmp_path)).split())
-        return rows_of(spark.read.parquet(f"{tmp_path}/out/{output}"), *columns)
+    def run_command(line: str, output: str | None = None, *columns: str, folder: str = "out") -> list[tuple] | None:
+        cli.main(f"{line} --output @/{folder}".replace("@", str(tmp_path)).split())
+        return output and rows_of(spark.read.parquet(f"{tmp_path}/{folder}/{output}"), *columns)
 
     return run_command
 
@@ -50,7 +53,7 @@ def test_command(run, line, output, column, expected):
 
 
 def test_a_stream_is_run_to_its_end_and_then_reconciled(run):
-    stream = f"stream-violations --source @/events {LIST} --max-batch-bytes 1000 --until end"
+    stream = f"stream-violations --source @/events {LIST} --until end"
     assert run(stream, "ignored_policies", "policy_id") == [("bad",)]
     reconcile = f"reconcile --events @/events {LIST} --start-from @/out/violations --set-aside @/out/set_aside"
     changes = run(reconcile, "violation_table/rows/write_no=1", "first_arrival_no", "change_type")
@@ -76,13 +79,90 @@ def test_a_stream_follows_folders_of_json_files(run, tmp_path):
         # The file "cut" is broken on purpose.
         for file_name, text in {"sound": json.dumps([document]), "empty": "[]", "cut": "[{"}.items():
             (tmp_path / name / file_name).write_text(text)
-            os.utime(tmp_path / name / file_name, (1, 1))
     line = "stream-no-wait --source @/e --source-format json --policy-feed @/p --policy-format json --until end"
     assert run(line, "violations", "policy_id", "vehicle_id", "confirmed") == [("p", "v", True)]
     for output, position in (("set_aside", "arrival_no"), ("ignored_policies", "version_no")):
         assert [found["path"].rpartition("/")[2] for (found,) in run(line, output, position)] == ["cut"]
 
 
+def test_when_a_json_file_was_modified_matters_only_on_request(spark, run, tmp_path):
+    for name, documents in (("e", [EVENT_DOCUMENT]), ("p", [POLICY_DOCUMENT])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "upload.json").write_text(json.dumps(documents))
+    as_of = "detect-as-of --events @/e --event-format json --policy-feed @/p --policy-format json"
+    assert run(as_of, "violations", "start_ms") == [(5,)]
+    os.utime(tmp_path / "p" / "upload.json", (0, 0))
+    assert run(as_of, "violations", "start_ms") == run(f"{as_of} --by-file-times", "violations", "start_ms") == [(5,)]
+
+    stream = "stream-violations --source @/e --source-format json --policies @/p --policy-format json --until end"
+    assert run(stream, "violations", "start_ms", folder="own") == [(5,)]
+    assert run(f"{stream} --by-file-times", "set_aside", "reason", folder="modified") == [("late",)]
+
+
+def test_uploads_are_replayed_to_json_lines_whatever_their_times(run, tmp_path):
+    (tmp_path / "e").mkdir()
+    (tmp_path / "p.json").write_text(json.dumps([POLICY_DOCUMENT]))
+    for name, times in (("a", [LAST_MS, 7]), ("b", [5, FIRST_MS, None, 9])):
+        (tmp_path / "e" / name).write_text(json.dumps([EVENT_DOCUMENT | {"timestamp": ts_ms} for ts_ms in times]))
+    command = "replay-uploads --events @/e --policies @/p.json --gap 1s"
+    for _ in range(2):
+        assert run(command, "set_aside", "reason") == [("incomplete",)]
+        files = tmp_path.glob("out/violations_json/policy_type=Speed/*/*.txt")
+        documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+        windows = sorted((each["start"], each["end"]) for each in documents)
+        assert windows == [(FIRST_MS, FIRST_MS + 1000), (5, 1009), (LAST_MS, LAST_MS)]
+
+
+def arrive_in_two_steps(rows, tmp_path):
+    """Let a write of three part files that overlap in time appear under ``@/inbox``: one file, then all the rest."""
+    rows.repartition(3).write.parquet(f"{tmp_path}/written")
+    (tmp_path / "inbox").mkdir()
+    first, *others = sorted((tmp_path / "written").glob("part-*"))
+    for files, until in (([first], "caught-up"), ([*others, tmp_path / "written" / "_SUCCESS"], "end")):
+        for file in files:
+            shutil.copy(file, tmp_path / "inbox")
+        yield f"--source @/inbox --until {until}"
+
+
+@pytest.mark.parametrize(
+    ("command", "output", "column", "expected"),
+    [
+        (f"stream-violations {LIST}", "violations", "duration_ms", [119 * MINUTE_MS]),
+        ("stream-no-wait --policy-feed @/versions", "violations", "end_ms", [129 * MINUTE_MS]),
+        (f"stream-counts {LIST}", "counts", "n_matches", [15] * 8),
+    ],
+)
+def test_a_batch_in_the_middle_of_a_write_changes_no_result(spark, run, tmp_path, command, output, column, expected):
+    for source in arrive_in_two_steps(events_table(spark, *(event(minute, 70) for minute in range(120))), tmp_path):
+        run(f"{command} {source}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/{output}"), column) == [(value,) for value in expected]
+    assert spark.read.parquet(f"{tmp_path}/out/set_aside").isEmpty()
+
+
+def test_ingested_part_files_feed_the_next_job_whole(spark, run, tmp_path):
+    times = [minute * MINUTE_MS for minute in range(120)]
+    documents = [EVENT_DOCUMENT | {"id": str(place % 100), "timestamp": ts_ms} for place, ts_ms in enumerate(times)]
+    messages = [{"received_at_ms": each["timestamp"], "json_text": json.dumps(each)} for each in documents]
+    for source in arrive_in_two_steps(table(spark, messages, schemas.MESSAGES), tmp_path):
+        run(f"stream-ingest {source}", folder="clean")
+    updates = run(f"stream-updates --source @/clean/events {LIST} --until end", "updates", "ts_ms")
+    assert updates == [(ts_ms,) for ts_ms in times[:100]]
+
+
+def test_a_running_intake_waits_for_the_rest_of_a_write(spark, tmp_path):
+    intake = Intake(spark, f"{tmp_path}/intake", source=f"{tmp_path}/inbox", schema=schemas.EVENTS)
+    steps = arrive_in_two_steps(events_table(spark, *map(event, range(30))), tmp_path)
+    next(steps)
+    query = intake.start(intake.files(), "0 seconds")
+    try:
+        assert not query.awaitTermination(3) and intake.inbox.contents().isEmpty()
+        next(steps)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert intake.inbox.contents().count() == 30
+
+
 def test_detection_follows_the_ingested_events(spark, run, tmp_path):
     messages = [{"received_at_ms": 9, "json_text": json.dumps(EVENT_DOCUMENT)}] * 2
     table(spark, messages, schemas.MESSAGES).write.parquet(f"{tmp_path}/messages")

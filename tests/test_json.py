@@ -8,10 +8,11 @@ import pytest
 
 from curbwatch import Outputs, detect_violations, match_updates, read_events, read_policies, schemas
 from curbwatch.jobs import exports, uploads
-from curbwatch.queries import files
+from curbwatch.queries import files, streams
 from curbwatch.queries.definitions import definition
 from curbwatch.sources import wire
 from curbwatch.sources.json_files import MalformedFileError, parse_event_files, parse_policy_files, read_files
+from curbwatch.streaming.ingest import parse_messages
 from tests.support import brute_force
 from tests.support.brute_force import EVENT_SHAPE, POLICY_SHAPE, RULE_SHAPE, file_entries, id_set, lower
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -41,6 +42,9 @@ MALFORMED_EVENT_FILES = [
     '[{"id": "a"}] more',
     '[{"id": "a"}]}',
     '[{"id": "a"}][{"id": "b"}]',
+    '[{"id": "a"}],"x":1',
+    '[{"id": "a"}],"parsed":[{"id": "other"}]',
+    '[{"id": "a"}]],"x":[1',
     "[{'id': 'a'}]",
     '[{"id": "a"}, {"id": 7}]',
     '[{"vehicleType": true}]',
@@ -91,6 +95,22 @@ def test_a_folder_is_read_in_name_order_and_its_bad_files_are_reported(spark, tm
         uploads.load_event_files(read_files(spark, str(folder)), outputs, strict=True)
 
 
+def test_files_with_one_name_in_two_subfolders_are_told_apart(spark, tmp_path):
+    for subfolder in ("day=1", "day=2", "extra"):
+        (tmp_path / subfolder).mkdir()
+        (tmp_path / subfolder / "events.json").write_text(json.dumps([{"id": subfolder}]))
+    found = read_files(spark, str(tmp_path))
+    assert rows_of(found, "file_name") == [("day=1/events.json",), ("day=2/events.json",), ("extra/events.json",)]
+    entries = parse_event_files(found).entries
+    assert rows_of(entries, "file_id", "event_id") == [(1, "day=1"), (2, "day=2"), (3, "extra")]
+
+
+def test_a_message_with_a_misplaced_brace_is_malformed(spark):
+    # The message is made up, and broken on purpose.
+    text = '{"id":"a","vehicleId":"v","timestamp":1},"speed":99'
+    assert rows_of(parse_messages(table(spark, [{"json_text": text}], schemas.MESSAGES)), "fault") == [("malformed",)]
+
+
 def test_policies_survive_being_written_and_read_again(spark, tmp_path):
     entries = policies_table(
         spark,
@@ -173,7 +193,8 @@ def test_the_sample_policy_files_read_as_they_do_in_plain_python(spark, data_dir
     assert_same_rows(files.read_policy_files(spark, f"{data_dir}/sf0.01"), expected)
 
 
-def test_the_job_from_files_equals_judging_one_event_at_a_time(spark, data_dir):
+@pytest.mark.parametrize("query", [files.violations_from_files, streams.stream_violations_from_files])
+def test_the_job_from_files_equals_judging_one_event_at_a_time(spark, data_dir, query):
     def as_rule(each):
         return each and rule(id_set(each["zones"]), each["maximum"], each["minimum"], each["units"], each["policyType"])
 
@@ -186,9 +207,10 @@ def test_the_job_from_files_equals_judging_one_event_at_a_time(spark, data_dir):
         | {"ts_ms": each["timestamp"], "arrival_no": place}
         for place, each in uploaded(data_dir, "event_files", EVENT_SHAPE)
     ]
-    found = files.violations_from_files(spark, f"{data_dir}/sf0.01")
-    expected = [
-        (window["policy_id"], *window["first_arrival_no"], *(window[name] for name in found.columns[3:]))
-        for window in brute_force.windows_in_time_order(events, policies)
-    ]
-    assert_same_rows(found, expected)
+    windows = brute_force.windows_in_time_order(events, policies)
+    for window in windows:
+        fields = {"policyId": "policy_id", "vehicleId": "vehicle_id", "start": "start_ms", "end": "end_ms"}
+        window["json_text"] = json.dumps({field: window[name] for field, name in fields.items()}, separators=",:")
+    found = query(spark, f"{data_dir}/sf0.01")
+    names = found.columns[3:]
+    assert_same_rows(found, [(each["policy_id"], *each["first_arrival_no"], *map(each.get, names)) for each in windows])

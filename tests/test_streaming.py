@@ -1,9 +1,11 @@
 """Continuous jobs: that they equal their definitions across restarts and crashes, and when they publish."""
 
 import json
+import math
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbwatch import Catalogue, Mode, Tables, Timing, schemas
 from curbwatch.functions.sets import joined
@@ -15,7 +17,8 @@ from curbwatch.sources.feeds import Inbox, delivery_periods
 from curbwatch.streaming.dashboard import PolicyCountStream, VehicleStateStream
 from curbwatch.streaming.ingest import IngestStream
 from curbwatch.streaming.no_wait import NoWaitViolationStream
-from curbwatch.streaming.notices import MatchNoticeStream, TimeoutStream
+from curbwatch.streaming.notices import JsonNoticeStream, MatchNoticeStream, TimeoutStream
+from curbwatch.streaming.replay import replay
 from curbwatch.streaming.violations import (
     LivePolicyViolationStream,
     MatchUpdateStream,
@@ -24,7 +27,7 @@ from curbwatch.streaming.violations import (
 )
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.support.rows import catalogue_of, event, events_table, speed_policy, table, time_policy
+from tests.support.rows import catalogue_of, event, events_table, speed_policy, table, time_policy, versions_table
 
 DAY = 24 * 60
 
@@ -40,7 +43,7 @@ def run_with_mishaps(spark, tmp_path, monkeypatch):
         inbox = Inbox(spark, f"{tmp_path}/inbox", deliveries[0].schema.toDDL())
         new_job = partial(kind, spark, f"{tmp_path}/job")
         for delivery_no, rows in enumerate(deliveries):
-            inbox.deliver(rows)
+            inbox.deliver(rows, delivery_no)
             on_delivery(delivery_no)
             if delivery_no == 1:
                 with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up crash"):
@@ -61,7 +64,7 @@ def run_with_live_policies(spark, tmp_path, awkward_tables, run_with_mishaps):
         return run_with_mishaps(
             partial(kind, policy_feed=inbox.contents),
             [awkward_tables.events.where(period) for period in periods],
-            lambda delivery_no: inbox.deliver(awkward_tables.policy_versions.where(periods[delivery_no])),
+            lambda number: inbox.deliver(awkward_tables.policy_versions.where(periods[number]), number),
         )
 
     return run
@@ -167,11 +170,75 @@ def test_a_silent_episode_closes_as_time_passes_and_its_vehicle_is_then_forgotte
     feed(job, 1, tick(22.001), event(3, 70))
     assert rows_of(job.read("violations"), "start_ms", "closed_by") == [(0, "compliant"), (0, "gap")]
     assert ("overtaken",) in rows_of(job.read("set_aside"), "reason")
-    assert job.memory().recall("tails").isEmpty()
-    assert job.memory().recall("held_events").count() == 1
 
-    feed(job, 2, tick(2 * DAY + 13))
-    assert job.memory().recall("held_events").isEmpty()
+    for batch_id in range(2, 8):
+        feed(job, batch_id, tick(2 * DAY + 13))
+    assert all(job.memory().versions(name).isEmpty() for name in ("tails", "held_events", "last_events"))
+    assert job.read("violations").count() == 2
+
+
+@pytest.mark.parametrize("kind", [ViolationStream, VehicleStateStream, NoWaitViolationStream])
+def test_a_small_batch_writes_state_only_for_its_own_vehicles(spark, tmp_path, kind):
+    if kind is NoWaitViolationStream:
+        job = kind(spark, str(tmp_path), policy_feed=partial(versions_table, spark, (0, time_policy())))
+    else:
+        job = kind(spark, str(tmp_path), catalogue=catalogue_of(spark, time_policy()), timing=Timing(tolerance_ms=0))
+    fleet = events_table(spark, event(1)).withColumn("arrival_no", F.expr("explode(sequence(1L, 100000L))"))
+    fleet = fleet.withColumns({"vehicle_id": F.expr("string(arrival_no)"), "arrival_no": -F.col("arrival_no")})
+    job.apply(fleet.union(events_table(spark, tick(2))), 0)
+    feed(job, 1, *(event(3 + number / 10, vehicle=str(number)) for number in range(1, 11)))
+
+    memory = job.memory()
+    tables = [memory.versions(folder.name) for folder in (tmp_path / "state").glob("[!nr.]*")]
+    assert max(rows.count() for rows in tables) > 100_000
+    written = {vehicle for rows in tables for (vehicle,) in rows_of(rows.where("written_in = 1"), "vehicle_id")}
+    assert written == {str(number) for number in range(1, 11)}
+
+
+def test_twenty_batches_give_what_one_does(spark, tmp_path, awkward_tables):
+    job = ViolationStream(spark, str(tmp_path), catalogue=Catalogue.of(awkward_tables.policies), mode=Mode.LITERAL)
+    replay(job, awkward_tables.events, n_deliveries=20)
+    assert job.memory().batch_id == 19
+    check(job.read("violations"), awkward_tables, "stream_violations_literal")
+
+
+def test_each_json_notice_carries_its_event_and_its_own_policy_version(awkward_tables, run_with_live_policies):
+    job = run_with_live_policies(JsonNoticeStream)
+    notices = job.read("notices")
+    check(notices, awkward_tables, "stream_match_notices")
+    assert rows_of(job.read("notices_json")) == rows_of(notices, "json_text")
+
+    def spelled(number):
+        return "NaN" if number is not None and math.isnan(number) else number
+
+    events = {row["arrival_no"]: row for row in awkward.events()}
+    versions = {row["version_no"]: row for row in awkward.policy_versions()}
+    for notice in notices.collect():
+        reading, version = events[notice.arrival_no], versions[notice.version_no]
+        document = json.loads(notice.json_text)
+        assert document.pop("vehicleEvent") == {
+            "id": reading["event_id"],
+            "vehicleId": reading["vehicle_id"],
+            "vehicleType": reading["vehicle_type"],
+            "zones": sorted(set(reading["zones"]) - {None}),
+            "speed": spelled(reading["speed"]),
+            "timestamp": reading["ts_ms"],
+        }
+        policy = document.pop("policy")
+        assert policy.keys() == brute_force.POLICY_SHAPE.keys() and document == {"matched": notice.matched}
+        assert (policy["id"], policy["policyType"]) == (version["policy_id"], version["policy_type"])
+        assert [(each["maximum"], set(each["zones"])) for each in policy["rules"]] == [
+            (spelled(each["maximum"]), set(each["zones"] or ()) - {None}) for each in version["rules"]
+        ]
+
+
+def test_an_event_is_either_counted_or_set_aside_even_if_deliveries_are_out_of_order(spark, run_with_mishaps):
+    minutes = [[0, 59], [20, 29, 30, 100], [74, 75]]
+    deliveries = [events_table(spark, *map(event, delivery)) for delivery in minutes]
+    job = run_with_mishaps(partial(PolicyCountStream, catalogue=catalogue_of(spark, speed_policy())), deliveries)
+    assert rows_of(job.read("set_aside"), "ts_ms", "reason") == [(at * MINUTE_MS, "overtaken") for at in (20, 29, 74)]
+    counted = rows_of(job.read("counts"), "window_start_ms", "n_matches")
+    assert counted == [(at * MINUTE_MS, 1) for at in (0, 30, 45, 75, 90)]
 
 
 def test_input_after_the_declared_end_replaces_what_the_end_wrote(spark, tmp_path):
