@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from curbwatch.functions.readings import is_usable
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.matching import match_policies, update_feed, vehicle_histories
+from curbwatch.plans.lineage import materialize
+from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.schemas import EVENT_ORDER, VEHICLE
 from curbwatch.settings import DEFAULT_TIMING, Timing
@@ -32,9 +34,12 @@ def with_policy_ids(events: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 def active_matches(events: DataFrame, catalogue: Catalogue, now_ms: int, timing: Timing = DEFAULT_TIMING) -> DataFrame:
     """The policies that each live vehicle is under, and ``since_ms``, when it last entered each."""
-    current = match_policies(latest_events(events, now_ms, timing), catalogue)
+    latest = materialize(latest_events(events, now_ms, timing))
+    current = match_policies(latest, catalogue)
+    histories = vehicle_histories(events.where(f"ts_ms <= {now_ms}"))
+    live = Lookup.of(latest.select(*VEHICLE)).join_to(histories.rows, *VEHICLE, how="left_semi")
     entries = (
-        update_feed(vehicle_histories(events.where(f"ts_ms <= {now_ms}")), catalogue, timing)
+        update_feed(histories.holding(live), catalogue, timing)
         .rows.where("NOT prev_matched")
         .groupBy("vehicle_id", "policy_id")
         .agg(F.expr("max(ts_ms) AS since_ms"))

@@ -1,10 +1,12 @@
 """Sketches against exact answers."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbwatch.queries import estimates
 from curbwatch.queries.definitions import definition
-from tests.support.compare import connect, rows_of
+from tests.support import brute_force
+from tests.support.compare import assert_same_rows, connect, rows_of
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -49,8 +51,13 @@ def test_offenders_per_trailing_week(spark, folder):
 
 
 def test_speed_quantiles(spark, folder):
-    found = estimates.approx_speed_quantiles(spark, folder).drop("rule_maximum")
-    assert_close_quantiles(found, exact(folder, "speeds_per_policy_day"), (0.5, 0.85, 0.99))
+    found = estimates.approx_speed_quantiles(spark, folder).toArrow()
+    assert_close_quantiles(found.drop("rule_maximum"), exact(folder, "speeds_per_policy_day"), (0.5, 0.85, 0.99))
+
+    entries = pq.read_table(f"{folder}/policies.parquet").sort_by("entry_no").to_pylist()
+    limits = {entry["policy_id"]: entry["rules"][0]["maximum"] for entry in entries if brute_force.is_valid(entry)}
+    shown = rows_of(found, "policy_id", "rule_maximum")
+    assert_same_rows(shown, [(policy_id, limits[policy_id]) for policy_id, _ in shown])
 
 
 def test_stay_quantiles(spark, folder):
