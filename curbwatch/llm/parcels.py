@@ -4,7 +4,7 @@ A parcel is a row that carries a few compressed arrays to a ``target``. Its ``ta
 receives its parcels in the order of their tags, one at a time.
 """
 
-import io
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -32,21 +32,17 @@ Inbox = Iterator[tuple[int, list[np.ndarray]]]
 
 
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
-    content = io.BytesIO()
-    for values in arrays:
-        is_count = values.dtype == np.int64 and values.size and 0 <= values.min() and values.max() < 2**32
-        np.save(content, values.astype(np.min_scalar_type(values.max())) if is_count else values)
-    return zstandard.compress(content.getbuffer(), 1)
+    """Counts travel in the narrowest type that holds them."""
+
+    def narrowed(values: np.ndarray) -> np.ndarray:
+        is_count = values.dtype == np.int64 and values.size and values.min() >= 0
+        return values.astype(np.min_scalar_type(values.max())) if is_count else values
+
+    return zstandard.compress(pickle.dumps([(narrowed(values), values.dtype.str) for values in arrays]), 1)
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
-    """The arrays of ``pack``. Counts, which travel in the narrowest type that holds them, are 64 bits wide again."""
-    content, arrays = zstandard.decompress(payload), []
-    stream = io.BytesIO(content)
-    while stream.tell() < len(content):
-        values = np.load(stream)
-        arrays.append(values.astype(np.int64) if values.dtype.kind == "u" and values.itemsize < 8 else values)
-    return arrays
+    return [values.astype(dtype, copy=False) for values, dtype in pickle.loads(zstandard.decompress(payload))]
 
 
 def send(rows: DataFrame, make_parcels: Callable[[Batches], Iterable[Parcel]]) -> DataFrame:
