@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.plans.lineage import materialize
+from curbwatch.plans.lookup import salted_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,9 +33,9 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the least node in its neighbourhood."""
+    """Link each node's larger neighbours to the least node in its neighbourhood. A large component's is a hot key."""
     least = links.groupBy(F.col("high").alias("node")).agg(F.expr("min(low) AS least")).withColumnRenamed("node", "low")
-    return links.join(least, "low", "left").selectExpr("high", "nvl(least, low) AS low")
+    return salted_join(links, least, "low", how="left").selectExpr("high", "nvl(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
