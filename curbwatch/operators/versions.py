@@ -63,10 +63,10 @@ class PolicyTimeline:
             rows = with_rank(rows, name, "arrivals", moment, self.most_revisions, inclusive=True)
         return rows.drop("arrivals")
 
-    def with_terms(self, rows: DataFrame) -> DataFrame:
+    def with_terms(self, rows: DataFrame, *more: str) -> DataFrame:
         """Add the number, arrival time, type and governing rule of the row's ``policy_id`` and ``revision``."""
-        terms = self.versions.reshape(lambda each: each.select("policy_id", "revision", "valid_from_ms", "terms.*"))
-        return terms.join_to(rows, "policy_id", "revision")
+        columns = ("policy_id", "revision", "valid_from_ms", "terms.*", *more)
+        return self.versions.reshape(lambda each: each.select(*columns)).join_to(rows, "policy_id", "revision")
 
 
 def _spells(versions: DataFrame) -> DataFrame:
@@ -90,14 +90,17 @@ def _arrivals(versions: DataFrame) -> DataFrame:
 
 
 def match_policies_as_of(events: DataFrame, timeline: PolicyTimeline) -> DataFrame:
-    """One row per usable event and policy whose version at the event's time covers it, with ``is_violating``."""
-    pairs = (
-        timeline.spells_over(events.where(is_usable()), F.col("zones"), "ts_ms", "ts_ms")
-        .select("policy_id", "arrival_no", "vehicle_id", "ts_ms", "speed")
-        .distinct()
+    """One row per usable event and policy whose version at the event's time covers it, with ``is_violating``.
+
+    Only the first zone that they share yields the pair, so no shuffle is needed to remove repeats.
+    """
+    pairs = timeline.spells_over(events.where(is_usable()), F.col("zones"), "ts_ms", "ts_ms")
+    return (
+        timeline.with_terms(timeline.with_revisions_at(pairs, revision="ts_ms"), "policy_zones")
+        .where("array_position(zones, get(array_intersect(zones, policy_zones), 0)) = zone_pos + 1")
+        .drop("zone_id", "zone_pos", "first_revision", "last_revision", "spell_from_ms", "spell_to_ms")
+        .withColumn("is_violating", is_violating())
     )
-    matches = timeline.with_terms(timeline.with_revisions_at(pairs, revision="ts_ms"))
-    return matches.withColumn("is_violating", is_violating())
 
 
 def update_feed_as_of(histories: Sliced, timeline: PolicyTimeline, timing: Timing = DEFAULT_TIMING) -> Sliced:
