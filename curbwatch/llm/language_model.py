@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.llm import seating
 from curbwatch.llm.bigrams import Bigrams, add_up, by_cell, tokenize
-from curbwatch.llm.documents import whole_text
+from curbwatch.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, attach, keyed_texts, whole_text
 from curbwatch.llm.parcels import Inbox, Parcel, answer, deliver, inboxes, send, unpack
 from curbwatch.llm.tasks import Batches, map_partitions, text_blocks
 from curbwatch.plans.lineage import materialize, store
@@ -36,6 +35,7 @@ _BLOCK_BYTES = 12 * 2**20
 _MIN_SIDE = 2
 _UNKNOWN_WORD = np.uint64(2**64 - 1)
 _UNIGRAM_PSEUDO_COUNT = 0.5
+_SUMS = ("n_tokens", "n_known", "unigram_score", "score")
 
 
 @dataclass(frozen=True)
@@ -154,27 +154,40 @@ def fit_language_model(docs: DataFrame, prior: PitmanYor = PitmanYor()) -> Langu
     return LanguageModel(chain, _tagged(counted, _REPEATED, _SINGLE), groups)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, n_passes: int = 3) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` tokens, ``unigram_score``, ``score`` and ``perplexity``.
 
     Scores are log10 probabilities of the words and the end of the text: ``score`` under the model, and for comparison
     ``unigram_score`` under word counts plus one half. A null or empty text is just its end. Rows are independent, so
-    null and repeated ids pass through. A cell with far more than its share of the tokens is served by several tasks.
+    null and repeated ids pass through.
+
+    All bigrams together make a shuffle of about three times the compressed corpus. So the cells are visited in
+    ``n_passes``, each of which reads the texts again and releases its shuffle before the next.
     """
+    texts = keyed_texts(docs)
+    shares = (range(first, model.chain.side**2, n_passes) for first in range(n_passes))
+    parts = [store(_score_in_cells(texts.drop("doc_id"), model, cells), "scores") for cells in shares]
+    totals = reduce(DataFrame.union, parts).groupBy(*DOC_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    scores = attach(texts.drop("text"), totals).select("doc_id", *_SUMS)
+    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+
+def _score_in_cells(texts: DataFrame, model: LanguageModel, cells: range) -> DataFrame:
+    """Each document's sums over its tokens in these cells. A cell with far more than its share gets several tasks."""
     chain = model.chain
+    known = model.cells.unionByName(_to_cells(model.groups, chain.side)).where(f"target % {cells.step} = {cells.start}")
     share = 2 * chain.n_tokens // chain.side**2 + 1
     loads = model.cells.groupBy("target").agg(F.expr(f"int(ceil(sum(weight) / {share})) AS n_copies"))
-    parcels = send(docs.select("doc_id", whole_text().alias("text")), partial(_ask_cells, chain))
     copy = f"explode(if(tag = {_BIGRAMS}, array(pmod(hash(payload), n_copies)), sequence(0, n_copies - 1)))"
     spread = (
         Lookup.of(loads.where("n_copies > 1"))
-        .join_to(parcels.unionByName(model.cells).unionByName(_to_cells(model.groups, chain.side)), "target", how="left")
+        .join_to(send(texts, partial(_ask_cells, chain, cells)).unionByName(known), "target", how="left")
         .fillna(1, "n_copies")
         .withColumn("copy", F.expr(copy))
     )
-    schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
-    scores = map_partitions(deliver(answer(spread, partial(_score_cell, chain), "copy")), _sum_scores, schema)
-    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+    answers = deliver(answer(spread, partial(_score_cell, chain), "copy"))
+    schema = f"{DOC_KEY_SCHEMA}, n_tokens long, n_known long, unigram_score double, score double"
+    return map_partitions(answers, _sum_scores, schema).dropDuplicates(DOC_KEY)
 
 
 class _Cell:
@@ -297,17 +310,17 @@ def _report(chain: Chain, number: int, group: WordGroup) -> Iterator[Parcel]:
     yield Parcel(number, _TOTALS, (np.array(totals), evidence))
 
 
-def _ask_cells(chain: Chain, batches: Batches) -> Iterator[Parcel]:
+def _ask_cells(chain: Chain, cells: range, batches: Batches) -> Iterator[Parcel]:
     """Each block gets a negative address, unlike any cell's, at which the answers meet its list of documents."""
     for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES)):
-        tokens, n_tokens = tokenize(block["text"])
-        ids = block["doc_id"].cast(pa.int64())
-        texts = (ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), n_tokens)
-        seed = TaskContext.get().partitionId() << 32 | number
-        address = ~(xxhash.xxh3_64_intdigest(texts[0].tobytes() + n_tokens.tobytes(), seed) >> 1)
-        yield Parcel(address, _TEXTS, texts)
-        for cell, bigrams, text_numbers in by_cell(tokens, n_tokens, chain.side):
-            yield Parcel(cell, _BIGRAMS, (*bigrams, text_numbers, np.array(address)))
+        keys = np.array([block[name].to_numpy() for name in DOC_KEY])
+        address = ~(xxhash.xxh3_64_intdigest(keys.tobytes(), TaskContext.get().partitionId() << 32 | number) >> 1)
+        n_asked = 0
+        for cell, bigrams, text_numbers in by_cell(*tokenize(block["text"]), chain.side):
+            if cell in cells:
+                n_asked += len(text_numbers)
+                yield Parcel(cell, _BIGRAMS, (*bigrams, text_numbers, np.array(address)))
+        yield Parcel(address, _TEXTS, (keys, np.array(n_asked)))
 
 
 def _score_cell(chain: Chain, target: int, inbox: Inbox) -> Iterator[Parcel]:
@@ -328,11 +341,10 @@ def _score_cell(chain: Chain, target: int, inbox: Inbox) -> Iterator[Parcel]:
 
 def _sum_scores(batches: Batches) -> Iterator[list]:
     for _, inbox in inboxes(batches):
-        _, (ids, is_null, n_tokens) = next(inbox)
-        totals = np.zeros((4, len(ids)))
+        _, (keys, n_asked) = next(inbox)
+        totals = np.zeros((len(_SUMS), keys.shape[1]))
         for _, (texts, sums) in inbox:
             totals[:, texts] += sums
-        n_scored, n_known, unigram_scores, scores = totals
-        if (n_scored != n_tokens).any():
-            raise RuntimeError("the documents changed their order while they were being scored")
-        yield [pa.array(ids, mask=is_null), n_tokens, n_known.astype(np.int64), unigram_scores, scores]
+        if totals[0].sum() != n_asked:
+            raise RuntimeError("a retried task got its documents in another order; write them to a table first")
+        yield [*keys, *totals[:2].astype(np.int64), *totals[2:]]
