@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.llm.arrays import flat_bytes, gram_hashes, run_offsets, span_hashes, starts_run, true_runs
-from curbwatch.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, attach, keyed_texts
+from curbwatch.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, keyed_texts
 from curbwatch.llm.induced_sort import descending_suffixes
 from curbwatch.llm.spill import Workspace
 from curbwatch.llm.tasks import Batches, map_partitions, text_blocks
@@ -70,7 +70,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     spans = _merge_windows(_repeated_windows(_pieces(texts, repeats.min_length), repeats), repeats.min_length)
-    marked = attach(texts, spans).selectExpr("doc_id", "text", "nvl(spans, array()) AS spans")
+    marked = texts.join(spans.hint("merge"), list(DOC_KEY), "left")
+    marked = marked.selectExpr("doc_id", "text", "nvl(spans, array()) AS spans")
     return map_partitions(marked, _cut, "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
 
 
@@ -186,12 +187,13 @@ def _roles(anchors: np.ndarray, contents: np.ndarray) -> np.ndarray:
 
 
 def _with_bytes(segments: DataFrame, pieces: DataFrame, min_length: int) -> DataFrame:
+    """Most documents have contested segments, as they have spans, so neither list is ever broadcast."""
     wanted = segments.groupBy(*DOC_KEY, F.expr(f"start - start % {_PIECE_WINDOWS} AS piece_start")).agg(
         F.collect_list(F.struct("anchor", "start", "n_windows")).alias("segments")
     )
     return (
-        Lookup.of(wanted)
-        .join_to(pieces.withColumnRenamed("start", "piece_start"), *DOC_KEY, "piece_start", hot_keys=False)
+        pieces.withColumnRenamed("start", "piece_start")
+        .join(wanted.hint("merge"), [*DOC_KEY, "piece_start"])
         .select(*DOC_KEY, "piece_start", "text", F.inline("segments"))
         .selectExpr(*_RUN, "anchor", f"substring(text, start - piece_start + 1, n_windows + {min_length - 1}) AS text")
         .dropDuplicates([*DOC_KEY, "start"])
