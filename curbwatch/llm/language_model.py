@@ -207,7 +207,7 @@ class _Cell:
         return Bigrams(self.contexts.find(contexts), self.words.find(words), counts)
 
     def draw_tables(self, after: int) -> np.ndarray:
-        """The tables of the repeated bigrams in the sweep after ``after``. Scoring draws them again, not stores them."""
+        """The tables of the repeated bigrams in the sweep after ``after``. Scoring repeats the draw."""
         chain, (contexts, words, counts) = self.chain, self.repeated
         discount, of_row = chain.prior.discount, chain.random(after, _CONTEXTS, self.number // chain.side)
         openness = seating.draw_openness(self.contexts.tables[after], discount, chain.sweeps[after].strength, of_row)

@@ -1,7 +1,7 @@
 """Removing every long run of bytes that the corpus already had earlier, with sharded suffix arrays.
 
-A *window* is a run of ``min_length`` bytes, and its *anchor* is its shorter gram with the least hash. Equal windows have
-equal anchors, so sharding by anchor loses no repeat. Consecutive windows with one anchor travel as one *segment*.
+A *window* is a run of ``min_length`` bytes, and its *anchor* is its shorter gram with the least hash. Equal windows
+have equal anchors, so sharding by anchor loses no repeat. Consecutive windows with one anchor travel as one *segment*.
 
 1. Segments are combined by their hashes alone. Of identical ones, all but the first are repeats as they stand, which
    folds up groups of copies of any size. A segment that then has its anchor to itself can repeat nothing.
@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     spans = _merge_windows(_repeated_windows(_pieces(texts, repeats.min_length), repeats), repeats.min_length)
     marked = texts.join(spans.hint("merge"), list(DOC_KEY), "left")
     marked = marked.selectExpr("doc_id", "text", "nvl(spans, array()) AS spans")
-    return map_partitions(marked, _cut, "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
+    return map_partitions(marked, _cut, schema)
 
 
 def _pieces(texts: DataFrame, min_length: int) -> DataFrame:
@@ -163,7 +164,7 @@ def _starts_window(offsets: np.ndarray, min_length: int) -> np.ndarray:
 
 
 def _segments(data: bytes, offsets: np.ndarray, min_length: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """The start, number of windows and anchor of each segment. Of a window's equal grams, the leftmost is its anchor."""
+    """The start, number of windows and anchor of each segment. Of equal grams, the leftmost is the anchor."""
     hashes = gram_hashes(data, anchor_bytes)
     least = hashes & ~_POSITION_MASK | np.arange(len(data), dtype=np.uint64)
     covered, n_grams = 1, min_length - anchor_bytes + 1
