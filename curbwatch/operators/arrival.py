@@ -27,14 +27,14 @@ def with_event_clock(events: DataFrame, timing: Timing) -> DataFrame:
     return feed.with_running(exclusive=True, clock_ms=trusted_ms).rows.selectExpr(*events.columns, "clock_ms")
 
 
-def updates_on_arrival(events: DataFrame, timeline: PolicyTimeline, timing: Timing) -> DataFrame:
+def updates_on_arrival(events: DataFrame, timeline: PolicyTimeline, timing: Timing) -> Sliced:
     """Matches and exits of events with ``clock_ms``, against the previous arrival and the policies received by then."""
     steps = Sliced.of(events, VEHICLE, ["arrival_no"]).with_previous("ts_ms", "zones", "received_at_ms")
     remembered = F.expr(follows_within("greatest(clock_ms, ts_ms)", "prev_ts_ms", timing.timeout_ms))
-    return updates_between(steps, timeline, "received_at_ms", remembered).rows
+    return updates_between(steps, timeline, "received_at_ms", remembered)
 
 
-def panes_on_arrival(updates: DataFrame, tails: DataFrame | None, timing: Timing) -> DataFrame:
+def panes_on_arrival(updates: Sliced, tails: DataFrame | None, timing: Timing) -> DataFrame:
     """Cut updates into panes in arrival order, continuing from ``tails``, each group's latest pane so far.
 
     ``start_ms`` and ``reach_ms`` are the least and greatest time of the session up to the pane's end, and
@@ -42,7 +42,7 @@ def panes_on_arrival(updates: DataFrame, tails: DataFrame | None, timing: Timing
     Every update starts out as a pane of its own, so that updates and tails go through the same steps.
     """
     spec, gap_ms = policy_panes(timing), timing.gap_ms
-    pieces = updates.withColumns({"closed": spec.closes, **spec.opening}).selectExpr(
+    pieces = updates.rows.withColumns({"closed": spec.closes, **spec.opening}).selectExpr(
         *VEHICLE,
         *POLICY,
         "arrival_no AS first_arrival_no",
@@ -57,6 +57,8 @@ def panes_on_arrival(updates: DataFrame, tails: DataFrame | None, timing: Timing
     )
     if tails is not None:
         pieces = pieces.unionByName(tails.withColumn("has_news", F.lit(False)), allowMissingColumns=True)
+    if not updates.is_split:
+        return _join_pieces(gap_ms, Sliced(pieces, VEHICLE, ("first_arrival_no",)))
     return Sliced.of(materialize(pieces), VEHICLE, ["first_arrival_no"]).in_two_parts(partial(_join_pieces, gap_ms))
 
 

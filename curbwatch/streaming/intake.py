@@ -6,18 +6,21 @@ clock past the events in the others.
 
 import re
 import time
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbwatch.sources import filesystem
 from curbwatch.sources.feeds import Inbox, stream_files
 from curbwatch.streaming.job import Memory, Outcome, StreamJob
 
 # Spark names each file of a write by its task's number and the write's own id.
-_PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})")
+_PART_FILE = r"/part-\d+-([0-9a-f-]{36})[^/]*$"
 _POLL_SECONDS = 1
 
 
@@ -61,18 +64,15 @@ class Intake(StreamJob):
         return Outcome(values={"taken_ahead": sorted((taken_ahead | files) - listed)})
 
     def _whole_writes(self, paths: Iterable[str]) -> Iterable[str]:
-        writes = set()
+        completed_folder, write_ids = cache(self._completed_folder), defaultdict(set)
         for path in paths:
-            folder, _, name = path.rpartition("/")
-            if part := _PART_FILE.match(name):
-                writes.add((folder, part[1]))
+            if part := re.search(_PART_FILE, path):
+                write_ids[completed_folder(path.rpartition("/")[0])].add(part[1])
             else:
                 yield path
-        for root, write_id in {(self._completed_folder(folder), write_id) for folder, write_id in writes}:
-            files = self.spark.read.load(
-                _literal(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"part-*-{write_id}*"
-            )
-            yield from (path for (path,) in files.select("path").collect())
+        for folder, wanted in write_ids.items():
+            files = self.spark.read.load(_literal(folder), "binaryFile", recursiveFileLookup=True).select("path")
+            yield from (path for (path,) in files.where(F.regexp_extract("path", _PART_FILE, 1).isin(wanted)).collect())
 
     def _completed_folder(self, folder: str) -> str:
         """The folder of the write that ``folder`` belongs to, once that write is complete."""

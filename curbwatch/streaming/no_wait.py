@@ -55,9 +55,9 @@ class NoWaitViolationStream(StreamJob):
         clocked = clocked.withColumns({"clock_ms": F.expr(f"greatest(clock_ms, {earlier_ms})"), "is_new": F.lit(True)})
         last_seen = recall_vehicles(memory, vehicles, "last_events", VEHICLE, self._is_live(earlier_ms))
         events = materialize(together(clocked, last_seen))
-        updates = updates_on_arrival(events, self.policies.timeline, self.timing).where("is_new")
+        updates = updates_on_arrival(events, self.policies.timeline, self.timing)
         open_panes = recall_vehicles(memory, vehicles, "tails", SESSION, was_open)
-        panes = materialize(panes_on_arrival(updates, open_panes, self.timing))
+        panes = materialize(panes_on_arrival(updates.holding(updates.rows.where("is_new")), open_panes, self.timing))
 
         final = panes.where(f"if(closed, has_news, NOT {is_open})")
         last_events = last_per_key(events.where("is_new"), VEHICLE, ["arrival_no"]).withColumn("is_new", F.lit(False))
