@@ -21,16 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.llm.arrays import SPACE, block_slices, cut_bytes, flat_bytes, offsets_of, text_slices
+from curbwatch.llm.arrays import SPACE, block_slices, cut_bytes, flat_bytes, mix, offsets_of, text_slices
 from curbwatch.llm.documents import whole_text
 from curbwatch.llm.pieces import cut_pieces
 from curbwatch.llm.tasks import ship_library, text_function
 
 # A character that is no byte. It ends each piece, so that many can be searched in one pass.
 _BREAK = 256
-_MAX_KNOWN_PAIRS = 2**19
+_NO_TOKEN = -1
+_PAIR_SLOTS = 2**22
+_FEW_PIECES = 32
 _ENCODE_BLOCK_BYTES = 2**23
-_SEARCH_BLOCK_BYTES = 2**16
+_SEARCH_BLOCK_BYTES = 2**18
 _DECODE_BLOCK_TOKENS = 2**18
 
 
@@ -99,37 +101,34 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Encoder:
-    """The tables of the backtracking search. The table of compatible pairs is filled as pairs are met."""
+    """An Aho-Corasick automaton of the tokens, and the tables of the backtracking search.
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._special_ids = vocabulary.special_ids
-        self._break = len(vocabulary.tokens)
-        self._lengths = np.array([*map(len, vocabulary.tokens), 1], np.int32)
-        self._merge_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
-        self._origins = {token: (-1, token, token) for token in np.flatnonzero(self._lengths == 1).tolist()}
-        for rank, (left, right, merged) in enumerate(vocabulary.merges):
-            if left in self._origins and right in self._origins and self._stay_apart(left, right, rank):
-                self._origins[merged] = (rank, left, right)
+    Tokens of one or two bytes match nearly everywhere, so they are kept in a plain table instead of the automaton.
+    """
 
-        spellings = [*(token.decode("latin-1") for token in vocabulary.tokens), chr(_BREAK)]
-        ids = {spellings[token]: token for token in self._origins}
-        self._matcher, self._next_shorter = ahocorasick.Automaton(), [None] * len(spellings)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.special_ids, self.pairs = vocabulary.special_ids, PairTable(vocabulary)
+        self.lengths = np.array([*map(len, vocabulary.tokens), 0])
+        self.next_shorter = np.full(len(self.lengths), _NO_TOKEN)
+        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        ids = {vocabulary.tokens[token].decode("latin-1"): token for token in self.pairs.origins}
+        self._short_tokens = np.full((_BREAK + 1, _BREAK + 1), _NO_TOKEN)
         for spelling, token in ids.items():
-            self._matcher.add_word(spelling, token)
+            if len(spelling) <= 2:
+                self._short_tokens[tuple(map(ord, spelling))] = token
+            else:
+                self._matcher.add_word(spelling, token)
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
-            self._next_shorter[token] = next((ids[prefix] for prefix in prefixes if prefix in ids), None)
+            self.next_shorter[token] = next((ids[prefix] for prefix in prefixes if prefix in ids), _NO_TOKEN)
         self._matcher.make_automaton()
-        self._may_follow: list[dict[int, bool]] = [{} for _ in spellings]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text. Each distinct piece of the block is searched only once."""
-        if sum(map(len, self._may_follow)) > _MAX_KNOWN_PAIRS:
-            self._may_follow = [{} for _ in self._may_follow]
-        pieces, text_offsets = cut_pieces(texts, self._special_ids)
-        special = pa.array(list(self._special_ids), pieces.type)
+        pieces, text_offsets = cut_pieces(texts, self.special_ids)
+        special = pa.array(list(self.special_ids), pieces.type)
         coded = pa.concat_arrays([special, pieces]).dictionary_encode()
         ordinary = coded.dictionary[len(special) :]
-        encodings = [pa.array([[token] for token in self._special_ids.values()], pa.list_(pa.int32()))]
+        encodings = [pa.array([[token] for token in self.special_ids.values()], pa.list_(pa.int32()))]
         encodings += [self.encode_pieces(ordinary[some]) for some in text_slices(ordinary, _SEARCH_BLOCK_BYTES)]
         by_piece = pa.concat_arrays(encodings).take(coded.indices[len(special) :])
         return pa.ListArray.from_arrays(by_piece.offsets.take(text_offsets), by_piece.values)
@@ -137,45 +136,95 @@ class Encoder:
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(pieces)
         symbols = np.insert(np.frombuffer(data, np.uint8).astype("<u2"), offsets[1:], _BREAK)
-        tokens = np.array(self._backtrack(self._longest_matches(symbols.tobytes().decode("utf-16-le"))), np.int32)
-        breaks = np.flatnonzero(tokens == self._break)
-        return pa.ListArray.from_arrays(breaks - np.arange(len(breaks)), np.delete(tokens, breaks))
+        search = _Search(self, self._longest_matches(symbols))
+        starts = offsets + np.arange(len(offsets))
+        search.run(starts[:-1], starts[1:] - 1)
+        ends = np.flatnonzero(search.chosen != _NO_TOKEN)
+        return pa.ListArray.from_arrays(np.searchsorted(ends, starts), search.chosen[ends].astype(np.int32))
 
-    def _longest_matches(self, symbols: str) -> list[int]:
+    def _longest_matches(self, symbols: np.ndarray) -> np.ndarray:
         """The longest token from each position. Matches come in the order of their ends, so it is the last."""
-        lasts, tokens = np.fromiter(chain.from_iterable(self._matcher.iter(symbols)), np.intp).reshape(-1, 2).T
-        latest = np.zeros(len(symbols) + 1, np.intp)
-        np.maximum.at(latest, lasts + 1 - self._lengths[tokens], np.arange(len(tokens)))
-        return tokens[latest].tolist()
-
-    def _backtrack(self, longest: list[int]) -> list[int]:
-        """The only sequence of compatible tokens, after a break."""
-        lengths, next_shorter, may_follow = self._lengths.tolist(), self._next_shorter, self._may_follow
-        size, is_dead_end = len(longest) - 1, [False] * len(longest)
-        tokens, position, token = [self._break], 0, longest[0]
-        while position < size:
-            if token is None:
-                is_dead_end[position] = True
-                position -= lengths[tokens[-1]]
-                token = next_shorter[tokens.pop()]
-                continue
-            previous, end = tokens[-1], position + lengths[token]
-            if (fits := may_follow[previous].get(token)) is None:
-                fits = may_follow[previous][token] = self._stay_apart(previous, token)
-            if fits and not is_dead_end[end]:
-                tokens.append(token)
-                position, token = end, longest[end]
-            else:
+        matches = self._matcher.iter(symbols.tobytes().decode("utf-16-le")) if len(self._matcher) else []
+        lasts, tokens = np.fromiter(chain.from_iterable(matches), np.intp).reshape(-1, 2).T
+        latest = np.arange(len(symbols))
+        np.maximum.at(latest, lasts + 1 - self.lengths[tokens], len(symbols) + np.arange(len(tokens)))
+        return np.append(self._short_tokens[symbols, np.roll(symbols, -1)], tokens)[latest]
+
+
+class _Search:
+    """Backtracking in many pieces. Each has a position and a token to try; ``chosen`` has tokens by their ends."""
+
+    def __init__(self, encoder: Encoder, longest: np.ndarray) -> None:
+        self.encoder, self.longest = encoder, longest
+        self.chosen, self.is_dead_end = np.full(len(longest), _NO_TOKEN), np.zeros(len(longest), bool)
+
+    def run(self, positions: np.ndarray, goals: np.ndarray) -> None:
+        """Step all pieces together, until so few long ones are left that array operations no longer pay."""
+        pieces = np.array([positions, self.longest[positions], goals])
+        while (pieces := pieces.compress(pieces[0] < pieces[2], axis=1)).shape[1] > _FEW_PIECES:
+            self._step_together(pieces[0], pieces[1])
+        for piece in pieces.T.tolist():
+            self._finish_alone(*piece)
+
+    def _step_together(self, positions: np.ndarray, tokens: np.ndarray) -> None:
+        encoder, chosen = self.encoder, self.chosen
+        ends = positions + encoder.lengths[tokens]
+        fits = (tokens != _NO_TOKEN) & ~self.is_dead_end[ends] & encoder.pairs.look_up(chosen[positions], tokens)
+        stuck, going = np.flatnonzero(tokens == _NO_TOKEN), np.flatnonzero(fits)
+        dead_ends = positions[stuck]
+        tokens[stuck], chosen[dead_ends], self.is_dead_end[dead_ends] = chosen[dead_ends], _NO_TOKEN, True
+        positions[stuck] -= encoder.lengths[tokens[stuck]]
+        chosen[ends[going]], positions[going] = tokens[going], ends[going]
+        tokens[:] = np.where(fits, self.longest[positions], encoder.next_shorter[tokens])
+
+    def _finish_alone(self, position: int, token: int, goal: int) -> None:
+        tables = (self.encoder.lengths, self.encoder.next_shorter, self.longest, self.chosen, self.is_dead_end)
+        lengths, next_shorter, longest, chosen, is_dead_end = map(memoryview, tables)
+        while position < goal:
+            end = position + lengths[token]
+            if token == _NO_TOKEN:
+                token, chosen[position], is_dead_end[position] = chosen[position], _NO_TOKEN, True
+                position, token = position - lengths[token], next_shorter[token]
+            elif is_dead_end[end] or not self.encoder.pairs.stay_apart(chosen[position], token):
                 token = next_shorter[token]
-        return tokens
+            else:
+                chosen[end], position, token = token, end, longest[end]
 
-    def _stay_apart(self, left: int, right: int, until: float = inf) -> bool:
+
+class PairTable:
+    """Which tokens are compatible. All pairs would be billions, so a table of fixed size keeps those last met.
+
+    ``origins`` has the rank and the two parts of the merge that makes each token that BPE can reach.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._merge_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
+        self.origins = {token: (-1, token, token) for token, text in enumerate(vocabulary.tokens) if len(text) == 1}
+        for rank, (left, right, merged) in enumerate(vocabulary.merges):
+            if left in self.origins and right in self.origins and self.stay_apart(left, right, rank):
+                self.origins[merged] = (rank, left, right)
+        self._slots = np.full(_PAIR_SLOTS, -1)
+
+    def look_up(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """A slot holds a pair's key, with the answer in its lowest bit."""
+        keys = (lefts + 1) << 32 | (rights + 1) << 1
+        slots = (mix(keys.view(np.uint64)) & _PAIR_SLOTS - 1).view(np.int64)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(entries & ~1 != keys)
+        _, first, which = np.unique(keys[missing], return_index=True, return_inverse=True)
+        answers = map(self.stay_apart, lefts[missing[first]].tolist(), rights[missing[first]].tolist())
+        entries[missing] = self._slots[slots[missing]] = keys[missing] | np.fromiter(answers, bool)[which]
+        return entries & 1 == 1
+
+    def stay_apart(self, left: int, right: int, until: float = inf) -> bool:
         """Whether no merge ranked below ``until`` crosses the seam while BPE builds both tokens side by side.
 
         Their merges are undone, latest first. Of two merges with one rank, the one further left happens first.
         """
+        if _NO_TOKEN in (left, right):
+            return True
         while self._merge_ranks.get((left, right), inf) >= until:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
+            (left_rank, _, left_end), (right_rank, right_start, _) = self.origins[left], self.origins[right]
             if left_rank > right_rank:
                 left, until = left_end, left_rank
             elif right_rank >= 0:

@@ -67,7 +67,9 @@ def test_any_merge_list_gives_what_merging_does(choices, text):
         for at in range(len(ids)):
             if ids[at : at + 2] == [left, right]:
                 ids[at : at + 2] = [merged]
-    assert Vocabulary(tokens, merges, {}).encoder.encode_pieces(pa.array([text])).to_pylist() == [ids]
+    encoder = Vocabulary(tokens, merges, {}).encoder
+    for n_pieces in (1, 50):
+        assert encoder.encode_pieces(pa.array([text] * n_pieces)).to_pylist() == [ids] * n_pieces
 
 
 def test_one_long_piece_takes_linear_time(vocabulary):
