@@ -39,24 +39,37 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return fingerprints
 
 
-def with_tiles(entries: DataFrame, member: str, piece_rows: int) -> DataFrame:
+def with_tiles(entries: DataFrame, member: str, piece_rows: int, group: str | None = None) -> DataFrame:
     """Replace each entry's ``bucket`` by a ``tile`` of bounded size, so that any two entries of a bucket share a tile.
 
-    A bucket of up to ``piece_rows`` is one tile. A larger one is dealt into such pieces by its column ``member``, and
-    every two pieces make a tile.
+    A small bucket is one tile. A crowded one is dealt into pieces of ``piece_rows`` by its column ``member``, and every
+    two pieces make a tile. Entries of one ``group`` need not meet, so those of a bucket's largest only meet others.
     """
-    sizes = entries.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {piece_rows}) AS n_pieces"))
-    crowded = Lookup.of(sizes.where("n_pieces > 2"))
+    label = F.col(group) if group else F.lit(None).cast("long")
+    sizes = (
+        entries.groupBy("bucket", label.alias("label"))
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(label, count) AS core"),
+            F.expr(f"ceil((sum(count) - max(nvl2(label, count, 0))) / {piece_rows}) AS n_outer"),
+            F.expr(f"ceil(max(nvl2(label, count, 0)) / {piece_rows}) AS n_core"),
+        )
+    )
+    crowded = Lookup.of(sizes.where("n_outer + n_core > 2"))
     if crowded.is_empty:
         return entries.withColumnRenamed("bucket", "tile")
+    draw = F.xxhash64(member)
+    piece = F.when(label == F.col("core"), F.pmod(draw, "n_core") + F.col("n_outer")).otherwise(F.pmod(draw, "n_outer"))
     return (
         crowded.join_to(entries, "bucket", how="left")
-        .fillna(2, "n_pieces")
-        .withColumn("piece", F.pmod(F.xxhash64(member), "n_pieces"))
-        .withColumn("step", F.expr("explode(sequence(1, n_pieces - 1))"))
-        .withColumn("other", F.expr("(piece + step) % n_pieces"))
+        .fillna({"n_outer": 2, "n_core": 0})
+        .where("n_outer > 0")
+        .withColumn("piece", piece)
+        .withColumn("other", F.expr("explode(sequence(0, n_outer - 1 + if(piece < n_outer, n_core, 0)))"))
+        .where("other != piece")
         .withColumn("tile", F.expr("xxhash64(bucket, least(piece, other), greatest(piece, other))"))
-        .drop("bucket", "n_pieces", "piece", "step", "other")
+        .drop("bucket", "core", "n_outer", "n_core", "piece", "other")
     )
 
 

@@ -109,3 +109,8 @@ def test_a_tied_bit_is_zero_and_counts_do_not_overflow():
 def test_a_crowded_bucket_is_split_into_small_tiles(spark):
     tiles = with_tiles(spark.range(2000).selectExpr("0L AS bucket", "id"), "id", 100)
     assert tiles.groupBy("tile").count().agg({"count": "max"}).first()[0] < 300
+
+
+def test_a_crowd_that_is_connected_already_only_meets_the_others(spark):
+    entries = spark.range(2000).selectExpr("0L AS bucket", "id", "greatest(id, 1990) AS part")
+    assert with_tiles(entries, "id", 100, "part").count() == 1991 + 9 * 20
