@@ -55,14 +55,14 @@ class Sliced:
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Sliced:
         """Slice the hot keys of ``rows``, or the whole table if there are no keys.
 
         Key and order columns must not be null. Finding the cuts reads them up to twice, so rows that are costly to
-        compute should be materialized first.
+        compute should be materialized first, or be cut ``like`` a cheaper table that has most of them.
         """
         whole = cls(rows, tuple(keys), tuple(order))
-        cuts = _find_cuts(rows, keys, order)
+        cuts = _find_cuts(rows if like is None else like, keys, order)
         if cuts is None:
             return whole
         if keys:

@@ -47,6 +47,11 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
+def listed_bytes(scan: DataFrame) -> int:
+    """The size of the files that Spark has listed for a scan."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system."""
     file_system, location = _locate(spark, path)

@@ -2,21 +2,22 @@
 
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import FIRST_MS, LAST_MS
 from curbwatch.functions.readings import is_ahead, is_late, is_usable
-from curbwatch.operators.matching import vehicle_histories
 from curbwatch.operators.policies import ignored_policies
 from curbwatch.operators.versions import PolicyTimeline
 from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.plans.slices import Sliced
 from curbwatch.schemas import EVENT_ORDER, VEHICLE
-from curbwatch.settings import DEFAULT_TIMING, Timing
+from curbwatch.settings import DEFAULT_TIMING, SMALL_STATE_BYTES, Timing
+from curbwatch.sources import filesystem
 from curbwatch.streaming.job import Carried, Memory, Outcome, StreamJob, together
 
 # Reads the policy feed as it stands, such as ``Inbox.contents``.
@@ -92,16 +93,25 @@ class Step(Stretch):
     """A stretch with the work that it brings.
 
     Attributes:
-        vehicles: Those that have an event in the stretch, or something due. No other's state is shuffled or written.
-        events: The admitted events of the stretch, and each of those vehicles' last event before it, if it is live.
+        vehicles: Gives those with an event in the stretch, or something due. No other's state can change.
+        fresh: The admitted events of the stretch.
+        last_events: The last event before it of at least each of those vehicles that is live.
     """
 
-    vehicles: Lookup
-    events: DataFrame
+    vehicles: Callable[[], Lookup]
+    fresh: DataFrame
+    last_events: DataFrame | None = None
+
+    @property
+    def events(self) -> DataFrame:
+        return together(self.fresh, self.last_events)
 
     def recall(self, memory: Memory, name: str, key: Sequence[str], alive: str) -> DataFrame | None:
-        """The living rows of this step's vehicles in a carried table."""
-        return recall_vehicles(memory, self.vehicles, name, key, alive)
+        """The living rows of a carried table: those of this step's vehicles, or all if the table is small."""
+        versions = memory.versions(name)
+        if versions is None or filesystem.listed_bytes(versions) < SMALL_STATE_BYTES.get(memory.spark):
+            return memory.recall(name, key, lambda rows: rows.where(alive))
+        return recall_vehicles(memory, self.vehicles(), name, key, alive)
 
     def histories(self) -> Sliced:
         """The vehicles' histories, with ``is_fresh`` true on the events of the stretch.
@@ -109,7 +119,8 @@ class Step(Stretch):
         Marking them before the shuffle keeps the stretch's bounds out of the later stages, whose generated code
         then stays the same, and stays compiled, from batch to batch.
         """
-        return vehicle_histories(self.events.withColumn("is_fresh", self.covers("ts_ms")))
+        events = self.events.withColumn("is_fresh", self.covers("ts_ms"))
+        return Sliced.of(events, VEHICLE, EVENT_ORDER, like=self.fresh)
 
 
 def recall_vehicles(memory: Memory, vehicles: Lookup, name: str, key: Sequence[str], alive: str) -> DataFrame | None:
@@ -168,10 +179,11 @@ class EventTimeJob(StreamJob):
 
     def _step(self, stretch: Stretch, fresh: DataFrame, memory: Memory) -> Outcome:
         begun = self.begin(memory)
-        vehicles = Lookup.of(together(fresh.select(*VEHICLE), self.due(stretch, memory)).distinct())
+        vehicles = cache(lambda: Lookup.of(together(fresh.select(*VEHICLE), self.due(stretch, memory)).distinct()))
+        step = Step(**vars(stretch), vehicles=vehicles, fresh=fresh)
         was_live = since("ts_ms", stretch.from_ms, self.timing.timeout_ms)
-        events = together(fresh, recall_vehicles(memory, vehicles, "last_events", VEHICLE, was_live))
-        return begun | self.settle(Step(**vars(stretch), vehicles=vehicles, events=events), memory)
+        last_events = step.recall(memory, "last_events", VEHICLE, was_live)
+        return begun | self.settle(replace(step, last_events=last_events), memory)
 
 
 @dataclass(kw_only=True)

@@ -83,8 +83,10 @@ class Memory:
 
     def recall(self, name: str, key: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
         """The latest row of each key among those that ``narrow`` lets through. Only those are shuffled."""
-        versions = self.versions(name)
-        return versions and last_per_key(narrow(versions), key, ["written_in"]).drop("written_in")
+        if (versions := self.versions(name)) is None:
+            return None
+        rows, is_one_part = narrow(versions), len(_parts(self.batch_id + 1)) == 1
+        return (rows if is_one_part else last_per_key(rows, key, ["written_in"])).drop("written_in")
 
     def next_part(self, name: str, changes: Carried) -> tuple[str, DataFrame]:
         """Where the next batch writes its changes, and those together with any parts that they absorb."""

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from curbwatch import Tables, build_session
-from curbwatch.settings import BROADCAST_LIMIT_BYTES, MIN_HOT_KEY_ROWS, Setting
+from curbwatch.settings import BROADCAST_LIMIT_BYTES, MIN_HOT_KEY_ROWS, SMALL_STATE_BYTES, Setting
 from tests.support import awkward
 
 
@@ -54,3 +54,9 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every lookup table as too large to broadcast."""
     yield from _overridden(spark, BROADCAST_LIMIT_BYTES, -1)
+
+
+@pytest.fixture
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Treat every table that a stream carries as too large to shuffle whole."""
+    yield from _overridden(spark, SMALL_STATE_BYTES, 0)

@@ -29,6 +29,8 @@ from tests.support import awkward, brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.rows import catalogue_of, event, events_table, speed_policy, table, time_policy, versions_table
 
+pytestmark = pytest.mark.usefixtures("large_state")
+
 DAY = 24 * 60
 
 
