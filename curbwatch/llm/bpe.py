@@ -9,6 +9,7 @@ behind at most once, which makes its time linear in the length of the text.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, count
@@ -24,14 +25,14 @@ from pyspark.sql import functions as F
 from curbwatch.llm.arrays import SPACE, block_slices, cut_bytes, flat_bytes, mix, offsets_of, text_slices
 from curbwatch.llm.documents import whole_text
 from curbwatch.llm.pieces import cut_pieces
-from curbwatch.llm.tasks import ship_library, text_function
+from curbwatch.llm.tasks import Batches, map_partitions, ship_library, text_blocks
 
 # A character that is no byte. It ends each piece, so that many can be searched in one pass.
 _BREAK = 256
 _NO_TOKEN = -1
-_PAIR_SLOTS = 2**22
+_PAIR_SLOTS = 2**21
 _FEW_PIECES = 32
-_ENCODE_BLOCK_BYTES = 2**23
+_ENCODE_BLOCK_BYTES = 2**22
 _SEARCH_BLOCK_BYTES = 2**18
 _DECODE_BLOCK_TOKENS = 2**18
 
@@ -71,17 +72,21 @@ class Vocabulary:
         return Decoder(self)
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and the ``token_ids`` of its whole text. A null or empty text has none.
 
     The string of a special token becomes that token, and none is added. Rows are independent, so null and repeated ids
-    pass through.
+    pass through. ``decode_again`` adds the ``text`` of ``decode_documents`` without a second Python worker per task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encode = text_function(
-        docs.sparkSession, lambda texts: shared.value.encoder.encode(texts), "array<int>", _ENCODE_BLOCK_BYTES
-    )
-    return docs.select("doc_id", encode(whole_text()).alias("token_ids"))
+
+    def encode(batches: Batches) -> Iterator[list]:
+        for block in text_blocks(batches, _ENCODE_BLOCK_BYTES):
+            token_ids = shared.value.encoder.encode(block["text"])
+            yield [block["doc_id"], token_ids, *([shared.value.decoder.decode(token_ids)] if decode_again else [])]
+
+    schema = "doc_id long, token_ids array<int>" + (", text string" if decode_again else "")
+    return map_partitions(docs.select("doc_id", whole_text().alias("text")), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -94,8 +99,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(token_ids: pa.Array) -> pa.Array:
-        blocks = block_slices(token_ids.value_lengths().fill_null(0).to_numpy(), _DECODE_BLOCK_TOKENS)
-        return pa.concat_arrays([shared.value.decoder.decode(token_ids[rows]) for rows in blocks])
+        return shared.value.decoder.decode(token_ids)
 
     return encoded.withColumn("text", decode("token_ids"))
 
@@ -243,6 +247,10 @@ class Decoder:
         self._offsets = offsets_of(np.array([*map(len, vocabulary.tokens), 0]))
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
+        blocks = block_slices(token_ids.value_lengths().fill_null(0).to_numpy(), _DECODE_BLOCK_TOKENS)
+        return pa.concat_arrays([self._decode_block(token_ids[rows]) for rows in blocks])
+
+    def _decode_block(self, token_ids: pa.Array) -> pa.Array:
         ids = token_ids.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids).astype(np.intp)
         starts = self._offsets[ids]

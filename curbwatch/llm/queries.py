@@ -58,7 +58,7 @@ def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, their number, and digests of them and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.read(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.encode_documents(docs, vocabulary, decode_again=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
