@@ -67,12 +67,17 @@ def continue_panes(feed: Sliced, spec: PaneSpec, wanted: Column, tails: DataFram
     """Cut one batch of a stream: the ``wanted`` panes, and the latest pane of each group, flagged ``is_tail``.
 
     ``tails`` are the flagged rows of the batch before. They are extended by the new rows, or come out as they were.
+    Without a hot key, all of a group's panes fit in one task, so they are mended there and need no join.
     """
-    fragments = _fragments(feed, spec)
+    fragments, is_edge, is_kept = _fragments(feed, spec), F.expr("is_head OR is_tail"), wanted | F.col("is_tail")
     if tails is not None:
         earlier = tails.withColumns({SLICE: F.lit(-1), "is_head": F.lit(True), "is_tail": F.lit(True)})
         fragments = fragments.unionByName(earlier.selectExpr(*fragments.columns))
-    return _mend(fragments, feed.keys, spec, wanted, F.expr("is_head OR is_tail")).where(wanted | F.col("is_tail"))
+    if feed.is_split:
+        return _mend(fragments, feed.keys, spec, wanted, is_edge).where(is_kept)
+    group = [*feed.keys, *spec.by]
+    linked = _link_edges(fragments.where(wanted | is_edge), group, spec)
+    return materialize(_join_parts(linked, group, spec).where(is_kept))
 
 
 def _goes_on(ms: str, earlier_ms: str, spec: PaneSpec) -> Column:
@@ -143,15 +148,7 @@ def _mend(fragments: DataFrame, keys: Sequence[str], spec: PaneSpec, wanted: Col
     group = [*keys, *spec.by]
     fragments = materialize(fragments.where(wanted | is_edge))
     edges = Lookup.of(_link_edges(fragments.where(is_edge), group, spec))
-    joined = edges.rows.groupBy(*group, "joined_pane").agg(
-        F.expr("min(session_ms) AS start_ms"),
-        *([F.expr("min(pane_no + n_earlier) AS pane_no")] if spec.numbered else []),
-        *(F.expr(f"min_by({name}, {SLICE}) AS {name}") for name in spec.first_columns),
-        *(F.expr(f"max_by({name}, {SLICE}) AS {name}") for name in spec.last_columns),
-        F.expr("sum(n_updates) AS n_updates"),
-        *(total.of(name).alias(name) for name, total in spec.totals.items()),
-        F.expr("bool_or(is_latest) AS is_tail"),
-    )
+    joined = _join_parts(edges.rows, group, spec)
 
     corrections = {"start_ms": F.expr("nvl(session_ms, start_ms)")}
     if spec.numbered:
@@ -159,17 +156,30 @@ def _mend(fragments: DataFrame, keys: Sequence[str], spec: PaneSpec, wanted: Col
     session = [*group, SLICE, "start_ms"]
     resumed = edges.reshape(lambda rows: rows.where("resumes_session").select(*session, "session_ms", "n_earlier"))
     inner = resumed.join_to(fragments.where(~is_edge), *session, how="left", hot_keys=False).withColumns(corrections)
-    joined = joined.drop("joined_pane")
     return joined.unionByName(inner.selectExpr(*joined.columns))
 
 
+def _join_parts(linked: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame:
+    """One row for the parts that ``_link_edges`` found to be one pane."""
+    joined = linked.groupBy(*group, "joined_pane").agg(
+        F.expr("min(session_ms) AS start_ms"),
+        *([F.expr("min(pane_no + n_earlier) AS pane_no")] if spec.numbered else []),
+        *(F.expr(f"min_by({name}, {SLICE}) AS {name}") for name in spec.first_columns),
+        *(F.expr(f"max_by({name}, {SLICE}) AS {name}") for name in spec.last_columns),
+        F.expr("sum(n_updates) AS n_updates"),
+        *(total.of(name).alias(name) for name, total in spec.totals.items()),
+        F.expr("bool_or(is_latest) AS is_tail"),
+    )
+    return joined.drop("joined_pane")
+
+
 def _link_edges(edges: DataFrame, group: list[str], spec: PaneSpec) -> DataFrame:
     """Relate each slice's first and last pane to those before. A group has at most two such rows per slice.
 
     Adds ``session_ms``, the true start of the session, ``n_earlier``, the panes that it finished in earlier
-    slices, and ``joined_pane``, which is equal on the parts of one pane.
+    slices, and ``joined_pane``, which is equal on the parts of one pane. Any panes between the edges get them too.
     """
-    in_order = Window.partitionBy(*group).orderBy(SLICE, "is_tail")
+    in_order = Window.partitionBy(*group).orderBy(SLICE, "is_tail", F.desc("is_head"), "start_ms")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     resumes_session = F.col("is_head") & _goes_on("first_ts_ms", "prior_last_ts_ms", spec)
     opened_ms = F.expr("if(resumes_session OR start_ms = prior_start_ms, null, start_ms)")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbwatch import Catalogue, Mode, Tables, Timing, schemas
 from curbwatch.functions.sets import joined
+from curbwatch.operators.violations import detect_violations
 from curbwatch.queries import streams
 from curbwatch.queries.definitions import definition
 from curbwatch.settings import MINUTE_MS
@@ -97,6 +98,13 @@ def test_no_row_is_lost_or_doubled(awkward_tables, run_with_mishaps, kind, outpu
     assert rows_of(job.read("set_aside"), "arrival_no") == rows_of(off_time, "arrival_no")
 
 
+def test_every_window_of_unsplit_vehicles_keeps_its_session_across_batches(spark, tmp_path, awkward_tables):
+    job = ViolationStream(spark, str(tmp_path), catalogue=Catalogue.of(awkward_tables.policies), mode=Mode.LITERAL)
+    replay(job, awkward_tables.events, n_deliveries=5)
+    on_time = awkward_tables.events.where("abs(ts_ms - received_at_ms) <= 600000")
+    assert_same_rows(job.read("violations").drop("closed_by"), detect_violations(on_time, job.catalogue, Mode.LITERAL))
+
+
 @pytest.mark.parametrize(
     ("kind", "output", "name"),
     [
