@@ -12,6 +12,7 @@ from curbwatch.operators.panes import cut_panes
 from curbwatch.operators.sessions import policy_panes
 from curbwatch.operators.violations import Mode, turning_points
 from curbwatch.plans.lineage import materialize
+from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.ranking import top_per_key
 from curbwatch.plans.slices import Total
 from curbwatch.settings import DEFAULT_TIMING, Timing
@@ -40,20 +41,27 @@ def audit_sample(violations: DataFrame, per_policy: int = 20) -> DataFrame:
 def violation_evidence(
     events: DataFrame, catalogue: Catalogue, margin: int = 3, timing: Timing = DEFAULT_TIMING
 ) -> DataFrame:
-    """For each violation, its vehicle's events ``during`` it and the ``margin`` events ``before`` and ``after``."""
+    """For each violation, its vehicle's events ``during`` it and the ``margin`` events ``before`` and ``after``.
+
+    Violations are found as spans of event numbers, and only they are stored. Only offenders' events are joined to them.
+    """
     readings = events.select("arrival_no", "event_id", "vehicle_id", "vehicle_type", "ts_ms", "speed", "zones")
-    histories = vehicle_histories(readings).with_running(event_no=Total("sum", F.lit(1)))
-    histories = histories.holding(materialize(histories.rows))
+    histories, count = vehicle_histories(readings), Total("sum", F.lit(1))
 
     spec = replace(policy_panes(timing, "event_no"), closing={"last_no": F.col("event_no")})
-    blocks = f"sequence((event_no - {margin}) div {_BLOCK_EVENTS}, (last_no + {margin}) div {_BLOCK_EVENTS})"
-    feed = turning_points(update_feed(histories, catalogue, timing), timing.gap_ms, timing)
-    violations = cut_panes(feed, spec, Mode.INTENDED.reports()).selectExpr(
-        "policy_id", "first_arrival_no", "vehicle_id", "event_no AS first_no", "last_no", f"explode({blocks}) AS block"
+    blocks = f"sequence((first_no - {margin}) div {_BLOCK_EVENTS}, (last_no + {margin}) div {_BLOCK_EVENTS})"
+    feed = turning_points(update_feed(histories.with_running(event_no=count), catalogue, timing), timing.gap_ms, timing)
+    spans = materialize(
+        cut_panes(feed, spec, Mode.INTENDED.reports()).selectExpr(
+            "policy_id", "first_arrival_no", "vehicle_id", "event_no AS first_no", "last_no"
+        )
     )
+    offenders = Lookup.of(spans.select("vehicle_id").distinct())
+    of_offenders = histories.holding(offenders.join_to(histories.rows, "vehicle_id", how="left_semi"))
     evidence = (
-        histories.rows.withColumn("block", F.expr(f"event_no div {_BLOCK_EVENTS}"))
-        .join(violations, ["vehicle_id", "block"])
+        of_offenders.with_running(event_no=count)
+        .rows.withColumn("block", F.expr(f"event_no div {_BLOCK_EVENTS}"))
+        .join(spans.selectExpr("*", f"explode({blocks}) AS block"), ["vehicle_id", "block"])
         .where(f"event_no BETWEEN first_no - {margin} AND last_no + {margin}")
     )
     return catalogue.lookup.join_to(evidence, "policy_id").select(
