@@ -35,6 +35,10 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES.get(self.rows.sparkSession)
+
     def reshape(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
         """Filter, project or unnest the rows without measuring again. ``change`` must not multiply their size."""
         return replace(self, rows=change(self.rows))
@@ -45,7 +49,7 @@ class Lookup:
         Pass ``hot_keys=False`` where no key can hold many facts, and salting would only cost.
         """
         spark = facts.sparkSession
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES.get(spark):
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), list(on), how)
         if not hot_keys:
             return facts.join(self.rows.hint("merge"), list(on), how)
