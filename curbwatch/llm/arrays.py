@@ -121,9 +121,13 @@ def text_slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a block of texts as 64-bit hashes. Text ``i`` has those from ``offsets[i]`` to the next offset."""
+    """The words of a block of texts as 64-bit hashes. Text ``i`` has those from ``offsets[i]`` to the next offset.
+
+    ``heads`` holds each word's first eight bytes as one number.
+    """
 
     hashes: np.ndarray
+    heads: np.ndarray
     lengths: np.ndarray
     offsets: np.ndarray
 
@@ -132,8 +136,10 @@ class Words:
         data, text_offsets = terminated(texts, b" ")
         data = data.translate(table)
         starts, ends = true_runs(np.frombuffer(data, np.uint8) != SPACE)
-        lengths = ends - starts
-        return cls(_word_hashes(eight_bytes(data), starts, lengths), lengths, np.searchsorted(starts, text_offsets))
+        lengths, chunk_at = ends - starts, eight_bytes(data)
+        heads = chunk_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        hashes = _word_hashes(heads, chunk_at, starts, lengths)
+        return cls(hashes, heads, lengths, np.searchsorted(starts, text_offsets))
 
     @classmethod
     def plain(cls, texts: pa.Array) -> Words:
@@ -143,6 +149,10 @@ class Words:
     def of_text(self, number: int) -> np.ndarray:
         return self.hashes[self.offsets[number] : self.offsets[number + 1]]
 
+    def stems(self, n_bytes: int) -> np.ndarray:
+        """The hash of each word's first ``n_bytes``, at most eight, which its inflected forms tend to share."""
+        return mix(mix(self.heads & _LOW_BYTES[n_bytes]) + n_bytes)
+
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every ``n`` consecutive words of one text, and the number of the first of those words."""
         text = owners(self.offsets)
@@ -154,9 +164,9 @@ class Words:
         return hashes[first], first
 
 
-def _word_hashes(chunk_at: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _word_hashes(heads: np.ndarray, chunk_at: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash eight bytes at a time. Most words are done after their first eight."""
-    hashes = mix(chunk_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _GOLDEN_RATIO
+    hashes = mix(heads) + lengths.astype(np.uint64) * _GOLDEN_RATIO
     long = np.flatnonzero(lengths > 8)
     n_more = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, n_more), 8 * (places(n_more) + 1)

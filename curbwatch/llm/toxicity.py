@@ -3,6 +3,9 @@
 Filters of several widths slide over a whole text, and each is max-pooled: its few highest responses feed a logistic
 output. Keeping more than the very highest (Kalchbrenner et al., 2014) lets one stray word be told from a tirade. The
 network is fitted on a bounded sample of the labelled documents; scoring and the thresholds by language cover all rows.
+
+A word's vector is the sum of the embeddings of the word and of its stems (after Bojanowski et al., 2017), so an insult
+is also recognised with an ending that no labelled document had.
 """
 
 from __future__ import annotations
@@ -24,6 +27,11 @@ from curbwatch.plans.lookup import Lookup
 
 # The embedding of what lies beyond the ends of a text. It stays zero.
 _PADDING = 0
+# A stem is this many of a word's first bytes.
+_STEM_BYTES = (5, 7)
+# A token is one long with a field of this many bits for the embedding number of the word and of each stem.
+_FIELD_BITS = 21
+_FIELD_SHIFTS = _FIELD_BITS * np.arange(1 + len(_STEM_BYTES))
 _WINDOWS_PER_BLOCK = 2**15
 _ADAM_DECAYS = (0.9, 0.99)
 _THRESHOLD_STEPS = 100
@@ -36,7 +44,7 @@ class Training:
     Attributes:
         max_examples: The sample holds at most this many labelled documents, chosen by a hash,
         max_bytes: and at most this much text. Documents are taken whole or not at all.
-        n_buckets: Words are hashed to this many embeddings,
+        n_buckets: Words and stems are hashed to this many embeddings, at most 2**21,
         dimensions: of this size. Their product bounds the model that is broadcast.
         widths: The widths of the filters, in words.
         filters_per_width: How many filters have each width.
@@ -65,6 +73,10 @@ class Training:
     word_dropout: float = 0.05
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 1 < self.n_buckets <= 2**_FIELD_BITS:
+            raise ValueError(f"n_buckets must be from 2 to 2**{_FIELD_BITS}, not {self.n_buckets}")
+
 
 @dataclass(frozen=True)
 class ConvNet:
@@ -81,9 +93,9 @@ class ConvNet:
         return pa.array(self._head(np.array([self._maxima(self._padded(text)) for text in tokens]))[1])
 
     def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Of the mean log loss: those of ``dense_weights``, then the words in pooled windows and their embeddings'."""
+        """Of the mean log loss: those of ``dense_weights``, then the embeddings in pooled windows, and theirs."""
         words = np.array([self._pooled_windows(self._padded(text)) for text in texts])
-        windows = self.embeddings[words]
+        windows = self._vectors(words)
         hidden, scores = self._head(np.einsum("bfkwd,fwd->bfk", windows, self.filters))
         error = (scores - labels) / len(texts)
         response = error[:, None, None] * self.output * (hidden > 0)
@@ -93,12 +105,15 @@ class ConvNet:
             np.einsum("b,bfk->fk", error, hidden),
             error.sum(),
         ]
-        return dense, words, np.einsum("bfk,fwd->bfkwd", response, self.filters)
+        return dense, _embedding_numbers(words), np.einsum("bfk,fwd->bfkwd", response, self.filters)
 
     @property
     def dense_weights(self) -> list[np.ndarray]:
         return [self.filters, self.filter_bias, self.output, self.output_bias]
 
+    def _vectors(self, tokens: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(_embedding_numbers(tokens), axis=0).sum(axis=0)
+
     def _head(self, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(maxima + self.filter_bias[:, None], 0)
         logits = (hidden * self.output).sum(axis=(1, 2), dtype=np.float64) + self.output_bias
@@ -112,7 +127,7 @@ class ConvNet:
         """Of each filter (rows) to each window (columns), a block of windows at a time."""
         n_filters, width, _ = self.filters.shape
         for start in range(0, len(padded) - width + 1, _WINDOWS_PER_BLOCK):
-            vectors = self.embeddings.take(padded[start : start + _WINDOWS_PER_BLOCK + width - 1], axis=0)
+            vectors = self._vectors(padded[start : start + _WINDOWS_PER_BLOCK + width - 1])
             windows = np.hstack([vectors[shift : len(vectors) - width + 1 + shift] for shift in range(width)])
             yield self.filters.reshape(n_filters, -1) @ windows.T
 
@@ -144,7 +159,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         .where(F.col("bytes_so_far") <= training.max_bytes)
         .select("first.*", "draw", "label")
     )
-    tokenize = text_function(docs.sparkSession, partial(hashed_words, training.n_buckets), "array<int>")
+    tokenize = text_function(docs.sparkSession, partial(hashed_words, training.n_buckets), "array<long>")
     examples = attach(texts, chosen, "inner").dropDuplicates(["draw"]).select("draw", "label", tokenize("text"))
     _, targets, words = examples.toArrow().sort_by("draw").columns
     return train([text.values.to_numpy() for text in words], targets.to_numpy(), training)
@@ -187,9 +202,15 @@ def flag_by_language(scores: DataFrame, labels: DataFrame, default: float, min_t
 
 
 def hashed_words(n_buckets: int, texts: pa.Array) -> pa.Array:
-    """The embedding numbers of each text's words, without case and ASCII punctuation."""
+    """The tokens of each text's words, without case and ASCII punctuation."""
     words = Words.plain(texts)
-    return pa.ListArray.from_arrays(words.offsets, (words.hashes % (n_buckets - 1) + 1).astype(np.int32))
+    numbers = np.stack([words.hashes, *map(words.stems, _STEM_BYTES)]) % (n_buckets - 1) + 1
+    return pa.ListArray.from_arrays(words.offsets, (numbers.view(np.int64) << _FIELD_SHIFTS[:, None]).sum(axis=0))
+
+
+def _embedding_numbers(tokens: np.ndarray) -> np.ndarray:
+    """The fields of the tokens, along a new first axis."""
+    return np.stack([tokens >> shift for shift in _FIELD_SHIFTS]) & (2**_FIELD_BITS - 1)
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, training: Training) -> ConvNet:
@@ -235,9 +256,9 @@ def _starting_network(
 def _toxic_leaning(texts: list[np.ndarray], labels: np.ndarray, share: float, n_buckets: int) -> np.ndarray:
     """How much more often each word's texts are toxic than the ``share`` of all, beyond two standard errors."""
     surplus, n_texts = np.zeros((2, n_buckets))
-    for text, label in zip(texts, labels, strict=True):
-        surplus[text] += label - share
-        n_texts[text] += 1
+    for numbers, label in zip(map(_embedding_numbers, texts), labels, strict=True):
+        surplus[numbers] += label - share
+        n_texts[numbers] += 1
     z_scores = surplus / np.sqrt(share * (1 - share) * n_texts + 1)
     return np.clip(z_scores - 2, 0, 2) * np.sqrt(np.maximum(surplus, 0) / (n_texts + 1))
 

@@ -108,6 +108,14 @@ def test_the_end_of_a_very_long_text_counts():
     assert harmless < 0.3 < toxic
 
 
+def test_an_insult_is_recognised_with_an_ending_that_was_never_seen():
+    # The insults, which share the stem "blorpsnark", are made up for the test.
+    texts = [prose(n, 40) + f" blorpsnark{n}" * (n % 4 == 0) for n in range(200)]
+    net = train(token_lists(texts), (np.arange(200) % 4 == 0).astype(float), Training())
+    harmless, toxic = net.predict(pa.array([f"{prose(500, 40)} {word}" for word in ("sunshines", "Blorpsnarkish")]))
+    assert harmless.as_py() < 0.3 < toxic.as_py()
+
+
 def test_gradients_equal_finite_differences():
     texts, targets = [prose(n, 12) for n in range(4)], np.array([0.0, 1, 0, 1])
     net = train(token_lists(texts), targets, Training(epochs=0, min_steps=3))
