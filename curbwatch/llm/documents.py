@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.llm.membership import USEFUL_KEYS, with_maybe_listed
 from curbwatch.plans.lookup import Lookup
 
 # What identifies and orders a document. Neither column is ever null, and both follow from the row alone.
@@ -27,7 +28,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def attach(keyed: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """Join at most one row of facts to each document. Texts are shuffled only if the facts can't be broadcast."""
-    return Lookup.of(facts).join_to(keyed, *DOC_KEY, how=how, hot_keys=False)
+    return _join_facts(keyed, Lookup.of(facts), how)
+
+
+def _join_facts(keyed: DataFrame, facts: Lookup, how: str) -> DataFrame:
+    """Where a join picks or drops documents by shuffle, those that a Bloom filter rules out stay where they are."""
+    if facts.is_broadcast or how == "left" or facts.rows.count() > USEFUL_KEYS:
+        return facts.join_to(keyed, *DOC_KEY, how=how, hot_keys=False)
+    sifted = with_maybe_listed(keyed, facts.rows, *DOC_KEY)
+    suspects, others = (sifted.where(F.col("maybe_listed") == flag).drop("maybe_listed") for flag in (True, False))
+    joined = facts.join_to(suspects, *DOC_KEY, how=how, hot_keys=False)
+    return joined.unionByName(others) if how == "left_anti" else joined
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -40,10 +51,10 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     tally = verdicts.groupBy(*DOC_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     exceptions = Lookup.of(tally.where("NOT kept OR n_rows > 1").drop("n_rows"))
     rows = _wrapped(docs)
-    kept = exceptions.join_to(rows, *DOC_KEY, how="left_anti", hot_keys=False)
+    kept = _join_facts(rows, exceptions, "left_anti")
     repeated = exceptions.reshape(lambda keys: keys.where("kept"))
     if not repeated.rows.isEmpty():
-        repeats = repeated.join_to(rows, *DOC_KEY, how="left_semi", hot_keys=False)
+        repeats = _join_facts(rows, repeated, "left_semi")
         kept = kept.unionByName(repeats.groupBy(*DOC_KEY).agg(F.min_by("row", F.to_json("row")).alias("row")))
     return kept.select("row.*")
 

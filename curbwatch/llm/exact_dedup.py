@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm.documents import DOC_KEY, keep_once, key_columns, whole_text
+from curbwatch.llm.membership import with_maybe_listed
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import salted_join
 
 PREFIX_CHARS = 64
-# The groups that survive both cheap steps are broadcast as a bitmap of at most this many 64-bit words.
-_BITMAP_WORDS = 2**19
 
 
 def without_whitespace(text: Column) -> Column:
@@ -77,11 +76,6 @@ def _surviving_groups(sketches: DataFrame) -> DataFrame:
 
 
 def _hash_survivors(bodies: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Add ``full_hash`` to the rows of surviving groups. A row that merely shares their bit costs a needless hash."""
-    slot = {
-        "word": F.expr(f"pmod(xxhash64(length, prefix_hash), {_BITMAP_WORDS})"),
-        "bit": F.expr("shiftleft(1L, pmod(hash(length, prefix_hash), 64))"),
-    }
-    bitmap = survivors.withColumns(slot).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    probed = bodies.withColumns(slot).join(F.broadcast(bitmap), "word", "left")
-    return probed.withColumn("full_hash", F.expr("if(bits & bit != 0, unhex(sha2(body, 256)), NULL)"))
+    """Add ``full_hash`` to the rows of surviving groups. A row that merely shares their bits costs a needless hash."""
+    probed = with_maybe_listed(bodies, survivors, "length", "prefix_hash")
+    return probed.withColumn("full_hash", F.expr("if(maybe_listed, unhex(sha2(body, 256)), NULL)"))
