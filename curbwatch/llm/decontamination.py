@@ -1,7 +1,8 @@
-"""Copies of benchmark items in training documents, verbatim or edited: seed by rare n-grams, then align.
+"""Copies of benchmark items in training documents, verbatim or edited: seed by shared n-grams, then align.
 
 Words are compared without case and ASCII punctuation. Only the positions of n-grams that may be in the benchmark leave
-the scan, and only passages in which several rare ones of an item lie together are aligned with it.
+the scan, and only passages in which several of an item's lie together are aligned with it. Every n-gram is a seed,
+however many documents have it: a frequent one may belong to an excerpt that was copied widely.
 """
 
 from collections.abc import Iterator
@@ -31,9 +32,6 @@ class Overlap:
 
     Attributes:
         seed_words: Words per n-gram. An item with fewer words is no evidence of a leak, and is ignored.
-        rare_share: An n-gram is a seed if at most this share of all documents has it, or else if
-        rare_factor: it is at most this many times as common as its item's median n-gram. So an item keeps half of its
-            n-grams as seeds however often it has leaked.
         min_seeds: The different seeds that a passage needs to be aligned, as far as the item has that many.
         min_similarity: The share of a verbatim copy's score that an alignment must reach,
         min_words: but at least the score of this many equal words, or of the whole item if that is shorter,
@@ -41,8 +39,6 @@ class Overlap:
     """
 
     seed_words: int = 3
-    rare_share: float = 1e-4
-    rare_factor: float = 4.0
     min_seeds: int = 2
     min_similarity: float = 0.5
     min_words: int = 8
@@ -101,7 +97,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
     items = _items(benchmark, overlap.seed_words)
     ngrams = items.selectExpr("item_key", "size(words) AS n_words", "explode(array_distinct(ngrams)) AS ngram")
     hits = store(_hits(texts, _bitmap(ngrams), overlap.seed_words), "ngram-hits")
-    seeds = Lookup.of(_seeds(ngrams, hits, docs.count(), overlap))
+    seeds = Lookup.of(ngrams.withColumn("n_seeds", F.count("*").over(Window.partitionBy("item_key"))))
     passages = Lookup.of(items.drop("ngrams")).join_to(_passages(seeds.join_to(hits, "ngram"), overlap), "item_key")
     wanted = passages.groupBy(*DOC_KEY).agg(
         F.collect_list(F.struct("item_key", "item_id", "words", "start", "end")).alias("passages")
@@ -165,19 +161,6 @@ def _hits(texts: DataFrame, bitmap: np.ndarray, seed_words: int) -> DataFrame:
     return map_partitions(texts, probe, f"{DOC_KEY_SCHEMA}, ngram long, position int")
 
 
-def _seeds(ngrams: DataFrame, hits: DataFrame, n_documents: int, overlap: Overlap) -> DataFrame:
-    spread = hits.groupBy("ngram").agg(F.count_distinct(*DOC_KEY).alias("n_documents"))
-    by_item = Window.partitionBy("item_key")
-    usual = overlap.rare_factor * (F.median("n_documents").over(by_item) + 1)
-    return (
-        ngrams.join(spread, "ngram", "left")
-        .fillna(0, "n_documents")
-        .withColumn("most", F.greatest(usual, F.lit(overlap.rare_share * n_documents)))
-        .where("n_documents <= most")
-        .select("ngram", "item_key", "n_words", F.count("*").over(by_item).alias("n_seeds"))
-    )
-
-
 def _passages(seed_hits: DataFrame, overlap: Overlap) -> DataFrame:
     """Word ranges around the runs of an item's seeds that lie at most the item's length apart."""
     in_order = Window.partitionBy(*DOC_KEY, "item_key").orderBy("position")

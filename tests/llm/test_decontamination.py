@@ -67,6 +67,14 @@ def test_an_item_that_leaked_into_most_documents_still_has_seeds(spark):
     assert_same_rows(drop_contaminated(docs, benchmark(spark)), documents(spark, clean))
 
 
+def test_short_excerpts_are_found_in_thousands_of_documents(spark):
+    excerpts = [ITEM[:13], LONG_ITEM[200:220], [*LONG_ITEM[50:58], "other", *LONG_ITEM[59:67]], ITEM[:12]]
+    matches = [[(1, 26 / 60, 5, 18)], [(2, 40 / 800, 5, 25)], [(2, 31 / 800, 5, 22)], []]
+    rows = [(n, f"page {n} of 4000 says {' '.join(excerpts[n % 4])}") for n in range(4000)]
+    found = benchmark_overlaps(documents(spark, rows), benchmark(spark)).collect()
+    assert {row.doc_id: row.matches for row in found} == {n: matches[n % 4] for n, _ in rows}
+
+
 def test_a_benchmark_without_usable_items_flags_nothing(spark):
     assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
 
