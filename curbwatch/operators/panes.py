@@ -99,7 +99,8 @@ def _fragments(feed: Sliced, spec: PaneSpec) -> DataFrame:
         # In a struct, a null value is not mistaken for a row that opens no pane.
         firsts["opening"] = F.struct(*(value.alias(name) for name, value in spec.opening.items()))
     rows = (
-        feed.rows.withColumns({"closed": spec.closes, **spec.closing})
+        feed.spread(feed.rows)
+        .withColumns({"closed": spec.closes, **spec.closing})
         .withColumns(
             {
                 "row_no": F.row_number().over(in_order),

@@ -4,6 +4,9 @@ A window partitioned by vehicle sorts a chatty tracker's whole history in one ta
 neighbouring rows apart. So a hot key's rows are cut *along their order* into slices, windows run per slice, and
 the little that has to cross a cut (one neighbouring row, or one running total) is handed over. The results equal
 those of the plain window. Other keys stay whole, and without a hot key the plan is just the plain window.
+
+Spark sizes a window's tasks by the bytes that are shuffled, up to a fixed number of tasks. It cannot see that each row
+is then multiplied by its zones and policies and sorted again. So the number of tasks follows the number of rows here.
 """
 
 from __future__ import annotations
@@ -12,13 +15,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.search import with_rank
-from curbwatch.settings import MIN_HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from curbwatch.settings import MIN_HOT_KEY_ROWS, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 
 # 0 for a key that is whole; a split key's slices count from 1.
 SLICE = "slice_no"
@@ -48,11 +51,15 @@ class Total(NamedTuple):
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows in ``order`` per ``keys``, with a ``slice_no`` column if any key had to be split."""
+    """Rows in ``order`` per ``keys``, with a ``slice_no`` column if any key had to be split.
+
+    Windows run in ``n_tasks`` tasks. That is None where one task could sort all rows, and Spark is left to choose.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    n_tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Sliced:
@@ -61,8 +68,10 @@ class Sliced:
         Key and order columns must not be null. Finding the cuts reads them up to twice, so rows that are costly to
         compute should be materialized first, or be cut ``like`` a cheaper table that has most of them.
         """
-        whole = cls(rows, tuple(keys), tuple(order))
-        cuts = _find_cuts(rows if like is None else like, keys, order)
+        measured = rows if like is None else like
+        n_rows, largest = _estimate_sizes(measured, keys)
+        whole = cls(rows, tuple(keys), tuple(order), task_count(rows.sparkSession, n_rows))
+        cuts = _find_cuts(measured, keys, order, n_rows, largest)
         if cuts is None:
             return whole
         if keys:
@@ -95,6 +104,10 @@ class Sliced:
         """The same slices over rows derived from these."""
         return replace(self, rows=rows)
 
+    def spread(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Deal rows derived from these over the tasks, by slice or else ``by``. Rows so dealt stay in place."""
+        return rows if self.n_tasks is None else rows.repartition(self.n_tasks, *(by or self.partition))
+
     def window(self, *by: str) -> WindowSpec:
         return Window.partitionBy(*self.partition, *by).orderBy(*self.order)
 
@@ -116,10 +129,10 @@ class Sliced:
         window = self.window()
         neighbours = {name: shift.over(window) for name, shift in shifts.items()}
         if not self.is_split:
-            return self.holding(self.rows.withColumns(neighbours))
+            return self.holding(self.spread(self.rows).withColumns(neighbours))
+        with_copies = self.rows.withColumn("lent", F.expr(f"explode(if({_ENDS_SLICE}, array(0, 1), array(0)))"))
         return self.holding(
-            self.rows.withColumn("lent", F.expr(f"explode(if({_ENDS_SLICE}, array(0, 1), array(0)))"))
-            .withColumn(SLICE, F.expr(f"{SLICE} + lent"))
+            self.spread(with_copies.withColumn(SLICE, F.expr(f"{SLICE} + lent")))
             .withColumns(neighbours)
             .where(f"NOT {_ENDS_SLICE} OR lent = {int(keep_lent)}")
             .drop("lent")
@@ -131,7 +144,8 @@ class Sliced:
         Split rows are read twice, once for the totals of whole slices. Use ``pinned`` first if they are costly.
         """
         so_far = self.window(*by).rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-        within = self.rows.withColumns({name: total.of(total.value).over(so_far) for name, total in totals.items()})
+        running = {name: total.of(total.value).over(so_far) for name, total in totals.items()}
+        within = self.spread(self.rows).withColumns(running)
         if not self.is_split:
             return self.holding(within)
 
@@ -163,18 +177,32 @@ class Sliced:
         return self.holding(materialize(self.rows)) if self.is_split else self
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lookup | None:
+def task_count(spark: SparkSession, n_rows: int) -> int | None:
+    """Enough tasks to keep each within its rows, in whole waves of the cluster's cores; None if one would do."""
+    n_tasks, n_cores = -(-n_rows // ROWS_PER_TASK.get(spark)), spark.sparkContext.defaultParallelism
+    return -(-n_tasks // n_cores) * n_cores if n_tasks > 1 else None
+
+
+def _least_hot_rows(spark: SparkSession, keys: Sequence[str]) -> int:
+    return max(MIN_HOT_KEY_ROWS.get(spark) if keys else 0, _SLICES_PER_HOT_KEY)
+
+
+def _estimate_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """About how many rows there are in all, and under the largest key."""
+    rate = min(1.0, _SLICES_PER_HOT_KEY * _SAMPLES_PER_SLICE / _least_hot_rows(rows.sparkSession, keys))
+    sizes = rows.selectExpr(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rate}D) AS size"))
+    return tuple(sizes.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").first())
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int, largest: int) -> Lookup | None:
     """One row per hot key with the sorted positions at which its slices end, or None if no key is hot.
 
-    A key is hot from half a shuffle partition's fair share of the rows. Samples only find the keys and place the
-    cuts; every row is processed wherever they fall. The cuts grow with the number of partitions, not with the data.
+    A key is hot from half a shuffle partition's fair share of the rows, or half a task's rows if those are fewer.
+    Samples only find the keys and place the cuts; every row is processed wherever they fall.
     """
     spark = rows.sparkSession
-    least_hot = max(MIN_HOT_KEY_ROWS.get(spark) if keys else 0, _SLICES_PER_HOT_KEY)
-    rate = min(1.0, _SLICES_PER_HOT_KEY * _SAMPLES_PER_SLICE / least_hot)
-    sizes = rows.selectExpr(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rate}D) AS size"))
-    n_rows, largest = sizes.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").first()
-    hot_rows = max(least_hot, n_rows // min(2 * SHUFFLE_PARTITIONS.get(spark), _MAX_SLICES // _SLICES_PER_HOT_KEY))
+    share = min(n_rows // SHUFFLE_PARTITIONS.get(spark), ROWS_PER_TASK.get(spark)) // 2
+    hot_rows = max(_least_hot_rows(spark, keys), share, n_rows * _SLICES_PER_HOT_KEY // _MAX_SLICES)
     if largest < hot_rows:
         return None
 

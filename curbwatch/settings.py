@@ -49,6 +49,8 @@ BROADCAST_LIMIT_BYTES = Setting("spark.curbwatch.broadcastLimitBytes", 32 * 1024
 COPY_BUDGET_BYTES = Setting("spark.curbwatch.copyBudgetBytes", 2 * 1024**3)
 # A key with fewer rows than this is never worth splitting over several tasks.
 MIN_HOT_KEY_ROWS = Setting("spark.curbwatch.minHotKeyRows", 40_000)
+# About the most rows of an ordered table that one task sorts, before they are multiplied by their zones and policies.
+ROWS_PER_TASK = Setting("spark.curbwatch.rowsPerTask", 125_000)
 # A stream's carried table with smaller files is shuffled whole, which costs less than picking out a batch's vehicles.
 SMALL_STATE_BYTES = Setting("spark.curbwatch.smallStateBytes", 1024 * 1024)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
