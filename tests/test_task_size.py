@@ -46,6 +46,7 @@ def test_the_largest_task_does_not_grow_with_the_feed(spark, n_rows):
         matches.match_updates_as_of,
         violations.match_sessions,
         reports.speeding_severity,
+        files.export_updates_json,
     ],
 )
 def test_histories_are_sorted_in_as_many_tasks_as_their_rows_need(spark, awkward_tables, monkeypatch, query):
