@@ -15,7 +15,8 @@ from curbwatch.functions.readings import is_ahead, is_usable
 from curbwatch.operators.sessions import POLICY, policy_panes
 from curbwatch.operators.versions import PolicyTimeline, updates_between
 from curbwatch.plans.lineage import materialize
-from curbwatch.plans.slices import Sliced, Total
+from curbwatch.plans.lookup import Lookup
+from curbwatch.plans.slices import SLICE, Sliced, Total
 from curbwatch.schemas import VEHICLE
 from curbwatch.settings import Timing
 
@@ -43,7 +44,7 @@ def panes_on_arrival(updates: Sliced, tails: DataFrame | None, timing: Timing) -
     """
     spec, gap_ms = policy_panes(timing), timing.gap_ms
     pieces = updates.rows.withColumns({"closed": spec.closes, **spec.opening}).selectExpr(
-        *VEHICLE,
+        *updates.partition,
         *POLICY,
         "arrival_no AS first_arrival_no",
         "true AS has_news",
@@ -55,11 +56,32 @@ def panes_on_arrival(updates: Sliced, tails: DataFrame | None, timing: Timing) -
         f"if({after('ts_ms', gap_ms)} <= clock_ms, null, ts_ms) AS punctual_ms",
         "clock_ms",
     )
-    if tails is not None:
-        pieces = pieces.unionByName(tails.withColumn("has_news", F.lit(False)), allowMissingColumns=True)
+    order = ("first_arrival_no",)
     if not updates.is_split:
-        return _join_pieces(gap_ms, Sliced(pieces, VEHICLE, ("first_arrival_no",)))
-    return Sliced.of(materialize(pieces), VEHICLE, ["first_arrival_no"]).in_two_parts(partial(_join_pieces, gap_ms))
+        return _join_whole(gap_ms, Sliced(pieces, VEHICLE, order, updates.n_tasks), tails)
+
+    # Only the pieces of split vehicles are stored and cut anew. The others stay in the tasks that made them.
+    busy = materialize(pieces.where(f"{SLICE} > 0"))
+    busy_tails = None
+    if tails is not None:
+        split = Lookup.of(busy.groupBy(*VEHICLE).agg(F.max(SLICE).alias("n_slices")))
+        marked = split.join_to(tails, *VEHICLE, how="left", hot_keys=False).fillna(0, "n_slices")
+        tails, busy_tails = marked.where("n_slices = 0"), marked.where("n_slices > 0").drop("n_slices")
+    unsplit = pieces.where(f"{SLICE} = 0").withColumnRenamed(SLICE, "n_slices")
+    whole = _join_whole(gap_ms, Sliced(unsplit, (*VEHICLE, "n_slices"), order, updates.n_tasks), tails)
+    recut = Sliced.of(_with_tails(busy.drop(SLICE), busy_tails), VEHICLE, order, like=busy)
+    return whole.drop("n_slices").unionByName(recut.in_two_parts(partial(_join_pieces, gap_ms)))
+
+
+def _with_tails(pieces: DataFrame, tails: DataFrame | None) -> DataFrame:
+    if tails is None:
+        return pieces
+    return pieces.unionByName(tails.withColumn("has_news", F.lit(False)), allowMissingColumns=True)
+
+
+def _join_whole(gap_ms: int, feed: Sliced, tails: DataFrame | None) -> DataFrame:
+    """Tails are dealt like the pieces, so that Spark can unite the two without moving the pieces."""
+    return _join_pieces(gap_ms, feed.holding(_with_tails(feed.rows, tails and feed.spread(tails))))
 
 
 def _join_pieces(gap_ms: int, feed: Sliced) -> DataFrame:
@@ -88,7 +110,7 @@ def _join_pieces(gap_ms: int, feed: Sliced) -> DataFrame:
         earlier_start_ms=Total("min", F.col("start_ms")),
     )
     return (
-        feed.rows.groupBy(*VEHICLE, *session, "last_closer")
+        feed.rows.groupBy(*feed.keys, *session, "last_closer")
         .agg(
             *(F.expr(f"min({name}) AS {name}") for name in ("first_arrival_no", "first_ts_ms")),
             *(F.expr(f"max({name}) AS {name}") for name in ("last_ts_ms", "closed", "has_news")),

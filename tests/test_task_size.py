@@ -63,3 +63,20 @@ def test_histories_are_sorted_in_as_many_tasks_as_their_rows_need(spark, awkward
     assert max(task_counts) >= 3
     spark.conf.unset(ROWS_PER_TASK.key)
     assert_same_rows(found, query(spark, awkward_tables.folder))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_only_a_split_vehicle_has_its_updates_stored_on_arrival(spark, awkward_tables, monkeypatch):
+    events = materialize(arrival.with_event_clock(awkward_tables.events, DEFAULT_TIMING))
+    updates = arrival.updates_on_arrival(events, PolicyTimeline.of(awkward_tables.policy_versions), DEFAULT_TIMING)
+    is_early = F.col("arrival_no") < events.selectExpr("median(arrival_no)").first()[0]
+    plain = materialize(updates.rows.drop("slice_no"))
+    early, late = (Sliced(plain.where(half), updates.keys, updates.order) for half in (is_early, ~is_early))
+    earlier = arrival.panes_on_arrival(early, None, DEFAULT_TIMING)
+    tails = materialize(last_per_key(earlier, SESSION, ["first_arrival_no"]))
+
+    stored = []
+    monkeypatch.setattr(arrival, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    found = arrival.panes_on_arrival(updates.holding(updates.rows.where(~is_early)), tails, DEFAULT_TIMING)
+    assert_same_rows(found, arrival.panes_on_arrival(late, tails, DEFAULT_TIMING))
+    assert {row for rows in stored for row in rows_of(rows, "vehicle_id")} == {("chatty",)}
