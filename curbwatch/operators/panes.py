@@ -76,7 +76,7 @@ def continue_panes(feed: Sliced, spec: PaneSpec, wanted: Column, tails: DataFram
     if feed.is_split:
         return _mend(fragments, feed.keys, spec, wanted, is_edge).where(is_kept)
     group = [*feed.keys, *spec.by]
-    linked = _link_edges(fragments.where(wanted | is_edge), group, spec)
+    linked = _link_edges(feed.spread(fragments.where(wanted | is_edge), *group), group, spec)
     return materialize(_join_parts(linked, group, spec).where(is_kept))
 
 
@@ -156,6 +156,9 @@ def _mend(fragments: DataFrame, keys: Sequence[str], spec: PaneSpec, wanted: Col
         corrections["pane_no"] = F.expr("pane_no + nvl(n_earlier, 0)")
     session = [*group, SLICE, "start_ms"]
     resumed = edges.reshape(lambda rows: rows.where("resumes_session").select(*session, "session_ms", "n_earlier"))
+    if not edges.is_broadcast:
+        # Few edges resume a session. Measured alone, they can spare all other panes a shuffle.
+        resumed = Lookup.of(resumed.rows)
     inner = resumed.join_to(fragments.where(~is_edge), *session, how="left", hot_keys=False).withColumns(corrections)
     return joined.unionByName(inner.selectExpr(*joined.columns))
 
