@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, ClassVar, NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -153,7 +154,8 @@ class StreamJob(ABC):
         memory = self.memory()
         if batch_id not in (memory.batch_id, memory.batch_id + 1):
             raise RuntimeError(f"got batch {batch_id}, but the state in {self.folder} is of batch {memory.batch_id}")
-        batch.persist()
+        # Only serialized blocks are compressed. Otherwise lists of zones take many times their size in the source.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Spark commits its own operators' state only when a batch is read in full, also on a replay.
             n_rows = batch.count()

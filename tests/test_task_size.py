@@ -87,3 +87,15 @@ def test_only_a_split_vehicle_has_its_updates_stored_on_arrival(spark, awkward_t
     found = arrival.panes_on_arrival(updates.holding(updates.rows.where(~is_early)), tails, DEFAULT_TIMING)
     assert_same_rows(found, arrival.panes_on_arrival(late, tails, DEFAULT_TIMING))
     assert {row for rows in stored for row in rows_of(rows, "vehicle_id")} == {("chatty",)}
+
+
+def test_a_batch_is_cached_in_less_than_the_size_of_its_zones(spark, awkward_tables, tmp_path, monkeypatch):
+    def cached_bytes() -> dict[int, int]:
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before, during = cached_bytes(), {}
+    job = PolicyCountStream(spark, str(tmp_path), catalogue=Catalogue.of(awkward_tables.policies))
+    monkeypatch.setattr(job, "process", lambda batch, memory: during.update(cached_bytes()) or Outcome())
+    n_events, zones = 20_000, "transform(sequence(1, 5), zone -> md5(string(id % 9 + zone)))"
+    job.apply(spark.range(n_events).selectExpr("id", f"{zones} AS zones"), 0)
+    assert 0 < sum(size for rdd, size in during.items() if rdd not in before) < n_events * 5 * 32 / 2
