@@ -58,10 +58,10 @@ def violation_evidence(
     )
     offenders = Lookup.of(spans.select("vehicle_id").distinct())
     of_offenders = histories.holding(offenders.join_to(histories.rows, "vehicle_id", how="left_semi"))
+    numbered, block = of_offenders.with_running(event_no=count).rows, ["vehicle_id", "block"]
     evidence = (
-        of_offenders.with_running(event_no=count)
-        .rows.withColumn("block", F.expr(f"event_no div {_BLOCK_EVENTS}"))
-        .join(spans.selectExpr("*", f"explode({blocks}) AS block"), ["vehicle_id", "block"])
+        histories.spread(numbered.withColumn("block", F.expr(f"event_no div {_BLOCK_EVENTS}")), *block)
+        .join(histories.spread(spans.selectExpr("*", f"explode({blocks}) AS block"), *block), block)
         .where(f"event_no BETWEEN first_no - {margin} AND last_no + {margin}")
     )
     return catalogue.lookup.join_to(evidence, "policy_id").select(

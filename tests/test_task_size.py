@@ -55,6 +55,7 @@ def test_the_largest_task_does_not_grow_with_the_feed(spark, n_rows):
         reports.compare_detection_modes,
         violations.detect_violations_literal,
         violations.detect_violations_incremental,
+        reports.violation_evidence,
     ],
 )
 def test_histories_are_sorted_in_as_many_tasks_as_their_rows_need(spark, awkward_tables, monkeypatch, query):
@@ -100,3 +101,9 @@ def test_a_batch_is_cached_in_less_than_the_size_of_its_zones(spark, awkward_tab
     n_events, zones = 20_000, "transform(sequence(1, 5), zone -> md5(string(id % 9 + zone)))"
     job.apply(spark.range(n_events).selectExpr("id", f"{zones} AS zones"), 0)
     assert 0 < sum(size for rdd, size in during.items() if rdd not in before) < n_events * 5 * 32 / 2
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_evidence_is_joined_in_as_many_tasks_as_the_events_need(spark, awkward_tables):
+    evidence = reports.violation_evidence(spark, awkward_tables.folder)
+    assert evidence.rdd.getNumPartitions() >= 3
