@@ -56,7 +56,8 @@ def gap_sensitivity(
     """Each matched policy's sessions and violations under each of several session gaps."""
     feed = update_feed(vehicle_histories(events), catalogue, timing)
     feed = feed.holding(feed.rows.withColumn("gap_minutes", F.explode(F.lit(list(gaps_minutes)))))
-    spec = replace(policy_panes(timing), by=(*POLICY, "gap_minutes"), gap_ms=f"(gap_minutes * {MINUTE_MS}L)")
+    gap_ms = f"(gap_minutes * {MINUTE_MS}L)"
+    spec = replace(policy_panes(timing), by=(*POLICY, "gap_minutes"), gap_ms=gap_ms, numbered=True)
     is_violation = Mode.INTENDED.reports()
     scenario = ("policy_id", "gap_minutes", "policy_type")
     return (
@@ -64,7 +65,7 @@ def gap_sensitivity(
         .withColumn("violation_ms", F.when(is_violation, F.expr("last_ts_ms - first_ts_ms")))
         .groupBy(*scenario, "vehicle_id")
         .agg(
-            F.expr("count(DISTINCT start_ms) AS n_sessions"),
+            F.expr("count_if(pane_no = 1) AS n_sessions"),
             F.expr("count(violation_ms) AS n_violations"),
             F.expr("sum(violation_ms) AS violation_ms"),
         )

@@ -56,6 +56,7 @@ def test_the_largest_task_does_not_grow_with_the_feed(spark, n_rows):
         violations.detect_violations_literal,
         violations.detect_violations_incremental,
         reports.violation_evidence,
+        reports.gap_sensitivity,
     ],
 )
 def test_histories_are_sorted_in_as_many_tasks_as_their_rows_need(spark, awkward_tables, monkeypatch, query):
@@ -107,3 +108,8 @@ def test_a_batch_is_cached_in_less_than_the_size_of_its_zones(spark, awkward_tab
 def test_evidence_is_joined_in_as_many_tasks_as_the_events_need(spark, awkward_tables):
     evidence = reports.violation_evidence(spark, awkward_tables.folder)
     assert evidence.rdd.getNumPartitions() >= 3
+
+
+def test_sessions_are_counted_without_shuffling_each_one(spark, awkward_tables, capsys):
+    reports.gap_sensitivity(spark, awkward_tables.folder).explain()
+    assert "distinct start_ms" not in capsys.readouterr().out
