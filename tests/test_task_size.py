@@ -58,6 +58,7 @@ def test_the_largest_task_does_not_grow_with_the_feed(spark, n_rows):
         reports.violation_evidence,
         reports.gap_sensitivity,
         violations.reconcile_late_events,
+        estimates.approx_weekly_offenders,
     ],
 )
 def test_histories_are_sorted_in_as_many_tasks_as_their_rows_need(spark, awkward_tables, monkeypatch, query):
