@@ -5,7 +5,9 @@ Words are 64-bit hashes, which fall into ``side`` groups. Cell ``(i, j)`` has th
 column, and a cell needs to know only two groups.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,8 @@ from curbwatch.llm.tasks import BLOCK_BYTES
 
 # The token after a text's last word, which is also the context of its first.
 END = np.uint64(0)
+_N_BANDS = 16
+_UNMERGED_ROWS = 2**20
 
 
 class Bigrams(NamedTuple):
@@ -28,9 +32,9 @@ class Bigrams(NamedTuple):
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts end to end, and how many each has. Words end at ASCII white space; A-Z counts as a-z."""
-    blocks = [Words.of(texts[rows], SPLIT_AT_SPACE) for rows in text_slices(texts, BLOCK_BYTES)]
-    tokens = np.concatenate([np.insert(words.hashes, words.offsets[1:], END) for words in blocks])
-    return tokens, np.concatenate([np.diff(words.offsets) + 1 for words in blocks])
+    blocks = (Words.of(texts[rows], SPLIT_AT_SPACE) for rows in text_slices(texts, BLOCK_BYTES))
+    ended = [(np.insert(words.hashes, words.offsets[1:], END), np.diff(words.offsets) + 1) for words in blocks]
+    return tuple(map(np.concatenate, zip(*ended, strict=True)))
 
 
 def by_cell(tokens: np.ndarray, n_tokens: np.ndarray, side: int) -> Iterator[tuple[int, Bigrams, np.ndarray]]:
@@ -40,7 +44,7 @@ def by_cell(tokens: np.ndarray, n_tokens: np.ndarray, side: int) -> Iterator[tup
     shape = (len(vocabulary), 1 << word_bits, 1 << text_bits)
     keys = np.ravel_multi_index((np.roll(words, 1), words, np.repeat(np.arange(len(n_tokens)), n_tokens)), shape)
     keys.sort()
-    group_of = (((vocabulary >> 32) * side) >> 32).astype(np.uint16)
+    group_of = _group_of(vocabulary, side).astype(np.uint16)
     row_bounds = np.searchsorted(keys, np.searchsorted(group_of, np.arange(side + 1)) << word_bits + text_bits)
     for row in np.flatnonzero(np.diff(row_bounds)).tolist():
         in_row = keys[row_bounds[row] : row_bounds[row + 1]]
@@ -63,21 +67,45 @@ def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def add_up(parts: Iterable[list[np.ndarray]], n_keys: int) -> list[np.ndarray]:
     """Sum tables of counts by their first ``n_keys`` columns, in order. Memory follows the size of the sum."""
+    running = _RunningSum(n_keys, _UNMERGED_ROWS)
+    for part in parts:
+        running.add(part)
+    return running.total()
+
+
+def add_up_in_bands(parts: Iterable[list[np.ndarray]], side: int) -> Iterator[Bigrams]:
+    """Sum the ``Bigrams`` of one cell, in order. Each band of contexts is sorted alone, which takes far less memory."""
+    bands = defaultdict(lambda: _RunningSum(2, _UNMERGED_ROWS // _N_BANDS))
+    for part in parts:
+        band_of = _group_of(part[0], side * _N_BANDS)
+        for start, end in pairwise(run_offsets(band_of)):
+            bands[band_of[start]].add([column[start:end].copy() for column in part])
+    return (Bigrams(*bands.pop(band).total()) for band in sorted(bands))
+
+
+def _group_of(words: np.ndarray, n_groups: int) -> np.ndarray:
+    return ((words >> 32) * n_groups) >> 32
 
-    def merged(tables: list[list[np.ndarray]]) -> list[np.ndarray]:
-        columns = list(map(np.concatenate, zip(*tables, strict=True)))
+
+class _RunningSum:
+    """Tables of counts, merged whenever their rows pass twice the last sum's by more than ``slack``."""
+
+    def __init__(self, n_keys: int, slack: int) -> None:
+        self.n_keys, self.slack, self.pending, self.n_rows = n_keys, slack, [], 0
+
+    def add(self, part: list[np.ndarray]) -> None:
+        self.pending.append(part)
+        self.n_rows += len(part[0])
+        if self.n_rows > 2 * len(self.pending[0][0]) + self.slack:
+            self.pending = [self.total()]
+            self.n_rows = len(self.pending[0][0])
+
+    def total(self) -> list[np.ndarray]:
+        columns = list(map(np.concatenate, zip(*self.pending, strict=True)))
         keys = 0
-        for distinct, ranks in map(ranked, columns[:n_keys]):
+        for distinct, ranks in map(ranked, columns[: self.n_keys]):
             keys = keys * len(distinct) + ranks
         order = np.argsort(keys, kind="stable")
         firsts = run_offsets(keys[order])[:-1]
-        sums = (np.add.reduceat(counts[order], firsts) for counts in columns[n_keys:])
-        return [*(hashes[order[firsts]] for hashes in columns[:n_keys]), *sums]
-
-    pending, n_rows = [], 0
-    for part in parts:
-        pending.append(part)
-        if (n_rows := n_rows + len(part[0])) > 2 * len(pending[0][0]) + 2**20:
-            pending = [merged(pending)]
-            n_rows = len(pending[0][0])
-    return merged(pending)
+        sums = (np.add.reduceat(counts[order], firsts) for counts in columns[self.n_keys :])
+        return [*(hashes[order[firsts]] for hashes in columns[: self.n_keys]), *sums]

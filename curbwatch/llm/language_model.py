@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm import seating
-from curbwatch.llm.bigrams import Bigrams, add_up, by_cell, tokenize
+from curbwatch.llm.bigrams import Bigrams, add_up, add_up_in_bands, by_cell, tokenize
 from curbwatch.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, attach, keyed_texts, whole_text
 from curbwatch.llm.parcels import Inbox, Parcel, answer, deliver, inboxes, send, unpack
 from curbwatch.llm.tasks import Batches, map_partitions, text_blocks
@@ -34,6 +34,7 @@ _GROUP, _CONTEXTS, _WORDS, _REPEATED, _SINGLE, _BIGRAMS, _TALLY, _TOTALS, _TEXTS
 _BLOCK_BYTES = 12 * 2**20
 _MIN_SIDE = 2
 _UNKNOWN_WORD = np.uint64(2**64 - 1)
+_LAST_KEY = np.iinfo(np.int64).max
 _UNIGRAM_PSEUDO_COUNT = 0.5
 _SUMS = ("n_tokens", "n_known", "unigram_score", "score")
 
@@ -191,7 +192,7 @@ def _score_in_cells(texts: DataFrame, model: LanguageModel, cells: range) -> Dat
 
 
 class _Cell:
-    """What a task knows of one cell: its two word groups, and its bigrams as places in them."""
+    """What a task knows of one cell: its two word groups, and its repeated bigrams as places in them."""
 
     def __init__(self, chain: Chain, number: int, parts: dict[int, list[np.ndarray]]) -> None:
         no_words, no_counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -199,13 +200,15 @@ class _Cell:
         no_group = (np.array([_UNKNOWN_WORD]), *no_seats[:, 0], *no_seats)
         self.chain, self.number = chain, number
         self.contexts, self.words = (WordGroup(*parts.get(tag, no_group)) for tag in (_CONTEXTS, _WORDS))
-        self.repeated, self.single = (
-            self.locate(*parts.get(tag, (no_words, no_words, no_counts))) for tag in (_REPEATED, _SINGLE)
-        )
+        self.repeated = self.locate(*parts.get(_REPEATED, (no_words, no_words, no_counts)))
 
     def locate(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Bigrams:
         return Bigrams(self.contexts.find(contexts), self.words.find(words), counts)
 
+    def keys(self, located: Bigrams) -> np.ndarray:
+        """One number for each bigram, which rises with their order."""
+        return located.contexts * len(self.words.words) + located.words
+
     def draw_tables(self, after: int) -> np.ndarray:
         """The tables of the repeated bigrams in the sweep after ``after``. Scoring repeats the draw."""
         chain, (contexts, words, counts) = self.chain, self.repeated
@@ -216,35 +219,39 @@ class _Cell:
 
 
 class _Predictor:
-    """A cell's predictions, averaged over the sampled seatings."""
+    """A cell's predictions, averaged over the sampled seatings.
+
+    Most bigrams occur once. Such a one's own table weighs the same throughout its context, so only its key is kept.
+    """
 
-    def __init__(self, cell: _Cell) -> None:
-        chain, discount = cell.chain, cell.chain.prior.discount
-        seen = Bigrams(*map(np.append, cell.repeated, cell.single))
-        self.cell, self.backoffs, joining = cell, [], np.zeros(len(seen.counts))
+    def __init__(self, cell: _Cell, single_keys: list[np.ndarray]) -> None:
+        chain, discount, repeated = cell.chain, cell.chain.prior.discount, cell.repeated
+        self.cell, self.backoffs = cell, []
+        self.repeated_keys = np.append(cell.keys(repeated), _LAST_KEY)
+        self.single_keys = np.concatenate([*single_keys, [_LAST_KEY]])
+        self.single_keys.sort()
+        self.joining, self.joining_single = np.zeros(len(self.repeated_keys)), np.zeros(len(cell.contexts.words))
         for sweep in range(-chain.prior.n_samples, 0):
             strength = chain.sweeps[sweep].strength
             total = (strength + cell.contexts.counts) * chain.prior.n_samples
-            tables = np.append(cell.draw_tables(after=sweep - 1), cell.single.counts)
-            joining += (seen.counts - discount * tables) / total[seen.contexts]
+            tables = cell.draw_tables(after=sweep - 1)
+            self.joining[:-1] += (repeated.counts - discount * tables) / total[repeated.contexts]
+            self.joining_single += (1 - discount) / total
             opening = (strength + discount * cell.contexts.tables[sweep]) / total
             self.backoffs.append((opening, chain.root_probabilities(cell.words, sweep)))
-        order = np.argsort(keys := self._keys(seen), kind="stable")
-        self.keys, self.joining = np.append(keys[order], np.iinfo(np.int64).max), np.append(joining[order], 0)
         n_smoothed = chain.n_tokens + _UNIGRAM_PSEUDO_COUNT * (chain.n_words + 1)
         self.unigram_scores = np.log10((cell.words.counts + _UNIGRAM_PSEUDO_COUNT) / n_smoothed)
 
     def scores(self, asked: Bigrams) -> list[np.ndarray]:
         """Whether each bigram's word is known, and its log10 probability by word counts and by the model."""
-        at = np.searchsorted(self.keys, keys := self._keys(asked))
-        probabilities = np.where(self.keys[at] == keys, self.joining[at], 0)
+        at = np.searchsorted(self.repeated_keys, keys := self.cell.keys(asked))
+        is_single = self.single_keys[np.searchsorted(self.single_keys, keys)] == keys
+        if_single = is_single * self.joining_single[asked.contexts]
+        probabilities = np.where(self.repeated_keys[at] == keys, self.joining[at], if_single)
         for opening, in_root in self.backoffs:
             probabilities += opening[asked.contexts] * in_root[asked.words]
         return [self.cell.words.counts[asked.words] > 0, self.unigram_scores[asked.words], np.log10(probabilities)]
 
-    def _keys(self, bigrams: Bigrams) -> np.ndarray:
-        return bigrams.contexts * len(self.cell.words.words) + bigrams.words
-
 
 def _tagged(parcels: DataFrame, *tags: int) -> DataFrame:
     return parcels.where(F.col("tag").isin(*tags))
@@ -265,12 +272,18 @@ def _count_texts(chain: Chain, batches: Batches) -> Iterator[Parcel]:
 
 def _count_cell(chain: Chain, cell: int, inbox: Inbox) -> Iterator[Parcel]:
     """A bigram that occurs once always has one table, so those are set apart and take no part in the sweeps."""
-    contexts, words, counts = add_up((arrays for _, arrays in inbox), n_keys=2)
-    for tag, chosen in ((_REPEATED, counts > 1), (_SINGLE, counts == 1)):
-        yield Parcel(cell, tag, (contexts[chosen], words[chosen], counts[chosen]), int(counts[chosen].sum()))
-    one, none = np.ones_like(counts), np.zeros_like(counts)
-    yield Parcel(cell // chain.side, _TALLY, add_up([[contexts, none, one, none]], n_keys=1))
-    yield Parcel(cell % chain.side, _TALLY, add_up([[words, counts, none, one]], n_keys=1))
+    repeated_parts, by_context, by_word = [], [], []
+    for band in add_up_in_bands((arrays for _, arrays in inbox), chain.side):
+        is_single = band.counts == 1
+        yield Parcel(cell, _SINGLE, [column[is_single] for column in band], int(is_single.sum()))
+        repeated_parts.append([column[~is_single] for column in band])
+        one, none = np.ones_like(band.counts), np.zeros_like(band.counts)
+        by_context.append(add_up([[band.contexts, none, one, none]], n_keys=1))
+        by_word = [add_up([*by_word, [band.words, band.counts, none, one]], n_keys=1)]
+    repeated = Bigrams(*map(np.concatenate, zip(*repeated_parts, strict=True)))
+    yield Parcel(cell, _REPEATED, repeated, int(repeated.counts.sum()))
+    yield Parcel(cell // chain.side, _TALLY, add_up(by_context, n_keys=1))
+    yield Parcel(cell % chain.side, _TALLY, by_word[0])
 
 
 def _open_group(chain: Chain, number: int, inbox: Inbox) -> Iterator[Parcel]:
@@ -324,14 +337,18 @@ def _ask_cells(chain: Chain, cells: range, batches: Batches) -> Iterator[Parcel]
 
 
 def _score_cell(chain: Chain, target: int, inbox: Inbox) -> Iterator[Parcel]:
-    parts, predictor = {}, None
+    parts, single_keys, cell, predictor = {}, [], None, None
     for tag, arrays in inbox:
         if tag == _TEXTS:
             yield Parcel(target, tag, arrays)
-        elif tag != _BIGRAMS:
+        elif tag < _SINGLE:
             parts[tag] = arrays
+        elif tag == _SINGLE:
+            cell = cell or _Cell(chain, target, parts)
+            single_keys.append(cell.keys(cell.locate(*arrays)))
         else:
-            predictor = predictor or _Predictor(_Cell(chain, target, parts))
+            predictor = predictor or _Predictor(cell or _Cell(chain, target, parts), single_keys)
+            parts, single_keys = {}, []
             *bigrams, text_numbers, address = arrays
             asked, n_tokens = predictor.cell.locate(*bigrams), np.bincount(text_numbers)
             texts = np.flatnonzero(n_tokens)
