@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from curbwatch.llm import seating
 from curbwatch.llm.bigrams import Bigrams, add_up, add_up_in_bands, by_cell, tokenize
 from curbwatch.llm.documents import DOC_KEY, DOC_KEY_SCHEMA, attach, keyed_texts, whole_text
-from curbwatch.llm.parcels import Inbox, Parcel, answer, deliver, inboxes, send, unpack
-from curbwatch.llm.tasks import Batches, map_partitions, text_blocks
-from curbwatch.plans.lineage import materialize, store
+from curbwatch.llm.parcels import Inbox, Parcel, answer, deliver, inboxes, send, settle, unpack
+from curbwatch.llm.tasks import Batches, gathered_blocks, map_partitions
+from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import Lookup
 
 # What parcels hold, in the order in which a target receives them.
@@ -144,13 +144,13 @@ def fit_language_model(docs: DataFrame, prior: PitmanYor = PitmanYor()) -> Langu
     texts = docs.select(whole_text().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chain = Chain(prior, max(ceil(sqrt(n_bytes / prior.cell_bytes)), _MIN_SIDE))
-    counted = store(answer(send(texts, partial(_count_texts, chain)), partial(_count_cell, chain)), "bigrams")
+    counted = settle(answer(send(texts, partial(_count_texts, chain)), partial(_count_cell, chain)), "bigrams")
     repeated = materialize(_tagged(counted, _REPEATED))
-    groups = store(answer(_tagged(counted, _TALLY), partial(_open_group, chain)), "words")
+    groups = settle(answer(_tagged(counted, _TALLY), partial(_open_group, chain)), "words")
     chain = chain.after_sweep(groups)
     for _ in range(prior.burn_in + prior.n_samples):
         tallies = answer(repeated.unionByName(_to_cells(groups, chain.side)), partial(_reseat_cell, chain))
-        groups = store(answer(tallies.unionByName(_tagged(groups, _GROUP)), partial(_reseat_root, chain)), "words")
+        groups = settle(answer(tallies.unionByName(_tagged(groups, _GROUP)), partial(_reseat_root, chain)), "words")
         chain = chain.after_sweep(groups)
     return LanguageModel(chain, _tagged(counted, _REPEATED, _SINGLE), groups)
 
@@ -167,7 +167,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, n_passes: int = 3) ->
     """
     texts = keyed_texts(docs)
     shares = (range(first, model.chain.side**2, n_passes) for first in range(n_passes))
-    parts = [store(_score_in_cells(texts.drop("doc_id"), model, cells), "scores") for cells in shares]
+    parts = [settle(_score_in_cells(texts.drop("doc_id"), model, cells), "scores") for cells in shares]
     totals = reduce(DataFrame.union, parts).groupBy(*DOC_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
     scores = attach(texts.drop("text"), totals).select("doc_id", *_SUMS)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
@@ -265,7 +265,7 @@ def _to_cells(groups: DataFrame, side: int) -> DataFrame:
 
 
 def _count_texts(chain: Chain, batches: Batches) -> Iterator[Parcel]:
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in gathered_blocks(batches, _BLOCK_BYTES):
         for cell, bigrams, _ in by_cell(*tokenize(block["text"]), chain.side):
             yield Parcel(cell, _BIGRAMS, bigrams)
 
@@ -325,7 +325,7 @@ def _report(chain: Chain, number: int, group: WordGroup) -> Iterator[Parcel]:
 
 def _ask_cells(chain: Chain, cells: range, batches: Batches) -> Iterator[Parcel]:
     """Each block gets a negative address, unlike any cell's, at which the answers meet its list of documents."""
-    for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES)):
+    for number, block in enumerate(gathered_blocks(batches, _BLOCK_BYTES)):
         keys = np.array([block[name].to_numpy() for name in DOC_KEY])
         address = ~(xxhash.xxh3_64_intdigest(keys.tobytes(), TaskContext.get().partitionId() << 32 | number) >> 1)
         n_asked = 0

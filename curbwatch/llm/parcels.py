@@ -15,8 +15,11 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from curbwatch.llm.tasks import BLOCK_BYTES, Batches, map_partitions
+from curbwatch.plans.lineage import store
+from curbwatch.settings import overridden
 
 _SCHEMA = "target long, tag int, payload binary, weight long"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Parcel(NamedTuple):
@@ -86,3 +89,13 @@ def answer(parcels: DataFrame, reply: Callable[[int, Inbox], Iterable[Parcel]],
             yield from reply(target, inbox)
 
     return send(deliver(parcels, *spread_by), replies)
+
+
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """Run the exchanges of parcels that lead to ``rows``, and ``store`` the result.
+
+    Parcels are large enough to fill any batch that Spark hands to Python, and each batch is held several times over
+    outside the executor's heap. So batches are kept small meanwhile.
+    """
+    with overridden(rows.sparkSession, _BATCH_BYTES, str(BLOCK_BYTES)):
+        return store(rows, label)

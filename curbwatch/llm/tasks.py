@@ -66,6 +66,18 @@ def text_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Batches:
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], block_bytes))
 
 
+def gathered_blocks(batches: Batches, block_bytes: int) -> Batches:
+    """Like ``text_blocks``, for blocks that may be larger than the batches."""
+    held, n_bytes = [], 0
+    for piece in text_blocks(batches):
+        held.append(piece)
+        if (n_bytes := n_bytes + piece.nbytes) >= block_bytes:
+            block, held, n_bytes = pa.concat_batches(held), [], 0
+            yield block
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column], Column]:

@@ -1,5 +1,7 @@
 """The durations that define a job's results, and the Spark settings that only tune its speed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,6 +45,17 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's own settings another value for the actions in a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 # The largest lookup table that is broadcast; a larger one is joined through a salted shuffle.
 BROADCAST_LIMIT_BYTES = Setting("spark.curbwatch.broadcastLimitBytes", 32 * 1024 * 1024)
 # The most that copying a whole lookup table to every shuffle partition may cost; beyond it only hot keys are copied.

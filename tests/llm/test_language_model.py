@@ -6,10 +6,13 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from curbwatch.llm import queries, seating
+from curbwatch.llm import parcels, queries, seating
+from curbwatch.llm.bigrams import add_up, add_up_in_bands
 from curbwatch.llm.language_model import PitmanYor, fit_language_model, score_documents
+from curbwatch.llm.tasks import gathered_blocks, map_partitions
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -100,6 +103,39 @@ def test_odd_rows_and_a_hot_bigram_score_alike_however_they_are_partitioned(spar
     assert_same_rows(one.drop("score", "perplexity"), expected_unigram_scores(training, rows))
 
 
+def test_tasks_get_their_parcels_in_small_batches(spark, monkeypatch):
+    def watched(rows, function, schema):
+        def checked(batch):
+            assert batch[:-1].nbytes < 2 * 2**20
+            return batch
+
+        return map_partitions(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(parcels, "map_partitions", watched)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    words = "transform(sequence(1, 500), place -> pmod(xxhash64(id, place), 5000))"
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    scores = score_documents(docs, fit_language_model(docs, PitmanYor(burn_in=0, n_samples=1)), n_passes=1)
+    assert_same_rows(scores.select("doc_id", "n_known"), [(doc_id, 501) for doc_id in range(2000)])
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_small_batches_are_gathered_into_full_blocks():
+    texts = [f"{number:096}" for number in range(25)]
+    blocks = gathered_blocks((pa.record_batch({"text": [text]}) for text in texts), 1000)
+    assert [block["text"].to_pylist() for block in blocks] == [texts[:10], texts[10:20], texts[20:]]
+
+
+def test_bands_add_up_to_the_whole_cell():
+    chance = np.random.default_rng(0)
+    vocabulary = chance.integers(2**63, size=200, dtype=np.uint64)
+    parts = [add_up([[*chance.choice(vocabulary, (2, 5000)), np.ones(5000, np.int64)]], n_keys=2) for _ in range(4)]
+    bands = list(add_up_in_bands(parts, side=2))
+    assert max(band.counts.sum() for band in bands) < 5000
+    for in_bands, whole in zip(zip(*bands, strict=True), add_up(parts, n_keys=2), strict=True):
+        assert np.array_equal(np.concatenate(in_bands), whole)
+
+
 def test_without_training_text_everything_is_the_unknown_word(spark):
     model = fit_language_model(documents(spark, []), QUICK)
     assert rows_of(score_documents(documents(spark, [(1, "a b")]), model)) == [pytest.approx((1, 3, 0, 0, 0, 1))]
