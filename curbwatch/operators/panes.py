@@ -71,8 +71,7 @@ def continue_panes(feed: Sliced, spec: PaneSpec, wanted: Column, tails: DataFram
     """
     fragments, is_edge, is_kept = _fragments(feed, spec), F.expr("is_head OR is_tail"), wanted | F.col("is_tail")
     if tails is not None:
-        earlier = tails.withColumns({SLICE: F.lit(-1), "is_head": F.lit(True), "is_tail": F.lit(True)})
-        fragments = fragments.unionByName(earlier.selectExpr(*fragments.columns))
+        fragments = _with_earlier(fragments, tails)
     if feed.is_split:
         return _mend(fragments, feed.keys, spec, wanted, is_edge).where(is_kept)
     group = [*feed.keys, *spec.by]
@@ -80,6 +79,22 @@ def continue_panes(feed: Sliced, spec: PaneSpec, wanted: Column, tails: DataFram
     return materialize(_join_parts(linked, group, spec).where(is_kept))
 
 
+def resume_panes(feed: Sliced, spec: PaneSpec, wanted: Column, tails: DataFrame, may_resume: Column) -> DataFrame:
+    """The ``wanted`` panes of a feed in which a few groups go on from ``tails``.
+
+    ``may_resume`` must be true on each first pane that is within a gap of its group's tail, and never null. Unless
+    their vehicle is split, no other panes are shuffled to be mended.
+    """
+    is_edge = F.expr(f"{SLICE} != 0 AND (is_head OR is_tail)") | (F.col("is_head") & may_resume)
+    fragments = _with_earlier(_fragments(feed, spec), tails)
+    return _mend(fragments, feed.keys, spec, wanted, is_edge).where(wanted).drop("is_tail")
+
+
+def _with_earlier(fragments: DataFrame, tails: DataFrame) -> DataFrame:
+    earlier = tails.withColumns({SLICE: F.lit(-1), "is_head": F.lit(True), "is_tail": F.lit(True)})
+    return fragments.unionByName(earlier.selectExpr(*fragments.columns))
+
+
 def _goes_on(ms: str, earlier_ms: str, spec: PaneSpec) -> Column:
     """Whether both moments exist and lie in one session."""
     return F.expr(f"{follows_within(ms, earlier_ms, spec.gap_ms)} <=> true")

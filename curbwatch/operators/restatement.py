@@ -18,11 +18,11 @@ from curbwatch.functions.clock import after, follows_within, period_no
 from curbwatch.functions.readings import is_usable
 from curbwatch.operators.catalogue import Catalogue
 from curbwatch.operators.matching import update_feed, vehicle_histories
-from curbwatch.operators.panes import continue_panes
+from curbwatch.operators.panes import resume_panes
 from curbwatch.operators.sessions import POLICY, policy_panes
 from curbwatch.operators.violations import Mode, turning_points
 from curbwatch.plans.lineage import materialize
-from curbwatch.plans.lookup import Lookup
+from curbwatch.plans.lookup import Lookup, salted_join
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.plans.slices import Sliced
 from curbwatch.settings import DAY_MS, Timing
@@ -48,6 +48,11 @@ def _dated(rows: DataFrame, moment: str) -> DataFrame:
     return rows.withColumn("day", period_no(moment, DAY_MS))
 
 
+def _join(rows: DataFrame, days: Lookup, *on: str, how: str = "inner") -> DataFrame:
+    """Days grow with the fleet. Once they are too many to broadcast, only those of busy vehicles are copied."""
+    return days.join_to(rows, *on, how=how) if days.is_broadcast else salted_join(rows, days.rows, *on, how=how)
+
+
 @dataclass(frozen=True)
 class Scope:
     """The vehicle days on which violations may end differently now, called ``stale``, and the day before each run."""
@@ -80,13 +85,15 @@ class Scope:
         return cls(Lookup.of(days.select(*VEHICLE_DAY, "stale", "stretch", "last_ms")), timing)
 
     def within(self, rows: DataFrame, moment: str = "last_ts_ms") -> DataFrame:
-        """The rows whose ``moment`` is on a day in scope."""
-        return self.days.join_to(_dated(rows, moment), *VEHICLE_DAY, how="left_semi").selectExpr(*rows.columns)
+        """The rows whose ``moment`` is on a day in scope. They are computed once, however large the scope."""
+        if not self.days.is_broadcast:
+            rows = materialize(rows)
+        return _join(_dated(rows, moment), self.days, *VEHICLE_DAY, how="left_semi").selectExpr(*rows.columns)
 
     def of_vehicles(self, rows: DataFrame) -> DataFrame:
         """The rows of vehicles that have a day in scope."""
         vehicles = self.days.reshape(lambda days: days.select("vehicle_id"))
-        return vehicles.join_to(rows, "vehicle_id", how="left_semi").selectExpr(*rows.columns)
+        return _join(rows, vehicles, "vehicle_id", how="left_semi").selectExpr(*rows.columns)
 
     def on_stale_days(self, violations: DataFrame) -> DataFrame:
         """The violations, or changes of them, that end on a stale day."""
@@ -95,7 +102,7 @@ class Scope:
     def feed(self, events: DataFrame, catalogue: Catalogue) -> Sliced:
         """The decisive updates of the events in scope. Busy vehicles are sliced first, so that the join runs once."""
         histories = vehicle_histories(events)
-        histories = histories.holding(self.days.join_to(_dated(histories.rows, "ts_ms"), *VEHICLE_DAY))
+        histories = histories.holding(_join(_dated(histories.rows, "ts_ms"), self.days, *VEHICLE_DAY))
         return turning_points(update_feed(histories, catalogue, self.timing), self.timing.gap_ms, self.timing)
 
     def open_panes(self, tails: DataFrame) -> DataFrame:
@@ -119,7 +126,9 @@ class Scope:
         feed = self.feed(events, catalogue)
         spec = replace(policy_panes(self.timing), by=(*POLICY, "stretch"))
         wanted = Mode.INTENDED.reports() | self._lasts_until_midnight()
-        return materialize(continue_panes(feed.holding(feed.rows.where("stale")), spec, wanted, open_panes))
+        follows_midnight = F.pmod("first_ts_ms", F.lit(DAY_MS)) < self.timing.gap_ms
+        stale = feed.holding(feed.rows.where("stale"))
+        return materialize(resume_panes(stale, spec, wanted, open_panes, follows_midnight))
 
     def day_tails(self, panes: DataFrame) -> DataFrame:
         """For each stale day and policy, the latest of the resumed panes as it stood when the day ended.

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbwatch import Catalogue, PolicyTimeline
-from curbwatch.operators import arrival
+from curbwatch.operators import arrival, panes
+from curbwatch.operators.restatement import DAY_TAILS, Scope, day_spans
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.ranking import last_per_key
 from curbwatch.plans.slices import Sliced
 from curbwatch.queries import estimates, files, matches, reports, streams, violations
-from curbwatch.settings import DEFAULT_TIMING, MIN_HOT_KEY_ROWS, ROWS_PER_TASK
+from curbwatch.settings import COPY_BUDGET_BYTES, DAY_MS, DEFAULT_TIMING, MIN_HOT_KEY_ROWS, ROWS_PER_TASK
 from curbwatch.streaming.dashboard import PolicyCountStream
 from curbwatch.streaming.job import Outcome
 from curbwatch.streaming.violations import SESSION
@@ -115,3 +116,34 @@ def test_evidence_is_joined_in_as_many_tasks_as_the_events_need(spark, awkward_t
 def test_sessions_are_counted_without_shuffling_each_one(spark, awkward_tables, capsys):
     reports.gap_sensitivity(spark, awkward_tables.folder).explain()
     assert "distinct start_ms" not in capsys.readouterr().out
+
+
+def whole_scope(events) -> Scope:
+    return Scope.of(day_spans(events).withColumn("is_new", F.lit(True)), DEFAULT_TIMING)
+
+
+def test_a_load_mends_only_the_panes_that_begin_just_after_midnight(spark, awkward_tables, monkeypatch):
+    beginnings, link_edges = [], panes._link_edges
+
+    def watched(edges, *arguments):
+        beginnings.extend(rows_of(edges, "first_ts_ms"))
+        return link_edges(edges, *arguments)
+
+    monkeypatch.setattr(panes, "_link_edges", watched)
+    scope = whole_scope(awkward_tables.events)
+    open_panes = scope.open_panes(spark.createDataFrame([], f"{DAY_TAILS}, generation INT"))
+    assert not scope.resume(awkward_tables.events, Catalogue.of(awkward_tables.policies), open_panes).isEmpty()
+    assert all(ms % DAY_MS < DEFAULT_TIMING.gap_ms for (ms,) in beginnings)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_scope_computes_the_rows_that_it_narrows_once(spark, awkward_tables):
+    scope, n_computed = whole_scope(awkward_tables.events), spark.sparkContext.accumulator(0)
+    spans = materialize(day_spans(awkward_tables.events))
+    counted = spark.createDataFrame(spans.rdd.map(lambda row: n_computed.add(1) or row), spans.schema)
+    spark.conf.set(COPY_BUDGET_BYTES.key, "0")
+    try:
+        assert_same_rows(scope.within(counted, "last_ms"), spans)
+    finally:
+        spark.conf.unset(COPY_BUDGET_BYTES.key)
+    assert n_computed.value == spans.count()
