@@ -63,7 +63,8 @@ def reconcile_late_events(
     missed = trusted.where(is_late(timing)) if set_aside is None else set_aside.where(~is_ahead(timing))
     spans = day_spans(trusted).selectExpr("*", "false AS is_new").union(day_spans(missed).selectExpr("*", "true"))
     scope = Scope.of(spans, timing, whole_stretches=True)
-    restated = violations_in(scope.feed(trusted, catalogue), timing=timing)
+    feed = scope.feed(trusted, catalogue)
+    restated = feed.spread(violations_in(feed, timing=timing), *table.key)
     return merge_restated(table, scope, restated, "reconciliation")
 
 

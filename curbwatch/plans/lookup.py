@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.plans.lineage import materialize
+from curbwatch.plans.sizing import task_count
 from curbwatch.settings import BROADCAST_LIMIT_BYTES, COPY_BUDGET_BYTES, SHUFFLE_PARTITIONS
 
 
@@ -56,7 +57,7 @@ class Lookup:
         n_partitions = SHUFFLE_PARTITIONS.get(spark)
         if facts.isStreaming or self.size_bytes * n_partitions <= COPY_BUDGET_BYTES.get(spark):
             left, right = (side.withColumn("n_salts", F.lit(n_partitions)) for side in (facts, self.rows))
-            return _join_by_salt(left, right, on, how)
+            return _join_by_salt(left, right, on, how, n_partitions)
         return salted_join(facts, self.rows, *on, how=how)
 
 
@@ -65,15 +66,20 @@ def salted_join(facts: DataFrame, rows: DataFrame, *on: str, how: str = "inner")
 
     Only the ``rows`` of hot keys are copied. A key is hot from a quarter of a partition's share, so at most four per
     partition are, and their list can be broadcast. The keys of ``facts`` are read twice more to find them.
+    The join sorts the facts, so it takes more than the session's shuffle partitions where their number calls for it.
     """
-    share = facts.count() // (4 * SHUFFLE_PARTITIONS.get(facts.sparkSession)) + 1
+    spark, n_facts = facts.sparkSession, facts.count()
+    n_partitions = max(SHUFFLE_PARTITIONS.get(spark), task_count(spark, n_facts) or 1)
+    share = n_facts // (4 * n_partitions) + 1
     sizes = facts.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {share})) AS n_salts"))
     hot = F.broadcast(materialize(sizes.where("n_salts > 1")))
     left, right = (side.join(hot, list(on), "left").fillna(1, "n_salts") for side in (facts, rows))
-    return _join_by_salt(left, right, on, how)
+    return _join_by_salt(left, right, on, how, n_partitions)
 
 
-def _join_by_salt(facts: DataFrame, rows: DataFrame, on: tuple[str, ...], how: str) -> DataFrame:
+def _join_by_salt(facts: DataFrame, rows: DataFrame, on: tuple[str, ...], how: str, n_partitions: int) -> DataFrame:
     salted = facts.withColumn("salt", F.expr("pmod(hash(*), n_salts)")).drop("n_salts")
     copies = rows.withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))")).drop("n_salts")
+    if n_partitions > SHUFFLE_PARTITIONS.get(facts.sparkSession):
+        salted, copies = (side.repartition(n_partitions, *on, "salt") for side in (salted, copies))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

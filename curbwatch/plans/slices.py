@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from curbwatch.plans.lineage import materialize
 from curbwatch.plans.lookup import Lookup
 from curbwatch.plans.search import with_rank
+from curbwatch.plans.sizing import task_count
 from curbwatch.settings import MIN_HOT_KEY_ROWS, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 
 # 0 for a key that is whole; a split key's slices count from 1.
@@ -177,12 +178,6 @@ class Sliced:
         return self.holding(materialize(self.rows)) if self.is_split else self
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int | None:
-    """Enough tasks to keep each within its rows, in whole waves of the cluster's cores; None if one would do."""
-    n_tasks, n_cores = -(-n_rows // ROWS_PER_TASK.get(spark)), spark.sparkContext.defaultParallelism
-    return -(-n_tasks // n_cores) * n_cores if n_tasks > 1 else None
-
-
 def _least_hot_rows(spark: SparkSession, keys: Sequence[str]) -> int:
     return max(MIN_HOT_KEY_ROWS.get(spark) if keys else 0, _SLICES_PER_HOT_KEY)
 

@@ -147,3 +147,13 @@ def test_a_large_scope_computes_the_rows_that_it_narrows_once(spark, awkward_tab
     finally:
         spark.conf.unset(COPY_BUDGET_BYTES.key)
     assert n_computed.value == spans.count()
+
+
+@pytest.mark.usefixtures("small_tasks", "no_broadcast")
+@pytest.mark.parametrize("n_rows", [20_000, 100_000])
+def test_a_large_scope_is_joined_in_tasks_that_do_not_grow_with_the_feed(spark, n_rows):
+    spark.conf.set(ROWS_PER_TASK.key, "2000")
+    events = spark.range(n_rows).selectExpr("string(if(id % 10 = 0, -1, id div 50)) AS vehicle_id", "id + 1 AS ts_ms")
+    joined = materialize(whole_scope(events).within(events, "ts_ms"))
+    sizes = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == n_rows and max(sizes) < (5000,)
