@@ -46,7 +46,8 @@ def zone_visits(events: DataFrame, timing: Timing = DEFAULT_TIMING) -> DataFrame
 def zone_peak_occupancy(visits: DataFrame) -> DataFrame:
     """Per zone and UTC date: the most vehicles inside at once, when that was first reached, and the total time.
 
-    Visits are divided at midnight. Each part raises a running count when it starts and lowers it when it ends.
+    Visits are divided at midnight. Each part raises a running count when it starts and lowers it when it ends. Within
+    one instant the ends come first, so the count never passes a level that was really reached.
     """
     day = ("zone_id", "midnight_ms")
     midnights = F.sequence(floor_to("first_ts_ms", DAY_MS), floor_to("(last_ts_ms - 1)", DAY_MS), F.lit(DAY_MS))
@@ -59,10 +60,10 @@ def zone_peak_occupancy(visits: DataFrame) -> DataFrame:
                 2, greatest(first_ts_ms, midnight_ms), 1, least(last_ts_ms, midnight_ms + {DAY_MS}), -1
             ) AS (at_ms, change)""",
         )
-        .groupBy(*day, "at_ms")
-        .agg(F.expr("sum(change) AS change"))
+        .withColumn("move_no", F.monotonically_increasing_id())
     )
-    levels = Sliced.of(materialize(moves), day, ["at_ms"]).with_running(n_inside=Total("sum", F.col("change")))
+    in_order = Sliced.of(materialize(moves), day, ["at_ms", "change", "move_no"])
+    levels = in_order.with_running(n_inside=Total("sum", F.col("change")))
     return (
         levels.rows.groupBy(*day)
         .agg(

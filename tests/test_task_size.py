@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbwatch import Catalogue, PolicyTimeline
+from curbwatch.analytics.zones import zone_peak_occupancy
 from curbwatch.operators import arrival, panes
 from curbwatch.operators.restatement import DAY_TAILS, Scope, day_spans
 from curbwatch.plans.lineage import materialize
@@ -157,3 +158,20 @@ def test_a_large_scope_is_joined_in_tasks_that_do_not_grow_with_the_feed(spark,
     joined = materialize(whole_scope(events).within(events, "ts_ms"))
     sizes = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(size for (size,) in sizes) == n_rows and max(sizes) < (5000,)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_entries_and_exits_are_counted_in_small_tasks_even_if_they_share_an_instant(spark, monkeypatch):
+    spark.conf.set(ROWS_PER_TASK.key, "2000")
+    sizes, spread = [], Sliced.spread
+
+    def watched(self, rows, *by):
+        dealt = spread(self, rows, *by)
+        sizes.extend(size for (size,) in rows_of(dealt.groupBy(F.spark_partition_id()).count(), "count"))
+        return dealt
+
+    monkeypatch.setattr(Sliced, "spread", watched)
+    starts = spark.range(30_001).selectExpr("'plaza' AS zone_id", "10 * (1 + (id + 1) % 3) AS first_ts_ms")
+    peaks = zone_peak_occupancy(starts.selectExpr("*", "first_ts_ms + 10 AS last_ts_ms", "10L AS duration_ms"))
+    assert rows_of(peaks, "peak_vehicles", "peak_at_ms", "vehicle_ms") == [(10_001, 20, 300_010)]
+    assert sum(sizes) == 60_002 and max(sizes) < 5000
